@@ -18,7 +18,7 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], by: Order, *aggregates:
     """
     others = [column for column in rows.columns if column not in keys]
     chosen = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*by)).alias("_row"), *aggregates)
-    return chosen.select("*", "_row.*").drop("_row")
+    return chosen.select(*keys, "_row.*", *chosen.columns[len(keys) + 1 :])
 
 
 def top_rows(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, name: str = "place") -> DataFrame:
