@@ -13,8 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import Measured, measure
-from spendlens.distributed.joins import fits_broadcast, lookup_join, null_safe_join
+from spendlens.distributed.joins import lookup_join
 
 GROUP_STATISTICS = ("total", "mean", "stddev", "least", "greatest")
 
@@ -44,17 +43,17 @@ def band_positions(band_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _value_positions(value_counts: DataFrame, bands: Measured, keys: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*keys, "band").orderBy("value")
-    placed = lookup_join(value_counts, bands, [*keys, "band"])
-    return placed.withColumn("below", F.sum("count").over(so_far) + F.expr("below - count")).drop("band")
+def _value_positions(value_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn the `count` of each value, beside the rows `below` its band, into its position."""
+    so_far = Window.partitionBy("band", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    return value_counts.withColumn("below", F.sum("count").over(so_far) + F.expr("below - count")).drop("band")
 
 
 def amount_positions(amount_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The position of every distinct amount, given its `count`."""
     banded = with_amount_band(amount_counts)
     bands = band_positions(banded.groupBy(*keys, "band").agg(F.sum("count").alias("count")), keys)
-    return _value_positions(banded, measure(bands.drop("count")), keys)
+    return _value_positions(lookup_join(banded, bands.drop("count"), ["band", *keys]), keys)
 
 
 def _described_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,16 +78,23 @@ def _described_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     return centred.withColumn("stddev", stddev)
 
 
-def pick_amounts(amounts: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def pick_amounts(
+    amounts: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame], at_most: int | None = None
+) -> DataFrame:
     """The positions of the amounts that occupy chosen places, with their `GROUP_STATISTICS`.
 
     `pick` keeps the positions that cover a wanted place. It is applied to the bands, then to the amounts in them.
+    `at_most` is a bound on the number of wanted places over all groups, if one is known.
     """
-    banded = with_amount_band(amounts)
-    bands = measure(pick(_described_bands(banded, keys)).select(*keys, "band", "below", *GROUP_STATISTICS).distinct())
-    if fits_broadcast(bands):
-        banded = null_safe_join(banded, F.broadcast(bands.frame), [*keys, "band"], "left_semi")
-    return pick(_value_positions(banded.groupBy(*keys, "band", "value").count(), bands, keys))
+    banded = with_amount_band(amounts.select(*keys, "value"))
+    carried = ("below", *GROUP_STATISTICS)
+    bands = pick(_described_bands(banded, keys)).select(*keys, "band", *carried).distinct()
+    counts = (
+        lookup_join(banded, bands, ["band", *keys], at_most=at_most)
+        .groupBy(*keys, "band", "value")
+        .agg(F.expr("count(*) as count"), *(F.expr(f"max({column}) as {column}") for column in carried))
+    )
+    return pick(_value_positions(counts, keys))
 
 
 def covers(place: str) -> str:
@@ -101,20 +107,23 @@ def average_rank_percentile() -> Column:
     return F.expr("(below + (count + 1) / 2) / total")
 
 
-def exact_quantiles(amounts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    amounts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], max_groups: int | None = None
+) -> DataFrame:
     """One row per group with its `GROUP_STATISTICS` and a column for each named quantile.
 
     Quantiles are interpolated linearly between neighbouring values and returned as decimals with six places.
     """
     places = {name: f"(1 + cast({fraction} as decimal(7,6)) * (total - 1))" for name, fraction in fractions.items()}
     wanted = " or ".join(covers(f"{side}({place})") for place in places.values() for side in ("floor", "ceil"))
+    at_most = max_groups and max_groups * 2 * len(places)
 
     def quantile(place: str) -> Column:
         lower, upper = (f"max(if({covers(f'{side}({place})')}, value, null))" for side in ("floor", "ceil"))
         return F.expr(f"cast({lower} + ({upper} - {lower}) * max({place} % 1) as decimal(28,6))")
 
     return (
-        pick_amounts(amounts, keys, lambda positions: positions.where(wanted))
+        pick_amounts(amounts, keys, lambda positions: positions.where(wanted), at_most)
         .groupBy(*keys)
         .agg(
             *(F.max(statistic).alias(statistic) for statistic in GROUP_STATISTICS),

@@ -18,6 +18,7 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 # How many rows of a barely hot key the estimate is expected to see.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_FEW_ROWS = 10_000
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -74,7 +75,7 @@ def salted_join(
     hot = hot_keys(estimate_key_counts(rows, on) if key_counts is None else key_counts, on)
     if not hot.row_count:
         return null_safe_join(rows, other, on, how)
-    dealt = with_salt_count(rows, hot, on).withColumn("_salt", F.expr("pmod(xxhash64(*), _salts)"))
+    dealt = with_salt_count(rows, hot, on).withColumn("_salt", F.expr("if(_salts = 1, 0, pmod(xxhash64(*), _salts))"))
     copied = with_salt_count(other, hot, on).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
     return null_safe_join(dealt.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
@@ -84,9 +85,16 @@ def lookup_join(
     lookup: DataFrame | Measured,
     on: Sequence[str],
     how: str = "inner",
+    *,
+    at_most: int | None = None,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a table that is often small but may grow: broadcast if it measures small enough, else `salted_join`."""
+    """Join a table that is often small but may grow: broadcast if it measures small enough, else `salted_join`.
+
+    Measuring runs a job. It is skipped for a table of short rows that by construction has `at_most` a few.
+    """
+    if at_most is not None and at_most <= _FEW_ROWS:
+        return null_safe_join(rows, F.broadcast(lookup), on, how)
     table = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table.frame), on, how)

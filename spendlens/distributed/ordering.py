@@ -57,8 +57,9 @@ def number_rows(
         (F.sum("_rows").over(so_far) - F.expr("_rows + _first - 1")).alias("_offset"),
         *([F.sum("_rows").over(whole).alias(size_name)] if size_name else []),
     )
-    placed = lookup_join(ranged, offsets, [*groups, "_range"]).withColumn(name, F.expr("_id + _offset"))
-    return placed.drop("_table", "_range", "_id", "_offset")
+    # Without groups there is one offset per partition.
+    placed = lookup_join(ranged, offsets, ["_range", *groups]) if groups else ranged.join(F.broadcast(offsets), "_range")
+    return placed.withColumn(name, F.expr("_id + _offset")).drop("_table", "_range", "_id", "_offset")
 
 
 def sequence_rows(

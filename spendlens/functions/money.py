@@ -1,7 +1,7 @@
 """Reading, adding and comparing amounts of money.
 
-These take column names and are written as SQL text: a plan holds dozens of them, and one string reaches the JVM
-much faster than a tree of `Column` calls.
+Most of these take column names and are written as SQL text: a plan holds dozens of them, and one string reaches the
+JVM much faster than a tree of `Column` calls.
 """
 
 from collections.abc import Sequence
@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 from spendlens.functions.text import WHITE_SPACE, identifier
 from spendlens.schema import MONEY, MONEY_SUM
 
-# The number in a money cell: its first run of digits and commas, with any fraction that follows directly.
-NUMBER = r"[0-9,]++(?:\.[0-9]++)?+"
-# What makes it negative: a leading minus, or brackets around the whole cell.
+# A money cell up to the end of its number: the first run of digits and commas, with any fraction that follows it.
+UP_TO_NUMBER = r"\A[^0-9,]*+(?=,*+\.?[0-9])([0-9,]++(?:\.[0-9]++)?+)"
+# What makes the number negative: a leading minus, or brackets around the whole cell.
 _NEGATIVE = rf"(?s)\A{WHITE_SPACE}*+(?:-|\(.*\){WHITE_SPACE}*+\z)"
 # One digit short of the money type, so that a record's categories can always be added up.
 _CELL_TYPE = "decimal(17,2)"
 
 
-def parse_amount(column: str) -> Column:
+def parse_amount(text: Column) -> Column:
     """Read printed money such as '£1,234.50' or '(£12.00)' to the penny; null if there is no usable number."""
-    text = identifier(column)
-    digits = f"nullif(replace(regexp_extract({text}, r'{NUMBER}', 0), ','), '')"
-    sign = f"if({text} rlike r'{_NEGATIVE}', '-', '')"
-    return F.expr(f"cast(try_cast(concat({sign}, {digits}) as {_CELL_TYPE}) as {MONEY})")
+    digits = F.replace(F.get(F.regexp_extract_all(text, F.lit(UP_TO_NUMBER)), 0), F.lit(","))
+    sign = F.when(text.rlike(_NEGATIVE), "-").otherwise("")
+    return F.concat(sign, digits).try_cast(_CELL_TYPE).cast(MONEY)
 
 
 def sum_known(columns: Sequence[str]) -> Column:

@@ -11,10 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint
 from spendlens.models.expected_spend import with_expected_spend
 from spendlens.operators.flags import with_explanations
-from spendlens.operators.peers import join_peer_groups, moment_aggregates
+from spendlens.operators.peers import PEERS, join_peer_groups, moment_aggregates
 from spendlens.schema import SPEND_FIELDS
 
 CAUTION = "These patterns are prompts for review, not findings, and may have an ordinary explanation."
@@ -37,7 +36,7 @@ def _with_largest_departure(records: DataFrame) -> DataFrame:
         f"'{field.replace('_', ' ')}' as label, double({field}) as amount, {field}_mean as peer_mean), null)"
         for field in SPEND_FIELDS
     )
-    moments = checkpoint(records.groupBy("peer_group").agg(*moment_aggregates(SPEND_FIELDS)))
+    moments = records.groupBy(*PEERS).agg(*moment_aggregates(SPEND_FIELDS))
     return join_peer_groups(records, moments).selectExpr(*records.columns, f"greatest({departures}) as departure")
 
 

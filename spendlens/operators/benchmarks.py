@@ -1,13 +1,16 @@
 """Exact yardsticks of what each peer group spends, including ones that a few huge misprints cannot distort."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.distributions import exact_quantiles
-from spendlens.operators.peers import PEER_METRIC, SPEND_METRICS, metric_values
+from spendlens.functions.constants import constant
+from spendlens.operators.features import PEER_GROUPS, peer_group_label
+from spendlens.operators.peers import PEER_METRIC, PEERS, SPEND_METRICS, metric_values
+from spendlens.schema import MONEY
 from spendlens.settings import SCORE_TOLERANCE
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -16,15 +19,12 @@ CLIPPED_METRICS = ("uncapped_spend_total", "travel_spend", "accommodation_spend"
 _NORMAL_MAD = 0.6745
 
 
-def _join_per_metric(amounts: DataFrame, per_metric: DataFrame) -> DataFrame:
-    """Join a table with one row per peer group and metric, and therefore eight rows per metric at most."""
-    return amounts.join(F.broadcast(per_metric), list(PEER_METRIC))
-
-
 def peer_benchmarks(records: DataFrame, metrics: Sequence[str] = SPEND_METRICS) -> DataFrame:
     """Count, mean, deviation, extremes and exact quantiles per peer group and metric."""
-    return exact_quantiles(metric_values(records, metrics), PEER_METRIC, QUANTILES).selectExpr(
-        *PEER_METRIC,
+    groups = exact_quantiles(metric_values(records, metrics), PEER_METRIC, QUANTILES, len(PEER_GROUPS) * len(metrics))
+    return groups.withColumn("peer_group", peer_group_label()).selectExpr(
+        "peer_group",
+        "metric",
         "total as value_count",
         "mean as mean_value",
         "stddev as stddev_value",
@@ -34,49 +34,59 @@ def peer_benchmarks(records: DataFrame, metrics: Sequence[str] = SPEND_METRICS)
     )
 
 
-def _medians(amounts: DataFrame, name: str) -> DataFrame:
-    return checkpoint(exact_quantiles(amounts, PEER_METRIC, {name: 0.5}).select(*PEER_METRIC, name))
-
-
 def robust_outliers(records: DataFrame, metrics: Sequence[str] = SPEND_METRICS, limit: float = 3.5) -> DataFrame:
     """Amounts whose modified z-score, from the peer group's exact median and median deviation, reaches `limit`."""
-    amounts = metric_values(records, metrics, ["row_id", "peer_group"])
-    centred = _join_per_metric(amounts, _medians(amounts, "median"))
-    spreads = _medians(centred.withColumn("value", F.expr("abs(value - median)")), "mad").where("mad > 0")
-    scored = _join_per_metric(centred, spreads).selectExpr(
-        "row_id",
-        "metric",
-        "peer_group",
-        "value as amount",
-        "double(median) as peer_median",
-        "double(mad) as peer_mad",
-        f"{_NORMAL_MAD}d * double(value - median) / double(mad) as robust_score",
+
+    def with_median(amounts: DataFrame, value: str, name: str) -> DataFrame:
+        values = amounts.withColumn("value", F.expr(value))
+        medians = exact_quantiles(values, PEER_METRIC, {name: 0.5}, len(PEER_GROUPS) * len(metrics))
+        # One row per peer group and metric, and so eight per metric at most.
+        return amounts.join(F.broadcast(checkpoint(medians.select(*PEER_METRIC, name))), list(PEER_METRIC))
+
+    centred = with_median(metric_values(records, metrics, ["row_id", *PEERS]), "value", "median")
+    score = F.expr(f"try_divide({_NORMAL_MAD}d * double(value - median), double(mad))")
+    return (
+        with_median(centred, "abs(value - median)", "mad")
+        .where(score >= limit - SCORE_TOLERANCE)
+        .select(
+            "row_id",
+            "metric",
+            peer_group_label(),
+            F.expr("value as amount"),
+            F.expr("double(median) as peer_median"),
+            F.expr("double(mad) as peer_mad"),
+            score.alias("robust_score"),
+        )
     )
-    return scored.where(F.col("robust_score") >= limit - SCORE_TOLERANCE)
 
 
-def _weighted_moments(kept: DataFrame, *carried: str) -> DataFrame:
-    """Describe distinct amounts with counts. Sums are exact, and centred on the mean before they become doubles."""
-    sums = kept.groupBy(*PEER_METRIC, *carried).agg(
-        F.expr("sum(count) as kept_count"),
-        F.expr("sum(count * value) as total"),
-        F.expr("sum(count * (value * value)) as squares"),
-        F.expr("min(value) as least"),
-        F.expr("max(value) as greatest"),
+def _describe_kept(amounts: DataFrame, clips: Sequence[Mapping[str, Mapping]]) -> DataFrame:
+    """Describe distinct amounts with counts, keeping those within the clip, if any, of their group and metric.
+
+    Sums are exact, and centred on the mean before they become doubles, so a dropped giant leaves no rounding behind.
+    """
+    clip = constant(clips, "array<map<string,struct<low double, high double, passes bigint>>>")
+    sums = (
+        amounts.withColumn("clip", clip[F.col("peer_group_no")][F.col("metric")])
+        .withColumn("kept", F.expr("if(value not between clip.low and clip.high, null, value)"))
+        .groupBy(*PEER_METRIC)
+        .agg(
+            F.expr("sum(count) as value_count"),
+            F.expr("sum(nvl2(kept, count, 0)) as kept_count"),
+            F.expr("coalesce(max(clip.passes), 0) as round_count"),
+            F.expr("sum(count * kept) as total"),
+            F.expr("sum(count * (kept * kept)) as squares"),
+            F.expr("double(min(kept)) as least"),
+            F.expr("double(max(kept)) as greatest"),
+        )
     )
-    centred = sums.selectExpr("*", "cast(total / kept_count as decimal(18,2)) as centre").selectExpr(
+    return sums.selectExpr(
         "*",
-        "double(total - kept_count * centre) / kept_count as offset",
+        f"cast(total / kept_count as {MONEY}) as centre",
+        "double(total - kept_count * centre) / kept_count as shift",
         "double(squares - (2 * total - kept_count * centre) * centre) / kept_count as spread",
-    )
-    return centred.selectExpr(
-        *PEER_METRIC,
-        *carried,
-        "kept_count",
-        "least",
-        "greatest",
-        "centre + offset as mean_value",
-        "sqrt(greatest(spread - offset * offset, 0)) as stddev_value",
+        "centre + shift as mean_value",
+        "sqrt(greatest(spread - shift * shift, 0)) as stddev_value",
     )
 
 
@@ -86,19 +96,20 @@ def clipped_baselines(
     """Mean and deviation per peer group and metric after sigma clipping.
 
     Each pass sets aside the amounts more than `deviations` from the mean of those still kept. What is kept is always
-    an interval, so a pass needs only its two ends, and runs over the distinct amounts rather than the records.
+    an interval, so a pass hands on only its two ends, and runs over the distinct amounts rather than the records.
     """
-
-    def within_limits(amount: str) -> str:
-        return f"abs({amount} - mean_value) <= {deviations + SCORE_TOLERANCE}d * stddev_value"
-
-    settled = f"({within_limits('least')} and {within_limits('greatest')})"
     amounts = checkpoint(metric_values(records, metrics).groupBy(*PEER_METRIC, "value").count())
-    state = checkpoint(_weighted_moments(amounts).selectExpr("*", "kept_count as value_count", "0L as round_count"))
-    for _ in range(max_passes):
-        if state.where(f"not {settled}").isEmpty():
+    clips = [{} for _ in PEER_GROUPS]
+    for passes in range(1, max_passes + 1):
+        settled = True
+        for kept in _describe_kept(amounts, clips).collect():
+            reach = (deviations + SCORE_TOLERANCE) * kept.stddev_value
+            low, high = max(kept.least, kept.mean_value - reach), min(kept.greatest, kept.mean_value + reach)
+            if (low, high) != (kept.least, kept.greatest):
+                clips[kept.peer_group_no][kept.metric] = {"low": low, "high": high, "passes": passes}
+                settled = False
+        if settled:
             break
-        counted = state.withColumn("round_count", F.expr(f"round_count + if({settled}, 0, 1)"))
-        kept = _join_per_metric(amounts, counted).where(f"value between least and greatest and {within_limits('value')}")
-        state = checkpoint(_weighted_moments(kept, "value_count", "round_count"))
-    return state.select(*PEER_METRIC, "value_count", "kept_count", "round_count", "mean_value", "stddev_value")
+    return _describe_kept(amounts, clips).select(
+        peer_group_label(), "metric", "value_count", "kept_count", "round_count", "mean_value", "stddev_value"
+    )

@@ -14,7 +14,7 @@ from spendlens.distributed.ordering import greatest_rows
 from spendlens.functions.constants import constant
 from spendlens.operators.features import PEER_GROUPS
 from spendlens.operators.flags import FLAGS, PRIORITIES
-from spendlens.operators.peers import join_peer_groups, peer_baselines
+from spendlens.operators.peers import PEERS, join_peer_groups, peer_baselines_by_set
 from spendlens.operators.scoring import SCORING_INPUTS, flags_from_baselines
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 
@@ -23,39 +23,47 @@ STRATUM = ("financial_year", "peer_group", "risk_priority")
 SAMPLE_ONE_IN = {"High": 1, "Medium": 10, "Low": 50}
 
 
+def _with_current_set(threshold_sets: DataFrame, current: Thresholds) -> DataFrame:
+    """The sets with every field of `Thresholds` filled in, and the current thresholds as a set without a name."""
+    sets = threshold_sets.unionByName(threshold_sets.sparkSession.range(1).select(), allowMissingColumns=True)
+    given = set(sets.columns)
+    limits = {
+        name: F.coalesce(name, F.lit(value)) if name in given else F.lit(value)
+        for name, value in asdict(current).items()
+    }
+    return sets.withColumns(limits).select("set_name", *limits)
+
+
 def threshold_scenarios(
     records: DataFrame, threshold_sets: DataFrame, current: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Counts of flags and priorities under each named set of thresholds, and of moves from the `current` priority.
 
     `threshold_sets` has a `set_name` and any of the fields of `Thresholds`; the others keep their current values.
-    However many sets there are, the records are scanned three times and never shuffled.
+    However many sets there are, the records are scanned three times.
     """
-    defaults = asdict(current)
-    # The current thresholds ride along as the set without a name.
-    sets = threshold_sets.unionByName(records.sparkSession.range(1).select(), allowMissingColumns=True)
-    given = set(sets.columns)
-    sets = sets.select(
-        "set_name",
-        *((F.coalesce(name, F.lit(value)) if name in given else F.lit(value)).alias(name) for name, value in defaults.items()),
-    )
-    from_columns = Thresholds(**{name: F.col(name) for name in defaults})
-    levels = sets.select("set_name", *(level.alias(metric) for metric, level in from_columns.percentile_levels().items()))
-    baselines = checkpoint(peer_baselines(records, levels))
+    sets = _with_current_set(threshold_sets, current)
+    of_each_row = Thresholds(**{name: F.col(name) for name in asdict(current)})
+    levels = (level.alias(metric) for metric, level in of_each_row.percentile_levels().items())
+    baselines = checkpoint(peer_baselines_by_set(records, sets.select("set_name", *levels)))
 
-    own_baselines = baselines.where("set_name is null").drop("set_name")
-    as_now = flags_from_baselines(join_peer_groups(records, own_baselines), current).select(
+    current_baselines = baselines.where("set_name is null").drop("set_name")
+    as_now = flags_from_baselines(join_peer_groups(records, current_baselines), current).select(
         "row_id", *SCORING_INPUTS, F.col("risk_priority_rank").alias("current_rank")
     )
-    per_group = sets.where("set_name is not null").withColumn("peer_group", F.explode(constant(PEER_GROUPS, "array<string>")))
-    limits = null_safe_join(per_group, baselines, ["set_name", "peer_group"], "left")
-    conditions = {f"{flag}_count": flag for flag in FLAGS}
-    conditions |= {f"{priority.lower()}_count": f"risk_priority = '{priority}'" for priority in reversed(PRIORITIES)}
-    conditions |= {"raised_count": "risk_priority_rank > current_rank", "lowered_count": "risk_priority_rank < current_rank"}
+    named = sets.where("set_name is not null")
+    per_group = named.selectExpr("*", f"explode(sequence(0, {len(PEER_GROUPS) - 1})) as peer_group_no")
+    limits = null_safe_join(per_group, baselines, ["set_name", *PEERS], "left")
+    conditions = {
+        **{flag: flag for flag in FLAGS},
+        **{priority.lower(): f"risk_priority = '{priority}'" for priority in reversed(PRIORITIES)},
+        "raised": "risk_priority_rank > current_rank",
+        "lowered": "risk_priority_rank < current_rank",
+    }
     counts = (
-        flags_from_baselines(lookup_join(as_now, limits, ["peer_group"]), from_columns)
+        flags_from_baselines(lookup_join(as_now, limits, PEERS), of_each_row)
         .groupBy("set_name")
-        .agg(*(F.expr(f"count_if({condition}) as {name}") for name, condition in conditions.items()))
+        .agg(*(F.expr(f"count_if({condition}) as {name}_count") for name, condition in conditions.items()))
     )
     return threshold_sets.select("set_name").join(counts, "set_name", "left").fillna(0)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from spendlens.functions.money import NUMBER, parse_amount
+from spendlens.functions.money import UP_TO_NUMBER, parse_amount
 from spendlens.functions.text import WHITE_SPACE, column_key, identifier, trim_white_space
 from spendlens.functions.urls import year_in_path, year_in_url
 from spendlens.operators.features import LONDON_PATTERN, with_derived_remaining, with_indicators, with_totals
@@ -97,15 +97,16 @@ def with_amounts(fields: DataFrame) -> DataFrame:
     A capped category with a budget and a spend also gets a remaining budget, null if it was not published.
     """
     types = {field.name: field.dataType for field in fields.schema}
-    amounts = {
-        name: F.col(name).try_cast(MONEY) if isinstance(types[name], NumericType) else parse_amount(name)
-        for name in MONEY_FIELDS
-        if name in types
-    }
+    numbers = [name for name in MONEY_FIELDS if isinstance(types.get(name), NumericType)]
+    texts = [name for name in MONEY_FIELDS if name in types and name not in numbers]
+    # One loop over all cells: a parser per field would generate a method too long for the JVM to compile.
+    parsed = F.transform(F.expr(f"cast(array({', '.join(texts)}) as array<string>)"), parse_amount)
+    amounts = {name: F.expr(f"_parsed[{place}]") for place, name in enumerate(texts)}
+    amounts |= {name: F.col(name).try_cast(MONEY) for name in numbers}
     for category in CAPPED_CATEGORIES:
         if budget_of(category) in types and spend_of(category) in types and remaining_of(category) not in types:
             amounts[remaining_of(category)] = F.lit(None).cast(MONEY)
-    return fields.withColumns(amounts)
+    return fields.withColumn("_parsed", parsed).withColumns(amounts).drop("_parsed")
 
 
 def clean_fields(
@@ -124,7 +125,7 @@ def clean_fields(
 def money_cells(fields: DataFrame, ids: Sequence[str]) -> DataFrame:
     """One row per filled money cell: the record's `ids`, the `field_name`, its `raw_text` and the `amount` read."""
     cells = with_text_fields(fields, MONEY_FIELDS).unpivot(list(ids), list(MONEY_FIELDS), "field_name", "raw_text")
-    return cells.where("raw_text is not null").withColumn("amount", parse_amount("raw_text"))
+    return cells.where("raw_text is not null").withColumn("amount", parse_amount(F.col("raw_text")))
 
 
 def doubtful_amounts(cells: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def doubtful_amounts(cells: DataFrame) -> DataFrame:
     text, amount = F.col("raw_text"), F.col("amount")
     says_no_amount = text.rlike(rf"(?i)\A{WHITE_SPACE}*+(?:n/a|uncapped)?{WHITE_SPACE}*+\z")
     sign_before_digits = text.rlike("\\A[^0-9]*?[-(\N{MINUS SIGN}]")
-    digit_after_number = text.rlike(rf"\A[^0-9,]*+{NUMBER}[^0-9]*+[0-9]")
+    digit_after_number = text.rlike(f"{UP_TO_NUMBER}[^0-9]*+[0-9]")
     problem = (
         F.when(amount.isNull(), F.when(~says_no_amount, "unreadable"))
         .when(sign_before_digits & (amount > 0), "sign_lost")

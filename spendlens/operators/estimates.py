@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint
 from spendlens.functions.constants import constant
+from spendlens.operators.features import peer_group_label
 from spendlens.operators.flags import with_flags
 from spendlens.operators.peers import (
     PEER_METRIC,
+    PEERS,
     PERCENTILE_OF,
     SPEND_METRICS,
     join_peer_groups,
@@ -38,7 +39,7 @@ def estimated_cutoffs(records: DataFrame, levels: Sequence[int] = (50, 90, 95, 9
         .agg(F.count("*").alias("value_count"), F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("cutoff"))
         .withColumn("level_pct", constant(levels, "array<bigint>"))
         .selectExpr(*PEER_METRIC, "value_count", "inline(arrays_zip(level_pct, cutoff))")
-        .select(*PEER_METRIC, "level_pct", "value_count", "cutoff")
+        .select(peer_group_label(), "metric", "level_pct", "value_count", "cutoff")
     )
 
 
@@ -73,12 +74,12 @@ def estimated_scores(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     Unlike exact percentiles, this takes two scans and shuffles no record.
     """
     fractions = constant([(knot + 0.5) / _KNOTS for knot in range(_KNOTS)], "array<double>")
-    summaries = records.groupBy("peer_group").agg(
+    summaries = records.groupBy(*PEERS).agg(
         *moment_aggregates(SPEND_METRICS),
         *(F.count(metric).alias(f"{metric}_count") for metric in PERCENTILE_OF),
         *(F.percentile_approx(metric, fractions, _QUANTILE_ACCURACY).alias(f"{metric}_knots") for metric in PERCENTILE_OF),
     )
-    joined = join_peer_groups(records, checkpoint(summaries))
+    joined = join_peer_groups(records, summaries)
     return with_flags(zscores_from_moments(_percentiles_from_knots(joined), SPEND_METRICS), thresholds)
 
 

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.constants import constant
 from spendlens.functions.money import percentage, sum_known
 from spendlens.functions.text import identifier
 from spendlens.schema import (
@@ -35,11 +36,10 @@ LONDON_PATTERN = "(?i)london"
 
 
 def with_all_money_fields(records: DataFrame) -> DataFrame:
-    """Give the table every money field in the one money type, as nulls where it lacks the field."""
-    present = records.columns
-    columns = {name: identifier(name) for name in present}
-    columns |= {field: f"try_cast({field if field in present else 'null'} as {MONEY}) as {field}" for field in MONEY_FIELDS}
-    return records.selectExpr(*columns.values())
+    """Add the money fields that the table lacks, as nulls."""
+    present = set(records.columns)
+    absent = [f"cast(null as {MONEY}) as {field}" for field in MONEY_FIELDS if field not in present]
+    return records.selectExpr("*", *absent) if absent else records
 
 
 def with_totals(records: DataFrame) -> DataFrame:
@@ -94,11 +94,19 @@ def with_indicators(records: DataFrame, london_pattern: str = LONDON_PATTERN) ->
     )
 
 
+def peer_group_label() -> Column:
+    """The `peer_group` that a `peer_group_no` stands for."""
+    return constant(PEER_GROUPS, "array<string>")[F.col("peer_group_no")].alias("peer_group")
+
+
 def with_peer_groups(records: DataFrame) -> DataFrame:
-    """Label each record's three traits from its indicators, and join the labels into `peer_group`."""
-    labels = {name: f"if({indicator}, '{yes}', '{no}')" for name, (indicator, yes, no) in PEER_TRAITS.items()}
-    labels["peer_group"] = f"concat_ws('|', {', '.join(labels.values())})"
-    return records.withColumns({name: F.expr(label) for name, label in labels.items()})
+    """Label each record's three traits from its indicators, and add the `peer_group` that they make up.
+
+    `peer_group_no` is the group's place in `PEER_GROUPS`, and much cheaper than the label to hash, sort and shuffle.
+    """
+    labels = {name: F.expr(f"if({indicator}, '{yes}', '{no}')") for name, (indicator, yes, no) in PEER_TRAITS.items()}
+    number = " + ".join(f"if({trait[0]}, 0, {weight})" for trait, weight in zip(PEER_TRAITS.values(), (4, 2, 1)))
+    return records.withColumns({**labels, "peer_group_no": F.expr(number)}).withColumn("peer_group", peer_group_label())
 
 
 def with_ratios(records: DataFrame) -> DataFrame:
@@ -123,7 +131,8 @@ def as_cleaned(ledger: DataFrame) -> DataFrame:
 
 def with_features(cleaned: DataFrame) -> DataFrame:
     """Add peer group and ratios to cleaned records, which makes them ready for scoring."""
-    return with_ratios(with_peer_groups(cleaned))
+    # Travel spend is ranked and shown beside the totals, and so takes their type.
+    return with_ratios(with_peer_groups(cleaned)).withColumn("travel_spend", F.expr(f"cast(travel_spend as {MONEY})"))
 
 
 def ledger_features(ledger: DataFrame) -> DataFrame:

@@ -27,31 +27,35 @@ def member_identities(records: DataFrame) -> DataFrame:
     """Group records that are joined by any chain of shared names or member numbers.
 
     Each record gets its group's lowest `row_id` as `identity_id`, and the group's counts of records, names and
-    numbers. The graph has a node per name and per number, not per record: each is known by its lowest `row_id`.
+    numbers. The graph that is searched has a node per name, known by its lowest `row_id`, and an edge only where
+    one number was used with two names, so most members never enter it.
     """
     keyed = records.selectExpr("row_id", "nullif(mp_name, '') as name", "mp_id as number")
-    usage = checkpoint(
+    uses = checkpoint(
         keyed.dropna(how="all", subset=["name", "number"])
         .groupBy("name", "number")
-        .agg(F.count("*").alias("count"), F.min("row_id").alias("first_row"))
+        .agg(F.expr("count(*) as count"), F.expr("min(row_id) as first_row"))
     )
-    nodes = usage
-    for key in ("name", "number"):
-        first_rows = usage.dropna(subset=[key]).groupBy(key).agg(F.min("first_row").alias(f"{key}_node"))
-        nodes = lookup_join(nodes, first_rows, [key], "left", usage.groupBy(key).count())
-    nodes = checkpoint(nodes.withColumn("node", F.coalesce("name_node", "number_node")))
-
-    components = connected_components(nodes.select("name_node", "number_node"))
-    grouped = checkpoint(
-        lookup_join(nodes, components, ["node"], "left").withColumn("identity_id", F.coalesce("component", "node"))
+    names = uses.dropna(subset="name").groupBy("name").agg(F.expr("min(first_row) as name_row"))
+    uses = checkpoint(lookup_join(uses, names, ["name"], "left"))
+    numbers = (
+        uses.dropna(subset="number")
+        .groupBy("number")
+        .agg(F.expr("min(first_row) as number_row"), F.expr("min(name_row) as first_name_row"))
     )
-    sizes = grouped.groupBy("identity_id").agg(
+    node = F.coalesce("name_row", "first_name_row", "number_row")
+    uses = checkpoint(lookup_join(uses, numbers, ["number"], "left").withColumn("node", node))
+
+    components = connected_components(uses.select("name_row", "first_name_row"))
+    uses = checkpoint(lookup_join(uses, components, ["node"], "left").withColumn("node", F.coalesce("component", "node")))
+    groups = uses.groupBy("node").agg(
+        F.expr("min(first_row) as identity_id"),
         F.expr("sum(count) as record_count"),
-        F.expr("count_if(first_row = name_node) as name_count"),
-        F.expr("count_if(first_row = number_node) as id_count"),
+        F.expr("count_if(first_row = name_row) as name_count"),
+        F.expr("count_if(first_row = number_row) as id_count"),
     )
-    identities = lookup_join(grouped.select("name", "number", "identity_id"), sizes, ["identity_id"])
-    return lookup_join(keyed, identities, ["name", "number"], "left").selectExpr(
+    identities = lookup_join(uses.select("name", "number", "node"), groups, ["node"]).drop("node")
+    return lookup_join(keyed, identities, ["number", "name"], "left").selectExpr(
         "row_id",
         "coalesce(identity_id, row_id) as identity_id",
         "coalesce(record_count, 1) as record_count",

@@ -4,17 +4,19 @@ There are only eight peer groups and one holds most records, so a window over a
 Every statistic here is an aggregate that is joined back to the records instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint, measure
 from spendlens.distributed.distributions import amount_positions, average_rank_percentile, pick_amounts
-from spendlens.distributed.joins import lookup_join
+from spendlens.distributed.joins import fits_broadcast, lookup_join, null_safe_join
+from spendlens.functions.constants import constant
+from spendlens.operators.features import PEER_GROUPS
 
-PEERS = ("peer_group",)
-PEER_METRIC = ("peer_group", "metric")
+PEERS = ("peer_group_no",)
+PEER_METRIC = (*PEERS, "metric")
 PERCENTILE_OF = {
     "total_spend": "total_spend_peer_percentile",
     "travel_spend": "travel_spend_peer_percentile",
@@ -31,6 +33,7 @@ ZSCORE_OF = {
     )
 }
 SPEND_METRICS = (*PERCENTILE_OF, "accommodation_spend")
+_LEAST_AMOUNT = "-9999999999999999.99"
 
 
 def metric_values(records: DataFrame, metrics: Sequence[str], ids: Sequence[str] = PEERS) -> DataFrame:
@@ -40,7 +43,7 @@ def metric_values(records: DataFrame, metrics: Sequence[str], ids: Sequence[str]
 
 def join_peer_groups(records: DataFrame, per_group: DataFrame) -> DataFrame:
     """Add the columns of a table that has one row per peer group, and therefore at most eight."""
-    return records.join(F.broadcast(per_group), "peer_group", "left")
+    return records.join(F.broadcast(per_group), list(PEERS), "left")
 
 
 def spread_of(column: str) -> Column:
@@ -63,80 +66,95 @@ def zscores_from_moments(records: DataFrame, metrics: Sequence[str]) -> DataFram
     return records.withColumns(scores).drop(*(f"{metric}_{part}" for metric in metrics for part in ("mean", "stddev")))
 
 
-def with_peer_zscores(records: DataFrame, peers: Sequence[str] = PEERS) -> DataFrame:
-    """Add each record's z-score among its peers for five measures."""
+def with_peer_zscores(records: DataFrame, peers: Sequence[str] = PEERS, among: DataFrame | None = None) -> DataFrame:
+    """Add each record's z-score for five measures, against its peers in `among`, by default the same table."""
     metrics = list(ZSCORE_OF)
-    moments = records.groupBy(*peers).agg(*moment_aggregates(metrics))
-    return zscores_from_moments(lookup_join(records, moments, peers), metrics)
+    moments = (records if among is None else among).groupBy(*peers).agg(*moment_aggregates(metrics))
+    group_count = len(PEER_GROUPS) if peers == PEERS else None
+    return zscores_from_moments(lookup_join(records, moments, peers, "left", at_most=group_count), metrics)
 
 
 def with_peer_percentiles(
-    records: DataFrame, peers: Sequence[str] = PEERS, metrics: Sequence[str] = tuple(PERCENTILE_OF)
+    records: DataFrame,
+    peers: Sequence[str] = PEERS,
+    metrics: Sequence[str] = tuple(PERCENTILE_OF),
+    record_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add each record's exact average-rank percentile among its peers; null where the amount is null.
 
     Percentiles are worked out once per distinct amount, a table that stops growing long before the records do,
-    and then looked up. Repeated amounts such as zero, and null, are salted if that takes a shuffle.
+    and then looked up. If that takes a shuffle per measure, repeated amounts such as zero and null are salted.
+    Name a unique `record_key` for wide records: then only their amounts make those trips, and the rest just one.
     """
-    keys = [*peers, "metric"]
-    counts = checkpoint(records.unpivot(list(peers), list(metrics), "metric", "value").groupBy(*keys, "value").count())
+    keys = [*peers, "metric_no"]
+    amounts = records.select(*peers, F.posexplode(F.array(*metrics)).alias("metric_no", "value"))
+    counts = checkpoint(amounts.groupBy(*keys, "value").count())
     positions = amount_positions(counts.where("value is not null"), keys)
-    percentiles = checkpoint(positions.select(*keys, "value", average_rank_percentile().alias("percentile")))
-    for metric in metrics:
-        names = {"value": metric, "percentile": PERCENTILE_OF[metric]}
-        lookup, key_counts = (
-            table.where(F.col("metric") == metric).drop("metric").withColumnsRenamed(names)
-            for table in (percentiles, counts)
+    percentiles = measure(positions.select(*keys, "value", average_rank_percentile().alias("percentile")))
+
+    travel_light = record_key and not fits_broadcast(percentiles)
+    ranked = records.select(*record_key, *peers, *metrics) if travel_light else records
+    for metric_no, metric in enumerate(metrics):
+        of_metric = _rows_of_metric(metric_no, metric)
+        ranked = lookup_join(
+            ranked, percentiles.narrowed(of_metric), [metric, *peers], "left", key_counts=of_metric(counts)
         )
-        records = lookup_join(records, lookup, [*peers, metric], "left", key_counts)
-    return records
+    return null_safe_join(records, ranked.drop(*peers, *metrics), record_key) if travel_light else ranked
 
 
-def peer_baselines(
-    records: DataFrame, levels: Mapping[str, float] | DataFrame, *, for_newcomers: bool = False
-) -> DataFrame:
-    """Per peer group, all that the flags need to know of it: moments, and a `<metric>_cutoff` per ranked measure.
+def _rows_of_metric(metric_no: int, metric: str) -> Callable[[DataFrame], DataFrame]:
+    names = {"value": metric, "percentile": PERCENTILE_OF[metric]}
+    return lambda rows: rows.where(f"metric_no = {metric_no}").drop("metric_no").withColumnsRenamed(names)
 
-    A percentile never falls as the amount rises, so it reaches a level exactly when the amount reaches a cutoff.
-    Finding that one amount takes two aggregating scans and no sort. The cutoff is null if no amount qualifies.
-
-    `levels` gives the level of each ranked measure. To try several sets of levels at once, pass a table with a
-    `set_name` and a column per ranked measure; the result then has a row per peer group and set.
-    `for_newcomers` gives the cutoffs for a record that is not among `records` and would join its group alone.
-    """
-    extra = int(for_newcomers)
-    several = isinstance(levels, DataFrame)
-    if several:
-        unranked = {metric: F.lit(None).cast("double") for metric in SPEND_METRICS if metric not in PERCENTILE_OF}
-        level_table = measure(levels.withColumns(unranked).unpivot("set_name", list(SPEND_METRICS), "metric", "level"))
 
+def _baselines(
+    records: DataFrame,
+    with_level: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    at_most: int | None,
+    newcomers: int,
+) -> DataFrame:
     def reaches(place: str) -> str:
-        return f"({place}) / (total + {extra}) >= level"
-
-    def where_level_is_reached(positions: DataFrame) -> DataFrame:
-        if several:
-            positions = lookup_join(positions, level_table, ["metric"])
-        else:
-            by_metric = F.map_from_arrays(F.lit(list(levels)), F.lit([float(level) for level in levels.values()]))
-            positions = positions.withColumn("level", by_metric[F.col("metric")])
-        # The last position stands in where the level is absent or out of reach, so that the moments still arrive.
-        reached_by_its_end = f"below + count = total or {reaches(f'below + count + {extra}')}"
-        reached_earlier = f"below > 0 and {reaches(f'below + {extra}')}"
-        return positions.where(f"({reached_by_its_end}) and ({reached_earlier}) is not true")
+        return f"({place}) / (total + {newcomers}) >= level"
 
+    # The last position stands in where the level is absent or out of reach, so that the moments still arrive.
+    first_to_reach = f"""
+        (below + count = total or {reaches(f"below + count + {newcomers}")})
+        and (below > 0 and {reaches(f"below + {newcomers}")}) is not true"""
     cutoff = f"""case
-        when {for_newcomers} and {reaches("1")} then -9999999999999999.99
-        when {reaches(f"below + (count + {extra} + 1) / 2")} then value
-        when {reaches(f"below + count + {extra}")} then value + 0.01
+        when {newcomers} > 0 and {reaches("1")} then {_LEAST_AMOUNT}
+        when {reaches(f"below + (count + {newcomers} + 1) / 2")} then value
+        when {reaches(f"below + count + {newcomers}")} then value + 0.01
     end"""
     columns = [(metric, moment, moment) for metric in SPEND_METRICS for moment in ("mean", "stddev")]
     columns += [(metric, "cutoff", cutoff) for metric in PERCENTILE_OF]
-    pivots = pick_amounts(metric_values(records, SPEND_METRICS), PEER_METRIC, where_level_is_reached)
-    return pivots.groupBy("peer_group", *(["set_name"] if several else [])).agg(
+
+    amounts = metric_values(records, SPEND_METRICS)
+    pivots = pick_amounts(amounts, PEER_METRIC, lambda positions: with_level(positions).where(first_to_reach), at_most)
+    return pivots.groupBy(*keys).agg(
         *(F.expr(f"max(if(metric = '{metric}', {value}, null)) as {metric}_{name}") for metric, name, value in columns)
     )
 
 
+def peer_baselines(records: DataFrame, levels: Mapping[str, float], *, for_newcomers: bool = False) -> DataFrame:
+    """Per peer group, all that the flags need to know of it: moments, and a `<metric>_cutoff` per ranked measure.
+
+    A percentile never falls as the amount rises, so it reaches its level exactly when the amount reaches a cutoff.
+    Finding that one amount takes two aggregating scans and no sort. The cutoff is null if no amount qualifies.
+    `for_newcomers` gives the cutoffs for a record that is not among `records` and would join its group alone.
+    """
+    level = constant(levels, "map<string,double>")[F.col("metric")]
+    at_most = len(PEER_GROUPS) * len(SPEND_METRICS)
+    return _baselines(records, lambda rows: rows.withColumn("level", level), PEERS, at_most, int(for_newcomers))
+
+
+def peer_baselines_by_set(records: DataFrame, level_sets: DataFrame) -> DataFrame:
+    """`peer_baselines` for each row of a table with a `set_name` and a level per ranked measure, in the same scans."""
+    unranked = {metric: F.lit(None).cast("double") for metric in SPEND_METRICS if metric not in PERCENTILE_OF}
+    levels = measure(level_sets.withColumns(unranked).unpivot("set_name", list(SPEND_METRICS), "metric", "level"))
+    return _baselines(records, lambda rows: lookup_join(rows, levels, ["metric"]), [*PEERS, "set_name"], None, 0)
+
+
 def reaches_cutoff(metric: str) -> Column:
     """Whether a record joined to its `peer_baselines` row reaches the percentile level of a measure."""
     return F.expr(f"{metric} >= {metric}_cutoff")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.joins import salted_join
 from spendlens.distributed.ordering import greatest_rows, number_rows, top_rows
-from spendlens.operators.features import PEER_GROUPS
+from spendlens.operators.features import PEER_GROUPS, peer_group_label
 from spendlens.operators.flags import with_explanations
-from spendlens.operators.peers import join_peer_groups
+from spendlens.operators.peers import PEERS, join_peer_groups
 from spendlens.operators.queue import queue_inputs, queue_order
 from spendlens.operators.windows import ALL, in_every_window, in_window
 
@@ -56,11 +56,11 @@ def members_against_peers(records: DataFrame) -> DataFrame:
 
     named = records.where("mp_name is not null")
     latest = greatest_rows(
-        named.select("mp_name", "financial_year", "row_id", "peer_group", *PROFILE_METRICS), ["mp_name"], _recency()
+        named.select("mp_name", "financial_year", "row_id", *PEERS, *PROFILE_METRICS), ["mp_name"], _recency()
     )
-    averages = records.groupBy("peer_group").agg(measures("avg(double({}))").alias("peer_average"))
+    averages = records.groupBy(*PEERS).agg(measures("avg(double({}))").alias("peer_average"))
     rows = F.arrays_zip(measures("'{}'").alias("metric"), measures("double({})").alias("member_value"), "peer_average")
-    compared = join_peer_groups(latest, averages).select("mp_name", "row_id", "peer_group", F.inline(rows))
+    compared = join_peer_groups(latest, averages).select("mp_name", "row_id", peer_group_label(), F.inline(rows))
     return compared.select("mp_name", "metric", "row_id", "peer_group", "member_value", "peer_average")
 
 

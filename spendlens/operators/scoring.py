@@ -22,7 +22,7 @@ from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 
 # The features that scoring reads.
 SCORING_INPUTS = (
-    "peer_group",
+    *PEERS,
     *SPEND_METRICS,
     "overall_utilisation_pct",
     "staffing_utilisation_pct",
@@ -32,11 +32,17 @@ SCORING_INPUTS = (
 
 
 def score(
-    records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, peers: Sequence[str] = PEERS
+    records: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    peers: Sequence[str] = PEERS,
+    record_key: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The full analytics table: each record with its z-scores, percentiles, flags, priority and explanation."""
-    compared = with_peer_percentiles(with_peer_zscores(records, peers), peers)
-    return with_explanations(with_flags(compared, thresholds))
+    """The full analytics table: each record with its z-scores, percentiles, flags, priority and explanation.
+
+    Peers are the records with equal `peers` columns. A unique `record_key` saves shuffling wide records repeatedly.
+    """
+    ranked = with_peer_percentiles(records, peers, record_key=record_key)
+    return with_explanations(with_flags(with_peer_zscores(ranked, peers, among=records), thresholds))
 
 
 def flags_from_baselines(joined: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -45,10 +51,13 @@ def flags_from_baselines(joined: DataFrame, thresholds: Thresholds) -> DataFrame
     return flagged.drop(*(f"{metric}_cutoff" for metric in PERCENTILE_OF))
 
 
-def flag(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The same flags and priorities as `score`, without percentile columns and without shuffling any record."""
-    baselines = checkpoint(peer_baselines(records, thresholds.percentile_levels()))
-    return flags_from_baselines(join_peer_groups(records, baselines), thresholds)
+def flag(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, *, reusable: bool = False) -> DataFrame:
+    """The same flags and priorities as `score`, without percentile columns and without shuffling any record.
+
+    `reusable` works out the peer baselines now, so that they are not repeated by every job that reads the result.
+    """
+    baselines = peer_baselines(records, thresholds.percentile_levels())
+    return flags_from_baselines(join_peer_groups(records, checkpoint(baselines) if reusable else baselines), thresholds)
 
 
 def flag_newcomers(newcomers: DataFrame, peers: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -71,4 +80,4 @@ def score_within_years(records: DataFrame, thresholds: Thresholds = DEFAULT_THRE
     Budgets rise over time, so pooling the years pushes recent records to the top of every percentile.
     """
     pooled = flag(records, thresholds).select(*records.columns, F.col("risk_priority").alias("pooled_priority"))
-    return score(pooled, thresholds, peers=("peer_group", "financial_year"))
+    return score(pooled, thresholds, peers=(*PEERS, "financial_year"))

@@ -12,7 +12,7 @@ from spendlens.distributed.joins import lookup_join
 from spendlens.distributed.ordering import number_rows
 from spendlens.functions.money import percentage, total_of
 from spendlens.operators.flags import priority_name
-from spendlens.operators.peers import with_peer_percentiles
+from spendlens.operators.peers import PEERS, with_peer_percentiles
 from spendlens.schema import MEMBER_YEAR, MONEY, MONEY_SUM
 
 
@@ -103,7 +103,7 @@ def priority_transitions(flagged: DataFrame) -> DataFrame:
 
 def seat_summary(flagged: DataFrame) -> DataFrame:
     """Spend and flags per constituency, to tell what goes with a place from what goes with one member."""
-    needed = ("constituency", "mp_name", "peer_group", "risk_priority", "high_travel_spend_flag", "total_spend")
+    needed = ("constituency", "mp_name", *PEERS, "risk_priority", "high_travel_spend_flag", "total_spend")
     ranked = with_peer_percentiles(flagged.select("row_id", "travel_spend", *needed), metrics=["travel_spend"])
     members = (
         ranked.where("constituency is not null")

@@ -45,7 +45,7 @@ def top_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 records to review first in each window, and why."""
-    return queue.queue_heads(inputs.flagged(spark, data_dir)).select(
+    return queue.queue_heads(inputs.flagged(spark, data_dir, reusable=True)).select(
         *("review_window", "review_rank", "row_id", "mp_name", "constituency", "financial_year"),
         *("risk_priority", "risk_flag_count", "total_spend", "overall_utilisation_pct", "risk_explanations"),
     )
@@ -80,4 +80,4 @@ def member_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_cohort(spark: SparkSession, data_dir: str, member: str | None = None, review_window: str = ALL) -> DataFrame:
     """The whole peer group of one member, by default the member at the head of the review queue."""
-    return profiles.peer_cohort(inputs.flagged(spark, data_dir), member, review_window)
+    return profiles.peer_cohort(inputs.flagged(spark, data_dir, reusable=True), member, review_window)

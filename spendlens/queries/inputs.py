@@ -29,5 +29,7 @@ def featured(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_features(ledger(spark, data_dir))
 
 
-def flagged(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    return flag(featured(spark, data_dir), thresholds)
+def flagged(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS, *, reusable: bool = False
+) -> DataFrame:
+    return flag(featured(spark, data_dir), thresholds, reusable=reusable)

@@ -24,7 +24,8 @@ def expected_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_up_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's probability of needing follow-up, learnt from `review_outcomes`."""
-    return follow_up_probabilities(inputs.flagged(spark, data_dir), read_table(spark, data_dir, "review_outcomes"))
+    outcomes = read_table(spark, data_dir, "review_outcomes")
+    return follow_up_probabilities(inputs.flagged(spark, data_dir, reusable=True), outcomes)
 
 
 def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

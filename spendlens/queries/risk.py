@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.operators import benchmarks, calibration, estimates, peers, queue, scoring
+from spendlens.operators.features import peer_group_label
 from spendlens.operators.flags import FLAGS, with_explanations
 from spendlens.queries import inputs
 from spendlens.schema import MEMBER_YEAR, RATIOS, TOTALS
@@ -17,8 +18,8 @@ _VERDICT = (*FLAGS, "risk_flag_count", "risk_priority")
 
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's exact percentile in its peer group for total, travel and uncapped spend."""
-    amounts = inputs.featured(spark, data_dir).select("row_id", "peer_group", *peers.PERCENTILE_OF)
-    return peers.with_peer_percentiles(amounts).select("row_id", "peer_group", *_PERCENTILES)
+    amounts = inputs.featured(spark, data_dir).select("row_id", *peers.PEERS, *peers.PERCENTILE_OF)
+    return peers.with_peer_percentiles(amounts).select("row_id", peer_group_label(), *_PERCENTILES)
 
 
 def peer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def score_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Store the full analytics table with all input columns. Returns its derived columns as stored."""
-    scored = scoring.score(inputs.featured(spark, data_dir), thresholds)
+    scored = scoring.score(inputs.featured(spark, data_dir), thresholds, record_key=["row_id"])
     return write_table(scored, output_dir or new_work_folder(spark, "score"), "scored_records").select(
         *("row_id", *MEMBER_YEAR, "peer_group", *TOTALS, *RATIOS, *_PERCENTILES, *_ZSCORES, *FLAGS),
         *("risk_flag_count", "risk_explanations", "risk_priority", "risk_priority_rank"),
@@ -59,7 +60,7 @@ def within_year_scoring(spark: SparkSession, data_dir: str, thresholds: Threshol
     """Each record scored against peers of its own year only, beside its priority over all years."""
     records = inputs.featured(spark, data_dir).select("row_id", "financial_year", *scoring.SCORING_INPUTS)
     scored = scoring.score_within_years(records, thresholds)
-    return scored.select("row_id", "financial_year", "peer_group", *_PERCENTILES, *_VERDICT, "pooled_priority")
+    return scored.select("row_id", "financial_year", peer_group_label(), *_PERCENTILES, *_VERDICT, "pooled_priority")
 
 
 def threshold_scenarios(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -80,7 +81,7 @@ def flag_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable stratified sample: every High record, a tenth of the Medium and a fiftieth of the Low."""
-    return calibration.audit_sample(inputs.flagged(spark, data_dir))
+    return calibration.audit_sample(inputs.flagged(spark, data_dir, reusable=True))
 
 
 def peer_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:

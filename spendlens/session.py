@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds jars of its own, and one class loader lets all of them share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM interprets longer generated methods, which is several times slower than Spark's own fallback.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One audit compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

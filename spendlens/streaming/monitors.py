@@ -7,7 +7,7 @@ from spendlens.functions.money import total_of
 from spendlens.operators.cleaning import clean_fields, standard_fields
 from spendlens.operators.exceptions import exception_counts, with_exception_tests
 from spendlens.operators.features import ledger_features, with_peer_groups
-from spendlens.operators.peers import PEER_METRIC, ZSCORE_OF, spread_of
+from spendlens.operators.peers import ZSCORE_OF, spread_of
 from spendlens.streaming.job import StreamJob
 
 
@@ -52,7 +52,7 @@ class PeerStatistics(Monitor):
         return (
             ledger_features(stream)
             .unpivot("peer_group", list(ZSCORE_OF), "metric", "value")
-            .groupBy(*PEER_METRIC)
+            .groupBy("peer_group", "metric")
             .agg(
                 F.count("value").alias("value_count"),
                 F.avg("value").alias("mean_value"),
