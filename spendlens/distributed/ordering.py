@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.joins import estimate_key_counts, hot_keys, lookup_join, null_safe_join, with_salt_count
+from spendlens.functions.text import identifier
 
 Order = Sequence[Column | str]
 
@@ -34,6 +35,19 @@ def top_rows(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, n
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 
 
+def highest_rows(rows: DataFrame, groups: Sequence[str], number: str, row_key: str, limit: int) -> DataFrame:
+    """`top_rows` of huge groups by a descending `number`, nulls last, then by the unique `row_key`.
+
+    Spark sorts each task's rows to cut them to the limit, which costs far more than a scan. So a first scan deals
+    the rows into hands and notes each hand's best. At least `limit` rows reach the `limit`-th best of those, and so
+    no row below it needs to be sorted.
+    """
+    hands = rows.groupBy(*groups, F.pmod(F.xxhash64(row_key), F.lit(4 * limit))).agg(F.max(number).alias("_floor"))
+    floors = top_rows(hands, groups, [F.desc("_floor")], limit).where(F.col("place") == limit).select(*groups, "_floor")
+    contenders = lookup_join(rows, floors, groups, "left").where(f"_floor is null or {identifier(number)} >= _floor")
+    return top_rows(contenders.drop("_floor"), groups, [F.desc(number), row_key], limit)
+
+
 def number_rows(
     rows: DataFrame, groups: Sequence[str], order: Order, name: str, size_name: str | None = None
 ) -> DataFrame:

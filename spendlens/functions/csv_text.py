@@ -1,8 +1,8 @@
-"""CSV held in a string column, one file per row.
+"""CSV held in a string column, one file per row. Arguments are column names.
 
 Spark's CSV reader applies one schema to all files, by position, and cannot reject a file as a whole. Publishers'
-files each have their own header, so they are split here instead. All quantifiers are possessive, which keeps the
-matching linear in the length of the file.
+files each have their own header, so they are split here instead. No pattern backtracks into a field that it has
+matched, which keeps the work linear in the length of the file.
 """
 
 from pyspark.sql import Column
@@ -13,8 +13,9 @@ from spendlens.functions.text import BYTE_ORDER_MARK
 # Cell texts that stand for a missing value.
 NULL_MARKERS = ("", "N/A", "n/a", "NA", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+# A quoted field is a run of quoted stretches: where two of them touch, the doubled quote stands for one.
+_QUOTED = r'(?:"(?>[^"]*)")'
+_FIELD = rf'{_QUOTED}*+(?!")(?>[^,\r\n]*)'
 _LEADING_MARKS = rf"(?:\A{BYTE_ORDER_MARK}++)?+"
 _BLANK_LINES = r"(?:[ \t]*+(?:[\r\n]|\z))*+"
 _NEXT_RECORD = rf"\G{_LEADING_MARKS}{_BLANK_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -22,55 +23,49 @@ _NEXT_RECORD = rf"\G{_LEADING_MARKS}{_BLANK_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+
 _WHOLE_FILE = rf"\A{_LEADING_MARKS}(?:{_FIELD}(?:,{_FIELD}){{0,%s}}+(?:[\r\n]++|\z))*+\z"
 
 
-def is_blank(body: Column) -> Column:
+def is_blank(body: str) -> Column:
     """Whether a file holds nothing but byte-order marks and blank lines."""
-    return body.rlike(rf"\A{_LEADING_MARKS}{_BLANK_LINES}\z")
+    return F.expr(rf"{body} rlike r'\A{_LEADING_MARKS}{_BLANK_LINES}\z'")
 
 
-def closes_quotes(body: Column) -> Column:
+def closes_quotes(body: str) -> Column:
     """Whether every quoted field of a file ends before the file does."""
-    return body.rlike(_WHOLE_FILE % "")
+    return F.expr(f"{body} rlike r'{_WHOLE_FILE % ''}'")
 
 
-def fits_width(body: Column, width: Column) -> Column:
-    """Whether a file closes its quotes and has no record of more than `width` fields."""
-    return F.rlike(body, F.format_string(_WHOLE_FILE, width - 1))
+def fits_header(body: str, headers: str) -> Column:
+    """Whether a file closes its quotes and has no record with more fields than the array `headers`."""
+    return F.expr(f"{body} rlike format_string(r'{_WHOLE_FILE}', size({headers}) - 1)")
 
 
-def _unquote(field: Column) -> Column:
-    quoted = rf'\A"({_INSIDE_QUOTES})"'
-    unescaped = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(F.locate('"', field, 2) == F.length(field), F.substr(field, F.lit(2), F.length(field) - 2))
-        .otherwise(F.concat(unescaped, F.regexp_replace(field, quoted, "")))
-    )
+def _fields(record: str) -> str:
+    return rf"""
+        transform(regexp_extract_all(concat(',', {record}), r',({_FIELD})'), field -> case
+            when not startswith(field, '"') then field
+            when locate('"', field, 2) = length(field) then substr(field, 2, length(field) - 2)
+            else concat(
+                replace(regexp_extract(field, r'\A"((?:[^"]++|"")*+)'), '""', '"'),
+                regexp_replace(field, r'\A{_QUOTED}++', '')
+            )
+        end)"""
 
 
-def _fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_FIELD})?)"), 1), _unquote)
-
-
-def header_texts(body: Column) -> Column:
+def header_texts(body: str) -> Column:
     """The fields of a file's first record."""
-    return _fields(F.regexp_extract(body, _NEXT_RECORD, 1))
+    return F.expr(_fields(f"regexp_extract({body}, r'{_NEXT_RECORD}')"))
 
 
-def record_texts(body: Column) -> Column:
+def record_texts(body: str) -> Column:
     """The text of each record of a file, header first, without blank lines."""
-    return F.regexp_extract_all(body, F.lit(_NEXT_RECORD), 1)
+    return F.expr(f"regexp_extract_all({body}, r'{_NEXT_RECORD}')")
 
 
-def record_cells(record: Column) -> Column:
+def record_cells(record: str) -> Column:
     """The fields of one record, with null for every marker of a missing value."""
-    return F.transform(_fields(record), lambda cell: F.when(~cell.isin(*NULL_MARKERS), cell))
+    return F.expr(f"transform({_fields(record)}, cell -> if(cell in {NULL_MARKERS}, null, cell))")
 
 
-def number_repeats(headers: Column) -> Column:
+def number_repeats(headers: str) -> Column:
     """Append '.1', '.2' and so on to the second, third and later occurrence of a header."""
-
-    def numbered(header: Column, position: Column) -> Column:
-        earlier = position - F.size(F.array_remove(F.slice(headers, 1, position), header))
-        return F.concat_ws(".", header, F.when(earlier > 0, earlier.cast("string")))
-
-    return F.transform(headers, numbered)
+    earlier = f"place - size(array_remove(slice({headers}, 1, place), header))"
+    return F.expr(f"transform({headers}, (header, place) -> if({earlier} = 0, header, concat(header, '.', {earlier})))")

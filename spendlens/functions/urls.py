@@ -12,54 +12,50 @@ _PARTS = ("scheme", "authority", "path", "query", "fragment")
 YEAR_LABEL = "[0-9]{2}_[0-9]{2}"
 
 
-def _part(url: Column | str, name: str) -> Column:
-    return F.regexp_extract(url, _URL, _PARTS.index(name) + 1)
+def url_parts(url: str) -> Column:
+    """Split a column of URLs or relative links into a struct of their five parts."""
+    parts = (f"regexp_extract({url}, r'{_URL}', {group}) as {name}" for group, name in enumerate(_PARTS, start=1))
+    return F.expr(f"struct({', '.join(parts)})")
 
 
-def url_parts(url: Column | str) -> Column:
-    """Split a URL or a relative link into a struct of its five parts."""
-    return F.struct(*(_part(url, name).alias(name) for name in _PARTS))
-
-
-def _without_dot_segments(path: Column) -> Column:
-    def walk(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
-
+def _without_dot_segments(path: str) -> str:
     # A path that ends in a dot segment names a folder, and so keeps a closing slash.
-    segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
-    return F.array_join(F.aggregate(segments, F.array().cast("array<string>"), walk), "/")
-
-
-def resolve_url(base: Column, link: Column) -> Column:
-    """Resolve a link against a base, both given as `url_parts`, by RFC 3986 section 5.2."""
-    has_scheme = link["scheme"] != ""
-    has_origin = has_scheme | (link["authority"] != "")
-    same_document = ~has_origin & (link["path"] == "")
-    base_folder = F.when((base["authority"] != "") & (base["path"] == ""), "/").otherwise(
-        F.regexp_extract(base["path"], r"(?s)\A.*/", 0)
-    )
-    full_path = F.concat(F.when(has_origin | link["path"].startswith("/"), "").otherwise(base_folder), link["path"])
-    return F.concat(
-        F.when(has_scheme, link["scheme"]).otherwise(base["scheme"]),
-        F.when(has_origin, link["authority"]).otherwise(base["authority"]),
-        F.when(same_document, base["path"]).otherwise(_without_dot_segments(full_path)),
-        F.when(same_document & (link["query"] == ""), base["query"]).otherwise(link["query"]),
-        link["fragment"],
-    )
-
-
-def _form_decode(text: Column) -> Column:
+    segments = rf"split(regexp_replace({path}, r'(/\.\.?)\z', '$1/'), '/')"
+    return f"""
+        array_join(aggregate({segments}, cast(array() as array<string>), (kept, segment) -> case segment
+            when '.' then kept
+            when '..' then slice(kept, 1, greatest(size(kept) - 1, 1))
+            else array_append(kept, segment)
+        end), '/')"""
+
+
+def resolve_url(base: str, link: str) -> Column:
+    """Resolve a link against a base, both columns of `url_parts`, by RFC 3986 section 5.2."""
+    base_folder = rf"""
+        if({base}.authority != '' and {base}.path = '', '/', regexp_extract({base}.path, r'(?s)\A.*/', 0))"""
+    has_origin = f"({link}.scheme != '' or {link}.authority != '')"
+    same_document = f"(not {has_origin} and {link}.path = '')"
+    full_path = f"concat(if({has_origin} or startswith({link}.path, '/'), '', {base_folder}), {link}.path)"
+    return F.expr(f"""
+        concat(
+            if({link}.scheme != '', {link}.scheme, {base}.scheme),
+            if({has_origin}, {link}.authority, {base}.authority),
+            if({same_document}, {base}.path, {_without_dot_segments(full_path)}),
+            if({same_document} and {link}.query = '', {base}.query, {link}.query),
+            {link}.fragment
+        )""")
+
+
+def _form_decode(text: str) -> str:
     """Undo percent escapes and plus signs; a percent sign that starts no escape stays as written."""
-    return F.url_decode(F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25"))
+    return f"url_decode(regexp_replace({text}, '%(?![0-9A-Fa-f]{{2}})', '%25'))"
 
 
-def query_parameter(url: Column | str, name: str) -> Column:
-    """The first non-empty value of a query parameter, decoded; null if there is none."""
-    query = F.substr(_part(url, "query"), F.lit(2))
-    pairs = F.transform(F.split(query, "&"), lambda pair: F.split(pair, "=", 2))
-    filled = F.filter(pairs, lambda pair: (F.get(pair, 1) != "") & (_form_decode(pair[0]) == name))
-    return _form_decode(F.get(F.get(filled, 0), 1))
+def query_parameter(url: str, name: str) -> Column:
+    """The first non-empty value of a query parameter in a column of URLs, decoded; null if there is none."""
+    pairs = f"transform(split(regexp_extract({url}, '^[^?#]*[?]([^#]*)'), '&'), pair -> split(pair, '=', 2))"
+    filled = f"filter({pairs}, pair -> get(pair, 1) != '' and {_form_decode('pair[0]')} = '{name}')"
+    return F.expr(_form_decode(f"get(get({filled}, 0), 1)"))
 
 
 def site_of(url: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.models.expected_spend import with_expected_spend
-from spendlens.operators.flags import with_explanations
+from spendlens.operators.flags import only_priorities, with_explanations
 from spendlens.operators.peers import PEERS, join_peer_groups, moment_aggregates
 from spendlens.schema import SPEND_FIELDS
 
@@ -29,14 +29,14 @@ def _pounds(amount: str) -> str:
     return f"concat(if({amount} < 0, '-£', '£'), format_number(abs({amount}), 0))"
 
 
-def _with_largest_departure(records: DataFrame) -> DataFrame:
+def _with_largest_departure(records: DataFrame, peers: DataFrame) -> DataFrame:
     """Add `departure`: the spend category that lies most deviations from the peer mean; null if none differs."""
     departures = ", ".join(
         f"if({field}_stddev > 0 and {field} != {field}_mean, struct(abs({field} - {field}_mean) / {field}_stddev as size, "
         f"'{field.replace('_', ' ')}' as label, double({field}) as amount, {field}_mean as peer_mean), null)"
         for field in SPEND_FIELDS
     )
-    moments = records.groupBy(*PEERS).agg(*moment_aggregates(SPEND_FIELDS))
+    moments = peers.groupBy(*PEERS).agg(*moment_aggregates(SPEND_FIELDS))
     return join_peer_groups(records, moments).selectExpr(*records.columns, f"greatest({departures}) as departure")
 
 
@@ -77,7 +77,7 @@ def _reworded(drafts: DataFrame, make_writer: WriterFactory) -> DataFrame:
 
 def briefings(flagged: DataFrame, make_writer: WriterFactory | None = None) -> DataFrame:
     """A `briefing` for each High priority record. It always ends by saying that flags are not findings."""
-    high = _with_largest_departure(with_expected_spend(flagged)).where("risk_priority = 'High'")
+    high = _with_largest_departure(with_expected_spend(only_priorities(flagged, "High"), fit_on=flagged), flagged)
     drafts = with_explanations(high).select(
         "row_id", "mp_name", "financial_year", "peer_group", "risk_flag_count", _draft().alias("briefing")
     )

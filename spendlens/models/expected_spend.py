@@ -38,13 +38,15 @@ def _solve(groups: Sequence[Row]) -> tuple[list[float], float]:
     return (at_means @ coefficients).tolist(), float(coefficients[0] / unit)
 
 
-def with_expected_spend(records: DataFrame) -> DataFrame:
+def with_expected_spend(records: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     """Add `expected_spend`, the fit of total spend on total budget and the three indicators, and `spend_ratio`.
 
     Both are null for a record without a total spend or a positive total budget; such records are not fitted.
+    The model is fitted on `fit_on`, by default the records themselves.
     """
     groups = (
-        records.where(IS_USABLE)
+        (records if fit_on is None else fit_on)
+        .where(IS_USABLE)
         .groupBy("peer_group", *INDICATORS)
         .agg(
             F.expr("count(*) as size"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from spendlens.functions.evaluation import computed_once
 from spendlens.functions.money import UP_TO_NUMBER, parse_amount
 from spendlens.functions.text import WHITE_SPACE, column_key, identifier, trim_white_space
 from spendlens.functions.urls import year_in_path, year_in_url
@@ -139,4 +140,4 @@ def doubtful_amounts(cells: DataFrame) -> DataFrame:
         .when(sign_before_digits & (amount > 0), "sign_lost")
         .when(digit_after_number, "extra_number")
     )
-    return cells.withColumn("problem", problem).where("problem is not null")
+    return computed_once(cells, "problem", problem).where("problem is not null")

@@ -1,12 +1,15 @@
 """One-pass estimates from mergeable sketches, for ledgers on which an exact answer is not worth its cost."""
 
+import math
+from bisect import bisect_right
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from spendlens.distributed.checkpoints import checkpoint
 from spendlens.functions.constants import constant
-from spendlens.operators.features import peer_group_label
+from spendlens.operators.features import PEER_GROUPS, peer_group_label
 from spendlens.operators.flags import with_flags
 from spendlens.operators.peers import (
     PEER_METRIC,
@@ -23,8 +26,8 @@ from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 
 # A quantile's place is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2_000
-# A distribution is summarised by 2^9 - 1 evenly spaced quantiles, which nine halvings search.
-_SEARCH_STEPS = 9
+# A distribution is summarised by 255 evenly spaced quantiles, its knots, which eight halvings search.
+_SEARCH_STEPS = 8
 _KNOTS = 2**_SEARCH_STEPS - 1
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 _DISTINCT_SKETCH_BITS = 14
@@ -43,44 +46,44 @@ def estimated_cutoffs(records: DataFrame, levels: Sequence[int] = (50, 90, 95, 9
     )
 
 
-def _percentiles_from_knots(joined: DataFrame) -> DataFrame:
-    """Estimate each percentile from the shares of knots below and up to the amount, which also averages ties."""
-    searches = {
-        f"_{metric}_{name}": (metric, comparison)
-        for metric in PERCENTILE_OF
-        for name, comparison in (("below", "<"), ("up_to", "<="))
-    }
-    joined = joined.selectExpr("*", *(f"0 as {found}" for found in searches))
-    for step in (2**power for power in reversed(range(_SEARCH_STEPS))):
-        joined = joined.withColumns(
-            {
-                found: F.expr(f"{found} + if({metric}_knots[{found} + {step - 1}] {comparison} {metric}, {step}, 0)")
-                for found, (metric, comparison) in searches.items()
-            }
-        )
-    percentiles = {
-        name: F.expr(
-            f"nvl2({metric}, least((_{metric}_below + _{metric}_up_to) / {2 * _KNOTS} + 0.5d / {metric}_count, 1), null)"
-        )
-        for metric, name in PERCENTILE_OF.items()
-    }
-    summaries = (f"{metric}_{part}" for metric in PERCENTILE_OF for part in ("knots", "count"))
-    return joined.withColumns(percentiles).drop(*searches, *summaries)
+def _estimated_percentile(metric: str, summaries: Sequence[Row]) -> Column:
+    """Look a measure up among its group's knots: the share of knots below it, and half of those equal to it."""
+    knots, shares = [None] * len(PEER_GROUPS), [None] * len(PEER_GROUPS)
+    for group in summaries:
+        if group[f"{metric}_count"]:
+            values = knots[group.peer_group_no] = [*group[f"{metric}_knots"], math.inf]
+            shares[group.peer_group_no] = [
+                [min((below + up_to) / 2 / _KNOTS + 0.5 / group[f"{metric}_count"], 1) for up_to in (below, ties_end)]
+                for below, ties_end in enumerate(bisect_right(values, value) for value in values)
+            ]
+    own_knots = constant(knots, "array<array<double>>")[F.col("peer_group_no")]
+    own_shares = constant(shares, "array<array<array<double>>>")[F.col("peer_group_no")]
+    amount = F.col(metric).cast("double")
+    return F.aggregate(
+        constant([2**power for power in reversed(range(_SEARCH_STEPS))], "array<int>"),
+        F.lit(0),
+        lambda below, step: F.when(own_knots[below + step - 1] < amount, below + step).otherwise(below),
+        lambda below: own_shares[below][(own_knots[below] == amount).cast("int")],
+    )
 
 
 def estimated_scores(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Flag records by percentiles that are within 0.002 + 1/n of the exact ones, and by exact z-scores.
+    """Flag records by percentiles that are within 0.003 + 1/n of the exact ones, and by exact z-scores.
 
     Unlike exact percentiles, this takes two scans and shuffles no record.
     """
     fractions = constant([(knot + 0.5) / _KNOTS for knot in range(_KNOTS)], "array<double>")
-    summaries = records.groupBy(*PEERS).agg(
-        *moment_aggregates(SPEND_METRICS),
-        *(F.count(metric).alias(f"{metric}_count") for metric in PERCENTILE_OF),
-        *(F.percentile_approx(metric, fractions, _QUANTILE_ACCURACY).alias(f"{metric}_knots") for metric in PERCENTILE_OF),
+    sketches = {f"{metric}_count": F.count(metric) for metric in PERCENTILE_OF} | {
+        f"{metric}_knots": F.percentile_approx(F.col(metric).cast("double"), fractions, _QUANTILE_ACCURACY)
+        for metric in PERCENTILE_OF
+    }
+    aggregates = (*moment_aggregates(SPEND_METRICS), *(sketch.alias(name) for name, sketch in sketches.items()))
+    per_group = checkpoint(records.groupBy(*PEERS).agg(*aggregates))
+    summaries = per_group.collect()
+    ranked = join_peer_groups(records, per_group.drop(*sketches)).withColumns(
+        {name: _estimated_percentile(metric, summaries) for metric, name in PERCENTILE_OF.items()}
     )
-    joined = join_peer_groups(records, summaries)
-    return with_flags(zscores_from_moments(_percentiles_from_knots(joined), SPEND_METRICS), thresholds)
+    return with_flags(zscores_from_moments(ranked, SPEND_METRICS), thresholds)
 
 
 def estimated_coverage(records: DataFrame) -> DataFrame:

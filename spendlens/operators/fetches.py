@@ -12,6 +12,7 @@ from spendlens.distributed.checkpoints import checkpoint, measure
 from spendlens.distributed.joins import broadcast_if_small
 from spendlens.distributed.ordering import greatest_rows, sequence_rows
 from spendlens.functions import csv_text
+from spendlens.functions.evaluation import computed_once
 
 LOADED = "loaded"
 # Later fetches of a URL have greater values of these.
@@ -19,22 +20,16 @@ FETCH_ORDER = ("fetched_at", "file_id")
 _SUCCEEDED = "(http_status <=> 200 and body is not null)"
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column as a generator's output, which the optimizer cannot copy into filters and lambdas."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_load_status(fetches: DataFrame) -> DataFrame:
     """Add `header_texts`, and a `status` that says whether the file loads as a whole or why it does not."""
-    body = F.col("body")
     status = (
         F.when(~F.expr(_SUCCEEDED), "not_fetched")
-        .when(csv_text.is_blank(body), "empty")
-        .when(csv_text.fits_width(body, F.size("header_texts")), LOADED)
-        .when(csv_text.closes_quotes(body), "long_row")
+        .when(csv_text.is_blank("body"), "empty")
+        .when(csv_text.fits_header("body", "header_texts"), LOADED)
+        .when(csv_text.closes_quotes("body"), "long_row")
         .otherwise("open_quote")
     )
-    return _computed_once(fetches.withColumn("header_texts", csv_text.header_texts(body)), "status", status)
+    return computed_once(fetches.withColumn("header_texts", csv_text.header_texts("body")), "status", status)
 
 
 def only_loaded(files: DataFrame) -> DataFrame:
@@ -51,9 +46,9 @@ def file_records(files: DataFrame, keep: Sequence[str], *, with_header: bool = F
 
     `with_header` includes each file's header as record 0.
     """
-    records = files.select(*keep, F.posexplode(csv_text.record_texts(F.col("body"))).alias("record_no", "record"))
+    records = files.select(*keep, F.posexplode(csv_text.record_texts("body")).alias("record_no", "record"))
     wanted = records if with_header else records.where("record_no > 0")
-    parsed = _computed_once(wanted, "cells", csv_text.record_cells(F.col("record")))
+    parsed = computed_once(wanted, "cells", csv_text.record_cells("record"))
     return parsed.select(*keep, F.col("record_no").cast("long"), "cells")
 
 
@@ -62,7 +57,7 @@ def load_report(fetches: DataFrame) -> DataFrame:
     loaded = F.col("status") == LOADED
     counts = {
         "column_count": F.when(loaded, F.size("header_texts")).cast("long"),
-        "record_count": F.when(loaded, F.size(csv_text.record_texts(F.col("body"))) - 1).cast("long"),
+        "record_count": F.when(loaded, F.size(csv_text.record_texts("body")) - 1).cast("long"),
     }
     return with_load_status(fetches).withColumns(counts).drop("body", "header_texts")
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.evaluation import computed_once
 from spendlens.functions.money import fixed_point
 from spendlens.operators.peers import PERCENTILE_OF, ZSCORE_OF
 from spendlens.settings import DEFAULT_THRESHOLDS, SCORE_TOLERANCE, Thresholds
@@ -28,6 +29,8 @@ _QUOTED_FIGURE = {
 }
 
 FLAGS = tuple(SENTENCES)
+# What `with_explanations` reads. Carrying these through a shuffle is far cheaper than carrying the sentences.
+EXPLANATION_INPUTS = (*FLAGS, *_QUOTED_FIGURE.values(), "risk_flag_count")
 # In rising order; `risk_priority_rank` is the place here, from 1.
 PRIORITIES = ("Low", "Medium", "High")
 
@@ -81,6 +84,11 @@ def with_flags(
     )
 
 
+def only_priorities(flagged: DataFrame, *priorities: str) -> DataFrame:
+    """The records that have one of the given priorities."""
+    return computed_once(flagged, "risk_priority").where(F.col("risk_priority").isin(*priorities))
+
+
 def with_explanations(flagged: DataFrame) -> DataFrame:
     """Add `risk_explanations`, one plain sentence per raised flag."""
 
@@ -93,7 +101,3 @@ def with_explanations(flagged: DataFrame) -> DataFrame:
     told = F.concat_ws(" ", *(F.when(F.col(flag), sentence(flag)) for flag in FLAGS))
     explanations = F.when(F.col("risk_flag_count") > 0, told).otherwise(NO_FLAG_SENTENCE)
     return flagged.withColumn("risk_explanations", explanations)
-
-
-# What `with_explanations` reads. Carrying these through a shuffle is far cheaper than carrying the sentences.
-EXPLANATION_INPUTS = (*FLAGS, *_QUOTED_FIGURE.values(), "risk_flag_count")

@@ -17,7 +17,7 @@ def download_links(pages: DataFrame, marker: str = f"type={REPORT_TYPE}") -> Dat
     return (
         pages.select("page_id", "base_url", F.explode(hrefs).alias("href"))
         .select("page_id", url_parts("base_url").alias("base"), url_parts("href").alias("link"))
-        .select("page_id", resolve_url(F.col("base"), F.col("link")).alias("source_url"))
+        .select("page_id", resolve_url("base", "link").alias("source_url"))
         .groupBy("source_url")
         .agg(F.count_distinct("page_id").alias("page_count"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.joins import lookup_join
-from spendlens.distributed.ordering import number_rows, top_rows
+from spendlens.distributed.ordering import highest_rows, number_rows
 from spendlens.functions.money import total_of
 from spendlens.operators.windows import ALL, in_every_window, in_every_window_and_group
 from spendlens.schema import CATEGORIES, MONEY_SUM, budget_of, spend_of
@@ -80,7 +80,7 @@ def leading_records(flagged: DataFrame, metrics: Sequence[str] = LEADING_METRICS
     shown = ["row_id", "mp_name", "financial_year", "risk_priority"]
     values = flagged.selectExpr(*shown, *(f"double({metric}) as {metric}" for metric in metrics))
     candidates = in_every_window(values.unpivot(shown, list(metrics), "metric", "metric_value"))
-    leading = top_rows(candidates, ["review_window", "metric"], [F.desc("metric_value"), "row_id"], limit)
+    leading = highest_rows(candidates, ["review_window", "metric"], "metric_value", "row_id", limit)
     return leading.select("review_window", "metric", "place", *shown, "metric_value")
 
 

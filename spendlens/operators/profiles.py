@@ -1,21 +1,22 @@
 """Drill-down from a member to their latest record and its peers, for all members at once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.joins import salted_join
-from spendlens.distributed.ordering import greatest_rows, number_rows, top_rows
+from spendlens.distributed.ordering import greatest_rows, highest_rows, number_rows
 from spendlens.operators.features import PEER_GROUPS, peer_group_label
-from spendlens.operators.flags import with_explanations
 from spendlens.operators.peers import PEERS, join_peer_groups
-from spendlens.operators.queue import queue_inputs, queue_order
+from spendlens.operators.queue import queue_order
 from spendlens.operators.windows import ALL, in_every_window, in_window
 
 PROFILE_METRICS = ("total_spend", "overall_utilisation_pct", "travel_spend", "uncapped_spend_total")
 PEER_LIST_COLUMNS = ("mp_name", "financial_year", "risk_priority", "risk_flag_count", *PROFILE_METRICS)
-_WINDOW_PEERS = ("review_window", "peer_group")
-_WINDOW_MEMBER = ("review_window", "mp_name")
+_WINDOW_PEERS = ("review_window", *PEERS)
+_MEMBER_WINDOW = ("mp_name", "review_window")
 
 
 def _by_spend() -> list[Column]:
@@ -27,25 +28,28 @@ def _recency() -> list[Column]:
     return [F.col("financial_year"), F.bitwise_not("row_id")]
 
 
-def member_profiles(flagged: DataFrame) -> DataFrame:
+def member_profiles(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each member's latest record in every review window, with their `peer_rank` by spend among `peer_count` peers.
 
-    The rank is that of the member's highest-spending record in the latest record's peer group.
+    The rank is that of the member's highest-spending record in the latest record's peer group. Besides the record's
+    id, year, group and total spend, the profile has those of its `columns` that the caller names.
     """
-    ranked = number_rows(in_every_window(queue_inputs(flagged)), _WINDOW_PEERS, _by_spend(), "place", "peer_count")
+    kept = dict.fromkeys(("row_id", "mp_name", "financial_year", *PEERS, "total_spend", *columns))
+    ranked = number_rows(in_every_window(records.select(*kept)), _WINDOW_PEERS, _by_spend(), "place", "peer_count")
     # With eight groups, the best place in each of them fits into the same aggregation as the latest record.
-    best_places = ", ".join(f"'{group}', min(if(peer_group = '{group}', place, null))" for group in PEER_GROUPS)
+    best_places = ", ".join(f"min(if(peer_group_no = {number}, place, null))" for number in range(len(PEER_GROUPS)))
     latest = greatest_rows(
-        ranked.where("mp_name is not null"), _WINDOW_MEMBER, _recency(), F.expr(f"map({best_places}) as best_places")
+        ranked.where("mp_name is not null"), _MEMBER_WINDOW, _recency(), F.expr(f"array({best_places}) as best_places")
     )
-    return with_explanations(latest.selectExpr("* except (place, best_places)", "best_places[peer_group] as peer_rank"))
+    derived = {"peer_group": peer_group_label(), "peer_rank": F.expr("best_places[peer_group_no]")}
+    return latest.withColumns(derived).drop("place", "best_places")
 
 
 def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `member_profiles` row for each distinct request. One for an unknown name or window gets no row."""
     window = f"coalesce(nullif(review_window, ''), '{ALL}') as review_window"
     asked = requests.where("mp_name is not null").selectExpr("request_id", window, "mp_name").distinct()
-    return salted_join(asked, profiles, _WINDOW_MEMBER)
+    return salted_join(asked, profiles, _MEMBER_WINDOW)
 
 
 def members_against_peers(records: DataFrame) -> DataFrame:
@@ -66,8 +70,9 @@ def members_against_peers(records: DataFrame) -> DataFrame:
 
 def top_spenders(flagged: DataFrame, limit: int = 15) -> DataFrame:
     """The highest-spending records of each peer group in every review window."""
-    listed = top_rows(in_every_window(flagged), _WINDOW_PEERS, _by_spend(), limit)
-    return listed.select(*_WINDOW_PEERS, "place", "row_id", *PEER_LIST_COLUMNS)
+    shown = flagged.select("row_id", *PEERS, *PEER_LIST_COLUMNS)
+    listed = highest_rows(in_every_window(shown), _WINDOW_PEERS, "total_spend", "row_id", limit)
+    return listed.select("review_window", peer_group_label(), "place", "row_id", *PEER_LIST_COLUMNS)
 
 
 def peer_cohort(flagged: DataFrame, member: str | None = None, review_window: str | None = ALL) -> DataFrame:

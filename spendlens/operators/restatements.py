@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.distributed.checkpoints import checkpoint, measure
 from spendlens.distributed.joins import broadcast_if_small
 from spendlens.distributed.ordering import greatest_rows, sequence_rows
+from spendlens.functions.evaluation import computed_once
 from spendlens.operators.features import ledger_features, with_totals
 from spendlens.operators.scoring import SCORING_INPUTS, flag
 from spendlens.schema import LEDGER_FIELDS
@@ -139,6 +140,7 @@ def priority_changes(ledger: DataFrame, changes: DataFrame, thresholds: Threshol
         .when(F.col("change_type").isNotNull(), "restated")
         .otherwise("peers_moved")
     )
-    return paired.where("old_priority is distinct from new_priority").select(
+    compared = computed_once(paired, "moved", F.expr("old_priority is distinct from new_priority"))
+    return compared.where("moved").select(
         "row_id", cause.alias("cause"), "old_priority", "new_priority", "old_flag_count", "new_flag_count"
     )

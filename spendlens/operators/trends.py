@@ -11,7 +11,7 @@ from spendlens.distributed.checkpoints import Measured, measure
 from spendlens.distributed.joins import lookup_join
 from spendlens.distributed.ordering import number_rows
 from spendlens.functions.money import percentage, total_of
-from spendlens.operators.flags import priority_name
+from spendlens.operators.flags import only_priorities, priority_name
 from spendlens.operators.peers import PEERS, with_peer_percentiles
 from spendlens.schema import MEMBER_YEAR, MONEY, MONEY_SUM
 
@@ -49,7 +49,7 @@ def _member_years(flagged: DataFrame, calendar: Measured) -> DataFrame:
 
 def priority_streaks(flagged: DataFrame, min_years: int = 2) -> DataFrame:
     """Runs of neighbouring years in each of which a member has a record of Medium or High priority."""
-    elevated = _member_years(flagged.where("risk_priority != 'Low'"), _calendar(flagged))
+    elevated = _member_years(only_priorities(flagged, "Medium", "High"), _calendar(flagged))
     # Within a run, a year's number and its place among the member's elevated years rise in step.
     run = F.col("year_no") - F.row_number().over(Window.partitionBy("mp_name").orderBy("year_no"))
     return (

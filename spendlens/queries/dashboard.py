@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import estimates, overview, profiles, queue
+from spendlens.operators.flags import EXPLANATION_INPUTS, with_explanations
 from spendlens.operators.windows import ALL
 from spendlens.queries import inputs
 from spendlens.sources.tables import read_table
@@ -58,7 +59,8 @@ def top_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's latest record, explanation and spend rank among peers, in each window."""
-    return profiles.member_profiles(inputs.flagged(spark, data_dir)).select(
+    columns = ("constituency", "risk_priority", *profiles.PROFILE_METRICS, *EXPLANATION_INPUTS)
+    return with_explanations(profiles.member_profiles(inputs.flagged(spark, data_dir), columns)).select(
         *("review_window", "mp_name", "row_id", "financial_year", "constituency", "peer_group", "risk_priority"),
         *(*profiles.PROFILE_METRICS, "risk_explanations", "peer_rank", "peer_count"),
     )
@@ -67,7 +69,8 @@ def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile that answers each row of `profile_requests`."""
     requests = read_table(spark, data_dir, "profile_requests")
-    return profiles.answer_requests(requests, member_profiles(spark, data_dir)).select(
+    answers = profiles.member_profiles(inputs.flagged(spark, data_dir), ["risk_priority"])
+    return profiles.answer_requests(requests, answers).select(
         *("request_id", "review_window", "mp_name", "row_id", "financial_year", "peer_group", "risk_priority"),
         *("total_spend", "peer_rank", "peer_count"),
     )

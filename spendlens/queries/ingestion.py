@@ -10,6 +10,7 @@ from spendlens.plans.incremental_load import CleanedFileStore
 from spendlens.plans.ingest import ingest
 from spendlens.queries import inputs
 from spendlens.schema import LINEAGE_FIELDS, TOTALS
+from spendlens.session import limit_generated_methods
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 from spendlens.sources.csv_tables import load_csv
 from spendlens.sources.tables import read_table
@@ -23,6 +24,7 @@ def audit_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Run the whole audit and return its review queue as published."""
+    limit_generated_methods(spark)
     paths = run_audit(spark, data_dir, output_dir or new_work_folder(spark, "audit"), thresholds)
     return load_csv(spark, paths["review_queue"])
 
@@ -83,6 +85,6 @@ def republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored cleaned table up to date in two runs, earlier fetches first, and return its totals."""
     store = CleanedFileStore(spark, output_dir or new_work_folder(spark, "incremental-load"))
-    store.backfill(read_table(spark, data_dir, "fetched_files"), inputs.aliases(spark, data_dir), runs=2)
+    store.backfill(inputs.fetches(spark, data_dir), inputs.aliases(spark, data_dir), runs=2)
     shown = ("source_url", "record_no", "file_id", "mp_name", "constituency", "financial_year", *TOTALS)
     return store.records().select(*shown)

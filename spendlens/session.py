@@ -1,20 +1,22 @@
-"""A Spark session with the settings that suit these jobs. The jobs give the same results without them."""
+"""Spark settings that suit these jobs. They only affect speed: results are the same without them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM interprets generated methods longer than this, which is several times slower than Spark's own fallback.
+# Scoring a wide record easily passes that length.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 RECOMMENDED_SETTINGS = {
+    _METHOD_LIMIT[0]: _METHOD_LIMIT[1],
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Checkpoint files go once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No session adds jars of its own, and one class loader lets all of them share generated code.
     "spark.sql.artifact.isolation.enabled": "false",
-    # The JVM interprets longer generated methods, which is several times slower than Spark's own fallback.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One audit compiles more distinct stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -26,3 +28,10 @@ def build_session(
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def limit_generated_methods(spark: SparkSession) -> None:
+    """Apply the limit on generated methods to a session that was built elsewhere, unless it has chosen its own."""
+    setting, limit = _METHOD_LIMIT
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, limit)

@@ -6,6 +6,7 @@ systems. They also read it by path, which needs no listing of the archive and ig
 
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spendlens.distributed.checkpoints import checkpoint
 from spendlens.sources.filesystem import qualified
 
-# Files read in one task are handed to Spark in batches of about this size.
-_BATCH_BYTES = 32 << 20
+# A task works on this many files at once, since small files cost latency rather than bandwidth.
+_OPEN_FILES = 16
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -44,16 +45,20 @@ def write_archive(files: DataFrame, folder: str) -> DataFrame:
 
     def store(batches: _Batches) -> _Batches:
         storage, root = open_archive()
-        for batch in batches:
-            for name, body in zip(batch["archive_name"].to_pylist(), batch["body"]):
-                if body.is_valid:
-                    shelf = f"{root}/{name}".rpartition("/")[0]
-                    draft = f"{shelf}/.{uuid.uuid4().hex}"
-                    storage.create_dir(shelf)
-                    with storage.open_output_stream(draft) as stream:
-                        stream.write(body.as_buffer())
-                    storage.move(draft, f"{root}/{name}")
-            yield batch.drop_columns("body")
+
+        def store_one(name: str, body: pa.StringScalar) -> None:
+            shelf = f"{root}/{name}".rpartition("/")[0]
+            draft = f"{shelf}/.{uuid.uuid4().hex}"
+            storage.create_dir(shelf)
+            with storage.open_output_stream(draft) as stream:
+                stream.write(body.as_buffer())
+            storage.move(draft, f"{root}/{name}")
+
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            for batch in batches:
+                filled = batch.filter(batch["body"].is_valid())
+                list(pool.map(store_one, filled["archive_name"].to_pylist(), filled["body"]))
+                yield batch.drop_columns("body")
 
     return checkpoint(files.mapInArrow(store, files.drop("body").schema))
 
@@ -65,18 +70,18 @@ def read_archive(entries: DataFrame, folder: str) -> DataFrame:
     def load(batches: _Batches) -> _Batches:
         storage, root = open_archive()
 
-        def body_of(name: str) -> bytes:
+        def body_of(name: str | None) -> bytes | None:
+            if name is None:
+                return None
             with storage.open_input_stream(f"{root}/{name}", compression=None) as stream:
                 return stream.read()
 
-        for batch in batches:
-            bodies, size = [], 0
-            for done, name in enumerate(batch["archive_name"].to_pylist(), start=1):
-                bodies.append(body_of(name) if name else None)
-                size += len(bodies[-1] or b"")
-                if size >= _BATCH_BYTES or done == len(batch):
-                    yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.string()))
-                    bodies, size = [], 0
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            for batch in batches:
+                for start in range(0, len(batch), _OPEN_FILES):
+                    rows = pa.table(batch.slice(start, _OPEN_FILES))
+                    bodies = pa.array(list(pool.map(body_of, rows["archive_name"].to_pylist())), pa.string())
+                    yield from rows.append_column("body", bodies).to_batches()
 
     return entries.mapInArrow(load, StructType([*entries.schema, StructField("body", StringType())]))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.ordering import greatest_rows
 from spendlens.operators.features import ledger_features
-from spendlens.operators.flags import FLAGS
+from spendlens.operators.flags import FLAGS, only_priorities
 from spendlens.operators.restatements import CHANGE_ORDER, change_summaries, invalid_changes, valid_changes
 from spendlens.operators.scoring import flag_newcomers
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
@@ -60,7 +60,7 @@ class RiskAlerts(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         upserts = ledger_features(valid_changes(stream).where("change_type = 'upsert'"))
-        high = flag_newcomers(upserts, ledger_features(self.ledger), self.thresholds).where("risk_priority = 'High'")
+        high = only_priorities(flag_newcomers(upserts, ledger_features(self.ledger), self.thresholds), "High")
         return high.select("change_id", "row_id", "peer_group", *FLAGS, "risk_flag_count").dropDuplicates(["change_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
