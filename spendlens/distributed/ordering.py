@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint
-from spendlens.distributed.joins import estimate_key_counts, hot_keys, lookup_join, null_safe_join, with_salt_count
+from spendlens.distributed.checkpoints import checkpoint, measure
+from spendlens.distributed.joins import (
+    broadcast_if_small,
+    estimate_key_counts,
+    hot_keys,
+    lookup_join,
+    null_safe_join,
+    with_salt_count,
+)
 from spendlens.functions.text import identifier
 
 Order = Sequence[Column | str]
@@ -71,8 +78,9 @@ def number_rows(
         (F.sum("_rows").over(so_far) - F.expr("_rows + _first - 1")).alias("_offset"),
         *([F.sum("_rows").over(whole).alias(size_name)] if size_name else []),
     )
-    # Without groups there is one offset per partition.
-    placed = lookup_join(ranged, offsets, ["_range", *groups]) if groups else ranged.join(F.broadcast(offsets), "_range")
+    # Without groups there is one offset per range. No join key can be hot, as none outgrows its range.
+    offsets = broadcast_if_small(measure(offsets)) if groups else F.broadcast(offsets)
+    placed = null_safe_join(ranged, offsets, ["_range", *groups])
     return placed.withColumn(name, F.expr("_id + _offset")).drop("_table", "_range", "_id", "_offset")
 
 
@@ -101,4 +109,5 @@ def sequence_rows(
     if not hot.row_count:
         return by_window(rows)
     marked = with_salt_count(rows, hot, keys)
-    return by_window(marked.where("_salts = 1")).unionByName(by_range(marked.where("_salts > 1"))).drop("_salts")
+    short, long = (marked.where(condition).drop("_salts") for condition in ("_salts = 1", "_salts > 1"))
+    return by_window(short).unionByName(by_range(long))

@@ -18,8 +18,12 @@ def _whitening(group: Row) -> dict[str, list]:
     """A group's `mean`, and the `axes` along which its deviations are uncorrelated and of unit variance."""
     covariance = np.zeros((len(SPEND_MIX), len(SPEND_MIX)))
     covariance[np.triu_indices_from(covariance)] = group.covariances
-    variances, directions = np.linalg.eigh(covariance, UPLO="U")
-    return {"mean": group.mean, "axes": (directions / np.sqrt(variances.clip(0) + _RIDGE)).T.tolist()}
+    covariance += _RIDGE * np.eye(len(SPEND_MIX))
+    # Decomposing correlations keeps the small categories accurate beside a huge one.
+    scale = np.sqrt(covariance.diagonal())
+    variances, directions = np.linalg.eigh(covariance / np.outer(scale, scale), UPLO="U")
+    deviations = np.sqrt(variances.clip(_RIDGE / covariance.diagonal().max()))
+    return {"mean": group.mean, "axes": ((directions / deviations).T / scale).tolist()}
 
 
 def with_anomaly_scores(records: DataFrame) -> DataFrame:

@@ -58,12 +58,8 @@ def _means(cells: Sequence[Row]) -> _Centres:
 
 def _fit(points: DataFrame, tolerance: float) -> tuple[str, _Centres, list[float]]:
     """SQL that assigns a point to its cluster, the means of those clusters, and the scale of each axis."""
-    groups = ", ".join(f"'{group}'" for group in PEER_GROUPS)
-    cells = _cells(
-        points.selectExpr("*", f"array_position(array({groups}), peer_group) - 1 as cluster"),
-        ["cluster"],
-        f"array({', '.join(f'sum(count * ({axis} * {axis}))' for axis in _AXES)}) as squares",
-    )
+    squares = ", ".join(f"sum(count * ({axis} * {axis}))" for axis in _AXES)
+    cells = _cells(points.withColumnRenamed("peer_group_no", "cluster"), ["cluster"], f"array({squares}) as squares")
     variances = (square - mean**2 for mean, square in zip(_average(cells), _average(cells, "squares")))
     scales = [1 / math.sqrt(variance) if variance else 0.0 for variance in variances]
 
@@ -88,12 +84,15 @@ def budget_clusters(records: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
     Fitting stops once a further step would move no more than the share `tolerance` of the records.
     """
-    located = records.selectExpr("row_id", "peer_group", *(f"coalesce({axis}, 0) as {axis}" for axis in _AXES))
-    points = checkpoint(located.groupBy("peer_group", *_AXES).count())
+    located = records.withColumns({axis: F.expr(f"coalesce({axis}, 0)") for axis in _AXES})
+    points = checkpoint(located.groupBy("peer_group_no", *_AXES).count())
     if points.isEmpty():
         return located.selectExpr("row_id", "peer_group", "0L as cluster_id", "0d as distance")
     assignment, means, scales = _fit(points, tolerance)
     squared = " ".join(f"when {cluster} then {_squared_distance(mean, scales)}" for cluster, mean in means.items())
-    return located.selectExpr("*", f"{assignment} as cluster_id").selectExpr(
-        "row_id", "peer_group", "cluster_id", f"sqrt(case cluster_id {squared} end) as distance"
+    return located.selectExpr("*", f"{assignment} as cluster").selectExpr(
+        "row_id",
+        "peer_group",
+        f"array_position(array({', '.join(map(str, means))}), cluster) - 1 as cluster_id",
+        f"sqrt(case cluster {squared} end) as distance",
     )

@@ -1,5 +1,6 @@
 """From text as printed to cleaned records. Every step works row by row, and no value can fail or drop a row."""
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -11,7 +12,13 @@ from spendlens.functions.evaluation import computed_once
 from spendlens.functions.money import UP_TO_NUMBER, parse_amount
 from spendlens.functions.text import WHITE_SPACE, column_key, identifier, trim_white_space
 from spendlens.functions.urls import year_in_path, year_in_url
-from spendlens.operators.features import LONDON_PATTERN, with_derived_remaining, with_indicators, with_totals
+from spendlens.operators.features import (
+    AFFIRMED_LONDON_PATTERN,
+    LONDON_PATTERN,
+    with_derived_remaining,
+    with_indicators,
+    with_totals,
+)
 from spendlens.schema import (
     CAPPED_CATEGORIES,
     FILE_FIELDS,
@@ -141,3 +148,15 @@ def doubtful_amounts(cells: DataFrame) -> DataFrame:
         .when(digit_after_number, "extra_number")
     )
     return computed_once(cells, "problem", problem).where("problem is not null")
+
+
+def doubtful_london_status(fields: DataFrame) -> DataFrame:
+    """Rows that the plain search for 'london' probably puts among the wrong peers, with the `doubt`.
+
+    Either every mention is a denial such as 'Non-London', or the only real one stands under a repeat of the reason
+    header, which belongs to no known field and is not searched.
+    """
+    reasons = [name for name in fields.columns if re.fullmatch(r".*_budget_reason|reason_for_budget_set_\d+", name)]
+    affirmed = F.concat_ws(";", *reasons).rlike(AFFIRMED_LONDON_PATTERN)
+    doubtful = with_indicators(fields.drop(*MONEY_FIELDS)).where(F.col("is_london_group") != affirmed)
+    return doubtful.withColumn("doubt", F.expr("if(is_london_group, 'only_denied', 'only_in_later_reason')"))

@@ -31,8 +31,9 @@ PEER_TRAITS = {
 }
 PEER_GROUPS = tuple("|".join(labels) for labels in product(*(trait[1:] for trait in PEER_TRAITS.values())))
 
-# Any mention counts, 'Non-London' included.
+# By default any mention in a budget's reason counts, 'Non-London' included. The stricter pattern skips denials.
 LONDON_PATTERN = "(?i)london"
+AFFIRMED_LONDON_PATTERN = "(?i)(?<!(?:non|not|not in|outside|outside of)[ -])london"
 
 
 def with_all_money_fields(records: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ def only_loaded(files: DataFrame) -> DataFrame:
     return files.where(F.col("status") == LOADED)
 
 
+def not_loaded(files: DataFrame) -> DataFrame:
+    return files.where(F.col("status") != LOADED)
+
+
 def loaded_files(fetches: DataFrame) -> DataFrame:
     """The fetches that load, with their `header_texts`."""
     return only_loaded(with_load_status(fetches))

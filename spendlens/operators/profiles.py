@@ -9,9 +9,10 @@ from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.joins import salted_join
 from spendlens.distributed.ordering import greatest_rows, highest_rows, number_rows
 from spendlens.operators.features import PEER_GROUPS, peer_group_label
-from spendlens.operators.peers import PEERS, join_peer_groups
+from spendlens.operators.peers import PEERS
 from spendlens.operators.queue import queue_order
 from spendlens.operators.windows import ALL, in_every_window, in_window
+from spendlens.schema import MEMBER_YEAR
 
 PROFILE_METRICS = ("total_spend", "overall_utilisation_pct", "travel_spend", "uncapped_spend_total")
 PEER_LIST_COLUMNS = ("mp_name", "financial_year", "risk_priority", "risk_flag_count", *PROFILE_METRICS)
@@ -52,20 +53,24 @@ def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     return salted_join(asked, profiles, _MEMBER_WINDOW)
 
 
-def members_against_peers(records: DataFrame) -> DataFrame:
-    """Four measures of each member's latest record, each beside its average over that record's peer group."""
+def members_against_peers(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Four measures of each member's latest record, each beside its average over that record's peer group.
+
+    `within` names columns, such as the review window, that split the records into separate comparisons.
+    """
 
     def measures(template: str) -> Column:
         return F.expr(f"array({', '.join(template.format(metric) for metric in PROFILE_METRICS)})")
 
-    named = records.where("mp_name is not null")
-    latest = greatest_rows(
-        named.select("mp_name", "financial_year", "row_id", *PEERS, *PROFILE_METRICS), ["mp_name"], _recency()
-    )
-    averages = records.groupBy(*PEERS).agg(measures("avg(double({}))").alias("peer_average"))
+    named = records.where("mp_name is not null").select(*within, *MEMBER_YEAR, "row_id", *PEERS, *PROFILE_METRICS)
+    latest = greatest_rows(named, ["mp_name", *within], _recency())
+    averages = records.groupBy(*within, *PEERS).agg(measures("avg(double({}))").alias("peer_average"))
     rows = F.arrays_zip(measures("'{}'").alias("metric"), measures("double({})").alias("member_value"), "peer_average")
-    compared = join_peer_groups(latest, averages).select("mp_name", "row_id", peer_group_label(), F.inline(rows))
-    return compared.select("mp_name", "metric", "row_id", "peer_group", "member_value", "peer_average")
+    return (
+        lookup_join(latest, averages, [*within, *PEERS], at_most=None if within else len(PEER_GROUPS))
+        .select(*within, "mp_name", "row_id", peer_group_label(), F.inline(rows))
+        .select(*within, "mp_name", "metric", "row_id", "peer_group", "member_value", "peer_average")
+    )
 
 
 def top_spenders(flagged: DataFrame, limit: int = 15) -> DataFrame:

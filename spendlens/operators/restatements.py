@@ -71,7 +71,7 @@ def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     def precedence(rows: DataFrame) -> DataFrame:
         return broadcast_if_small(measure(rows.select("row_id", *CHANGE_ORDER).toDF("row_id", "rival_at", "rival_id")))
 
-    winners = checkpoint(winning_changes(changes).select(*table.columns))
+    winners = checkpoint(winning_changes(changes).select(*(F.col(name).cast(kind) for name, kind in table.dtypes)))
     own, rival = "(issued_at, change_id)", "(rival_at, rival_id)"
     kept = table.join(precedence(winners), "row_id", "left").where(f"rival_id is null or {own} >= {rival}")
     applied = precedence(table.where("change_id is not null"))
@@ -109,6 +109,25 @@ def record_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def yearly_impact(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each year's number of records and total spend, before and after the corrections."""
+    before = as_originals(ledger)
+    after = live_records(merge_changes(before, changes)).withColumn("corrected", F.lit(True))
+    both = with_totals(live_records(before).withColumn("corrected", F.lit(False)).unionByName(after))
+
+    def spend(condition: str) -> str:
+        return f"cast(coalesce(sum(if({condition}, total_spend, null)), 0) as {MONEY_SUM})"
+
+    yearly = both.groupBy("financial_year").agg(
+        F.expr("count_if(not corrected) as records_before"),
+        F.expr("count_if(corrected) as records_after"),
+        F.expr("count(change_id) as records_restated"),
+        F.expr(f"{spend('not corrected')} as spend_before"),
+        F.expr(f"{spend('corrected')} as spend_after"),
+    )
+    return yearly.selectExpr("*", f"cast(spend_after - spend_before as {MONEY_SUM}) as spend_change")
+
+
 def priority_changes(ledger: DataFrame, changes: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The records that corrections add, withdraw or move to another priority, directly or by moving their peers.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.distributed.checkpoints import new_work_folder
-from spendlens.operators.restatements import priority_changes, record_history
+from spendlens.operators.restatements import priority_changes, record_history, yearly_impact
 from spendlens.plans.ledger_store import LedgerStore
 from spendlens.queries import inputs
 from spendlens.sources.tables import read_table, write_table
@@ -23,6 +23,11 @@ def restatement_history(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_table(history, output_dir or new_work_folder(spark, "history"), "record_history")
 
 
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the corrections move each year's record count and total spend."""
+    return yearly_impact(inputs.ledger(spark, data_dir), read_table(spark, data_dir, "restatements"))
+
+
 def rescore_after_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose priority changes once the corrections are applied, and why."""
     return priority_changes(inputs.ledger(spark, data_dir), read_table(spark, data_dir, "restatements"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import estimates, overview, profiles, queue
 from spendlens.operators.flags import EXPLANATION_INPUTS, with_explanations
-from spendlens.operators.windows import ALL
+from spendlens.operators.windows import ALL, in_every_window
 from spendlens.queries import inputs
 from spendlens.sources.tables import read_table
 
@@ -81,6 +81,11 @@ def member_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.members_against_peers(inputs.featured(spark, data_dir))
 
 
+def member_vs_peers_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison in each window, with only that window's records as peers."""
+    return profiles.members_against_peers(in_every_window(inputs.featured(spark, data_dir)), ["review_window"])
+
+
 def peer_cohort(spark: SparkSession, data_dir: str, member: str | None = None, review_window: str = ALL) -> DataFrame:
     """The whole peer group of one member, by default the member at the head of the review queue."""
     return profiles.peer_cohort(inputs.flagged(spark, data_dir, reusable=True), member, review_window)

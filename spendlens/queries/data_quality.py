@@ -22,6 +22,11 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(report, output_dir or new_work_folder(spark, "quality"), "quality_report")
 
 
+def returns_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same checks on `raw_returns` once it is cleaned, columns of no known field included."""
+    return quality.quality_report(inputs.cleaned_returns(spark, data_dir).drop("return_id"))
+
+
 def top_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three worst findings of the quality report."""
     worst = quality.worst_findings(_report(inputs.ledger(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators.cleaning import standard_fields
+from spendlens.operators.cleaning import clean_fields, standard_fields
 from spendlens.operators.features import ledger_features
 from spendlens.operators.scoring import flag
 from spendlens.session import limit_generated_methods
@@ -24,6 +24,10 @@ def return_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_fields(read_table(spark, data_dir, "raw_returns"))
 
 
+def cleaned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_fields(use_all_cores(return_fields(spark, data_dir)))
+
+
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     limit_generated_methods(spark)
     return read_table(spark, data_dir, "spend_ledger")

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.operators import cleaning, features
 from spendlens.queries import inputs
-from spendlens.schema import IDENTITY_FIELDS, INDICATORS, LINEAGE_FIELDS, MONEY_FIELDS, RATIOS, REMAINING_FIELDS, TOTALS
+from spendlens.schema import (
+    FILE_FIELDS,
+    IDENTITY_FIELDS,
+    INDICATORS,
+    LINEAGE_FIELDS,
+    MONEY_FIELDS,
+    RATIOS,
+    REMAINING_FIELDS,
+    TOTALS,
+)
 from spendlens.sources.csv_tables import load_csv, publish_csv
 from spendlens.sources.tables import use_all_cores, write_table
 
@@ -18,6 +27,12 @@ def clean_returns(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return stored.select("return_id", "record_id", *standard)
 
 
+def merge_synonym_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows under standard field names, with synonymous columns merged and all text as printed."""
+    fields = cleaning.with_text_fields(inputs.return_fields(spark, data_dir))
+    return fields.select("return_id", *FILE_FIELDS, *LINEAGE_FIELDS)
+
+
 def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled money cell of the raw rows, beside the amount read from it."""
     return cleaning.money_cells(use_all_cores(inputs.return_fields(spark, data_dir)), ["return_id"])
@@ -34,6 +49,12 @@ def record_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     return settled.select("return_id", "mp_name", "constituency", "financial_year", "year_source", "record_id")
 
 
+def doubtful_london_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows whose budget reasons probably put them in the wrong peer group."""
+    doubtful = cleaning.doubtful_london_status(cleaning.with_text_fields(inputs.return_fields(spark, data_dir)))
+    return doubtful.select("return_id", "office_budget_reason", "is_london_group", "doubt")
+
+
 def record_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's total spend, budget, remaining budget and uncapped spend."""
     return features.with_totals(inputs.ledger(spark, data_dir)).select("row_id", *TOTALS)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.distributed.checkpoints import new_work_folder
+from spendlens.distributed.checkpoints import checkpoint, new_work_folder
 from spendlens.operators import benchmarks, calibration, estimates, peers, queue, scoring
-from spendlens.operators.features import peer_group_label
+from spendlens.operators.features import peer_group_label, with_features
 from spendlens.operators.flags import FLAGS, with_explanations
 from spendlens.queries import inputs
 from spendlens.schema import MEMBER_YEAR, RATIOS, TOTALS
@@ -56,6 +56,13 @@ def review_queue(
     return write_table(ranked, output_dir or new_work_folder(spark, "queue"), "review_queue")
 
 
+def returns_review_queue(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The review queue of `raw_returns`: clean, flag and rank in one go. The text is parsed only once."""
+    records = with_features(inputs.cleaned_returns(spark, data_dir))
+    needed = records.select("return_id", *MEMBER_YEAR, "constituency", "peer_group", *scoring.SCORING_INPUTS)
+    return queue.review_queue(scoring.flag(checkpoint(needed), thresholds), ["return_id"])
+
+
 def within_year_scoring(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each record scored against peers of its own year only, beside its priority over all years."""
     records = inputs.featured(spark, data_dir).select("row_id", "financial_year", *scoring.SCORING_INPUTS)

@@ -1,11 +1 @@
-WITH measures AS (
-    SELECT *, unnest(['total_spend', 'uncapped_spend_total', 'overall_utilisation_pct', 'travel_spend']) AS metric,
-        unnest([total_spend::DOUBLE, uncapped_spend_total::DOUBLE, overall_utilisation_pct, travel_spend::DOUBLE])
-            AS member_value
-    FROM {{featured_ledger}}
-)
-SELECT mp_name, metric, row_id, peer_group, member_value,
-    avg(member_value) OVER (PARTITION BY peer_group, metric) AS peer_average
-FROM measures
-QUALIFY mp_name IS NOT NULL
-    AND row_number() OVER (PARTITION BY mp_name, metric ORDER BY financial_year DESC NULLS LAST, row_id) = 1
+SELECT * EXCLUDE (review_window) FROM {{member_vs_peers_by_window}} WHERE review_window = 'ALL'

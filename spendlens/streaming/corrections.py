@@ -64,7 +64,7 @@ class RiskAlerts(StreamJob):
         return high.select("change_id", "row_id", "peer_group", *FLAGS, "risk_flag_count").dropDuplicates(["change_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table("alerts").commit(batch, batch_no)
+        self.commit("alerts", batch, batch_no)
 
     def result(self) -> DataFrame:
         return self.table("alerts").read()

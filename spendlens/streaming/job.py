@@ -25,6 +25,13 @@ class StreamJob(ABC):
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, child(self.folder, name))
 
+    def commit(self, name: str, batch: DataFrame, batch_no: int) -> None:
+        """Store a batch in a table. One that is there already is still computed, for Spark to save its state."""
+        if self.table(name).has(batch_no):
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table(name).commit(batch, batch_no)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
         return stream

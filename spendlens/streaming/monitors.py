@@ -17,7 +17,7 @@ class Monitor(StreamJob):
     output_mode = "complete"
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table("snapshots").commit(batch, batch_no)
+        self.commit("snapshots", batch, batch_no)
 
     def result(self) -> DataFrame:
         return self.table("snapshots").latest()

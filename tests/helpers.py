@@ -6,11 +6,15 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlens.queries.sql import plain_sql
+
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: pa.Schema) -> pa.Table:
     """Rows as tuples, or as dictionaries that may leave out null columns. Amounts may be any kind of number."""
@@ -24,10 +28,8 @@ def arrow_table(rows: Iterable[Mapping | tuple], schema: pa.Schema) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str | pa.Schema, rows: Iterable[Mapping | tuple]) -> DataFrame:
-    if isinstance(schema, str):
-        spark_schema = StructType.fromDDL(schema)
-        return spark.createDataFrame(arrow_table(rows, to_arrow_schema(spark_schema)), spark_schema)
-    return spark.createDataFrame(arrow_table(rows, schema))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else from_arrow_schema(schema, True)
+    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(fields)), fields)
 
 
 def rows_of(result: DataFrame | duckdb.DuckDBPyRelation) -> list[dict]:
@@ -40,6 +42,16 @@ def column_of(result: DataFrame, column: str, order: str = "row_id") -> list:
     return [row[column] for row in sorted(rows_of(result), key=lambda row: row[order])]
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, sql_type: str = "string") -> list:
+    """The expression's result for each value of a column named `x`."""
+    inputs = frame(spark, f"row_id int, x {sql_type}", enumerate(values))
+    return column_of(inputs.select("row_id", expression.alias("result")), "result")
+
+
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a folder."""
     connection = duckdb.connect()
@@ -48,6 +60,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def scored_beside(result: DataFrame, data_dir: str) -> pd.DataFrame:
+    """Every ledger record as plain SQL scores it, beside its row of a result. Clashing names there end in _result."""
+    scored = duckdb_over(data_dir).sql(plain_sql("scored_ledger")).df()
+    return scored.merge(result.toArrow().to_pandas(), "left", "row_id", suffixes=("", "_result"), validate="1:1")
+
+
 def _same(actual: object, expected: object) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)

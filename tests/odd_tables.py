@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.schema import FILE_FIELDS, HEADER_ALIASES, LEDGER_FIELDS, MONEY_FIELDS
-from tests.helpers import arrow_table
+from tests.helpers import arrow_table, frame
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
 _RECORD = [
@@ -159,7 +160,7 @@ def odd_rows(seed: int = 0, size: int = 300) -> dict[str, list]:
     records = [_record(dice) for _ in range(size)]
     records += records[: size // 20]
     ids = [-(2**63), 2**63 - 1, *dice.sample(range(-size, 2 * size), len(records))]
-    wanted_ids = [None, 10**9, 10**9 + 1, *ids, *ids[:1] * (size // 2)]
+    wanted_ids = [*[None, 10**9, 10**9 + 1] * (1 + size // 30), *ids, *ids[:1] * (size // 2)]
     kinds = ["upsert"] * 12 + ["withdraw"] * 4 + ["UPSERT", None]
     changes = [
         {"change_id": number, "row_id": dice.choice(wanted_ids), "change_type": dice.choice(kinds)}
@@ -189,6 +190,16 @@ def odd_rows(seed: int = 0, size: int = 300) -> dict[str, list]:
     }
 
 
+def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
+    """Rows as a DataFrame with the schema of an input table."""
+    return frame(spark, SCHEMAS[name], rows)
+
+
+def ledger_of(spark: SparkSession, *records: dict) -> DataFrame:
+    """A ledger of records numbered from 1, whose other fields are null."""
+    return table(spark, "spend_ledger", [{"row_id": number, **record} for number, record in enumerate(records, start=1)])
+
+
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
     """Write all input tables into a folder; those not given are empty."""
     for name, schema in SCHEMAS.items():
