@@ -1,4 +1,4 @@
-"""The command line: run an audit, or one of the ready-made queries."""
+"""The command line: run an audit, publish its dashboard tables, or run one of the ready-made queries."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 
 from spendlens.plans.audit import audit_csv_folder, run_audit
+from spendlens.plans.dashboard import publish_dashboard
 from spendlens.queries.catalog import QUERIES
 from spendlens.session import build_session
 from spendlens.settings import Thresholds
@@ -27,6 +28,11 @@ def _parser() -> argparse.ArgumentParser:
         audit.add_argument(option, type=limit.type, default=limit.default, metavar="N", help="default: %(default)s")
     audit.set_defaults(run=_audit)
 
+    dashboard = commands.add_parser("dashboard", help="turn an audit's outputs into the tables of a dashboard")
+    dashboard.add_argument("audit_dir")
+    dashboard.add_argument("output_dir")
+    dashboard.set_defaults(run=_dashboard)
+
     query = commands.add_parser("query", help="run one query on a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
@@ -45,6 +51,10 @@ def _audit(options: argparse.Namespace) -> None:
     print(json.dumps(paths, indent=2))
 
 
+def _dashboard(options: argparse.Namespace) -> None:
+    print(json.dumps(publish_dashboard(build_session(), options.audit_dir, options.output_dir), indent=2))
+
+
 def _query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](build_session(), options.data_dir)
     if options.save_to:

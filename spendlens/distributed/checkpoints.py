@@ -40,14 +40,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame, with upper bounds on its size."""
+    """A checkpointed DataFrame with its size."""
 
     frame: DataFrame
     row_count: int
     byte_count: int
 
     def narrowed(self, step: Callable[[DataFrame], DataFrame]) -> "Measured":
-        """Apply a step that only filters, drops or renames, under which the bounds still hold."""
+        """Apply a step that only filters, drops or renames, after which the sizes are upper bounds."""
         return replace(self, frame=step(self.frame))
 
 

@@ -49,6 +49,6 @@ def shortest_paths(steps: DataFrame) -> DataFrame:
         longest = measure(paths.where(F.col("length") == reach).selectExpr("source as target", "target as beyond"))
         if not longest.row_count:
             return paths
-        extended = lookup_join(paths, longest, ["target"]).selectExpr("source", "beyond", f"length + {reach}")
-        found = paths.union(extended.where("source != beyond"))
+        extended = lookup_join(paths, longest, ["target"], many_to_many=True).where("source != beyond")
+        found = paths.union(extended.selectExpr("source", "beyond", f"length + {reach}"))
         paths, reach = checkpoint(found.groupBy("source", "target").agg(F.min("length").alias("length"))), 2 * reach

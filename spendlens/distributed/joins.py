@@ -63,21 +63,43 @@ def with_salt_count(rows: DataFrame, hot: Measured, keys: Sequence[str]) -> Data
     return marked.drop("_key_hash").fillna({"_salts": 1})
 
 
+def _salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], hot: Measured, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt column `name` that deals out the `rows` of hot keys, and copies those of `other` to every salt."""
+    dealt = with_salt_count(rows, hot, on).withColumn(name, F.expr("if(_salts = 1, 0, pmod(xxhash64(*), _salts))"))
+    copied = with_salt_count(other, hot, on).withColumn(name, F.expr("explode(sequence(0L, _salts - 1))"))
+    return dealt.drop("_salts"), copied.drop("_salts")
+
+
 def salted_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    key_counts: DataFrame | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """Shuffle join, inner or left, in which no hot key of `rows` lands in one task.
 
-    The rows of a hot key are dealt out over salts by a hash of their content, which a retried task repeats exactly,
-    and its rows in `other` are copied to every salt. Keys must have the same types on both sides. `key_counts`
-    holds the keys and their `count` in `rows`, where known; without it, `rows` is scanned once more to estimate them.
+    Rows get their salt from a hash of their content, which a retried task repeats exactly; so they should carry an
+    id. Keys must have the same types on both sides. `key_counts` holds the keys and their `count` in `rows`, where
+    known; without it, `rows` is scanned once more to estimate them. An inner join that is `many_to_many` spreads
+    the hot keys of `other` as well.
     """
-    hot = hot_keys(estimate_key_counts(rows, on) if key_counts is None else key_counts, on)
-    if not hot.row_count:
-        return null_safe_join(rows, other, on, how)
-    dealt = with_salt_count(rows, hot, on).withColumn("_salt", F.expr("if(_salts = 1, 0, pmod(xxhash64(*), _salts))"))
-    copied = with_salt_count(other, hot, on).withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
-    return null_safe_join(dealt.drop("_salts"), copied.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    if many_to_many and how != "inner":
+        raise ValueError("Only an inner join can copy the rows of both sides")
+    hot_here = hot_keys(estimate_key_counts(rows, on) if key_counts is None else key_counts, on)
+    hot_there = hot_keys(estimate_key_counts(other, on), on) if many_to_many else None
+    salts = []
+    if hot_here.row_count:
+        rows, other = _salted(rows, other, on, hot_here, "_salt")
+        salts.append("_salt")
+    if hot_there and hot_there.row_count:
+        other, rows = _salted(other, rows, on, hot_there, "_other_salt")
+        salts.append("_other_salt")
+    return null_safe_join(rows, other, [*on, *salts], how).drop(*salts)
 
 
 def lookup_join(
@@ -87,7 +109,7 @@ def lookup_join(
     how: str = "inner",
     *,
     at_most: int | None = None,
-    key_counts: DataFrame | None = None,
+    **salting,
 ) -> DataFrame:
     """Join a table that is often small but may grow: broadcast if it measures small enough, else `salted_join`.
 
@@ -98,4 +120,4 @@ def lookup_join(
     table = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table.frame), on, how)
-    return salted_join(rows, table.frame, on, how, key_counts)
+    return salted_join(rows, table.frame, on, how, **salting)

@@ -59,7 +59,11 @@ def _crowded_blocks(first: DataFrame, second: DataFrame, max_distance: int) -> D
     sides = first.selectExpr("block", "length(rest) as width").unionByName(second.select("block"), True)
     return (
         sides.groupBy("block")
-        .agg(F.expr("count(width) as firsts"), F.expr("count_if(width is null) as seconds"), F.max("width").alias("width"))
+        .agg(
+            F.expr("count(width) as firsts"),
+            F.expr("count_if(width is null) as seconds"),
+            F.expr("max(width) as width"),
+        )
         .where(f"double(greatest(firsts, 1)) * greatest(seconds, 1) > {MAX_BLOCK_PAIRS}")
         .selectExpr("block", "width", "firsts > 0 and seconds > 0 as again")
         .where(f"not again or width > {max_distance}")

@@ -47,10 +47,18 @@ def percentage(part: str, whole: str) -> Column:
     return F.expr(f"if({whole} > 0, double({part}) / double({whole}) * 100, null)")
 
 
-def fixed_point(number: Column | str, decimals: int) -> Column:
+def fixed_point(column: str, decimals: int) -> Column:
     """Print a double with a fixed number of decimals and no thousands separator.
 
     `format_number` rounds the exact binary value half to even. `round`, `bround` and `format_string` start from
-    the shortest decimal form instead, and so print 0.35, which is stored as 0.34999..., as 0.4.
+    the shortest decimal form instead, and so print 0.35, which is stored as 0.34999..., as 0.4. It is only exact
+    to about 16 digits, so a larger number is first split into a multiple of 2^32 and a rest.
     """
-    return F.replace(F.format_number(number, decimals), F.lit(","))
+    number = identifier(column)
+
+    def printed(value: str) -> str:
+        return f"replace(format_number({value}, {decimals}), ',')"
+
+    rest = f"cast({printed(f'{number} % {2**32}')} as decimal(20, {decimals}))"
+    large = f"string(cast(bigint({number} / {2**32}) as decimal(19, 0)) * {2**32} + {rest})"
+    return F.expr(f"if(abs({number}) between 1e12 and 1e28, {large}, {printed(number)})")

@@ -41,7 +41,9 @@ def with_anomaly_scores(records: DataFrame) -> DataFrame:
 
     places = range(len(SPEND_MIX))
     deviations = {f"_deviation_{place}": F.expr(f"{amounts[place]} - _model.mean[{place}]") for place in places}
-    along_axes = (" + ".join(f"_model.axes[{axis}][{place}] * _deviation_{place}" for place in places) for axis in places)
+    along_axes = (
+        " + ".join(f"_model.axes[{axis}][{place}] * _deviation_{place}" for place in places) for axis in places
+    )
     return (
         records.withColumn("_model", models[F.col("peer_group")])
         .withColumns(deviations)

@@ -5,6 +5,7 @@ category in which it departs most from its peers. Its wording comes from fixed s
 a language model to reword them.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -16,9 +17,15 @@ from spendlens.operators.flags import only_priorities, with_explanations
 from spendlens.operators.peers import PEERS, join_peer_groups, moment_aggregates
 from spendlens.schema import SPEND_FIELDS
 
+SENTENCES = (
+    "The {year} record of {member}{seat} raised {flags} flags.",
+    "It shows spend of {spend} against budgets of {budget}.",
+    "Records with the same budgets and circumstances usually spend about {expected}.",
+    "It differs most from its peers in {category}, at {amount} against their average of {peer_mean}.",
+)
 CAUTION = "These patterns are prompts for review, not findings, and may have an ordinary explanation."
 # Word stems that would allege wrongdoing.
-_ALLEGATION = r"(?i)\b(fraud|abus|misus|misconduct|corrupt|dishonest|illegal|unlawful|improper|theft|stole|guilt|suspic)"
+_ALLEGATIONS = "fraud|abus|misus|misconduct|corrupt|dishonest|illegal|unlawful|improper|theft|stole|guilt|suspic"
 _FIGURE = r"[0-9]+(?:[,._][0-9]+)*"
 
 # Called once per task to load a model; what it returns turns a batch of drafts into as many texts.
@@ -31,29 +38,37 @@ def _pounds(amount: str) -> str:
 
 def _with_largest_departure(records: DataFrame, peers: DataFrame) -> DataFrame:
     """Add `departure`: the spend category that lies most deviations from the peer mean; null if none differs."""
-    departures = ", ".join(
-        f"if({field}_stddev > 0 and {field} != {field}_mean, struct(abs({field} - {field}_mean) / {field}_stddev as size, "
-        f"'{field.replace('_', ' ')}' as label, double({field}) as amount, {field}_mean as peer_mean), null)"
-        for field in SPEND_FIELDS
-    )
+
+    def departure(field: str) -> Column:
+        size = f"try_divide(abs({field} - {field}_mean), {field}_stddev)"
+        details = f"'{field.replace('_', ' ')}' as label, double({field}) as amount, {field}_mean as peer_mean"
+        return F.expr(f"if({size} > 0, struct({size} as size, {details}), null)")
+
     moments = peers.groupBy(*PEERS).agg(*moment_aggregates(SPEND_FIELDS))
-    return join_peer_groups(records, moments).selectExpr(*records.columns, f"greatest({departures}) as departure")
+    largest = F.greatest(*map(departure, SPEND_FIELDS))
+    return join_peer_groups(records, moments).select(*records.columns, largest.alias("departure"))
 
 
 def _draft() -> Column:
-    """The briefing in fixed sentences. A sentence that lacks one of its figures is left out."""
-    sentences = (
-        "concat('The ', coalesce(nullif(financial_year, ''), 'undated'), ' record of ', "
-        "coalesce(nullif(mp_name, ''), 'an unnamed member'), coalesce(concat(' (', nullif(constituency, ''), ')'), ''), "
-        "' raised ', risk_flag_count, ' flags.')",
-        f"concat('It shows spend of ', {_pounds('total_spend')}, "
-        f"coalesce(concat(' against budgets of ', {_pounds('total_budget')}), ''), '.')",
-        f"concat('Records with the same budgets and circumstances usually spend about ', {_pounds('expected_spend')}, '.')",
-        f"concat('It differs most from its peers in ', departure.label, ', at ', {_pounds('departure.amount')}, "
-        f"' against their average of ', {_pounds('departure.peer_mean')}, '.')",
-        "risk_explanations",
-    )
-    return F.concat_ws(" ", *map(F.expr, sentences))
+    """The briefing in fixed sentences. A sentence that lacks one of its facts is left out."""
+    facts = {
+        "year": "coalesce(nullif(financial_year, ''), 'undated')",
+        "member": "coalesce(nullif(mp_name, ''), 'an unnamed member')",
+        "seat": "if(constituency != '', concat(' (', constituency, ')'), '')",
+        "flags": "string(risk_flag_count)",
+        "spend": _pounds("total_spend"),
+        "budget": _pounds("total_budget"),
+        "expected": _pounds("expected_spend"),
+        "category": "departure.label",
+        "amount": _pounds("departure.amount"),
+        "peer_mean": _pounds("departure.peer_mean"),
+    }
+
+    def filled(sentence: str) -> Column:
+        pieces = re.split(r"\{(\w+)\}", sentence)
+        return F.concat(*(F.expr(facts[piece]) if place % 2 else F.lit(piece) for place, piece in enumerate(pieces)))
+
+    return F.concat_ws(" ", *map(filled, SENTENCES), "risk_explanations")
 
 
 def _reworded(drafts: DataFrame, make_writer: WriterFactory) -> DataFrame:
@@ -70,7 +85,7 @@ def _reworded(drafts: DataFrame, make_writer: WriterFactory) -> DataFrame:
 
     wording = F.col("wording")
     faithful = (F.trim(wording) != "") & (F.size(F.array_except(figures("wording"), figures("briefing"))) == 0)
-    accepted = F.when(faithful & ~wording.rlike(_ALLEGATION), wording).otherwise(F.col("briefing"))
+    accepted = F.when(faithful & ~wording.rlike(rf"(?i)\b({_ALLEGATIONS})"), wording).otherwise(F.col("briefing"))
     worded = drafts.withColumn("wording", reword.asNondeterministic()("briefing"))
     return worded.withColumn("briefing", accepted).drop("wording")
 

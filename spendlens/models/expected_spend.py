@@ -27,7 +27,8 @@ def _solve(groups: Sequence[Row]) -> tuple[list[float], float]:
     weight = np.sqrt(size)
     relative_budget = budget - budget[np.argmax(size)]
     unit = max(np.abs(relative_budget).max(), spread.max()) or 1.0
-    at_means = np.column_stack([relative_budget / unit, [[1, *(group[name] for name in INDICATORS)] for group in groups]])
+    traits = [[1, *(group[name] for name in INDICATORS)] for group in groups]
+    at_means = np.column_stack([relative_budget / unit, traits])
     within = np.zeros_like(at_means)
     within[:, 0] = spread / unit
     within_targets = np.divide(covariance, spread, out=np.zeros_like(spread), where=spread > 0)

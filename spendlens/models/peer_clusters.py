@@ -41,7 +41,8 @@ def _nearest(centres: _Centres, scales: Sequence[float]) -> str:
 def _cells(points: DataFrame, keys: Sequence[str], *extras: str) -> list[Row]:
     """The `weight` and coordinate `sums` of the points per key; a key is a cluster or a pair of clusters."""
     sums = ", ".join(f"sum(count * {axis})" for axis in _AXES)
-    return points.groupBy(*keys).agg(*map(F.expr, ("sum(count) as weight", f"array({sums}) as sums", *extras))).collect()
+    aggregates = ("sum(count) as weight", f"array({sums}) as sums", *extras)
+    return points.groupBy(*keys).agg(*map(F.expr, aggregates)).collect()
 
 
 def _average(cells: Sequence[Row], totals: str = "sums") -> list[Fraction]:

@@ -12,9 +12,10 @@ from spendlens.distributed.distributions import band_positions, covers
 from spendlens.distributed.joins import lookup_join, null_safe_join
 from spendlens.distributed.ordering import greatest_rows
 from spendlens.functions.constants import constant
+from spendlens.operators.baselines import peer_baselines_by_set
 from spendlens.operators.features import PEER_GROUPS
 from spendlens.operators.flags import FLAGS, PRIORITIES
-from spendlens.operators.peers import PEERS, join_peer_groups, peer_baselines_by_set
+from spendlens.operators.peers import PEERS, join_peer_groups
 from spendlens.operators.scoring import SCORING_INPUTS, flags_from_baselines
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 

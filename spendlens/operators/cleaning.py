@@ -24,6 +24,7 @@ from spendlens.schema import (
     FILE_FIELDS,
     HEADER_ALIASES,
     LINEAGE_FIELDS,
+    MEMBER_YEAR,
     MONEY,
     MONEY_FIELDS,
     budget_of,
@@ -88,7 +89,7 @@ def with_year_source(fields: DataFrame) -> DataFrame:
 def with_record_id(records: DataFrame) -> DataFrame:
     """Add the readable key `<year>::<name>`, which repeated records share."""
     present = records.columns
-    year, name = (f"coalesce({part if part in present else 'null'}, 'unknown')" for part in ("financial_year", "mp_name"))
+    name, year = (f"coalesce({part if part in present else 'null'}, 'unknown')" for part in MEMBER_YEAR)
     return records.withColumn("record_id", F.expr(f"concat({year}, '::', {name})"))
 
 

@@ -36,10 +36,11 @@ _DISTINCT_SKETCH_BITS = 14
 def estimated_cutoffs(records: DataFrame, levels: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
     """The amount at which each percentile level begins, per peer group and ranked measure, within 0.05 percent."""
     fractions = constant([level / 100 for level in levels], "array<double>")
+    cutoffs = F.percentile_approx("value", fractions, _QUANTILE_ACCURACY)
     return (
         metric_values(records, list(PERCENTILE_OF))
         .groupBy(*PEER_METRIC)
-        .agg(F.count("*").alias("value_count"), F.percentile_approx("value", fractions, _QUANTILE_ACCURACY).alias("cutoff"))
+        .agg(F.count("*").alias("value_count"), cutoffs.alias("cutoff"))
         .withColumn("level_pct", constant(levels, "array<bigint>"))
         .selectExpr(*PEER_METRIC, "value_count", "inline(arrays_zip(level_pct, cutoff))")
         .select(peer_group_label(), "metric", "level_pct", "value_count", "cutoff")

@@ -99,6 +99,23 @@ def _fingerprint(texts: Column) -> Column:
     return F.unhex(F.sha2(F.to_json(texts), 256))
 
 
+def _record_overlaps(files: DataFrame) -> DataFrame:
+    """For each file that has an earlier version, the numbers of records `before` and `after`, and `kept` by both."""
+    padded = F.expr("concat(cells, array_repeat(string(null), width - size(cells)))")
+    # A record takes part in two comparisons: as the later side in its own file's, as the earlier in the next file's.
+    sides = "stack(2, if(version_no > 1, file_id, null), true, next_file_id, false) as (file_id, later)"
+    return (
+        file_records(files, ["file_id", "version_no", "next_file_id", "width"])
+        .withColumn("record", _fingerprint(padded))
+        .selectExpr("record", sides)
+        .where("file_id is not null")
+        .groupBy("file_id", "record")
+        .agg(F.expr("count_if(not later) as before"), F.expr("count_if(later) as after"))
+        .groupBy("file_id")
+        .agg(*map(F.expr, ("sum(before) as before", "sum(after) as after", "sum(least(before, after)) as kept")))
+    )
+
+
 def republished_files(fetches: DataFrame) -> DataFrame:
     """Compare each loaded file with the one before it from the same URL, treating records as multisets.
 
@@ -110,32 +127,18 @@ def republished_files(fetches: DataFrame) -> DataFrame:
         _fingerprint(F.col("header_texts")).alias("header"),
         F.size("header_texts").alias("width"),
     )
-    neighbours = {"previous_file_id": ("file_id", -1), "previous_header": ("header", -1), "next_file_id": ("file_id", 1)}
+    neighbours = {"previous_file_id": ("file_id", -1), "old_header": ("header", -1), "next_file_id": ("file_id", 1)}
     sequenced = sequence_rows(checkpoint(versions), ["source_url"], FETCH_ORDER, "version_no", neighbours)
     compared = measure(sequenced.where("coalesce(previous_file_id, next_file_id) is not null"))
-
-    files = fetches.select("file_id", "body").join(broadcast_if_small(compared), "file_id")
-    padded = F.expr("concat(cells, array_repeat(string(null), width - size(cells)))")
-    # A record takes part in two comparisons: as the later side in its own file's, as the earlier in the next file's.
-    sides = file_records(files, ["file_id", "version_no", "next_file_id", "width"]).withColumn(
-        "record", _fingerprint(padded)
-    )
-    differences = (
-        sides.selectExpr("record", "stack(2, if(version_no > 1, file_id, null), true, next_file_id, false) as (id, later)")
-        .where("id is not null")
-        .groupBy(F.col("id").alias("file_id"), "record")
-        .agg(F.count_if("later").alias("after"), F.count_if(~F.col("later")).alias("before"))
-        .groupBy("file_id")
-        .agg(F.expr("sum(least(before, after)) as kept"), F.sum("after").alias("after"), F.sum("before").alias("before"))
-    )
+    overlaps = _record_overlaps(fetches.select("file_id", "body").join(broadcast_if_small(compared), "file_id"))
     return (
         compared.frame.where("version_no > 1")
-        .join(differences, "file_id", "left")
+        .join(overlaps, "file_id", "left")
         .selectExpr(
             "file_id",
             "source_url",
             "previous_file_id",
-            "header != previous_header as header_changed",
+            "header != old_header as header_changed",
             "coalesce(kept, 0) as records_kept",
             "coalesce(after - kept, 0) as records_added",
             "coalesce(before - kept, 0) as records_removed",

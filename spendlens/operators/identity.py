@@ -47,7 +47,8 @@ def member_identities(records: DataFrame) -> DataFrame:
     uses = checkpoint(lookup_join(uses, numbers, ["number"], "left").withColumn("node", node))
 
     components = connected_components(uses.select("name_row", "first_name_row"))
-    uses = checkpoint(lookup_join(uses, components, ["node"], "left").withColumn("node", F.coalesce("component", "node")))
+    joined = lookup_join(uses, components, ["node"], "left")
+    uses = checkpoint(joined.withColumn("node", F.coalesce("component", "node")))
     groups = uses.groupBy("node").agg(
         F.expr("min(first_row) as identity_id"),
         F.expr("sum(count) as record_count"),

@@ -1,18 +1,17 @@
-"""Comparing records with their peers: z-scores, percentiles and the amounts at which percentiles begin.
+"""Comparing records with their peers: z-scores and exact percentiles.
 
 There are only eight peer groups and one holds most records, so a window over a group would run in a single task.
 Every statistic here is an aggregate that is joined back to the records instead.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint, measure
-from spendlens.distributed.distributions import amount_positions, average_rank_percentile, pick_amounts
+from spendlens.distributed.distributions import amount_positions, average_rank_percentile
 from spendlens.distributed.joins import fits_broadcast, lookup_join, null_safe_join
-from spendlens.functions.constants import constant
 from spendlens.operators.features import PEER_GROUPS
 
 PEERS = ("peer_group_no",)
@@ -33,7 +32,6 @@ ZSCORE_OF = {
     )
 }
 SPEND_METRICS = (*PERCENTILE_OF, "accommodation_spend")
-_LEAST_AMOUNT = "-9999999999999999.99"
 
 
 def metric_values(records: DataFrame, metrics: Sequence[str], ids: Sequence[str] = PEERS) -> DataFrame:
@@ -105,56 +103,3 @@ def with_peer_percentiles(
 def _rows_of_metric(metric_no: int, metric: str) -> Callable[[DataFrame], DataFrame]:
     names = {"value": metric, "percentile": PERCENTILE_OF[metric]}
     return lambda rows: rows.where(f"metric_no = {metric_no}").drop("metric_no").withColumnsRenamed(names)
-
-
-def _baselines(
-    records: DataFrame,
-    with_level: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    at_most: int | None,
-    newcomers: int,
-) -> DataFrame:
-    def reaches(place: str) -> str:
-        return f"({place}) / (total + {newcomers}) >= level"
-
-    # The last position stands in where the level is absent or out of reach, so that the moments still arrive.
-    first_to_reach = f"""
-        (below + count = total or {reaches(f"below + count + {newcomers}")})
-        and (below > 0 and {reaches(f"below + {newcomers}")}) is not true"""
-    cutoff = f"""case
-        when {newcomers} > 0 and {reaches("1")} then {_LEAST_AMOUNT}
-        when {reaches(f"below + (count + {newcomers} + 1) / 2")} then value
-        when {reaches(f"below + count + {newcomers}")} then value + 0.01
-    end"""
-    columns = [(metric, moment, moment) for metric in SPEND_METRICS for moment in ("mean", "stddev")]
-    columns += [(metric, "cutoff", cutoff) for metric in PERCENTILE_OF]
-
-    amounts = metric_values(records, SPEND_METRICS)
-    pivots = pick_amounts(amounts, PEER_METRIC, lambda positions: with_level(positions).where(first_to_reach), at_most)
-    return pivots.groupBy(*keys).agg(
-        *(F.expr(f"max(if(metric = '{metric}', {value}, null)) as {metric}_{name}") for metric, name, value in columns)
-    )
-
-
-def peer_baselines(records: DataFrame, levels: Mapping[str, float], *, for_newcomers: bool = False) -> DataFrame:
-    """Per peer group, all that the flags need to know of it: moments, and a `<metric>_cutoff` per ranked measure.
-
-    A percentile never falls as the amount rises, so it reaches its level exactly when the amount reaches a cutoff.
-    Finding that one amount takes two aggregating scans and no sort. The cutoff is null if no amount qualifies.
-    `for_newcomers` gives the cutoffs for a record that is not among `records` and would join its group alone.
-    """
-    level = constant(levels, "map<string,double>")[F.col("metric")]
-    at_most = len(PEER_GROUPS) * len(SPEND_METRICS)
-    return _baselines(records, lambda rows: rows.withColumn("level", level), PEERS, at_most, int(for_newcomers))
-
-
-def peer_baselines_by_set(records: DataFrame, level_sets: DataFrame) -> DataFrame:
-    """`peer_baselines` for each row of a table with a `set_name` and a level per ranked measure, in the same scans."""
-    unranked = {metric: F.lit(None).cast("double") for metric in SPEND_METRICS if metric not in PERCENTILE_OF}
-    levels = measure(level_sets.withColumns(unranked).unpivot("set_name", list(SPEND_METRICS), "metric", "level"))
-    return _baselines(records, lambda rows: lookup_join(rows, levels, ["metric"]), [*PEERS, "set_name"], None, 0)
-
-
-def reaches_cutoff(metric: str) -> Column:
-    """Whether a record joined to its `peer_baselines` row reaches the percentile level of a measure."""
-    return F.expr(f"{metric} >= {metric}_cutoff")

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint
-from spendlens.distributed.joins import salted_join
+from spendlens.distributed.joins import lookup_join, salted_join
 from spendlens.distributed.ordering import greatest_rows, highest_rows, number_rows
 from spendlens.operators.features import PEER_GROUPS, peer_group_label
+from spendlens.operators.flags import EXPLANATION_INPUTS, with_explanations
 from spendlens.operators.peers import PEERS
 from spendlens.operators.queue import queue_order
 from spendlens.operators.windows import ALL, in_every_window, in_window
@@ -29,12 +30,8 @@ def _recency() -> list[Column]:
     return [F.col("financial_year"), F.bitwise_not("row_id")]
 
 
-def member_profiles(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each member's latest record in every review window, with their `peer_rank` by spend among `peer_count` peers.
-
-    The rank is that of the member's highest-spending record in the latest record's peer group. Besides the record's
-    id, year, group and total spend, the profile has those of its `columns` that the caller names.
-    """
+def _ranked_latest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each member's latest record per review window, with the named `columns`, `peer_rank` and `peer_count`."""
     kept = dict.fromkeys(("row_id", "mp_name", "financial_year", *PEERS, "total_spend", *columns))
     ranked = number_rows(in_every_window(records.select(*kept)), _WINDOW_PEERS, _by_spend(), "place", "peer_count")
     # With eight groups, the best place in each of them fits into the same aggregation as the latest record.
@@ -46,11 +43,26 @@ def member_profiles(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest.withColumns(derived).drop("place", "best_places")
 
 
-def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The `member_profiles` row for each distinct request. One for an unknown name or window gets no row."""
+def member_profiles(flagged: DataFrame) -> DataFrame:
+    """Each member's latest record in every review window, with their `peer_rank` by spend among `peer_count` peers.
+
+    The rank is that of the member's highest-spending record in the latest record's peer group.
+    """
+    latest = _ranked_latest_records(flagged, ("constituency", "risk_priority", *PROFILE_METRICS, *EXPLANATION_INPUTS))
+    return with_explanations(latest).select(
+        *("review_window", "mp_name", "row_id", "financial_year", "constituency", "peer_group", "risk_priority"),
+        *(*PROFILE_METRICS, "risk_explanations", "peer_rank", "peer_count"),
+    )
+
+
+def answer_requests(flagged: DataFrame, requests: DataFrame) -> DataFrame:
+    """A short profile for each distinct request. One for an unknown name or window gets no row."""
     window = f"coalesce(nullif(review_window, ''), '{ALL}') as review_window"
     asked = requests.where("mp_name is not null").selectExpr("request_id", window, "mp_name").distinct()
-    return salted_join(asked, profiles, _MEMBER_WINDOW)
+    return salted_join(asked, _ranked_latest_records(flagged, ["risk_priority"]), _MEMBER_WINDOW).select(
+        *asked.columns,
+        *("row_id", "financial_year", "peer_group", "risk_priority", "total_spend", "peer_rank", "peer_count"),
+    )
 
 
 def members_against_peers(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:

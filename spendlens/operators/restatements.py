@@ -13,7 +13,7 @@ from spendlens.distributed.ordering import greatest_rows, sequence_rows
 from spendlens.functions.evaluation import computed_once
 from spendlens.operators.features import ledger_features, with_totals
 from spendlens.operators.scoring import SCORING_INPUTS, flag
-from spendlens.schema import LEDGER_FIELDS
+from spendlens.schema import LEDGER_FIELDS, MONEY_SUM
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 
 # Of two changes to one record, the one with the greater values of these wins.

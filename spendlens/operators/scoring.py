@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint
+from spendlens.operators.baselines import peer_baselines, reaches_cutoff
 from spendlens.operators.flags import with_explanations, with_flags
 from spendlens.operators.peers import (
     PEERS,
     PERCENTILE_OF,
     SPEND_METRICS,
     join_peer_groups,
-    peer_baselines,
-    reaches_cutoff,
     with_peer_percentiles,
     with_peer_zscores,
     zscores_from_moments,

@@ -76,7 +76,8 @@ def priority_transitions(flagged: DataFrame) -> DataFrame:
         return F.when(is_neighbour, F.lead("rank", step).over(history))
 
     def years_as(label: str, step: int) -> Measured:
-        return calendar.narrowed(lambda years: years.selectExpr(f"year_no - {step} as from_no", f"financial_year as {label}"))
+        columns = (f"year_no - {step} as from_no", f"financial_year as {label}")
+        return calendar.narrowed(lambda years: years.selectExpr(*columns))
 
     def state(rank: str) -> Column:
         return F.coalesce(priority_name(rank), F.lit("Absent"))

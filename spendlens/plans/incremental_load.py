@@ -65,4 +65,5 @@ class CleanedFileStore:
         """The cleaned table as of the last completed run."""
         runs = self._log.versions()
         replaced = self._log.read(runs).selectExpr("replaces_file_id as file_id", "true as replaced").dropna()
-        return lookup_join(self._records.read(runs), replaced, ["file_id"], "left").where("replaced is null").drop("replaced")
+        marked = lookup_join(self._records.read(runs), replaced, ["file_id"], "left")
+        return marked.where("replaced is null").drop("replaced")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import estimates, overview, profiles, queue
-from spendlens.operators.flags import EXPLANATION_INPUTS, with_explanations
 from spendlens.operators.windows import ALL, in_every_window
 from spendlens.queries import inputs
 from spendlens.sources.tables import read_table
@@ -46,10 +45,7 @@ def top_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 records to review first in each window, and why."""
-    return queue.queue_heads(inputs.flagged(spark, data_dir, reusable=True)).select(
-        *("review_window", "review_rank", "row_id", "mp_name", "constituency", "financial_year"),
-        *("risk_priority", "risk_flag_count", "total_spend", "overall_utilisation_pct", "risk_explanations"),
-    )
+    return queue.queue_heads(inputs.flagged(spark, data_dir, reusable=True))
 
 
 def top_peers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,21 +55,12 @@ def top_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member's latest record, explanation and spend rank among peers, in each window."""
-    columns = ("constituency", "risk_priority", *profiles.PROFILE_METRICS, *EXPLANATION_INPUTS)
-    return with_explanations(profiles.member_profiles(inputs.flagged(spark, data_dir), columns)).select(
-        *("review_window", "mp_name", "row_id", "financial_year", "constituency", "peer_group", "risk_priority"),
-        *(*profiles.PROFILE_METRICS, "risk_explanations", "peer_rank", "peer_count"),
-    )
+    return profiles.member_profiles(inputs.flagged(spark, data_dir))
 
 
 def requested_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile that answers each row of `profile_requests`."""
-    requests = read_table(spark, data_dir, "profile_requests")
-    answers = profiles.member_profiles(inputs.flagged(spark, data_dir), ["risk_priority"])
-    return profiles.answer_requests(requests, answers).select(
-        *("request_id", "review_window", "mp_name", "row_id", "financial_year", "peer_group", "risk_priority"),
-        *("total_spend", "peer_rank", "peer_count"),
-    )
+    return profiles.answer_requests(inputs.flagged(spark, data_dir), read_table(spark, data_dir, "profile_requests"))
 
 
 def member_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:

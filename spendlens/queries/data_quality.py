@@ -29,8 +29,7 @@ def returns_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three worst findings of the quality report."""
-    worst = quality.worst_findings(_report(inputs.ledger(spark, data_dir)))
-    return worst.select("place", "check_type", "check_name", "column_name", "issue_count", "issue_pct")
+    return quality.worst_findings(_report(inputs.ledger(spark, data_dir)))
 
 
 def qa_exception_counts(spark: SparkSession, data_dir: str) -> DataFrame:

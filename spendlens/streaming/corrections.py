@@ -53,7 +53,9 @@ class RiskAlerts(StreamJob):
     The ledger is reduced to eight rows of baselines when the job starts, and only alerts enter the state store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ledger: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, ledger: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    ):
         super().__init__(spark, folder)
         self.ledger = ledger
         self.thresholds = thresholds

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from spendlens.queries.sql import plain_sql
 
+Result = DataFrame | duckdb.DuckDBPyRelation | list[dict]
+
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: pa.Schema) -> pa.Table:
     """Rows as tuples, or as dictionaries that may leave out null columns. Amounts may be any kind of number."""
@@ -72,10 +74,10 @@ def _same(actual: object, expected: object) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | duckdb.DuckDBPyRelation | list[dict]) -> None:
+def assert_same_rows(actual: Result, expected: Result) -> None:
     """Equal columns and equal rows in any order, doubles to nine digits."""
 
-    def in_order(result) -> list[dict]:
+    def in_order(result: Result) -> list[dict]:
         def key(row: dict) -> tuple:
             exact = [repr(value) for value in row.values() if not isinstance(value, float)]
             return exact, [value for value in row.values() if isinstance(value, float)]

@@ -12,9 +12,8 @@ from spendlens.schema import FILE_FIELDS, HEADER_ALIASES, LEDGER_FIELDS, MONEY_F
 from tests.helpers import arrow_table, frame
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
-_RECORD = [
-    (name, pa.decimal128(12, 2) if name in MONEY_FIELDS else _ID if name == "mp_id" else _TEXT) for name in LEDGER_FIELDS
-]
+_TYPES = {"mp_id": _ID, **dict.fromkeys(MONEY_FIELDS, pa.decimal128(12, 2))}
+_RECORD = [(name, _TYPES.get(name, _TEXT)) for name in LEDGER_FIELDS]
 _RAW_MONEY = """
     office_budget office_maximum_budget_available office_spend subtotal_of_office_running_costs remaining_office_budget
     staffing_budget staffing_maximum_budget_available staffing_spend remaining_staffing_budget
@@ -174,7 +173,9 @@ def odd_rows(seed: int = 0, size: int = 300) -> dict[str, list]:
     nan = float("nan")
     return _publications(dice) | {
         "raw_returns": [(number, *map(dice.choice, _RAW_TEXTS.values())) for number in range(size // 2)],
-        "spend_ledger": [{"row_id": id_, **record, "published_at": time_or_null()} for id_, record in zip(ids, records)],
+        "spend_ledger": [
+            {"row_id": row_id, **record, "published_at": time_or_null()} for row_id, record in zip(ids, records)
+        ],
         "restatements": dice.sample(changes + changes[::4], len(changes) + len(changes[::4])),
         "profile_requests": requests + requests[::5],
         "review_outcomes": [
@@ -197,7 +198,8 @@ def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
 
 def ledger_of(spark: SparkSession, *records: dict) -> DataFrame:
     """A ledger of records numbered from 1, whose other fields are null."""
-    return table(spark, "spend_ledger", [{"row_id": number, **record} for number, record in enumerate(records, start=1)])
+    rows = [{"row_id": number, **record} for number, record in enumerate(records, start=1)]
+    return table(spark, "spend_ledger", rows)
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:

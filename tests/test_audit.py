@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -10,8 +11,10 @@ from spendlens import cli
 from spendlens.functions.csv_text import NULL_MARKERS
 from spendlens.operators.queue import QUEUE_COLUMNS
 from spendlens.plans.audit import audit_csv_folder, run_audit
+from spendlens.plans.dashboard import publish_dashboard
 from spendlens.queries.ingestion import audit_run, download_coverage, ingest_publications
 from spendlens.queries.sql import plain_sql
+from spendlens.schema import INDICATORS, TOTALS
 from spendlens.settings import Thresholds
 from spendlens.sources.csv_tables import load_csv
 from spendlens.sources.tables import read_table
@@ -33,7 +36,8 @@ AUDITED_QUEUE = f"""
 
 def latest_fetches(data_dir):
     fetches = sorted(table_rows(data_dir, "fetched_files"), key=lambda fetch: (fetch["fetched_at"], fetch["file_id"]))
-    return {fetch["source_url"]: fetch for fetch in fetches if fetch["http_status"] == 200 and fetch["body"] is not None}
+    succeeded = (fetch for fetch in fetches if fetch["http_status"] == 200 and fetch["body"] is not None)
+    return {fetch["source_url"]: fetch for fetch in succeeded}
 
 
 def linked_files(data_dir):
@@ -59,7 +63,8 @@ def test_ingestion_archives_every_body_and_stacks_the_readable_ones(spark, data_
         for record_no, record in enumerate(records[1:], start=1):
             filled = (pair for pair in zip(brute_force.numbered(records[0]), record) if pair[1] not in NULL_MARKERS)
             leftmost = dict(reversed(list(filled)))
-            cells += [origin | {"record_no": record_no, "header": header, "cell": cell} for header, cell in leftmost.items()]
+            for header, cell in leftmost.items():
+                cells.append(origin | {"record_no": record_no, "header": header, "cell": cell})
 
     assert_same_rows(ingest_publications(spark, data_dir, str(tmp_path)), cells)
     archived = sorted(path.read_bytes().decode() for path in tmp_path.glob("archive/*/*"))
@@ -105,6 +110,16 @@ def test_a_rerun_over_a_stopped_run_leaves_the_outputs_of_a_clean_one(spark, odd
         assert_same_rows(load_csv(spark, paths[name]), rows)
 
 
+def test_the_dashboard_shows_what_the_audit_found(spark, odd_dir, tmp_path):
+    cleaned = load_csv(spark, run_audit(spark, odd_dir, str(tmp_path / "audit"))["cleaned_records"])
+    database = duckdb.connect()
+    database.register("spend_ledger", cleaned.drop("record_no", *TOTALS, *INDICATORS).toArrow())
+    paths = publish_dashboard(spark, str(tmp_path / "audit"), str(tmp_path / "dashboard"))
+    for name in paths.keys() - {"scored_records", "top_quality_issues", "qa_exception_counts"}:
+        assert_same_rows(load_csv(spark, paths[name]), database.sql(plain_sql(name)))
+    assert column_of(load_csv(spark, paths["top_quality_issues"]), "issue_pct", order="place") == [100] * 3
+
+
 def test_downloaded_files_are_audited_from_the_command_line(spark, tmp_path, capsys):
     downloads = tmp_path / "downloads"
     downloads.mkdir()

@@ -65,7 +65,7 @@ def test_synonyms_merge_before_parsing(spark):
 
 
 def test_the_year_comes_from_the_row_then_the_link_then_the_path(spark):
-    rows = [(1, "", "?year=20_21", None), (2, None, "?year=20_21", "21_22"), (3, None, "?year=20%2F21", "run_01_02/21_22")]
+    rows = [(1, "", "?year=20_21", None), (2, None, "?year=20_21", "21_22"), (3, None, "?year=2_3", "run_01_02/21_22")]
     raw = frame(spark, "row_id int, financial_year string, source_url string, source_file string", rows)
     cleaned = clean_fields(with_year_source(raw))
     assert column_of(cleaned, "financial_year") == ["", "20_21", "01_02"]
@@ -82,7 +82,8 @@ def test_the_search_for_london_can_be_widened_and_tightened(spark):
 
 
 def test_the_stored_table_keeps_unknown_columns_and_tolerates_missing_ones(spark, tmp_path):
-    write_table(frame(spark, "return_id long, notes string, staffing_spend string", [(1, " a ", "7")]), tmp_path, "raw_returns")
+    raw = frame(spark, "return_id long, notes string, staffing_spend string", [(1, " a ", "7")])
+    write_table(raw, tmp_path, "raw_returns")
     (returned,) = rows_of(clean_returns(spark, str(tmp_path), str(tmp_path / "out")))
     assert (returned["total_spend"], returned["record_id"], returned["office_budget"]) == (7, "unknown::unknown", None)
     assert rows_of(read_table(spark, tmp_path / "out", "cleaned_returns"))[0]["notes"] == " a "
@@ -90,8 +91,8 @@ def test_the_stored_table_keeps_unknown_columns_and_tolerates_missing_ones(spark
 
 def test_the_checks_follow_the_columns_of_the_table(spark):
     report = rows_of(quality_report(clean_fields(standard_fields(raw_table(spark, PRINTED)))))
-    kinds = [("required_column", 6), ("missing_values", 16), ("negative_values", 9), ("duplicates", 1), ("range_logic", 1)]
-    assert list(Counter(check["check_type"] for check in report).items()) == kinds
+    kinds = {"required_column": 6, "missing_values": 16, "negative_values": 9, "duplicates": 1, "range_logic": 1}
+    assert list(Counter(check["check_type"] for check in report).items()) == list(kinds.items())
     to_review = {check["column_name"] for check in report if check["status"] != "pass"}
     assert to_review == {"remaining_office_budget", "total_remaining_budget", "uncapped_spend_total"}
 

@@ -14,6 +14,8 @@ from spendlens.queries.ingestion import union_layouts
 from tests.brute_force import read_csv
 from tests.helpers import assert_same_rows, frame, rows_of, table_rows
 
+PIECES = [*'aé😀,,""\r\n\t \\', "N/A", "\N{BYTE ORDER MARK}"]
+
 
 def fetches_of(spark, *bodies):
     return frame(spark, "file_id long, body string", enumerate(bodies)).selectExpr("*", "200 as http_status")
@@ -34,11 +36,12 @@ def assert_read_as_by_brute_force(spark, bodies):
 
 
 def test_every_short_file_is_read_as_by_brute_force(spark):
-    assert_read_as_by_brute_force(spark, ["".join(text) for size in range(7) for text in product('a," \n', repeat=size)])
+    bodies = ["".join(text) for size in range(7) for text in product('a," \n', repeat=size)]
+    assert_read_as_by_brute_force(spark, bodies)
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*'aé😀,,""\r\n\t \\', "N/A", "\N{BYTE ORDER MARK}"])).map("".join), min_size=50))
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=50))
 def test_random_files_are_read_as_by_brute_force(spark, bodies):
     assert_read_as_by_brute_force(spark, [prefix + body for body in bodies for prefix in ("", "a,b,c,d\r\n")])
 

@@ -16,7 +16,7 @@ from spendlens.distributed.graphs import connected_components, shortest_paths
 from spendlens.distributed.joins import fits_broadcast, lookup_join, null_safe_join, salted_join
 from spendlens.distributed.ordering import highest_rows, number_rows, sequence_rows, top_rows
 from tests.brute_force import distances_from, edit_distance
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +61,8 @@ def test_top_lists_equal_a_window(skewed, limit):
 
 @pytest.mark.usefixtures("at_scale")
 def test_sequences_of_hot_and_other_keys_equal_a_window(skewed):
-    window = by_amount("key")
-    expected = skewed.withColumns(
-        {"n": F.row_number().over(window), "before": F.lag("row_id").over(window), "after": F.lead("amount").over(window)}
-    )
+    columns = {"n": F.row_number(), "before": F.lag("row_id"), "after": F.lead("amount")}
+    expected = skewed.withColumns({name: column.over(by_amount("key")) for name, column in columns.items()})
     neighbours = {"before": ("row_id", -1), "after": ("amount", 1)}
     assert_same_rows(sequence_rows(skewed, ["key"], [F.desc("amount"), "row_id"], "n", neighbours), expected)
 
@@ -76,6 +74,12 @@ def test_salting_changes_no_row(spark, skewed, how):
     assert_same_rows(lookup_join(skewed, other, ["key"], how), null_safe_join(skewed, other, ["key"], how))
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_salting_both_sides_changes_no_row(spark, skewed):
+    other = frame(spark, "key string, label int", product(["hot", "7", "absent"], range(10)))
+    assert_same_rows(lookup_join(skewed, other, ["key"], many_to_many=True), null_safe_join(skewed, other, ["key"]))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_salting_spreads_a_key_that_holds_most_rows(spark):
     rows = spark.range(400_000).selectExpr("id", "if(id % 10 < 8, -1, id) as key")
@@ -98,10 +102,11 @@ def test_quantiles_are_exact(spark):
         "extreme": [-9e12, -0.01, 0, 0.01, 1, 9e12],
         "tied": [dice.choice([0, dice.randrange(-999, 10**7) / 100]) for _ in range(1_001)],
     }
-    amounts = frame(spark, "key string, value decimal(18,2)", [(key, x) for key, values in groups.items() for x in values])
+    amounts = frame(spark, "key string, value decimal(18,2)", [(key, x) for key in groups for x in groups[key]])
     fractions = {"q0": 0, "q37": 0.37, "q50": 0.5, "q999": 0.999, "q1": 1}
     expected = [
-        {"key": key, "stddev": float(np.std(values))} | {name: float(np.quantile(values, q)) for name, q in fractions.items()}
+        {"key": key, "stddev": float(np.std(values))}
+        | {name: float(np.quantile(values, q)) for name, q in fractions.items()}
         for key, values in groups.items()
     ]
     found = exact_quantiles(amounts, ["key"], fractions)
@@ -156,5 +161,5 @@ def test_close_matches_between_two_tables(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("abc", repeat=size)]
     firsts, seconds = texts[::3], texts[::2]
     expected = [{"a": a, "b": b} for a in firsts for b in seconds if edit_distance(a, b) <= 1]
-    matches = similarity.close_matches(frame(spark, "text string", zip(firsts)), frame(spark, "text string", zip(seconds)), 1)
+    matches = similarity.close_matches(*(frame(spark, "text string", zip(side)) for side in (firsts, seconds)), 1)
     assert_same_rows(matches.selectExpr("first.text as a", "second.text as b"), expected)

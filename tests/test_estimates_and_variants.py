@@ -52,7 +52,8 @@ def test_estimated_percentiles_are_close_ordered_and_behind_the_flags(spark, dat
 
 def test_estimated_counts_are_within_five_percent(spark, data_dir):
     exact = duckdb_over(data_dir).sql(f"""
-        SELECT review_window, coalesce(peer_group, 'ALL'), count(*), count(DISTINCT mp_name), count(DISTINCT constituency)
+        SELECT review_window, coalesce(peer_group, 'ALL'), count(*),
+            count(DISTINCT mp_name), count(DISTINCT constituency)
         FROM ({plain_sql("windowed_ledger")})
         GROUP BY review_window, ROLLUP (peer_group)
     """)
@@ -68,7 +69,8 @@ def test_name_variants_are_all_close_pairs_within_a_seat(spark, data_dir):
         if record["constituency"] and record["mp_name"]:
             seats[record["constituency"]][record["mp_name"]] += 1
     expected = [
-        {"constituency": seat, "name_a": a, "name_b": b, "distance": distance, "records_a": names[a], "records_b": names[b]}
+        {"constituency": seat, "name_a": a, "name_b": b, "distance": distance}
+        | {"records_a": names[a], "records_b": names[b]}
         for seat, names in seats.items()
         for a, b in combinations(sorted(names), 2)
         if (distance := edit_distance(a.lower(), b.lower())) <= 2

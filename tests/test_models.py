@@ -151,7 +151,7 @@ def test_a_briefing_quotes_the_record_and_the_models(three_records):
 # Made-up outputs of a language model, the later ones deliberately unfit to publish.
 @pytest.mark.parametrize(
     "wording, accepted",
-    [("Spend was £24,000, with 4 flags.", True), ("Spend was £42,000.", False), ("This is fraud.", False), (None, False)],
+    [("£24,000 spent, 4 flags.", True), ("£42,000 spent.", False), ("This is fraud.", False), (None, False)],
 )
 def test_a_rewording_is_used_only_if_it_is_faithful(three_records, wording, accepted):
     (row,) = rows_of(briefings(three_records, lambda: lambda drafts: [wording] * len(drafts)))

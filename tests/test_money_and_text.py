@@ -44,12 +44,14 @@ def test_a_sum_is_null_only_without_any_amount(spark):
 
 
 def test_a_percentage_needs_a_positive_whole(spark):
-    pairs = frame(spark, "row_id int, a int, b int", [(1, 50, 200), (2, 50, 0), (3, 50, -1), (4, -10, 100), (5, None, 1)])
+    rows = [(1, 50, 200), (2, 50, 0), (3, 50, -1), (4, -10, 100), (5, None, 1)]
+    pairs = frame(spark, "row_id int, a int, b int", rows)
     assert column_of(pairs.withColumn("pct", percentage("a", "b")), "pct") == [25, None, None, -10, None]
 
 
 def test_doubles_are_printed_as_python_prints_them(spark):
     numbers = [step / 200 for step in range(-200, 20_000)] + [1234567.25, -0.04]
+    numbers += [(-1.7) ** power for power in range(40, 100)] + [7e14 + eighths / 8 for eighths in range(8)]
     assert evaluate(spark, fixed_point("x", 1), numbers, "double") == [f"{number:.1f}" for number in numbers]
     assert evaluate(spark, fixed_point("x", 2), numbers, "double") == [f"{number:.2f}" for number in numbers]
 

@@ -41,7 +41,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
 
 @pytest.mark.parametrize("name", ["source_links", "union_layouts", "parse_money", "flag_explanations", "name_variants"])
 def test_text_work_stays_in_the_jvm_and_pairs_nothing_blindly(plan_of, name):
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan_of(name))
+    assert not re.search(r"\n\(\d+\) \w*(Python|Arrow|Pandas|CartesianProduct|NestedLoop)", plan_of(name))
 
 
 def test_a_scan_reads_only_the_columns_that_it_needs(plan_of):

@@ -30,7 +30,7 @@ ON_THE_LIMITS = {
 
 
 def judged(spark, *records, thresholds=DEFAULT_THRESHOLDS):
-    schema = ", ".join(["row_id int", "has_accommodation_budget boolean", *(f"{name} double" for name in ON_THE_LIMITS)])
+    schema = "row_id int, has_accommodation_budget boolean" + "".join(f", {name} double" for name in ON_THE_LIMITS)
     rows = [{"row_id": number, "has_accommodation_budget": True, **record} for number, record in enumerate(records)]
     flagged = with_explanations(with_flags(frame(spark, schema, rows), thresholds))
     return sorted(rows_of(flagged), key=lambda row: row["row_id"])
@@ -64,7 +64,8 @@ def test_each_flag_drops_just_past_its_limit(spark):
 
 def test_priority_follows_the_flag_count(spark):
     one = {"overall_utilisation_pct": 99}
-    records = ({}, one, one | {"travel_spend_zscore": 3}, one | {"travel_spend_zscore": 3, "accommodation_spend_zscore": 3})
+    two = one | {"travel_spend_zscore": 3}
+    records = ({}, one, two, two | {"accommodation_spend_zscore": 3})
     assert [row["risk_priority"] for row in judged(spark, *records)] == ["Low", "Low", "Medium", "High"]
     stricter = judged(spark, *records, thresholds=Thresholds(high_risk_flag_count=1))
     assert [row["risk_priority"] for row in stricter] == ["Low", "High", "High", "High"]
@@ -78,7 +79,7 @@ def test_percentiles_average_ties_and_zscores_need_spread(spark):
         ([None, None], [None, None], [0, 0]),
         ([0, 0, 0, 0, 10], [0.5] * 4 + [1], [-0.5] * 4 + [2]),
     ]
-    records = ({"mp_id": case, "travel_spend": amount} for case, (amounts, _, _) in enumerate(cases) for amount in amounts)
+    records = ({"mp_id": number, "travel_spend": amount} for number, case in enumerate(cases) for amount in case[0])
     scored = score(ledger_features(ledger_of(spark, *records)), peers=["mp_id"])
     assert column_of(scored, "travel_spend_peer_percentile") == [value for case in cases for value in case[1]]
     assert column_of(scored, "travel_spend_zscore") == pytest.approx([z for case in cases for z in case[2]], abs=1e-6)
@@ -89,7 +90,7 @@ def test_cutoffs_raise_the_same_flags_as_percentiles(spark, odd_dir, levels):
     names = ("high_total_spend_percentile", "high_travel_spend_percentile", "high_uncapped_spend_percentile")
     thresholds = replace(DEFAULT_THRESHOLDS, z_score_cutoff=2.5, **dict(zip(names, levels)))
     records = inputs.featured(spark, odd_dir)
-    assert_same_rows(flag(records, thresholds).select("row_id", *FLAGS), score(records, thresholds).select("row_id", *FLAGS))
+    assert_same_rows(*(method(records, thresholds).select("row_id", *FLAGS) for method in (flag, score)))
 
 
 def test_a_newcomer_takes_a_place_among_its_peers(spark):
@@ -116,7 +117,7 @@ def careers(spark):
 
 
 def test_a_profile_shows_the_latest_record_with_the_best_rank(careers):
-    (profile,) = rows_of(member_profiles(careers, []).where("review_window = 'ALL' and mp_name = 'a'"))
+    (profile,) = rows_of(member_profiles(careers).where("review_window = 'ALL' and mp_name = 'a'"))
     assert (profile["total_spend"], profile["peer_rank"], profile["peer_count"]) == (100, 1, 3)
 
 

@@ -36,7 +36,8 @@ def test_fetches_can_arrive_in_any_runs(spark, odd_dir, tmp_path, stop_at_commit
     database = duckdb_over(odd_dir)
     expected = database.sql(plain_sql("incremental_file_load"))
     assert_same_rows(store.records().select(*expected.columns), expected)
-    assert_same_rows(store.log().select("file_id", "status"), database.sql(plain_sql("csv_load_report")).select("file_id, status"))
+    statuses = database.sql(plain_sql("csv_load_report")).select("file_id, status")
+    assert_same_rows(store.log().select("file_id", "status"), statuses)
 
 
 def test_changes_can_arrive_in_any_feeds(spark, odd_dir, tmp_path, stop_at_commit):
