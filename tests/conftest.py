@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from spendlens.distributed import joins
 from spendlens.session import build_session
 from spendlens.sources import versioned
+from tests.helpers import as_if_huge
 from tests.odd_tables import odd_rows, write_tables
 
 
@@ -22,7 +22,7 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("spendlens-tests", "local[4]", settings)
+    session = build_session("spendlens-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -59,16 +59,9 @@ def filled_dir(request) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.fixture
-def at_scale(no_broadcast, monkeypatch):
-    """Make small inputs take the paths of huge ones: nothing fits a broadcast, and a few rows make a key hot."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
+def at_scale(spark):
+    with as_if_huge(spark):
+        yield
 
 
 @pytest.fixture

@@ -1,9 +1,11 @@
 """Building small DataFrames and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -13,11 +15,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlens.distributed import joins
 from spendlens.queries.sql import plain_sql
 
 Result = DataFrame | duckdb.DuckDBPyRelation | list[dict]
 
 
+@contextmanager
+def as_if_huge(spark: SparkSession, hot_key_rows: int = 8) -> Iterator[None]:
+    """Make small inputs take the paths of huge ones: nothing fits a broadcast, and a few rows make a key hot."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.object(joins, "HOT_KEY_ROWS", hot_key_rows):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], schema: pa.Schema) -> pa.Table:
     """Rows as tuples, or as dictionaries that may leave out null columns. Amounts may be any kind of number."""
     named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]

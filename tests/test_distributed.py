@@ -13,10 +13,10 @@ from spendlens.distributed import similarity
 from spendlens.distributed.checkpoints import measure
 from spendlens.distributed.distributions import exact_quantiles
 from spendlens.distributed.graphs import connected_components, shortest_paths
-from spendlens.distributed.joins import fits_broadcast, lookup_join, null_safe_join, salted_join
+from spendlens.distributed.joins import HOT_KEY_ROWS, fits_broadcast, lookup_join, null_safe_join, salted_join
 from spendlens.distributed.ordering import highest_rows, number_rows, sequence_rows, top_rows
 from tests.brute_force import distances_from, edit_distance
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import as_if_huge, assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -80,12 +80,12 @@ def test_salting_both_sides_changes_no_row(spark, skewed):
     assert_same_rows(lookup_join(skewed, other, ["key"], many_to_many=True), null_safe_join(skewed, other, ["key"]))
 
 
-@pytest.mark.usefixtures("no_broadcast")
 def test_salting_spreads_a_key_that_holds_most_rows(spark):
     rows = spark.range(400_000).selectExpr("id", "if(id % 10 < 8, -1, id) as key")
     other = spark.range(-1, 400_000).toDF("key")
-    assert largest_partition_share(null_safe_join(rows, other, ["key"])) > 0.8
-    assert largest_partition_share(salted_join(rows, other, ["key"])) < 0.5
+    with as_if_huge(spark, HOT_KEY_ROWS):
+        assert largest_partition_share(null_safe_join(rows, other, ["key"])) > 0.8
+        assert largest_partition_share(salted_join(rows, other, ["key"])) < 0.5
 
 
 def test_broadcasts_go_by_measured_bytes_not_rows(spark):

@@ -1,46 +1,71 @@
-"""Every query whose result plain SQL can state, against that SQL in DuckDB."""
+"""Every query whose result plain SQL can state, against that SQL in DuckDB.
 
+On small inputs a query mostly waits for one short job after another, so the selected cases run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from spendlens.queries import sql
 from spendlens.queries.catalog import QUERIES
-from tests.helpers import assert_same_rows, duckdb_over
+from tests.helpers import as_if_huge, assert_same_rows, duckdb_over
 
 STATED_IN_SQL = [name for name in QUERIES if files(sql).joinpath(f"{name}.sql").is_file()]
+WITH_LOOKUPS = [
+    "canonical_headers",
+    "layout_drift",
+    "republished_files",
+    "score_records",
+    "threshold_scenarios",
+    "review_sample",
+    "top_by_metric",
+    "requested_profiles",
+    "priority_transitions",
+    "member_identity_groups",
+    "constituency_lineage",
+    "merge_restatements",
+    "restatement_history",
+]
+
+
+def compare_selected_cases(request, spark):
+    """The finished comparison for each selected test that uses the requesting fixture."""
+
+    def compare(name, data_dir):
+        assert_same_rows(QUERIES[name](spark, data_dir), duckdb_over(data_dir).sql(sql.plain_sql(name)))
+
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(f"{case['tables']}_dir") for case in cases}
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(compare, case["name"], folders[case["tables"]])
+            for case in cases
+        }
 
 
-def assert_matches_sql(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir), duckdb_over(data_dir).sql(sql.plain_sql(name)))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    return compare_selected_cases(request, spark)
 
 
+@pytest.fixture(scope="module")
+def comparisons_at_scale(request, spark):
+    with as_if_huge(spark):
+        return compare_selected_cases(request, spark)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(spark, name, data_dir)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "canonical_headers",
-        "layout_drift",
-        "republished_files",
-        "score_records",
-        "threshold_scenarios",
-        "review_sample",
-        "top_by_metric",
-        "requested_profiles",
-        "priority_transitions",
-        "member_identity_groups",
-        "constituency_lineage",
-        "merge_restatements",
-        "restatement_history",
-    ],
-)
-def test_salted_shuffles_give_the_same_rows(spark, name, odd_dir):
-    assert_matches_sql(spark, name, odd_dir)
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_salted_shuffles_give_the_same_rows(comparisons_at_scale, name, tables):
+    comparisons_at_scale[name, tables].result()
 
 
 @pytest.mark.parametrize(
