@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from spendlens.distributed.checkpoints import Measured, measure
 from spendlens.functions.text import identifier
 
-# A key with more rows than this is hot, and is spread over several tasks.
-HOT_KEY_ROWS = 50_000
-# Only the heaviest keys are listed. Every other key then holds under 1/10,000 of the rows and is joined as usual.
-MAX_HOT_KEYS = 10_000
-# How many rows of a barely hot key the estimate is expected to see.
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+# A key is hot if it would fill half a shuffle partition on its own, and has more rows than this.
+HOT_KEY_ROWS = 2_000
+# How many rows of the least hot key an estimate is expected to see.
+_SAMPLED_ROWS_PER_HOT_KEY = 20
+# A table of short rows that cannot be longer than this is broadcast without measuring it.
 _FEW_ROWS = 10_000
 
 
@@ -49,12 +48,12 @@ def estimate_key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> Measured:
     """The hot keys, by `_key_hash`, each with the number of `_salts` to spread it over.
 
-    At most `MAX_HOT_KEYS` rows of two numbers, so always safe to broadcast.
+    There can be no more than two of them per shuffle partition, so the table is always safe to broadcast.
     """
     partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heaviest = key_counts.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    salts = F.least(F.ceil(F.max("count") * 4 / HOT_KEY_ROWS), F.lit(4 * partitions))
-    return measure(heaviest.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(salts.alias("_salts")))
+    hot_from = key_counts.selectExpr(f"greatest(sum(count) / {2 * partitions}, {HOT_KEY_ROWS})").scalar()
+    hot = key_counts.withColumn("_heat", F.col("count") / hot_from).where("_heat > 1")
+    return measure(hot.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.expr("ceil(4 * max(_heat)) as _salts")))
 
 
 def with_salt_count(rows: DataFrame, hot: Measured, keys: Sequence[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from html.entities import html5
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.constants import constant
 from spendlens.functions.text import non_empty
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
@@ -47,9 +47,14 @@ def _numbered_character(entity: Column) -> Column:
     return F.when(is_character, character).otherwise("\N{REPLACEMENT CHARACTER}")
 
 
-def decode_entities(value: Column | str) -> Column:
-    """Replace named and numbered character entities in an attribute value. A bare ampersand stays."""
-    named = constant(html5, "map<string,string>")
+def named_entities(spark: SparkSession) -> Column:
+    """HTML's two thousand entity names as a map. As a subquery rather than a literal, it keeps plans readable."""
+    table = pa.table({"entities": pa.array([html5], pa.map_(pa.string(), pa.string()))})
+    return spark.createDataFrame(table).scalar()
+
+
+def decode_entities(value: Column | str, named: Column) -> Column:
+    """Replace the entities in an attribute value, given a column of `named_entities`. A bare ampersand stays."""
 
     def decode(piece: Column) -> Column:
         entity = F.regexp_extract(piece, _ENTITY, 1)

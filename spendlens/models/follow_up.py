@@ -58,6 +58,6 @@ def follow_up_probabilities(flagged: DataFrame, outcomes: DataFrame, test_from_y
         .otherwise("train")
     )
     labels = broadcast_if_small(measure(latest_labels(outcomes)))
-    labelled = flagged.join(labels, "row_id", "left").withColumn("data_split", split)
-    log_odds = _log_odds(labelled.where("data_split = 'train'"))
-    return labelled.selectExpr("row_id", "label", "data_split", f"1 / (1 + exp(-({log_odds}))) as probability")
+    log_odds = _log_odds(flagged.join(labels, "row_id").where(split == "train"))
+    predicted = flagged.selectExpr("row_id", "financial_year", f"1 / (1 + exp(-({log_odds}))) as probability")
+    return predicted.join(labels, "row_id", "left").select("row_id", "label", split.alias("data_split"), "probability")

@@ -17,6 +17,7 @@ from spendlens.functions.evaluation import computed_once
 LOADED = "loaded"
 # Later fetches of a URL have greater values of these.
 FETCH_ORDER = ("fetched_at", "file_id")
+LARGE_FILE_BYTES = 1 << 20
 _SUCCEEDED = "(http_status <=> 200 and body is not null)"
 
 
@@ -48,11 +49,17 @@ def loaded_files(fetches: DataFrame) -> DataFrame:
 def file_records(files: DataFrame, keep: Sequence[str], *, with_header: bool = False) -> DataFrame:
     """One row per record of loaded files: the file's `keep` columns, `record_no` from 1, and the record's `cells`.
 
-    `with_header` includes each file's header as record 0.
+    A large file is only cut into records by the task that holds it; the far costlier work on their cells is shared
+    out. Records of other files are not shuffled. `with_header` includes each file's header as record 0.
     """
-    records = files.select(*keep, F.posexplode(csv_text.record_texts("body")).alias("record_no", "record"))
-    wanted = records if with_header else records.where("record_no > 0")
-    parsed = computed_once(wanted, "cells", csv_text.record_cells("record"))
+
+    def records_of(condition: Column) -> DataFrame:
+        texts = F.posexplode(csv_text.record_texts("body")).alias("record_no", "record")
+        return files.where(condition).select(*keep, texts).where(F.col("record_no") >= (0 if with_header else 1))
+
+    is_large = F.octet_length("body") > LARGE_FILE_BYTES
+    records = records_of(~is_large).union(records_of(is_large).repartition("record_no"))
+    parsed = computed_once(records, "cells", csv_text.record_cells("record"))
     return parsed.select(*keep, F.col("record_no").cast("long"), "cells")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.ordering import number_rows
-from spendlens.functions.markup import anchor_hrefs, decode_entities
+from spendlens.functions.markup import anchor_hrefs, decode_entities, named_entities
 from spendlens.functions.text import non_empty, slug
 from spendlens.functions.urls import query_parameter, resolve_url, url_parts
 
@@ -13,10 +13,13 @@ REPORT_TYPE = "totalSpend"
 
 def download_links(pages: DataFrame, marker: str = f"type={REPORT_TYPE}") -> DataFrame:
     """Each distinct anchor target that contains `marker`, as an absolute `source_url` with its `page_count`."""
-    hrefs = F.filter(F.transform(anchor_hrefs("html"), decode_entities), lambda href: href.contains(marker))
+    hrefs = F.transform(anchor_hrefs("html"), lambda href: decode_entities(href, F.col("entities")))
     return (
-        pages.select("page_id", "base_url", F.explode(hrefs).alias("href"))
-        .select("page_id", url_parts("base_url").alias("base"), url_parts("href").alias("link"))
+        pages.withColumn("entities", named_entities(pages.sparkSession))
+        .select("page_id", url_parts("base_url").alias("base"), hrefs.alias("hrefs"))
+        .select("page_id", "base", F.explode_outer("hrefs").alias("href"))
+        .where(F.col("href").contains(marker))
+        .withColumn("link", url_parts("href"))
         .select("page_id", resolve_url("base", "link").alias("source_url"))
         .groupBy("source_url")
         .agg(F.count_distinct("page_id").alias("page_count"))

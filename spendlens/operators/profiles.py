@@ -9,7 +9,7 @@ from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.joins import lookup_join, salted_join
 from spendlens.distributed.ordering import greatest_rows, highest_rows, number_rows
 from spendlens.operators.features import PEER_GROUPS, peer_group_label
-from spendlens.operators.flags import EXPLANATION_INPUTS, with_explanations
+from spendlens.operators.flags import with_explanations
 from spendlens.operators.peers import PEERS
 from spendlens.operators.queue import queue_order
 from spendlens.operators.windows import ALL, in_every_window, in_window
@@ -30,17 +30,14 @@ def _recency() -> list[Column]:
     return [F.col("financial_year"), F.bitwise_not("row_id")]
 
 
-def _ranked_latest_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each member's latest record per review window, with the named `columns`, `peer_rank` and `peer_count`."""
-    kept = dict.fromkeys(("row_id", "mp_name", "financial_year", *PEERS, "total_spend", *columns))
-    ranked = number_rows(in_every_window(records.select(*kept)), _WINDOW_PEERS, _by_spend(), "place", "peer_count")
+def _standings(records: DataFrame) -> DataFrame:
+    """Per member and review window, the `row_id` of the latest record, with `peer_rank` and `peer_count`."""
+    spends = in_every_window(records.select("row_id", *MEMBER_YEAR, *PEERS, "total_spend"))
+    ranked = number_rows(spends, _WINDOW_PEERS, _by_spend(), "place", "peer_count").where("mp_name is not null")
     # With eight groups, the best place in each of them fits into the same aggregation as the latest record.
     best_places = ", ".join(f"min(if(peer_group_no = {number}, place, null))" for number in range(len(PEER_GROUPS)))
-    latest = greatest_rows(
-        ranked.where("mp_name is not null"), _MEMBER_WINDOW, _recency(), F.expr(f"array({best_places}) as best_places")
-    )
-    derived = {"peer_group": peer_group_label(), "peer_rank": F.expr("best_places[peer_group_no]")}
-    return latest.withColumns(derived).drop("place", "best_places")
+    latest = greatest_rows(ranked, _MEMBER_WINDOW, _recency(), F.expr(f"array({best_places}) as best_places"))
+    return latest.selectExpr(*_MEMBER_WINDOW, "row_id", "best_places[peer_group_no] as peer_rank", "peer_count")
 
 
 def member_profiles(flagged: DataFrame) -> DataFrame:
@@ -48,8 +45,7 @@ def member_profiles(flagged: DataFrame) -> DataFrame:
 
     The rank is that of the member's highest-spending record in the latest record's peer group.
     """
-    latest = _ranked_latest_records(flagged, ("constituency", "risk_priority", *PROFILE_METRICS, *EXPLANATION_INPUTS))
-    return with_explanations(latest).select(
+    return with_explanations(_standings(flagged).join(flagged.drop("mp_name"), "row_id")).select(
         *("review_window", "mp_name", "row_id", "financial_year", "constituency", "peer_group", "risk_priority"),
         *(*PROFILE_METRICS, "risk_explanations", "peer_rank", "peer_count"),
     )
@@ -59,10 +55,10 @@ def answer_requests(flagged: DataFrame, requests: DataFrame) -> DataFrame:
     """A short profile for each distinct request. One for an unknown name or window gets no row."""
     window = f"coalesce(nullif(review_window, ''), '{ALL}') as review_window"
     asked = requests.where("mp_name is not null").selectExpr("request_id", window, "mp_name").distinct()
-    return salted_join(asked, _ranked_latest_records(flagged, ["risk_priority"]), _MEMBER_WINDOW).select(
-        *asked.columns,
-        *("row_id", "financial_year", "peer_group", "risk_priority", "total_spend", "peer_rank", "peer_count"),
-    )
+    wanted = _standings(flagged).join(asked.select(*_MEMBER_WINDOW).distinct(), list(_MEMBER_WINDOW))
+    shown = ("row_id", "financial_year", "peer_group", "risk_priority", "total_spend")
+    answers = salted_join(asked, wanted.join(flagged.select(*shown), "row_id"), _MEMBER_WINDOW)
+    return answers.select(*asked.columns, *shown, "peer_rank", "peer_count")
 
 
 def members_against_peers(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:

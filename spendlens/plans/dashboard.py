@@ -1,5 +1,7 @@
 """From an audit's published outputs to the small tables that a review dashboard shows."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import exceptions, overview, profiles, quality, queue
@@ -8,21 +10,21 @@ from spendlens.sources.csv_tables import csv_path, load_csv, publish_all
 from spendlens.sources.tables import table_path, write_table
 
 
-def dashboard_tables(scored: DataFrame, report: DataFrame) -> dict[str, DataFrame]:
-    """The tables of the overview, risk review and member pages for all review windows. Nothing is scored again."""
-    return {
-        "selector_options": overview.selector_options(scored),
-        "overview_summary": overview.headline_figures(scored),
-        "priority_distribution": overview.priority_counts(scored),
-        "spend_histogram": overview.spend_histogram(scored),
-        "top_quality_issues": quality.worst_findings(report),
-        "qa_exception_counts": exceptions.exception_counters(scored, report),
-        "top_by_metric": overview.leading_records(scored),
-        "top_review_queue": queue.queue_heads(scored),
-        "member_profiles": profiles.member_profiles(scored),
-        "member_vs_peers_by_window": profiles.members_against_peers(in_every_window(scored), ["review_window"]),
-        "top_peers": profiles.top_spenders(scored),
-    }
+def dashboard_tables(scored: DataFrame, report: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """The named tables of the overview, risk review and member pages, for all windows. Nothing is scored again."""
+    yield "selector_options", overview.selector_options(scored)
+    yield "overview_summary", overview.headline_figures(scored)
+    yield "priority_distribution", overview.priority_counts(scored)
+    yield "spend_histogram", overview.spend_histogram(scored)
+    yield "top_quality_issues", quality.worst_findings(report)
+
+    yield "qa_exception_counts", exceptions.exception_counters(scored, report)
+    yield "top_by_metric", overview.leading_records(scored)
+    yield "top_review_queue", queue.queue_heads(scored)
+
+    yield "member_profiles", profiles.member_profiles(scored)
+    yield "member_vs_peers_by_window", profiles.members_against_peers(in_every_window(scored), ["review_window"])
+    yield "top_peers", profiles.top_spenders(scored)
 
 
 def publish_dashboard(spark: SparkSession, audit_dir: str, output_dir: str) -> dict[str, str]:
@@ -32,4 +34,4 @@ def publish_dashboard(spark: SparkSession, audit_dir: str, output_dir: str) -> d
     """
     scored = write_table(load_csv(spark, csv_path(audit_dir, "scored_records")), output_dir, "scored_records")
     tables = dashboard_tables(scored, load_csv(spark, csv_path(audit_dir, "quality_report")))
-    return {"scored_records": table_path(output_dir, "scored_records"), **publish_all(spark, tables, output_dir)}
+    return {"scored_records": table_path(output_dir, "scored_records"), **publish_all(tables, output_dir)}

@@ -64,6 +64,11 @@ def evaluate(spark: SparkSession, expression: Column, values: Iterable, sql_type
     return column_of(inputs.select("row_id", expression.alias("result")), "result")
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() as part").groupBy("part").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 

@@ -133,7 +133,7 @@ def test_downloaded_files_are_audited_from_the_command_line(spark, tmp_path, cap
     queue = load_csv(spark, paths["review_queue"])
     assert column_of(queue, "financial_year", order="review_rank") == ["22_23", "23_24"]
     assert column_of(queue, "total_spend", order="review_rank") == [91, 500]
-    assert [file["status"] for file in rows_of(load_csv(spark, paths["skipped_files"]))] == ["long_row"]
+    assert [file["status"] for file in rows_of(load_csv(spark, paths["skipped_links"]))] == ["long_row"]
 
 
 def test_an_audit_refuses_to_write_among_its_own_input_files(spark, tmp_path):

@@ -12,7 +12,7 @@ from spendlens.operators import layouts
 from spendlens.operators.fetches import file_records, loaded_files, only_loaded, with_load_status
 from spendlens.queries.ingestion import union_layouts
 from tests.brute_force import read_csv
-from tests.helpers import assert_same_rows, frame, rows_of, table_rows
+from tests.helpers import assert_same_rows, frame, largest_partition_share, rows_of, table_rows
 
 PIECES = [*'aé😀,,""\r\n\t \\', "N/A", "\N{BYTE ORDER MARK}"]
 
@@ -51,6 +51,13 @@ def test_long_cells_wide_headers_and_many_records_are_read_whole(spark):
     assert_read_as_by_brute_force(spark, bodies)
 
 
+def test_the_records_of_a_large_file_are_shared_out_and_keep_their_numbers(spark):
+    body = "".join(f"{number},padding\n" for number in range(100_001))
+    records = file_records(loaded_files(fetches_of(spark, body, "a\n1")), ["file_id"])
+    assert records.where("cells[0] = string(record_no)").count() == records.count() == 100_001
+    assert largest_partition_share(records) < 0.3
+
+
 def test_columns_are_matched_by_name_and_the_leftmost_synonym_wins(spark):
     files = loaded_files(
         fetches_of(

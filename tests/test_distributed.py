@@ -16,7 +16,7 @@ from spendlens.distributed.graphs import connected_components, shortest_paths
 from spendlens.distributed.joins import HOT_KEY_ROWS, fits_broadcast, lookup_join, null_safe_join, salted_join
 from spendlens.distributed.ordering import highest_rows, number_rows, sequence_rows, top_rows
 from tests.brute_force import distances_from, edit_distance
-from tests.helpers import as_if_huge, assert_same_rows, frame
+from tests.helpers import as_if_huge, assert_same_rows, frame, largest_partition_share
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +33,6 @@ def by_amount(*keys):
     return Window.partitionBy(*keys).orderBy(F.desc("amount"), "row_id")
 
 
-def largest_partition_share(rows):
-    sizes = [size for _, size in rows.select(F.spark_partition_id().alias("part")).groupBy("part").count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("groups", [[], ["key"]])
 def test_numbering_by_range_equals_a_window(skewed, groups):
     expected = skewed.withColumns(

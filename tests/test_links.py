@@ -1,8 +1,9 @@
 """The pages here, broken ones included, are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendlens.functions.markup import anchor_hrefs, decode_entities
+from spendlens.functions.markup import anchor_hrefs, decode_entities, named_entities
 from spendlens.functions.urls import query_parameter, resolve_url, site_of, url_parts
 from spendlens.operators.links import link_manifest
 from spendlens.queries.ingestion import source_links, source_manifest
@@ -72,7 +73,8 @@ def test_entities_are_decoded_once_and_bare_ampersands_stay(spark):
         "&lang=en&copy=1&notes&nosuch;&&#;": "&lang=en&copy=1&notes&nosuch;&&#;",
         "&#0;&#xD800;&#99999999999;": "\N{REPLACEMENT CHARACTER}" * 3,
     }
-    assert evaluate(spark, decode_entities("x"), values) == list(values.values())
+    encoded = frame(spark, "row_id int, x string", enumerate(values)).withColumn("named", named_entities(spark))
+    assert column_of(encoded.withColumn("x", decode_entities("x", F.col("named"))), "x") == list(values.values())
 
 
 def test_a_query_parameter_is_its_first_filled_value(spark):
