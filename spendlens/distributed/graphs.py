@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint, measure
+from spendlens.distributed.checkpoints import checkpoint
 from spendlens.distributed.joins import lookup_join
 
+_MAX_EXTENSIONS_PER_PATH = 16
+
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
@@ -37,18 +39,32 @@ def connected_components(links: DataFrame) -> DataFrame:
             return edges.selectExpr("high as node", "low as component")
 
 
+def _next_stride(paths: DataFrame, reach: int) -> int:
+    """By how many steps to extend the known paths: 0 if none can grow, else `reach` if that is cheap, else 1.
+
+    Around a hub on a cycle, doubling would find each new path by way of countless different middles.
+    """
+    ends = paths.selectExpr(f"stack(2, target, 1, 0, source, 0, int(length = {reach})) as (node, arriving, leaving)")
+    nodes = ends.groupBy("node").agg(F.sum("arriving").alias("arriving"), F.sum("leaving").alias("leaving"))
+    totals = nodes.selectExpr("sum(arriving)", "sum(leaving)", "sum(double(arriving) * leaving)")
+    known, longest, extensions = totals.first()
+    if not longest:
+        return 0
+    return reach if extensions <= _MAX_EXTENSIONS_PER_PATH * known else 1
+
+
 def shortest_paths(steps: DataFrame) -> DataFrame:
     """Every `target` that another node, the `source`, can reach, with the `length` of the shortest way there.
 
-    `steps` has two columns, from and to. Each pass doubles the reach, by extending the known paths with those of
-    exactly the greatest length so far. Cycles are allowed.
+    `steps` has two columns, from and to, and may hold cycles. All paths up to a length `reach` are known; appending
+    those of exactly that length doubles it.
     """
     paths = steps.toDF("source", "target").where("source != target").distinct().selectExpr("*", "1L as length")
     paths, reach = checkpoint(paths), 1
-    while True:
-        longest = measure(paths.where(F.col("length") == reach).selectExpr("source as target", "target as beyond"))
-        if not longest.row_count:
-            return paths
-        extended = lookup_join(paths, longest, ["target"], many_to_many=True).where("source != beyond")
-        found = paths.union(extended.selectExpr("source", "beyond", f"length + {reach}"))
-        paths, reach = checkpoint(found.groupBy("source", "target").agg(F.min("length").alias("length"))), 2 * reach
+    while stride := _next_stride(paths, reach):
+        strides = paths.where(F.col("length") == stride).selectExpr("source as target", "target as beyond")
+        extended = lookup_join(paths.where(F.col("length") > reach - stride), strides, ["target"], many_to_many=True)
+        found = paths.union(extended.where("source != beyond").selectExpr("source", "beyond", f"length + {stride}"))
+        paths = checkpoint(found.groupBy("source", "target").agg(F.min("length").alias("length")))
+        reach += stride
+    return paths

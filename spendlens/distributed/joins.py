@@ -28,8 +28,8 @@ def fits_broadcast(table: Measured) -> bool:
 
 
 def broadcast_if_small(table: Measured) -> DataFrame:
-    """The table, hinted for broadcast only if it fits. Suits joins on keys that cannot be hot."""
-    return F.broadcast(table.frame) if fits_broadcast(table) else table.frame
+    """The table, hinted by its measured size, which Spark's estimate can miss widely. For keys that cannot be hot."""
+    return table.frame.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -98,7 +98,7 @@ def salted_join(
     if hot_there and hot_there.row_count:
         other, rows = _salted(other, rows, on, hot_there, "_other_salt")
         salts.append("_other_salt")
-    return null_safe_join(rows, other, [*on, *salts], how).drop(*salts)
+    return null_safe_join(rows, other.hint("merge"), [*on, *salts], how).drop(*salts)
 
 
 def lookup_join(

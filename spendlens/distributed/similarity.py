@@ -55,7 +55,10 @@ def _cut(entries: DataFrame, max_distance: int, *, shifting: bool) -> DataFrame:
 
 
 def _crowded_blocks(first: DataFrame, second: DataFrame, max_distance: int) -> DataFrame:
-    """Blocks not to be compared as they are. Those that have both sides are to be cut `again`."""
+    """Blocks not to be compared as they are. Those that have both sides are to be cut `again`.
+
+    Cutting a text all the way down can multiply it by nearly the square of its width, so long texts wait longer.
+    """
     sides = first.selectExpr("block", "length(rest) as width").unionByName(second.select("block"), True)
     return (
         sides.groupBy("block")
@@ -64,7 +67,7 @@ def _crowded_blocks(first: DataFrame, second: DataFrame, max_distance: int) -> D
             F.expr("count_if(width is null) as seconds"),
             F.expr("max(width) as width"),
         )
-        .where(f"double(greatest(firsts, 1)) * greatest(seconds, 1) > {MAX_BLOCK_PAIRS}")
+        .where(f"double(greatest(firsts, 1)) * greatest(seconds, 1) > greatest({MAX_BLOCK_PAIRS}, pow(width, 2))")
         .selectExpr("block", "width", "firsts > 0 and seconds > 0 as again")
         .where(f"not again or width > {max_distance}")
         .drop("width")

@@ -71,16 +71,17 @@ def with_flags(
 ) -> DataFrame:
     """Add the six flags, their count and the review priority. A condition that cannot be judged raises no flag."""
     flags = {flag: met.eqNullSafe(True) for flag, met in flag_conditions(thresholds, in_top_range).items()}
-    count = F.col("risk_flag_count")
-    rank = (
-        F.when(count >= thresholds.high_risk_flag_count, 3)
-        .when(count >= thresholds.medium_risk_flag_count, 2)
-        .otherwise(1)
-    )
+    is_high = F.col("risk_flag_count") >= thresholds.high_risk_flag_count
+    is_medium = F.col("risk_flag_count") >= thresholds.medium_risk_flag_count
+
+    def by_priority(low: object, medium: object, high: object) -> Column:
+        return F.when(is_high, high).when(is_medium, medium).otherwise(low)
+
     return (
         records.withColumns(flags)
         .withColumn("risk_flag_count", F.expr(" + ".join(f"bigint({flag})" for flag in FLAGS)))
-        .withColumns({"risk_priority": priority_name(rank), "risk_priority_rank": rank.cast("long")})
+        .withColumn("risk_priority", by_priority(*PRIORITIES))
+        .withColumn("risk_priority_rank", by_priority(1, 2, 3).cast("long"))
     )
 
 

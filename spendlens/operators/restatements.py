@@ -61,21 +61,24 @@ def as_originals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge changes into `as_originals` of a ledger, or into an earlier result.
+def _original_summaries(ledger: DataFrame) -> DataFrame:
+    return with_totals(as_originals(ledger)).select(*_CHANGE_HEAD, *_SUMMARY_FIELDS)
+
+
+def merge_changes(table: DataFrame, winners: DataFrame) -> DataFrame:
+    """Merge stored `winning_changes` into `as_originals` of a ledger, or into an earlier result.
 
     Withdrawals stay as rows, so that an older upsert in a later feed cannot revive the record; `live_records` hides
     them. While the changed ids are few enough to broadcast, the table is not shuffled.
     """
 
-    def precedence(rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(measure(rows.select("row_id", *CHANGE_ORDER).toDF("row_id", "rival_at", "rival_id")))
+    def unbeaten(rows: DataFrame, rivals: DataFrame, comparison: str) -> DataFrame:
+        times = measure(rivals.select("row_id", *CHANGE_ORDER).toDF("row_id", "rival_at", "rival_id"))
+        compared = rows.join(broadcast_if_small(times), "row_id", "left")
+        return compared.where(f"rival_id is null or (issued_at, change_id) {comparison} (rival_at, rival_id)")
 
-    winners = checkpoint(winning_changes(changes).select(*(F.col(name).cast(kind) for name, kind in table.dtypes)))
-    own, rival = "(issued_at, change_id)", "(rival_at, rival_id)"
-    kept = table.join(precedence(winners), "row_id", "left").where(f"rival_id is null or {own} >= {rival}")
-    applied = precedence(table.where("change_id is not null"))
-    new = winners.join(applied, "row_id", "left").where(f"rival_id is null or {own} > {rival}")
+    winners = winners.selectExpr(*(f"cast({name} as {sql_type}) as {name}" for name, sql_type in table.dtypes))
+    kept, new = unbeaten(table, winners, ">="), unbeaten(winners, table.where("change_id is not null"), ">")
     return kept.unionByName(new).select(*table.columns)
 
 
@@ -93,8 +96,8 @@ def record_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     later = sequence_rows(distinct, ["row_id"], CHANGE_ORDER, "version_no", {"valid_to": ("issued_at", 1)})
     first_changes = measure(distinct.groupBy("row_id").agg(F.min("issued_at").alias("valid_to")))
     originals = (
-        with_totals(as_originals(ledger))
-        .selectExpr(*_CHANGE_HEAD, *_SUMMARY_FIELDS, "0L as version_no")
+        _original_summaries(ledger)
+        .selectExpr("*", "0L as version_no")
         .join(broadcast_if_small(first_changes), "row_id", "left")
     )
     return originals.unionByName(later).selectExpr(
@@ -111,9 +114,9 @@ def record_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
 
 def yearly_impact(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Each year's number of records and total spend, before and after the corrections."""
-    before = as_originals(ledger)
-    after = live_records(merge_changes(before, changes)).withColumn("corrected", F.lit(True))
-    both = with_totals(live_records(before).withColumn("corrected", F.lit(False)).unionByName(after))
+    before = _original_summaries(ledger)
+    after = merge_changes(before, checkpoint(winning_changes(change_summaries(changes))))
+    both = live_records(before.selectExpr("*", "false as corrected").union(after.selectExpr("*", "true")))
 
     def spend(condition: str) -> str:
         return f"cast(coalesce(sum(if({condition}, total_spend, null)), 0) as {MONEY_SUM})"

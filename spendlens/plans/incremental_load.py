@@ -1,4 +1,4 @@
-"""A cleaned table that scheduled runs keep current, each at the cost of its new downloads only."""
+"""A cleaned table that scheduled runs keep current, each parsing only the downloads that are new."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class CleanedFileStore:
 
     def load(self, fetches: DataFrame, aliases: DataFrame) -> None:
         """Handle those of the fetches that no earlier run has."""
-        run = self._log.next_version()
+        run = len(self._log.versions())
         new = fetches.join(self.log().select("file_id"), "file_id", "left_anti") if run else fetches
         handled = measure(with_load_status(new).select(*_LOGGED))
         if run and not handled.row_count:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators.restatements import as_originals, invalid_changes, live_records, merge_changes
+from spendlens.operators.restatements import as_originals, invalid_changes, live_records, merge_changes, winning_changes
 from spendlens.sources.filesystem import child
 from spendlens.sources.versioned import VersionedTable
 
@@ -10,13 +10,16 @@ from spendlens.sources.versioned import VersionedTable
 class LedgerStore:
     """The corrected ledger, and a quarantine of the changes that could not be applied.
 
-    A merge writes a new version beside the old one, which stays readable until the new one is complete. Merging a
-    feed again changes no record, so a stopped merge is simply repeated.
+    A small feed does not rewrite a huge ledger. Changes are kept beside it and applied on reading, until they touch
+    the share `rewrite_at` of its records and are folded into a new version of it. Every write is a new version beside
+    the old one, and merging a feed again changes no record, so a stopped merge is simply repeated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rewrite_at: float = 0.05):
         self._ledger = VersionedTable(spark, child(folder, "ledger"))
+        self._pending = VersionedTable(spark, child(folder, "pending_changes"))
         self._quarantine = VersionedTable(spark, child(folder, "quarantine"))
+        self._rewrite_at = rewrite_at
 
     def create(self, ledger: DataFrame) -> None:
         """Store the ledger as first published, unless that has been done."""
@@ -28,11 +31,22 @@ class LedgerStore:
         if self._quarantine.versions():
             invalid = invalid.join(self.quarantine().select("change_id"), "change_id", "left_anti")
         self._quarantine.commit(invalid)
-        self._ledger.commit(merge_changes(self._ledger.latest(), changes))
+
+        if self._pending.versions():
+            changes = changes.unionByName(self._pending.latest())
+        self._pending.commit(winning_changes(changes))
+
+        pending, ledger = self._pending.latest(), self._ledger.latest()
+        if pending.count() > self._rewrite_at * ledger.count():
+            self._ledger.commit(merge_changes(ledger, pending))
+            self._pending.commit(pending.limit(0))
 
     def records(self) -> DataFrame:
-        """The ledger after the last completed merge."""
-        return live_records(self._ledger.latest())
+        """The ledger with all merged changes."""
+        # In this order, a rewrite between the two reads can only make a change count twice, which is harmless.
+        pending = self._pending.latest() if self._pending.versions() else None
+        ledger = self._ledger.latest()
+        return live_records(ledger if pending is None or pending.isEmpty() else merge_changes(ledger, pending))
 
     def quarantine(self) -> DataFrame:
         """Each invalid change once, with the `reason`."""

@@ -26,12 +26,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    storage, location = _locate(spark, folder)
-    return [status.getPath().getName() for status in storage.listStatus(location)] if storage.exists(location) else []
-
-
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, failing if it is there already."""
     storage, location = _locate(spark, path)

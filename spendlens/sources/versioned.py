@@ -1,19 +1,20 @@
 """Tables that change between runs and must stay readable if a run stops half way. One writer at a time."""
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.sources.filesystem import child, create_file, exists, file_names
+from spendlens.sources.filesystem import child, create_file, exists
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered Parquet folders, each visible only once a marker says that it is complete.
+    """Parquet folders numbered from 0 without gaps, each visible only once a marker says that it is complete.
 
     Versions serve as snapshots (`latest`) or as appended parts (`read`). A committed version is never changed or
-    removed; expiring superseded snapshots is left to the storage's retention rules.
+    removed; expiring the data of superseded snapshots is left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -25,29 +26,30 @@ class VersionedTable:
     def _marker(self, version: int) -> str:
         return child(self.path, f"_committed/{version}")
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        return sorted(int(name) for name in file_names(self.spark, child(self.path, "_committed")) if name.isdigit())
-
-    def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
-
     def has(self, version: int) -> bool:
         return exists(self.spark, self._marker(version))
 
-    def stage(self, frame: DataFrame, version: int) -> DataFrame:
-        """Write a version without committing it, in place of any unfinished attempt, and return it as stored."""
+    def versions(self) -> range:
+        """The committed versions, found by bisection, since a stream piles up too many to list in every batch."""
+        beyond = 1
+        while self.has(beyond):
+            beyond *= 2
+        return range(bisect_left(range(beyond), True, key=lambda version: not self.has(version)))
+
+    def stage(self, frame: DataFrame, version: int) -> None:
+        """Write a version without committing it, in place of any unfinished attempt."""
         if self.has(version):
             raise ValueError(f"Version {version} of {self.path} is already committed")
         frame.write.parquet(self._folder(version), mode="overwrite")
-        return self.spark.read.schema(frame.schema).parquet(self._folder(version))
 
     def commit(self, frame: DataFrame, version: int | None = None) -> None:
         """Write and commit a version, by default the next. Repeating a committed version changes nothing."""
-        version = self.next_version() if version is None else version
-        if not self.has(version):
-            self.stage(frame, version)
-            create_file(self.spark, self._marker(version))
+        next_version = len(self.versions())
+        if version is not None and version > next_version:
+            raise ValueError(f"{self.path} needs version {next_version} before version {version}")
+        if version in (None, next_version):
+            self.stage(frame, next_version)
+            create_file(self.spark, self._marker(next_version))
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of some versions together, by default of all committed ones."""
@@ -63,34 +65,24 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, where an upsert costs as much as its batch rather than the whole table.
+    """A table with one row per key, where most upserts cost as much as their batch rather than the whole table.
 
-    Batches are appended, combined by `merge` on reading, and folded into a snapshot every `compact_every` batches.
-    `merge` reduces rows to one per key, and must not depend on how they were split into batches.
+    Every `snapshot_every`-th version holds the whole table, so that number is fixed for the table's life. The others
+    hold one batch each and are combined on reading. `merge` reduces rows to one per key, and must not depend on how
+    they were split into batches.
     """
 
-    spark: SparkSession
-    path: str
+    table: VersionedTable
     merge: Callable[[DataFrame], DataFrame]
-    compact_every: int = 16
-
-    def _part(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, child(self.path, name))
-
-    def _snapshot_and_later_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self._part("snapshots").versions()[-1:]
-        return snapshot, [batch for batch in self._part("batches").versions() if batch > max(snapshot, default=-1)]
+    snapshot_every: int = 16
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Apply a batch. Batch numbers must rise, and repeating one changes nothing."""
-        self._part("batches").commit(self.merge(rows), batch)
-        _, pending = self._snapshot_and_later_batches()
-        if len(pending) >= self.compact_every:
-            self._part("snapshots").commit(self.read(), pending[-1])
+    def upsert(self, rows: DataFrame, batch_no: int) -> None:
+        """Apply a batch. Batches are numbered from 0, and repeating one changes nothing."""
+        is_snapshot = batch_no > 0 and batch_no % self.snapshot_every == 0
+        self.table.commit(self.merge(rows.unionByName(self.read()) if is_snapshot else rows), batch_no)
 
     def read(self) -> DataFrame:
-        snapshot, pending = self._snapshot_and_later_batches()
-        if not pending:
-            return self._part("snapshots").read(snapshot)
-        rows = self._part("batches").read(pending)
-        return self.merge(rows.unionByName(self._part("snapshots").read(snapshot)) if snapshot else rows)
+        versions = self.table.versions()
+        since_snapshot = versions[(len(versions) - 1) // self.snapshot_every * self.snapshot_every :]
+        rows = self.table.read(since_snapshot)
+        return self.merge(rows) if len(since_snapshot) > 1 else rows

@@ -14,7 +14,6 @@ from spendlens.operators.flags import FLAGS, only_priorities
 from spendlens.operators.restatements import CHANGE_ORDER, change_summaries, invalid_changes, valid_changes
 from spendlens.operators.scoring import flag_newcomers
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
-from spendlens.sources.filesystem import child
 from spendlens.sources.versioned import UpsertTable
 from spendlens.streaming.job import StreamJob
 
@@ -29,7 +28,7 @@ class LatestCorrections(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._latest = UpsertTable(spark, child(folder, "latest_corrections"), _latest_per_record)
+        self._latest = UpsertTable(self.table("latest_corrections"), _latest_per_record)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["change_id"])

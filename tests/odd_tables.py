@@ -203,7 +203,10 @@ def ledger_of(spark: SparkSession, *records: dict) -> DataFrame:
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
-    """Write all input tables into a folder; those not given are empty."""
+    """Write all input tables into a folder, each as two files so that it is read in parts. Absent ones are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(2):
+            rows = arrow_table(tables.get(name, [])[part::2], schema)
+            pq.write_table(rows, folder / f"{name}.parquet" / f"part-{part}.parquet")
     return str(folder)

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -111,7 +111,7 @@ def test_quantiles_are_exact(spark):
 def test_components_of_long_chains_hubs_and_cycles(spark):
     dice = random.Random(3)
     chain = dice.sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((1_050, leaf) for leaf in range(1_000, 1_100)), (5_000, 5_000), (5_001, None)]
+    links = [*pairwise(chain), *((1_050, leaf) for leaf in range(1_000, 1_100)), (5_000, 5_000), (5_001, None)]
     links += [(dice.randrange(2_000, 2_200), dice.randrange(2_000, 2_200)) for _ in range(150)]
     neighbours = defaultdict(set)
     for a, b in links:
@@ -123,9 +123,15 @@ def test_components_of_long_chains_hubs_and_cycles(spark):
     assert_same_rows(connected_components(frame(spark, "a long, b long", links)), expected)
 
 
-def test_shortest_paths_through_long_chains_and_cycles(spark):
-    dice = random.Random(4)
-    steps = [(node, node + 1) for node in range(100)] + [(dice.randrange(40), dice.randrange(40)) for _ in range(15)]
+@pytest.mark.parametrize(
+    "steps",
+    [
+        [*pairwise(range(100)), (30, 3), (5, 20), (7, 7), (60, 58)],
+        [*pairwise(range(-4, 1)), *(step for spoke in range(1, 150) for step in ((0, spoke), (spoke, 0)))],
+    ],
+    ids=["long chain with cycles", "hub on many cycles"],
+)
+def test_shortest_paths_equal_breadth_first_search(spark, steps):
     neighbours = defaultdict(set)
     for source, target in steps:
         neighbours[source].add(target)
@@ -152,6 +158,12 @@ def test_close_pairs_are_all_found_however_often_blocks_are_cut(spark, monkeypat
     assert_same_rows(pairs.selectExpr("first.text as a", "second.text as b", "distance"), expected)
 
 
+def test_many_long_texts_that_differ_only_at_the_end_are_compared_whole(spark):
+    stem = "".join(random.Random(6).choices("abcdef", k=400))
+    texts = [f"{stem}{number:02}" for number in range(70)] + [f"{stem}xyz"]
+    assert similarity.close_pairs(frame(spark, "text string", zip(texts)), 2).count() == 70 * 69 // 2
+
+
 def test_close_matches_between_two_tables(spark):
     texts = ["".join(letters) for size in range(5) for letters in product("abc", repeat=size)]
     firsts, seconds = texts[::3], texts[::2]

@@ -62,15 +62,18 @@ def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path)
     table.commit(spark.range(3))
     with pytest.raises(PySparkException):
         table.commit(spark.range(9).selectExpr("if(id = 8, raise_error('stop'), id) as id"))
-    assert (table.versions(), table.latest().count()) == ([0], 3)
+    assert (list(table.versions()), table.latest().count()) == ([0], 3)
+    with pytest.raises(ValueError, match="needs version 1"):
+        table.commit(spark.range(5), version=2)
     table.commit(spark.range(5))
     table.commit(spark.range(99), version=1)
     assert (table.latest().count(), table.read().count()) == (5, 8)
 
 
 def test_upserts_give_the_same_table_across_compaction_and_replays(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
-    for batch in (0, 1, 1, 2, 2, 3):
+    versions = VersionedTable(spark, str(tmp_path))
+    table = UpsertTable(versions, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), snapshot_every=2)
+    for batch in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(spark.range(batch + 1).selectExpr("id", "1L as n"), batch)
         assert column_of(table.read(), "n", "id") == list(range(batch + 1, 0, -1))
 

@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 from spendlens.operators.layouts import default_aliases
 from spendlens.plans.incremental_load import CleanedFileStore
 from spendlens.plans.ledger_store import LedgerStore
 from spendlens.queries.sql import plain_sql
+from spendlens.sources.tables import read_table
 from tests.helpers import assert_same_rows, duckdb_over, rows_of, table_rows
 from tests.odd_tables import table
 
@@ -40,19 +43,19 @@ def test_fetches_can_arrive_in_any_runs(spark, odd_dir, tmp_path, stop_at_commit
     assert_same_rows(store.log().select("file_id", "status"), statuses)
 
 
-def test_changes_can_arrive_in_any_feeds(spark, odd_dir, tmp_path, stop_at_commit):
-    changes = table_rows(odd_dir, "restatements")
-    first, second, third = shuffled_thirds(changes)
-    store = LedgerStore(spark, str(tmp_path))
-    store.create(table(spark, "spend_ledger", table_rows(odd_dir, "spend_ledger")))
+@pytest.mark.parametrize("rewrite_at", [0, 0.15, 1], ids=["always rewritten", "sometimes", "never"])
+def test_changes_can_arrive_in_any_feeds(spark, odd_dir, tmp_path, stop_at_commit, rewrite_at):
+    first, second, third = shuffled_thirds(table_rows(odd_dir, "restatements"))
+    store = LedgerStore(spark, str(tmp_path), rewrite_at)
+    store.create(read_table(spark, odd_dir, "spend_ledger"))
 
     store.merge(table(spark, "restatements", first))
     before = rows_of(store.records())
-    with stop_at_commit("ledger"):
+    with stop_at_commit("pending_changes"):
         store.merge(table(spark, "restatements", second))
     assert_same_rows(store.records(), before)
 
-    for feed in (second, third, first):
+    for feed in (second, third + first[:5]):
         store.merge(table(spark, "restatements", feed))
     database = duckdb_over(odd_dir)
     assert_same_rows(store.records(), database.sql(plain_sql("merge_restatements")))
@@ -60,3 +63,11 @@ def test_changes_can_arrive_in_any_feeds(spark, odd_dir, tmp_path, stop_at_commi
     assert_same_rows(store.quarantine().select("change_id"), database.sql(invalid))
     reasons = {change["reason"] for change in rows_of(store.quarantine())}
     assert reasons == {"missing_row_id", "missing_issued_at", "unknown_change_type"}
+
+
+def test_a_stopped_rewrite_loses_no_change(spark, odd_dir, tmp_path, stop_at_commit):
+    store = LedgerStore(spark, str(tmp_path))
+    store.create(read_table(spark, odd_dir, "spend_ledger"))
+    with stop_at_commit("ledger"):
+        store.merge(read_table(spark, odd_dir, "restatements"))
+    assert_same_rows(store.records(), duckdb_over(odd_dir).sql(plain_sql("merge_restatements")))

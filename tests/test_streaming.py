@@ -36,7 +36,7 @@ def deliveries(source_dir, live_dir, name):
         ("stream_clean_totals", "raw_returns", "snapshots"),
         ("stream_quality_monitor", "spend_ledger", "snapshots"),
         ("stream_peer_statistics", "spend_ledger", "snapshots"),
-        ("stream_restatement_upserts", "restatements", "batches"),
+        ("stream_restatement_upserts", "restatements", "latest_corrections"),
         ("stream_risk_alerts", "restatements", "alerts"),
     ],
 )
