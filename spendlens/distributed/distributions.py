@@ -18,13 +18,13 @@ from spendlens.distributed.joins import lookup_join
 GROUP_STATISTICS = ("total", "mean", "stddev", "least", "greatest")
 
 
-def with_amount_band(amounts: DataFrame) -> DataFrame:
+def amount_band(amount: str) -> Column:
     """Band amounts of money by their signed square root.
 
     Both the number of bands and the number of distinct amounts in one grow only with the root of the largest
     amount, never with the number of rows: up to a million pounds, 1,000 bands of at most 200,000 amounts.
     """
-    return amounts.withColumn("band", F.expr("floor(signum(value) * sqrt(abs(double(value))))"))
+    return F.expr(f"floor(signum({amount}) * sqrt(abs(double({amount}))))")
 
 
 def _bands_in_order(keys: Sequence[str]) -> WindowSpec:
@@ -51,7 +51,7 @@ def _value_positions(value_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def amount_positions(amount_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The position of every distinct amount, given its `count`."""
-    banded = with_amount_band(amount_counts)
+    banded = amount_counts.withColumn("band", amount_band("value"))
     bands = band_positions(banded.groupBy(*keys, "band").agg(F.sum("count").alias("count")), keys)
     return _value_positions(lookup_join(banded, bands.drop("count"), ["band", *keys]), keys)
 
@@ -86,7 +86,7 @@ def pick_amounts(
     `pick` keeps the positions that cover a wanted place. It is applied to the bands, then to the amounts in them.
     `at_most` is a bound on the number of wanted places over all groups, if one is known.
     """
-    banded = with_amount_band(amounts.select(*keys, "value"))
+    banded = amounts.select(*keys, "value", amount_band("value").alias("band"))
     carried = ("below", *GROUP_STATISTICS)
     bands = pick(_described_bands(banded, keys)).select(*keys, "band", *carried).distinct()
     counts = (

@@ -1,11 +1,13 @@
 """Finding the targets of anchors in HTML."""
 
+from html import unescape
 from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.constants import constant
 from spendlens.functions.text import non_empty
 
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
@@ -44,7 +46,9 @@ def _numbered_character(entity: Column) -> Column:
     code = F.coalesce(decimal, F.conv(hexadecimal, 16, 10)).cast("int")
     is_character = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
     character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    return F.when(is_character, character).otherwise("\N{REPLACEMENT CHARACTER}")
+    # HTML reads the numbers of these control codes as Windows-1252.
+    legacy = constant([unescape(f"&#{number};") for number in range(0x80, 0xA0)], "array<string>")
+    return F.coalesce(F.get(legacy, code - 0x80), F.when(is_character, character), F.lit("\N{REPLACEMENT CHARACTER}"))
 
 
 def named_entities(spark: SparkSession) -> Column:

@@ -44,6 +44,7 @@ def threshold_scenarios(
     However many sets there are, the records are scanned three times.
     """
     sets = _with_current_set(threshold_sets, current)
+    # Thresholds whose limits are columns, so that the usual rules judge each row by the set it is joined to.
     of_each_row = Thresholds(**{name: F.col(name) for name in asdict(current)})
     levels = (level.alias(metric) for metric, level in of_each_row.percentile_levels().items())
     baselines = checkpoint(peer_baselines_by_set(records, sets.select("set_name", *levels)))

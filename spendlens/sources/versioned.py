@@ -1,5 +1,6 @@
 """Tables that change between runs and must stay readable if a run stops half way. One writer at a time."""
 
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources.filesystem import child, create_file, exists
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -50,6 +53,7 @@ class VersionedTable:
         if version in (None, next_version):
             self.stage(frame, next_version)
             create_file(self.spark, self._marker(next_version))
+            log.info("Committed version %d of %s", next_version, self.path)
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of some versions together, by default of all committed ones."""

@@ -69,7 +69,7 @@ def test_entities_are_decoded_once_and_bare_ampersands_stay(spark):
     values = {
         "a&amp;b&#38;c&#x26;d&AMP;e&amp": "a&b&c&d&e&",
         "&quest;type&equals;total&#83pend&#x1F600;": "?type=totalSpend\N{GRINNING FACE}",
-        "&amp;amp;": "&amp;",
+        "&amp;amp;&#128;&#163;": "&amp;€£",
         "&lang=en&copy=1&notes&nosuch;&&#;": "&lang=en&copy=1&notes&nosuch;&&#;",
         "&#0;&#xD800;&#99999999999;": "\N{REPLACEMENT CHARACTER}" * 3,
     }
