@@ -12,7 +12,6 @@ from spendlens.plans.dashboard import publish_dashboard
 from spendlens.queries.catalog import QUERIES
 from spendlens.session import build_session
 from spendlens.settings import Thresholds
-from spendlens.sources.tables import table_path, write_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query on a folder of tables")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--save-to", help="write the result into this folder instead of showing its first rows")
+    query.add_argument("--save-to", help="write the result to this new path as Parquet instead of showing it")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
@@ -59,8 +58,7 @@ def _dashboard(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](build_session(), options.data_dir)
     if options.save_to:
-        write_table(result, options.save_to, options.name)
-        print(table_path(options.save_to, options.name))
+        result.write.parquet(options.save_to)
     else:
         result.show(truncate=60)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import exceptions, overview, profiles, quality, queue
 from spendlens.operators.windows import in_every_window
-from spendlens.sources.csv_tables import csv_path, load_csv, publish_all
-from spendlens.sources.tables import table_path, write_table
+from spendlens.sources.csv_tables import publish_all, published_csv
+from spendlens.sources.tables import store_table
 
 
 def dashboard_tables(scored: DataFrame, report: DataFrame) -> Iterator[tuple[str, DataFrame]]:
@@ -30,8 +30,10 @@ def dashboard_tables(scored: DataFrame, report: DataFrame) -> Iterator[tuple[str
 def publish_dashboard(spark: SparkSession, audit_dir: str, output_dir: str) -> dict[str, str]:
     """Publish the dashboard's tables for the audit in `audit_dir` as CSV, and return their paths.
 
-    The scored records are also kept as Parquet, from which these and later drill-downs read only what they need.
+    The scored records are stored there as `drill_down_records`, in Parquet, so that readers take only what they need.
     """
-    scored = write_table(load_csv(spark, csv_path(audit_dir, "scored_records")), output_dir, "scored_records")
-    tables = dashboard_tables(scored, load_csv(spark, csv_path(audit_dir, "quality_report")))
-    return {"scored_records": table_path(output_dir, "scored_records"), **publish_all(tables, output_dir)}
+    scored, report = (published_csv(spark, audit_dir, name) for name in ("scored_records", "quality_report"))
+    if not (scored.columns and report.columns):
+        raise FileNotFoundError(f"No audit has been published in {audit_dir}")
+    scored = store_table(scored, output_dir, "drill_down_records")
+    return publish_all(dashboard_tables(scored, report), output_dir)

@@ -23,31 +23,33 @@ def clean_fetches(fetches: DataFrame, aliases: DataFrame) -> DataFrame:
 class CleanedFileStore:
     """The cleaned records of every URL's latest readable file, and a log of all fetches handled.
 
-    A run appends its records, then its part of the log, which also names the files that it replaces. Readers go by
-    the log, so a republished file's records switch all at once, and a run that stops early has changed nothing.
+    A run commits its records together with its part of the log, which also names the files that they replace. So a
+    republished file's records switch all at once, and a run that stops early has changed nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._log = VersionedTable(spark, child(folder, "fetch_log"))
-        self._records = VersionedTable(spark, child(folder, "cleaned_records"))
+        self._runs = VersionedTable(spark, child(folder, "load_runs"))
 
     def load(self, fetches: DataFrame, aliases: DataFrame) -> None:
         """Handle those of the fetches that no earlier run has."""
-        run = len(self._log.versions())
-        new = fetches.join(self.log().select("file_id"), "file_id", "left_anti") if run else fetches
+        log = self.log() if self._runs.versions() else None
+        new = fetches if log is None else fetches.join(log.select("file_id"), "file_id", "left_anti")
         handled = measure(with_load_status(new).select(*_LOGGED))
-        if run and not handled.row_count:
+        if log is not None and not handled.row_count:
             return
 
         known = handled.frame.withColumn("is_new", F.lit(True))
-        if run:
-            known = known.unionByName(self.log().select(*_LOGGED, F.lit(False).alias("is_new")))
+        if log is not None:
+            known = known.unionByName(log.select(*_LOGGED, F.lit(False).alias("is_new")))
         current_before = F.max(F.when(~F.col("is_new"), F.struct(*FETCH_ORDER)))["file_id"].alias("replaces_file_id")
         latest = greatest_rows(only_loaded(known), ["source_url"], FETCH_ORDER, current_before)
         taken = broadcast_if_small(measure(latest.where("is_new").select("file_id", "replaces_file_id")))
 
-        self._records.stage(clean_fetches(fetches.join(taken, "file_id", "left_semi"), aliases), run)
-        self._log.commit(handled.frame.join(taken, "file_id", "left"), run)
+        def write(folder: str) -> None:
+            clean_fetches(fetches.join(taken, "file_id", "left_semi"), aliases).write.parquet(child(folder, "records"))
+            handled.frame.join(taken, "file_id", "left").write.parquet(child(folder, "log"))
+
+        self._runs.commit_with(write)
 
     def backfill(self, fetches: DataFrame, aliases: DataFrame, runs: int) -> None:
         """Work through a backlog in several runs, by equal spans of fetch time, so that a stop loses only one span."""
@@ -59,11 +61,11 @@ class CleanedFileStore:
 
     def log(self) -> DataFrame:
         """Every fetch handled, with its load `status`, which for a rejected file is the reason."""
-        return self._log.read()
+        return self._runs.read(part="log")
 
     def records(self) -> DataFrame:
         """The cleaned table as of the last completed run."""
-        runs = self._log.versions()
-        replaced = self._log.read(runs).selectExpr("replaces_file_id as file_id", "true as replaced").dropna()
-        marked = lookup_join(self._records.read(runs), replaced, ["file_id"], "left")
+        runs = self._runs.versions()
+        replaced = self._runs.read(runs, "log").selectExpr("replaces_file_id as file_id", "true as replaced").dropna()
+        marked = lookup_join(self._runs.read(runs, "records"), replaced, ["file_id"], "left")
         return marked.where("replaced is null").drop("replaced")

@@ -6,7 +6,7 @@ from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.operators.restatements import priority_changes, record_history, yearly_impact
 from spendlens.plans.ledger_store import LedgerStore
 from spendlens.queries import inputs
-from spendlens.sources.tables import read_table, write_table
+from spendlens.sources.tables import read_table, store_table
 
 
 def merge_restatements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def merge_restatements(spark: SparkSession, data_dir: str, output_dir: str | Non
 def restatement_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of every record with its period of validity, and return them as stored."""
     history = record_history(inputs.ledger(spark, data_dir), read_table(spark, data_dir, "restatements"))
-    return write_table(history, output_dir or new_work_folder(spark, "history"), "record_history")
+    return store_table(history, output_dir or new_work_folder(spark, "history"), "record_history")
 
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from spendlens.operators.cleaning import with_record_id
 from spendlens.operators.features import as_cleaned, ledger_features
 from spendlens.queries import inputs
 from spendlens.schema import MEMBER_YEAR
-from spendlens.sources.tables import write_table
+from spendlens.sources.tables import store_table
 
 
 def _report(ledger: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _report(ledger: DataFrame) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every check that the ledger's columns allow, store the report and return it as stored."""
     report = _report(inputs.ledger(spark, data_dir))
-    return write_table(report, output_dir or new_work_folder(spark, "quality"), "quality_report")
+    return store_table(report, output_dir or new_work_folder(spark, "quality"), "quality_report")
 
 
 def returns_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,14 @@ from spendlens.schema import (
     TOTALS,
 )
 from spendlens.sources.csv_tables import load_csv, publish_csv
-from spendlens.sources.tables import use_all_cores, write_table
+from spendlens.sources.tables import store_table, use_all_cores
 
 
 def clean_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw rows and store them, unknown columns included. Returns the standard columns as stored."""
     fields = cleaning.with_text_fields(use_all_cores(inputs.return_fields(spark, data_dir)))
     cleaned = cleaning.clean_fields(fields)
-    stored = write_table(cleaned, output_dir or new_work_folder(spark, "clean"), "cleaned_returns")
+    stored = store_table(cleaned, output_dir or new_work_folder(spark, "clean"), "cleaned_returns")
     standard = (*IDENTITY_FIELDS, *MONEY_FIELDS, "office_budget_reason", *TOTALS, *INDICATORS, *LINEAGE_FIELDS)
     return stored.select("return_id", "record_id", *standard)
 

@@ -9,7 +9,7 @@ from spendlens.operators.flags import FLAGS, with_explanations
 from spendlens.queries import inputs
 from spendlens.schema import MEMBER_YEAR, RATIOS, TOTALS
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
-from spendlens.sources.tables import read_table, write_table
+from spendlens.sources.tables import read_table, store_table
 
 _PERCENTILES = tuple(peers.PERCENTILE_OF.values())
 _ZSCORES = tuple(peers.ZSCORE_OF.values())
@@ -42,7 +42,7 @@ def score_records(
 ) -> DataFrame:
     """Store the full analytics table with all input columns. Returns its derived columns as stored."""
     scored = scoring.score(inputs.featured(spark, data_dir), thresholds, record_key=["row_id"])
-    return write_table(scored, output_dir or new_work_folder(spark, "score"), "scored_records").select(
+    return store_table(scored, output_dir or new_work_folder(spark, "score"), "scored_records").select(
         *("row_id", *MEMBER_YEAR, "peer_group", *TOTALS, *RATIOS, *_PERCENTILES, *_ZSCORES, *FLAGS),
         *("risk_flag_count", "risk_explanations", "risk_priority", "risk_priority_rank"),
     )
@@ -53,7 +53,7 @@ def review_queue(
 ) -> DataFrame:
     """Rank every record for review, store the queue and return it as stored."""
     ranked = queue.review_queue(inputs.flagged(spark, data_dir, thresholds))
-    return write_table(ranked, output_dir or new_work_folder(spark, "queue"), "review_queue")
+    return store_table(ranked, output_dir or new_work_folder(spark, "queue"), "review_queue")
 
 
 def returns_review_queue(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

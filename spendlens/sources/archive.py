@@ -24,9 +24,12 @@ _OPEN_FILES = 16
 _Batches = Iterator[pa.RecordBatch]
 
 
-def archive_name(source_url: Column, source_file: Column) -> Column:
-    """A file's path in the archive. A digest of its URL keeps equal file names apart and fills 256 folders evenly."""
-    digest = F.sha2(source_url, 256)
+def archive_name(source_url: Column, source_file: Column, body: Column) -> Column:
+    """A file's path in the archive; null without a body.
+
+    A digest of URL and body keeps equal file names and republished versions apart, and fills 256 folders evenly.
+    """
+    digest = F.sha2(F.concat(F.sha2(body, 256), source_url), 256)
     return F.concat(F.left(digest, F.lit(2)), F.lit("/"), digest, F.lit("_"), F.right(source_file, F.lit(120)))
 
 

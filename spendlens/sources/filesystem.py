@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on whichever storage the session is configured for."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file, failing if it is there already."""
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears complete or not at all, failing if it is there already."""
     storage, location = _locate(spark, path)
-    with closing(storage.create(location, False)) as stream:
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(storage.create(draft, False)) as stream:
         stream.write(text.encode())
+    if storage.exists(location) or not storage.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def read_file(spark: SparkSession, path: str) -> str:

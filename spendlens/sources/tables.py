@@ -1,8 +1,9 @@
-"""Parquet tables, kept in a folder as `<name>.parquet`."""
+"""Parquet tables: inputs, found in a folder as `<name>.parquet`, and the versioned outputs of jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.sources.filesystem import child
+from spendlens.sources.versioned import VersionedTable
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,11 +23,15 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a table in place of any earlier one of that name, and return it as stored."""
-    path = table_path(folder, name)
-    frame.write.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def store_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store a job's output, which takes the place of any earlier one once it is complete, and return it as stored."""
+    spark = frame.sparkSession
+    return spark.read.schema(frame.schema).parquet(VersionedTable(spark, child(folder, name)).commit(frame))
+
+
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The output that was last stored under a name."""
+    return VersionedTable(spark, child(folder, name)).latest()
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:

@@ -1,31 +1,30 @@
-"""Tables that change between runs and must stay readable if a run stops half way. One writer at a time."""
+"""Stored tables that stay readable if a run stops half way. One writer at a time."""
 
 import logging
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.sources.filesystem import child, create_file, exists
+from spendlens.sources.filesystem import child, create_file, exists, read_file
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Parquet folders numbered from 0 without gaps, each visible only once a marker says that it is complete.
+    """A table kept as versions, numbered from 0 without gaps. Nothing in it is ever overwritten or removed.
 
-    Versions serve as snapshots (`latest`) or as appended parts (`read`). A committed version is never changed or
-    removed; expiring the data of superseded snapshots is left to the storage's retention rules.
+    Each attempt writes a folder of its own, and becomes a version when a marker naming that folder is created.
+    Versions serve as snapshots that replace one another (`latest`) or as appended parts (`read`). Expiring superseded
+    snapshots and abandoned attempts is left to the storage's retention rules.
     """
 
     spark: SparkSession
     path: str
 
-    def _folder(self, version: int) -> str:
-        return child(self.path, f"v{version:08d}")
-
     def _marker(self, version: int) -> str:
         return child(self.path, f"_committed/{version}")
 
@@ -39,28 +38,36 @@ class VersionedTable:
             beyond *= 2
         return range(bisect_left(range(beyond), True, key=lambda version: not self.has(version)))
 
-    def stage(self, frame: DataFrame, version: int) -> None:
-        """Write a version without committing it, in place of any unfinished attempt."""
-        if self.has(version):
-            raise ValueError(f"Version {version} of {self.path} is already committed")
-        frame.write.parquet(self._folder(version), mode="overwrite")
+    def location(self, version: int) -> str:
+        """The folder that holds a committed version."""
+        return child(self.path, read_file(self.spark, self._marker(version)))
+
+    def commit_with(self, write: Callable[[str], None], version: int | None = None) -> str:
+        """Let `write` fill a new folder, commit it as a version, by default the next, and return its location.
 
-    def commit(self, frame: DataFrame, version: int | None = None) -> None:
-        """Write and commit a version, by default the next. Repeating a committed version changes nothing."""
+        Repeating a committed version changes nothing.
+        """
         next_version = len(self.versions())
-        if version is not None and version > next_version:
+        version = next_version if version is None else version
+        if version > next_version:
             raise ValueError(f"{self.path} needs version {next_version} before version {version}")
-        if version in (None, next_version):
-            self.stage(frame, next_version)
-            create_file(self.spark, self._marker(next_version))
-            log.info("Committed version %d of %s", next_version, self.path)
-
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some versions together, by default of all committed ones."""
+        if version == next_version:
+            attempt = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+            write(child(self.path, attempt))
+            create_file(self.spark, self._marker(version), attempt)
+            log.info("Committed version %d of %s", version, self.path)
+        return self.location(version)
+
+    def commit(self, frame: DataFrame, version: int | None = None) -> str:
+        """Commit a DataFrame as Parquet."""
+        return self.commit_with(frame.write.parquet, version)
+
+    def read(self, versions: Sequence[int] | None = None, part: str = "") -> DataFrame:
+        """The Parquet rows of some versions together, by default of all. `part` names a folder inside each."""
         versions = self.versions() if versions is None else versions
         if not versions:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self.spark.read.parquet(*map(self._folder, versions))
+        return self.spark.read.parquet(*(child(self.location(version), part) for version in versions))
 
     def latest(self) -> DataFrame:
         """The newest committed version."""

@@ -71,10 +71,10 @@ def stop_at_commit(monkeypatch):
 
     @contextmanager
     def stopping(table_name):
-        def create_unless_stopped(spark, path):
+        def create_unless_stopped(spark, path, text):
             if f"/{table_name}/" in path:
                 raise OSError("stopped by the test")
-            create_file(spark, path)
+            create_file(spark, path, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(versioned, "create_file", create_unless_stopped)

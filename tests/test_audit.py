@@ -16,8 +16,8 @@ from spendlens.queries.ingestion import audit_run, download_coverage, ingest_pub
 from spendlens.queries.sql import plain_sql
 from spendlens.schema import INDICATORS, TOTALS
 from spendlens.settings import Thresholds
-from spendlens.sources.csv_tables import load_csv
-from spendlens.sources.tables import read_table
+from spendlens.sources.csv_tables import load_csv, published_csv
+from spendlens.sources.tables import stored_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, column_of, duckdb_over, rows_of, table_rows
 
@@ -69,7 +69,7 @@ def test_ingestion_archives_every_body_and_stacks_the_readable_ones(spark, data_
     assert_same_rows(ingest_publications(spark, data_dir, str(tmp_path)), cells)
     archived = sorted(path.read_bytes().decode() for path in tmp_path.glob("archive/*/*"))
     assert archived == sorted(file["body"] for file in files)
-    skipped = {link["source_url"] for link in rows_of(read_table(spark, tmp_path, "skipped_links"))}
+    skipped = {link["source_url"] for link in rows_of(stored_table(spark, tmp_path, "skipped_links"))}
     assert skipped == set(brute_force.page_counts(table_rows(data_dir, "index_pages"))) - readable
 
 
@@ -90,7 +90,7 @@ def test_coverage_says_where_each_url_stops(spark, data_dir):
     assert_same_rows(download_coverage(spark, data_dir), expected)
 
 
-def test_a_rerun_over_a_stopped_run_leaves_the_outputs_of_a_clean_one(spark, odd_dir, tmp_path):
+def test_a_rerun_over_a_stopped_run_leaves_the_outputs_of_a_clean_one(spark, odd_dir, tmp_path, stop_at_commit):
     thresholds = Thresholds(high_risk_flag_count=0)
     paths = run_audit(spark, odd_dir, str(tmp_path), thresholds)
     tables = {name: rows_of(load_csv(spark, path)) for name, path in paths.items() if name != "archive"}
@@ -100,14 +100,15 @@ def test_a_rerun_over_a_stopped_run_leaves_the_outputs_of_a_clean_one(spark, odd
     }
     assert {row["risk_priority"] for row in tables["review_queue"]} == {"High"}
 
-    # Made-up debris of a run that was cut off.
-    for archived in Path(paths["archive"]).glob("*/*"):
-        archived.write_text('cut,"off')
-    for name in tables:
-        Path(paths[name], "part-99999.csv").write_text("cut,off")
-    assert run_audit(spark, odd_dir, str(tmp_path), thresholds) == paths
+    with stop_at_commit("review_queue"):
+        run_audit(spark, odd_dir, str(tmp_path))
+    assert_same_rows(published_csv(spark, tmp_path, "review_queue"), tables["review_queue"])
+
+    archived = sorted(Path(paths["archive"]).glob("*/*"))
+    run_audit(spark, odd_dir, str(tmp_path), thresholds)
+    assert sorted(Path(paths["archive"]).glob("*/*")) == archived
     for name, rows in tables.items():
-        assert_same_rows(load_csv(spark, paths[name]), rows)
+        assert_same_rows(published_csv(spark, tmp_path, name), rows)
 
 
 def test_the_dashboard_shows_what_the_audit_found(spark, odd_dir, tmp_path):
@@ -144,5 +145,5 @@ def test_an_audit_refuses_to_write_among_its_own_input_files(spark, tmp_path):
 def test_queries_are_listed_and_run_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "record_totals" in capsys.readouterr().out
-    cli.main(["query", "record_totals", odd_dir, "--save-to", str(tmp_path)])
+    cli.main(["query", "record_totals", odd_dir, "--save-to", str(tmp_path / "record_totals.parquet")])
     assert len(table_rows(tmp_path, "record_totals")) == len(table_rows(odd_dir, "spend_ledger"))

@@ -7,7 +7,7 @@ from spendlens.operators.cleaning import clean_fields, standard_fields, with_yea
 from spendlens.operators.features import AFFIRMED_LONDON_PATTERN
 from spendlens.operators.quality import missing_field_alerts, quality_report
 from spendlens.queries.records import clean_returns
-from spendlens.sources.tables import read_table, write_table
+from spendlens.sources.tables import stored_table, table_path
 from tests.helpers import column_of, frame, rows_of
 from tests.odd_tables import ledger_of
 
@@ -83,10 +83,10 @@ def test_the_search_for_london_can_be_widened_and_tightened(spark):
 
 def test_the_stored_table_keeps_unknown_columns_and_tolerates_missing_ones(spark, tmp_path):
     raw = frame(spark, "return_id long, notes string, staffing_spend string", [(1, " a ", "7")])
-    write_table(raw, tmp_path, "raw_returns")
+    raw.write.parquet(table_path(tmp_path, "raw_returns"))
     (returned,) = rows_of(clean_returns(spark, str(tmp_path), str(tmp_path / "out")))
     assert (returned["total_spend"], returned["record_id"], returned["office_budget"]) == (7, "unknown::unknown", None)
-    assert rows_of(read_table(spark, tmp_path / "out", "cleaned_returns"))[0]["notes"] == " a "
+    assert rows_of(stored_table(spark, tmp_path / "out", "cleaned_returns"))[0]["notes"] == " a "
 
 
 def test_the_checks_follow_the_columns_of_the_table(spark):

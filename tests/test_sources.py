@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import shared_folder
 from spendlens.sources.archive import archive_name, read_archive, write_archive
-from spendlens.sources.csv_tables import load_csv, publish_csv
-from spendlens.sources.tables import write_table
+from spendlens.sources.csv_tables import load_csv, publish_csv, published_csv
+from spendlens.sources.tables import store_table, stored_table
 from spendlens.sources.versioned import UpsertTable, VersionedTable
 from tests.helpers import assert_same_rows, column_of, frame
 
@@ -32,29 +32,26 @@ def test_amounts_and_times_survive_under_the_published_schema(spark, tmp_path):
     assert_same_rows(load_csv(spark, publish_csv(table, tmp_path / "new" / "folder", "typed")), table)
 
 
-def test_writing_replaces_the_table_and_nothing_beside_it(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("kept")
-    for size in (9, 2):
-        path = publish_csv(spark.range(size), tmp_path, "ids")
-        stored = write_table(spark.range(size), tmp_path, "ids")
-    assert column_of(load_csv(spark, path), "id", "id") == column_of(stored, "id", "id") == [0, 1]
-    assert (tmp_path / "notes.txt").read_text() == "kept"
+def test_a_new_output_replaces_the_old_one_without_removing_anything(spark, tmp_path):
+    paths = [publish_csv(spark.range(size), tmp_path, "published") for size in (9, 2)]
+    stored = [store_table(spark.range(size), tmp_path, "stored") for size in (9, 2)]
+    assert published_csv(spark, tmp_path, "published").count() == stored_table(spark, tmp_path, "stored").count() == 2
+    assert load_csv(spark, paths[0]).count() == stored[0].count() == 9
 
 
 def test_a_table_that_was_never_published_is_empty(spark, tmp_path):
-    table = load_csv(spark, str(tmp_path / "absent.csv"), "name string")
-    assert (table.dtypes, table.count()) == ([("name", "string")], 0)
+    for table in (load_csv(spark, str(tmp_path / "none"), "a int"), published_csv(spark, tmp_path, "none", "a int")):
+        assert (table.dtypes, table.count()) == ([("a", "int")], 0)
 
 
 def test_the_archive_keeps_bodies_byte_for_byte_and_apart(spark, tmp_path):
     bodies = ["\N{BYTE ORDER MARK}a,£\r\n1", "", None, *(f"a\n{number}\n" for number in range(40))]
-    name = archive_name(F.col("row_id").cast("string"), F.lit("long" * 99 + ".csv"))
+    name = archive_name(F.col("row_id").cast("string"), F.lit("long" * 99 + ".csv"), F.col("body"))
     files = frame(spark, "row_id int, body string", enumerate(bodies)).withColumn("archive_name", name).coalesce(1)
     folder = str(tmp_path / "odd name, 100%")
     entries = write_archive(files, folder)
-    stored = [Path(folder, name) for name in column_of(entries, "archive_name")]
-    assert [path.read_bytes().decode() if path.exists() else None for path in stored] == bodies
-    assert column_of(read_archive(entries.where("row_id != 2"), folder), "body") == bodies[:2] + bodies[3:]
+    assert [name and Path(folder, name).read_bytes().decode() for name in column_of(entries, "archive_name")] == bodies
+    assert column_of(read_archive(entries, folder), "body") == bodies
 
 
 def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path):

@@ -28,7 +28,7 @@ def test_fetches_can_arrive_in_any_runs(spark, odd_dir, tmp_path, stop_at_commit
 
     load(first)
     before = rows_of(store.records())
-    with stop_at_commit("fetch_log"):
+    with stop_at_commit("load_runs"):
         load(second)
     assert_same_rows(store.records(), before)
 
