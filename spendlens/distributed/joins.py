@@ -50,7 +50,9 @@ def hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> Measured:
 
     There can be no more than two of them per shuffle partition, so the table is always safe to broadcast.
     """
-    partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = key_counts.sparkSession.conf
+    adaptive_partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive_partitions or conf.get("spark.sql.shuffle.partitions"))
     hot_from = key_counts.selectExpr(f"greatest(sum(count) / {2 * partitions}, {HOT_KEY_ROWS})").scalar()
     hot = key_counts.withColumn("_heat", F.col("count") / hot_from).where("_heat > 1")
     return measure(hot.groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(F.expr("ceil(4 * max(_heat)) as _salts")))
@@ -108,7 +110,8 @@ def lookup_join(
     how: str = "inner",
     *,
     at_most: int | None = None,
-    **salting,
+    key_counts: DataFrame | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """Join a table that is often small but may grow: broadcast if it measures small enough, else `salted_join`.
 
@@ -119,4 +122,4 @@ def lookup_join(
     table = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table.frame), on, how)
-    return salted_join(rows, table.frame, on, how, **salting)
+    return salted_join(rows, table.frame, on, how, key_counts=key_counts, many_to_many=many_to_many)

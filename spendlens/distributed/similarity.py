@@ -95,7 +95,7 @@ def _matches(
     )
     same_scope = "".join(f" and first.{column} <=> second.{column}" for column in scope)
     return (
-        firsts.join(seconds, "block")
+        firsts.join(seconds.hint("merge"), "block")
         .selectExpr("first", "second", f"levenshtein(first.text, second.text, {max_distance}) as distance")
         .where(f"distance >= 0{same_scope}")
     )

@@ -7,9 +7,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint
+from spendlens.distributed.checkpoints import checkpoint, measure
 from spendlens.distributed.distributions import band_positions, covers
-from spendlens.distributed.joins import lookup_join, null_safe_join
+from spendlens.distributed.joins import broadcast_if_small, lookup_join, null_safe_join
 from spendlens.distributed.ordering import greatest_rows
 from spendlens.functions.constants import constant
 from spendlens.operators.baselines import peer_baselines_by_set
@@ -104,7 +104,7 @@ def hit_rates(flagged: DataFrame, outcomes: DataFrame) -> DataFrame:
         for name, raised in signals.items()
     )
     return (
-        flagged.join(latest_labels(outcomes), "row_id", "left")
+        flagged.join(broadcast_if_small(measure(latest_labels(outcomes))), "row_id", "left")
         .agg(F.expr(f"array({rows}) as signals"), F.expr("count_if(label) as follow_ups"))
         .select(F.inline("signals"), "follow_ups")
         .selectExpr(

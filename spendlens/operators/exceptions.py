@@ -53,7 +53,7 @@ def with_surplus_duplicates(records: DataFrame) -> DataFrame:
     The first ids are aggregated and joined back on the id, which is unique, so a placeholder name skews nothing.
     """
     firsts = records.groupBy(*MEMBER_YEAR).agg(F.min("row_id").alias("first_row_id")).select("first_row_id")
-    joined = records.join(firsts, F.col("row_id") == F.col("first_row_id"), "left")
+    joined = records.join(firsts.hint("merge"), F.col("row_id") == F.col("first_row_id"), "left")
     return joined.withColumn("surplus_duplicate", F.col("first_row_id").isNull()).drop("first_row_id")
 
 

@@ -140,7 +140,7 @@ def republished_files(fetches: DataFrame) -> DataFrame:
     overlaps = _record_overlaps(fetches.select("file_id", "body").join(broadcast_if_small(compared), "file_id"))
     return (
         compared.frame.where("version_no > 1")
-        .join(overlaps, "file_id", "left")
+        .join(overlaps.hint("merge"), "file_id", "left")
         .selectExpr(
             "file_id",
             "source_url",

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint
-from spendlens.distributed.joins import lookup_join, salted_join
+from spendlens.distributed.checkpoints import checkpoint, measure
+from spendlens.distributed.joins import broadcast_if_small, lookup_join, salted_join
 from spendlens.distributed.ordering import greatest_rows, highest_rows, number_rows
 from spendlens.operators.features import PEER_GROUPS, peer_group_label
 from spendlens.operators.flags import with_explanations
@@ -45,7 +45,7 @@ def member_profiles(flagged: DataFrame) -> DataFrame:
 
     The rank is that of the member's highest-spending record in the latest record's peer group.
     """
-    return with_explanations(_standings(flagged).join(flagged.drop("mp_name"), "row_id")).select(
+    return with_explanations(_standings(flagged).hint("merge").join(flagged.drop("mp_name"), "row_id")).select(
         *("review_window", "mp_name", "row_id", "financial_year", "constituency", "peer_group", "risk_priority"),
         *(*PROFILE_METRICS, "risk_explanations", "peer_rank", "peer_count"),
     )
@@ -55,10 +55,10 @@ def answer_requests(flagged: DataFrame, requests: DataFrame) -> DataFrame:
     """A short profile for each distinct request. One for an unknown name or window gets no row."""
     window = f"coalesce(nullif(review_window, ''), '{ALL}') as review_window"
     asked = requests.where("mp_name is not null").selectExpr("request_id", window, "mp_name").distinct()
-    wanted = _standings(flagged).join(asked.select(*_MEMBER_WINDOW).distinct(), list(_MEMBER_WINDOW))
+    wanted = _standings(flagged).hint("merge").join(asked.select(*_MEMBER_WINDOW).distinct(), list(_MEMBER_WINDOW))
     shown = ("row_id", "financial_year", "peer_group", "risk_priority", "total_spend")
-    answers = salted_join(asked, wanted.join(flagged.select(*shown), "row_id"), _MEMBER_WINDOW)
-    return answers.select(*asked.columns, *shown, "peer_rank", "peer_count")
+    profiles = flagged.select(*shown).join(broadcast_if_small(measure(wanted)), "row_id")
+    return salted_join(asked, profiles, _MEMBER_WINDOW).select(*asked.columns, *shown, "peer_rank", "peer_count")
 
 
 def members_against_peers(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:

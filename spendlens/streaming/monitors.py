@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.money import total_of
 from spendlens.operators.cleaning import clean_fields, standard_fields
@@ -10,12 +11,25 @@ from spendlens.operators.features import ledger_features, with_peer_groups
 from spendlens.operators.peers import ZSCORE_OF, spread_of
 from spendlens.streaming.job import StreamJob
 
+# Tasks aggregate their own input first, so a few partitions are enough to merge their results.
+STATE_PARTITIONS = 8
+
 
 class Monitor(StreamJob):
     """A job that stores a complete snapshot of its aggregate after every batch."""
 
     output_mode = "complete"
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A stream keeps the number of shuffle partitions that it starts with, and writes state for each in every batch.
+        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        partitions = conf.get(setting)
+        conf.set(setting, min(int(partitions), STATE_PARTITIONS))
+        try:
+            return super().start(stream, interval)
+        finally:
+            conf.set(setting, partitions)
+
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.commit("snapshots", batch, batch_no)
 
