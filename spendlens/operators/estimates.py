@@ -47,25 +47,38 @@ def estimated_cutoffs(records: DataFrame, levels: Sequence[int] = (50, 90, 95, 9
     )
 
 
+def _percentiles_at(knots: Sequence[float], count: int) -> list[dict[str, float]]:
+    """For each knot, the percentile of an amount just `before` it and of one `on` it, where equal knots count half."""
+
+    def percentile(knots_below: float) -> float:
+        return min(knots_below / _KNOTS + 0.5 / count, 1.0)
+
+    return [
+        {"before": percentile(place), "on": percentile((place + bisect_right(knots, knot)) / 2)}
+        for place, knot in enumerate(knots)
+    ]
+
+
 def _estimated_percentile(metric: str, summaries: Sequence[Row]) -> Column:
-    """Look a measure up among its group's knots: the share of knots below it, and half of those equal to it."""
-    knots, shares = [None] * len(PEER_GROUPS), [None] * len(PEER_GROUPS)
+    """Find the first of the group's knots that is not below the measure, by bisection, and read off the percentile."""
+    knots, percentiles = [None] * len(PEER_GROUPS), [None] * len(PEER_GROUPS)
     for group in summaries:
-        if group[f"{metric}_count"]:
-            values = knots[group.peer_group_no] = [*group[f"{metric}_knots"], math.inf]
-            shares[group.peer_group_no] = [
-                [min((below + up_to) / 2 / _KNOTS + 0.5 / group[f"{metric}_count"], 1) for up_to in (below, ties_end)]
-                for below, ties_end in enumerate(bisect_right(values, value) for value in values)
-            ]
+        if count := group[f"{metric}_count"]:
+            knots[group.peer_group_no] = [*group[f"{metric}_knots"], math.inf]
+            percentiles[group.peer_group_no] = _percentiles_at(knots[group.peer_group_no], count)
     own_knots = constant(knots, "array<array<double>>")[F.col("peer_group_no")]
-    own_shares = constant(shares, "array<array<array<double>>>")[F.col("peer_group_no")]
+    own_percentiles = constant(percentiles, "array<array<struct<before double, `on` double>>>")[F.col("peer_group_no")]
     amount = F.col(metric).cast("double")
-    return F.aggregate(
-        constant([2**power for power in reversed(range(_SEARCH_STEPS))], "array<int>"),
-        F.lit(0),
-        lambda below, step: F.when(own_knots[below + step - 1] < amount, below + step).otherwise(below),
-        lambda below: own_shares[below][(own_knots[below] == amount).cast("int")],
-    )
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(own_knots[place + step - 1] < amount, place + step).otherwise(place)
+
+    def read_off(place: Column) -> Column:
+        knot, found = own_knots[place], own_percentiles[place]
+        return F.when(amount == knot, found["on"]).when(amount < knot, found["before"])
+
+    steps = constant([2**power for power in reversed(range(_SEARCH_STEPS))], "array<int>")
+    return F.aggregate(steps, F.lit(0), advance, read_off)
 
 
 def estimated_scores(records: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
