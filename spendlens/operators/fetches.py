@@ -58,7 +58,9 @@ def file_records(files: DataFrame, keep: Sequence[str], *, with_header: bool = F
         return files.where(condition).select(*keep, texts).where(F.col("record_no") >= (0 if with_header else 1))
 
     is_large = F.octet_length("body") > LARGE_FILE_BYTES
-    records = records_of(~is_large).union(records_of(is_large).repartition("record_no"))
+    # With a stated number, Spark does not merge partitions by their bytes, which say little about the work ahead.
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records = records_of(~is_large).union(records_of(is_large).repartition(partitions, "record_no"))
     parsed = computed_once(records, "cells", csv_text.record_cells("record"))
     return parsed.select(*keep, F.col("record_no").cast("long"), "cells")
 

@@ -23,14 +23,9 @@ class FileIngest(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         fetches, records = use_all_cores(batch), self.table("cleaned_records")
         records.commit(clean_fetches(fetches, self.aliases), batch_no)
-        stored = records.read([batch_no]).select("file_id", "record_no", "total_spend")
-        log = (
-            with_load_status(fetches)
-            .select("file_id", "status")
-            .unionByName(stored, allowMissingColumns=True)
-            .groupBy("file_id")
-            .agg(F.max("status").alias("status"), F.count("record_no").alias("record_count"), total_of("total_spend"))
-        )
+        counts = (F.count("*").alias("record_count"), total_of("total_spend"))
+        stored = records.read([batch_no]).groupBy("file_id").agg(*counts).hint("merge")
+        log = with_load_status(fetches).select("file_id", "status").join(stored, "file_id", "left").fillna(0)
         self.table("file_log").commit(log, batch_no)
 
     def result(self) -> DataFrame:
