@@ -38,6 +38,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_columns(frame: DataFrame) -> DataFrame:
+    """`checkpoint` as a compressed Parquet table, for wide rows of which later steps read only some columns."""
+    spark = frame.sparkSession
+    path = new_work_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed DataFrame with its size."""

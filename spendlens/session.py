@@ -35,3 +35,13 @@ def limit_generated_methods(spark: SparkSession) -> None:
     setting, limit = _METHOD_LIMIT
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, limit)
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session for one job: the caller's settings with `settings` on top. The caller's session stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
