@@ -49,13 +49,6 @@ def _value_positions(value_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return value_counts.withColumn("below", F.sum("count").over(so_far) + F.expr("below - count")).drop("band")
 
 
-def amount_positions(amount_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The position of every distinct amount, given its `count`."""
-    banded = amount_counts.withColumn("band", amount_band("value"))
-    bands = band_positions(banded.groupBy(*keys, "band").agg(F.sum("count").alias("count")), keys)
-    return _value_positions(lookup_join(banded, bands.drop("count"), ["band", *keys]), keys)
-
-
 def _described_bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Band positions with the `GROUP_STATISTICS`, which are pooled from the bands to save a pass over the rows."""
     summaries = banded.groupBy(*keys, "band").agg(
@@ -102,11 +95,6 @@ def covers(place: str) -> str:
     return f"({place} > below and {place} <= below + count)"
 
 
-def average_rank_percentile() -> Column:
-    """A position's rank over the group's size, with equal values sharing the average of their ranks."""
-    return F.expr("(below + (count + 1) / 2) / total")
-
-
 def exact_quantiles(
     amounts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], max_groups: int | None = None
 ) -> DataFrame:

@@ -1,17 +1,16 @@
 """Comparing records with their peers: z-scores and exact percentiles.
 
 There are only eight peer groups and one holds most records, so a window over a group would run in a single task.
-Every statistic here is an aggregate that is joined back to the records instead.
+Moments are aggregates that are joined back to the records instead, and percentiles are ranked in small cells.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import checkpoint, measure
-from spendlens.distributed.distributions import amount_positions, average_rank_percentile
-from spendlens.distributed.joins import fits_broadcast, lookup_join, null_safe_join
+from spendlens.distributed.joins import lookup_join
+from spendlens.distributed.percentiles import with_percentiles
 from spendlens.operators.features import PEER_GROUPS
 
 PEERS = ("peer_group_no",)
@@ -72,34 +71,30 @@ def with_peer_zscores(records: DataFrame, peers: Sequence[str] = PEERS, among: D
     return zscores_from_moments(lookup_join(records, moments, peers, "left", at_most=group_count), metrics)
 
 
-def with_peer_percentiles(
+def peer_percentiles(
     records: DataFrame,
     peers: Sequence[str] = PEERS,
     metrics: Sequence[str] = tuple(PERCENTILE_OF),
-    record_key: Sequence[str] | None = None,
+    record_key: Sequence[str] = ("row_id",),
 ) -> DataFrame:
-    """Add each record's exact average-rank percentile among its peers; null where the amount is null.
+    """Each record's unique `record_key`, `peers` and exact average-rank percentiles; null where the amount is null.
 
-    Percentiles are worked out once per distinct amount, a table that stops growing long before the records do,
-    and then looked up. If that takes a shuffle per measure, repeated amounts such as zero and null are salted.
-    Name a unique `record_key` for wide records: then only their amounts make those trips, and the rest just one.
+    Each amount makes two trips: to the cell in which it is ranked, and back to its record.
     """
-    keys = [*peers, "metric_no"]
-    amounts = records.select(*peers, F.posexplode(F.array(*metrics)).alias("metric_no", "value"))
-    counts = checkpoint(amounts.groupBy(*keys, "value").count())
-    positions = amount_positions(counts.where("value is not null"), keys)
-    percentiles = measure(positions.select(*keys, "value", average_rank_percentile().alias("percentile")))
-
-    travel_light = record_key and not fits_broadcast(percentiles)
-    ranked = records.select(*record_key, *peers, *metrics) if travel_light else records
-    for metric_no, metric in enumerate(metrics):
-        of_metric = _rows_of_metric(metric_no, metric)
-        ranked = lookup_join(
-            ranked, percentiles.narrowed(of_metric), [metric, *peers], "left", key_counts=of_metric(counts)
-        )
-    return null_safe_join(records, ranked.drop(*peers, *metrics), record_key) if travel_light else ranked
-
-
-def _rows_of_metric(metric_no: int, metric: str) -> Callable[[DataFrame], DataFrame]:
-    names = {"value": metric, "percentile": PERCENTILE_OF[metric]}
-    return lambda rows: rows.where(f"metric_no = {metric_no}").drop("metric_no").withColumnsRenamed(names)
+    amounts = records.select(*record_key, *peers, F.posexplode(F.array(*metrics)).alias("metric_no", "value"))
+    max_groups = len(PEER_GROUPS) * len(metrics) if peers == PEERS else None
+    ranked = with_percentiles(amounts, [*peers, "metric_no"], record_key, max_groups)
+    picks = (f"max(if(metric_no = {no}, percentile, null)) as {PERCENTILE_OF[name]}" for no, name in enumerate(metrics))
+    groups = (f"max({column}) as {column}" for column in peers)
+    return ranked.groupBy(*record_key).agg(*map(F.expr, (*groups, *picks)))
+
+
+def with_peer_percentiles(
+    records: DataFrame,
+    peers: Sequence[str] = PEERS,
+    metrics: Sequence[str] = tuple(PERCENTILE_OF),
+    record_key: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """Add the `peer_percentiles` to records, whose other columns make one trip. The key must not be null."""
+    percentiles = peer_percentiles(records, peers, metrics, record_key).drop(*peers)
+    return records.join(percentiles.hint("shuffle_hash"), list(record_key))

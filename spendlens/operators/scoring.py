@@ -34,11 +34,11 @@ def score(
     records: DataFrame,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     peers: Sequence[str] = PEERS,
-    record_key: Sequence[str] | None = None,
+    record_key: Sequence[str] = ("row_id",),
 ) -> DataFrame:
     """The full analytics table: each record with its z-scores, percentiles, flags, priority and explanation.
 
-    Peers are the records with equal `peers` columns. A unique `record_key` saves shuffling wide records repeatedly.
+    Peers are the records with equal `peers` columns. `record_key` must be unique and never null.
     """
     ranked = with_peer_percentiles(records, peers, record_key=record_key)
     return with_explanations(with_flags(with_peer_zscores(ranked, peers, among=records), thresholds))
@@ -78,5 +78,6 @@ def score_within_years(records: DataFrame, thresholds: Thresholds = DEFAULT_THRE
 
     Budgets rise over time, so pooling the years pushes recent records to the top of every percentile.
     """
-    pooled = flag(records, thresholds).select(*records.columns, F.col("risk_priority").alias("pooled_priority"))
+    flagged = flag(records, thresholds, reusable=True)
+    pooled = flagged.select(*records.columns, F.col("risk_priority").alias("pooled_priority"))
     return score(pooled, thresholds, peers=(*PEERS, "financial_year"))

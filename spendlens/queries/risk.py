@@ -18,8 +18,7 @@ _VERDICT = (*FLAGS, "risk_flag_count", "risk_priority")
 
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's exact percentile in its peer group for total, travel and uncapped spend."""
-    amounts = inputs.featured(spark, data_dir).select("row_id", *peers.PEERS, *peers.PERCENTILE_OF)
-    return peers.with_peer_percentiles(amounts).select("row_id", peer_group_label(), *_PERCENTILES)
+    return peers.peer_percentiles(inputs.featured(spark, data_dir)).select("row_id", peer_group_label(), *_PERCENTILES)
 
 
 def peer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
