@@ -85,16 +85,21 @@ def _reworded(drafts: DataFrame, make_writer: WriterFactory) -> DataFrame:
 
     wording = F.col("wording")
     faithful = (F.trim(wording) != "") & (F.size(F.array_except(figures("wording"), figures("briefing"))) == 0)
-    accepted = F.when(faithful & ~wording.rlike(rf"(?i)\b({_ALLEGATIONS})"), wording).otherwise(F.col("briefing"))
+    accepted = faithful & ~wording.rlike(rf"(?i)\b({_ALLEGATIONS})")
     worded = drafts.withColumn("wording", reword.asNondeterministic()("briefing"))
-    return worded.withColumn("briefing", accepted).drop("wording")
+    judged = worded.withColumn("worded_by", F.when(accepted, "model").otherwise(F.col("worded_by")))
+    return judged.withColumn("briefing", F.expr("if(worded_by = 'model', wording, briefing)")).drop("wording")
 
 
 def briefings(flagged: DataFrame, make_writer: WriterFactory | None = None) -> DataFrame:
-    """A `briefing` for each High priority record. It always ends by saying that flags are not findings."""
+    """A `briefing` for each High priority record, `worded_by` a 'model' or a 'template'.
+
+    It always ends by saying that flags are not findings.
+    """
     high = _with_largest_departure(with_expected_spend(only_priorities(flagged, "High"), fit_on=flagged), flagged)
     drafts = with_explanations(high).select(
         "row_id", "mp_name", "financial_year", "peer_group", "risk_flag_count", _draft().alias("briefing")
     )
+    drafts = drafts.withColumn("worded_by", F.lit("template"))
     worded = _reworded(drafts, make_writer) if make_writer else drafts
     return worded.withColumn("briefing", F.concat_ws(" ", "briefing", F.lit(CAUTION)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.models.anomaly import with_anomaly_scores
-from spendlens.models.briefings import briefings
+from spendlens.models.briefings import WriterFactory, briefings
 from spendlens.models.expected_spend import IS_USABLE, with_expected_spend
 from spendlens.models.follow_up import follow_up_probabilities
 from spendlens.models.peer_clusters import budget_clusters
@@ -33,6 +33,6 @@ def spend_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_anomaly_scores(inputs.featured(spark, data_dir)).select("row_id", "peer_group", "anomaly_score")
 
 
-def narrative_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short briefing on each High priority record."""
-    return briefings(inputs.flagged(spark, data_dir))
+def narrative_summaries(spark: SparkSession, data_dir: str, make_writer: WriterFactory | None = None) -> DataFrame:
+    """A short briefing on each High priority record, worded by the language model of `make_writer` or a template."""
+    return briefings(inputs.flagged(spark, data_dir), make_writer)

@@ -157,3 +157,9 @@ def test_a_rewording_is_used_only_if_it_is_faithful(three_records, wording, acce
     (row,) = rows_of(briefings(three_records, lambda: lambda drafts: [wording] * len(drafts)))
     assert row["briefing"].startswith(wording if accepted else "The undated record")
     assert row["briefing"].endswith(CAUTION)
+    assert row["worded_by"] == ("model" if accepted else "template")
+
+
+def test_the_query_hands_its_drafts_to_a_given_writer(spark, odd_dir):
+    rows = rows_of(learning.narrative_summaries(spark, odd_dir, lambda: lambda drafts: ["Worth a look."] * len(drafts)))
+    assert {(row["briefing"], row["worded_by"]) for row in rows} == {(f"Worth a look. {CAUTION}", "model")}
