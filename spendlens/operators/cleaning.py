@@ -14,6 +14,7 @@ from spendlens.functions.text import WHITE_SPACE, column_key, identifier, trim_w
 from spendlens.functions.urls import year_in_path, year_in_url
 from spendlens.operators.features import (
     AFFIRMED_LONDON_PATTERN,
+    LONDON_AS_WORD,
     LONDON_PATTERN,
     with_derived_remaining,
     with_indicators,
@@ -32,6 +33,9 @@ from spendlens.schema import (
     spend_of,
 )
 
+# Nearly all money cells look like this, and can have no problem.
+_USUAL_AMOUNT = r"\A£?[0-9][0-9,]{0,13}+(?:\.[0-9]++)?\z"
+
 
 def with_seat_fallback(fields: DataFrame) -> DataFrame:
     """Give a record without a constituency its previous one, if the table has both fields."""
@@ -119,16 +123,21 @@ def with_amounts(fields: DataFrame) -> DataFrame:
 
 
 def clean_fields(
-    fields: DataFrame, *, derive_remaining: bool = False, london_pattern: str = LONDON_PATTERN
+    fields: DataFrame,
+    *,
+    derive_remaining: bool = False,
+    london_pattern: str = LONDON_PATTERN,
+    reasons: Sequence[str] = ("office_budget_reason",),
 ) -> DataFrame:
     """Clean standard text fields: amounts, identity, totals and entitlement indicators.
 
     `derive_remaining` fills missing remaining budgets with budget minus spend; by default they stay as published.
+    A record is in London if `london_pattern` occurs in one of the columns `reasons`.
     """
     records = with_identity(with_amounts(fields))
     if derive_remaining:
         records = with_derived_remaining(records).drop("derived_count")
-    return with_indicators(with_totals(records), london_pattern)
+    return with_indicators(with_totals(records), london_pattern, reasons)
 
 
 def money_cells(fields: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -137,27 +146,46 @@ def money_cells(fields: DataFrame, ids: Sequence[str]) -> DataFrame:
     return cells.where("raw_text is not null").withColumn("amount", parse_amount(F.col("raw_text")))
 
 
-def doubtful_amounts(cells: DataFrame) -> DataFrame:
-    """The `money_cells` that could not be read or may have been misread, with the `problem`."""
-    text, amount = F.col("raw_text"), F.col("amount")
+def _problem(text: Column, amount: Column) -> Column:
+    """What may have gone wrong in reading an amount from its text; null if nothing."""
     says_no_amount = text.rlike(rf"(?i)\A{WHITE_SPACE}*+(?:n/a|uncapped)?{WHITE_SPACE}*+\z")
     sign_before_digits = text.rlike("\\A[^0-9]*?[-(\N{MINUS SIGN}]")
     digit_after_number = text.rlike(f"{UP_TO_NUMBER}[^0-9]*+[0-9]")
-    problem = (
+    return (
         F.when(amount.isNull(), F.when(~says_no_amount, "unreadable"))
         .when(sign_before_digits & (amount > 0), "sign_lost")
         .when(digit_after_number, "extra_number")
     )
-    return computed_once(cells, "problem", problem).where("problem is not null")
+
+
+def doubtful_amounts(cells: DataFrame) -> DataFrame:
+    """The `money_cells` that could not be read or may have been misread, with the `problem`."""
+    return computed_once(cells, "problem", _problem(F.col("raw_text"), F.col("amount"))).where("problem is not null")
+
+
+def with_doubtful_amounts(fields: DataFrame) -> DataFrame:
+    """Add each record's `doubtful_amounts` as a list of `field_name`, `raw_text` and `problem`, ordered by field."""
+    cells = ", ".join(f"struct('{field}' as field_name, {field} as raw_text)" for field in sorted(MONEY_FIELDS))
+    unusual = F.filter(F.expr(f"array({cells})"), lambda cell: ~cell.raw_text.rlike(_USUAL_AMOUNT))
+    judged = F.transform(
+        unusual, lambda cell: cell.withField("problem", _problem(cell.raw_text, parse_amount(cell.raw_text)))
+    )
+    doubtful = F.filter(judged, lambda cell: cell.problem.isNotNull())
+    return with_text_fields(fields, MONEY_FIELDS).withColumn("doubtful_amounts", doubtful)
 
 
 def doubtful_london_status(fields: DataFrame) -> DataFrame:
     """Rows that the plain search for 'london' probably puts among the wrong peers, with the `doubt`.
 
-    Either every mention is a denial such as 'Non-London', or the only real one stands under a repeat of the reason
-    header, which belongs to no known field and is not searched.
+    Either every mention is a denial such as 'Not a London seat' or lies within a word such as 'Londonderry', or the
+    only real one stands in another reason than the office budget's, which is not searched.
     """
     reasons = [name for name in fields.columns if re.fullmatch(r".*_budget_reason|reason_for_budget_set_\d+", name)]
     affirmed = F.concat_ws(";", *reasons).rlike(AFFIRMED_LONDON_PATTERN)
-    doubtful = with_indicators(fields.drop(*MONEY_FIELDS)).where(F.col("is_london_group") != affirmed)
-    return doubtful.withColumn("doubt", F.expr("if(is_london_group, 'only_denied', 'only_in_later_reason')"))
+    doubt = (
+        F.when(~F.col("is_london_group"), "only_in_later_reason")
+        .when(F.col("office_budget_reason").rlike(LONDON_AS_WORD), "only_denied")
+        .otherwise("only_within_a_word")
+    )
+    placed = with_indicators(fields.drop(*MONEY_FIELDS), reasons=["office_budget_reason"])
+    return placed.where(F.col("is_london_group") != affirmed).withColumn("doubt", doubt)

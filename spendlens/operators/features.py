@@ -31,9 +31,13 @@ PEER_TRAITS = {
 }
 PEER_GROUPS = tuple("|".join(labels) for labels in product(*(trait[1:] for trait in PEER_TRAITS.values())))
 
-# By default any mention in a budget's reason counts, 'Non-London' included. The stricter pattern skips denials.
+# By default any mention in a budget's reason counts, 'Non-London' included.
 LONDON_PATTERN = "(?i)london"
-AFFIRMED_LONDON_PATTERN = "(?i)(?<!(?:non|not|not in|outside|outside of)[ -])london"
+# The stricter pattern wants the whole word, with no denial before it in its clause.
+LONDON_AS_WORD = r"(?i)\blondon\b"
+_DENIAL = r"\b(?:no|non|not|never|outside|outwith|beyond|except|excluding)\b"
+_CLAUSE_ENDS = r".,;:()\n"
+AFFIRMED_LONDON_PATTERN = rf"(?i)(?:\A|[{_CLAUSE_ENDS}])(?:(?!{_DENIAL})[^{_CLAUSE_ENDS}])*?{LONDON_AS_WORD}"
 
 
 def with_all_money_fields(records: DataFrame) -> DataFrame:
@@ -77,20 +81,26 @@ def with_derived_remaining(records: DataFrame) -> DataFrame:
     return records.withColumns({**filled, "derived_count": derived_count})
 
 
-def with_indicators(records: DataFrame, london_pattern: str = LONDON_PATTERN) -> DataFrame:
-    """Add the three entitlement indicators. A null or absent input counts as no."""
+def with_indicators(
+    records: DataFrame, london_pattern: str = LONDON_PATTERN, reasons: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the three entitlement indicators. A null or absent input counts as no.
+
+    London is searched for in the columns `reasons`, by default in every budget's reason.
+    """
     present = records.columns
 
     def any_positive(*fields: str) -> Column:
         tests = " or ".join(f"{field} > 0" for field in fields if field in present)
         return F.expr(f"coalesce({tests or 'false'}, false)")
 
-    reasons = [identifier(column) for column in present if column.endswith("_budget_reason")]
+    reasons = reasons or [column for column in present if column.endswith("_budget_reason")]
+    searched = [identifier(column) for column in reasons if column in present]
     return records.withColumns(
         {
             "has_accommodation_budget": any_positive("accommodation_budget"),
             "has_startup_budget": any_positive("startup_budget", "startup_spend"),
-            "is_london_group": F.concat_ws(" ", *reasons).rlike(london_pattern),
+            "is_london_group": F.concat_ws(" ", *searched).rlike(london_pattern),
         }
     )
 

@@ -4,7 +4,12 @@ WITH mentions AS (
         lower(concat_ws(';', *COLUMNS('^reason_for_budget_set'))) AS reasons
     FROM raw_returns
 )
-SELECT * EXCLUDE (reasons), if(is_london_group, 'only_denied', 'only_in_later_reason') AS doubt
+SELECT * EXCLUDE (reasons),
+    CASE WHEN NOT is_london_group THEN 'only_in_later_reason'
+        WHEN regexp_matches(lower(office_budget_reason), '\blondon\b') THEN 'only_denied'
+        ELSE 'only_within_a_word' END AS doubt
 FROM mentions
-WHERE is_london_group
-    <> contains(regexp_replace(reasons, '(non|not in|not|outside of|outside)[ -]london', '', 'g'), 'london')
+WHERE is_london_group <> regexp_matches(
+    regexp_replace(reasons, '\b(no|non|not|never|outside|outwith|beyond|except|excluding)\b[^.,;:()\n]*', '', 'g'),
+    '\blondon\b'
+)

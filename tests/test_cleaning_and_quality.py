@@ -3,7 +3,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from spendlens.operators.cleaning import clean_fields, standard_fields, with_year_source
+from spendlens.operators.cleaning import clean_fields, doubtful_london_status, standard_fields, with_year_source
 from spendlens.operators.features import AFFIRMED_LONDON_PATTERN
 from spendlens.operators.quality import missing_field_alerts, quality_report
 from spendlens.queries.records import clean_returns
@@ -77,10 +77,22 @@ def test_the_search_for_london_can_be_widened_and_tightened(spark):
     raw = frame(spark, "row_id int, `Reason for budget set` string, `Reason for budget set.1` string", rows)
     assert column_of(clean_fields(standard_fields(raw)), "is_london_group") == [True, False]
     aliases = {"reason_for_budget_set": "office_budget_reason", "reason_for_budget_set_1": "staffing_budget_reason"}
-    stricter = clean_fields(standard_fields(raw, aliases), london_pattern=AFFIRMED_LONDON_PATTERN)
+    fields = standard_fields(raw, aliases)
+    assert column_of(clean_fields(fields), "is_london_group") == [True, False]
+    stricter = clean_fields(fields, london_pattern=AFFIRMED_LONDON_PATTERN, reasons=list(aliases.values()))
     assert column_of(stricter, "is_london_group") == [False, True]
 
 
+def test_denials_and_longer_words_make_a_london_status_doubtful(spark):
+    denied = ["Non-London", "Non–London", "Outside Greater London", "Not a London seat", "x" * 50_000 + " not in London"]
+    sound = ["London", "Greater LONDON area", "Not a new member; London seat", "London, not rural", "Rural", None]
+    rows = [(reason, None) for reason in (*denied, *sound, "Londonderry")] + [("Standard", "London weighting")]
+    fields = frame(spark, "office_budget_reason string, staffing_budget_reason string", rows)
+    doubts = {row["office_budget_reason"]: row["doubt"] for row in rows_of(doubtful_london_status(fields))}
+    others = {"Londonderry": "only_within_a_word", "Standard": "only_in_later_reason"}
+    assert doubts == dict.fromkeys(denied, "only_denied") | others
+
+
 def test_the_stored_table_keeps_unknown_columns_and_tolerates_missing_ones(spark, tmp_path):
     raw = frame(spark, "return_id long, notes string, staffing_spend string", [(1, " a ", "7")])
     raw.write.parquet(table_path(tmp_path, "raw_returns"))
