@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.operators.restatements import priority_changes, record_history, yearly_impact
+from spendlens.operators.worklist import open_work
 from spendlens.plans.ledger_store import LedgerStore
 from spendlens.queries import inputs
+from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 from spendlens.sources.tables import read_table, store_table
 
 
@@ -31,3 +33,9 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_after_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose priority changes once the corrections are applied, and why."""
     return priority_changes(inputs.ledger(spark, data_dir), read_table(spark, data_dir, "restatements"))
+
+
+def audit_worklist(spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The corrected records that still need a reviewer, given the decisions in `review_outcomes`, in queue order."""
+    changes, outcomes = (read_table(spark, data_dir, name) for name in ("restatements", "review_outcomes"))
+    return open_work(inputs.ledger(spark, data_dir), changes, outcomes, thresholds)
