@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from spendlens.plans.audit import audit_csv_folder, run_audit
 from spendlens.plans.dashboard import publish_dashboard
@@ -21,7 +22,10 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", help="run the whole audit and print the paths of its outputs")
     audit.add_argument("input_dir", help="folder with the tables index_pages and fetched_files")
     audit.add_argument("output_dir")
-    audit.add_argument("--csv-files", action="store_true", help="input_dir holds downloaded CSV files instead")
+    kind = audit.add_mutually_exclusive_group()
+    kind.add_argument("--evidence", action="store_true", help="also quote every record from its archived file")
+    kind.add_argument("--csv-files", action="store_true", help="input_dir holds downloaded CSV files instead")
+    audit.add_argument("--fallback-encoding", help="for downloaded files that are not UTF-8; by default they are skipped")
     audit.add_argument("--derive-remaining", action="store_true", help="fill missing remaining budgets")
     for limit in fields(Thresholds):
         option = f"--{limit.name.replace('_', '-')}"
@@ -45,7 +49,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _audit(options: argparse.Namespace) -> None:
     thresholds = Thresholds(**{limit.name: getattr(options, limit.name) for limit in fields(Thresholds)})
-    audit = audit_csv_folder if options.csv_files else run_audit
+    if options.csv_files:
+        audit = partial(audit_csv_folder, fallback_encoding=options.fallback_encoding)
+    else:
+        audit = partial(run_audit, with_evidence=options.evidence)
     spark = build_session()
     paths = audit(spark, options.input_dir, options.output_dir, thresholds, derive_remaining=options.derive_remaining)
     print(json.dumps(paths, indent=2))

@@ -8,6 +8,7 @@ matched, which keeps the work linear in the length of the file.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spendlens.functions.evaluation import let
 from spendlens.functions.text import BYTE_ORDER_MARK
 
 # Cell texts that stand for a missing value.
@@ -60,12 +61,58 @@ def record_texts(body: str) -> Column:
     return F.expr(f"regexp_extract_all({body}, r'{_NEXT_RECORD}')")
 
 
+def record_lines(body: str) -> Column:
+    """The line, from 1, on which each of a file's `record_texts` starts. Every LF, CRLF or lone CR ends a line."""
+
+    def breaks(text: str) -> str:
+        return rf"regexp_count({text}, r'\r\n?|\n')"
+
+    # One false for each line break and one true for each record, in the order of the file.
+    before, within = f"{breaks('passed')} - {breaks('record')}", breaks("record")
+    events = f"""flatten(zip_with(
+        regexp_extract_all({body}, r'{_NEXT_RECORD}', 0),
+        regexp_extract_all({body}, r'{_NEXT_RECORD}'),
+        (passed, record) -> concat(array_repeat(false, {before}), array(true), array_repeat(false, {within}))))"""
+    places = f"array_compact(transform({events}, (is_record, place) -> if(is_record, place, null)))"
+    return F.expr(f"transform({places}, (place, records_before) -> place - records_before + 1L)")
+
+
 def record_cells(record: str) -> Column:
     """The fields of one record, with null for every marker of a missing value."""
     return F.expr(f"transform({_fields(record)}, cell -> if(cell in {NULL_MARKERS}, null, cell))")
 
 
+def label_places(labels: str) -> str:
+    """SQL for each distinct `label` of an array of texts, in code-point order, with the `places` at which it stands.
+
+    It sorts once, so that a header of many thousand fields takes no quadratic time.
+    """
+    ordered = f"sort_array(transform({labels}, (text, at) -> struct(text as label, at as place)))"
+    firsts = "array_compact(transform(ordered, (one, at) -> if(one.label = get(ordered, at - 1).label, null, at)))"
+    run = "sequence(first, coalesce(get(firsts, run + 1), size(ordered)) - 1)"
+    group = f"struct(ordered[first].label as label, transform({run}, at -> ordered[at].place) as places)"
+    return let("ordered", ordered, let("firsts", firsts, f"transform(firsts, (first, run) -> {group})"))
+
+
+def _renamed(headers: str, groups: str, new_names: str) -> Column:
+    """Give the headers at each `same.places` of the `groups` their `new_names`. Places beyond the headers are dropped."""
+    named = f"flatten(transform({groups}, same -> zip_with(same.places, {new_names}, (at, name) -> struct(at, name))))"
+    in_order = f"sort_array(filter({named}, one -> one.at < size({headers}))).name"
+    return F.expr(f"if(size(array_distinct({headers})) = size({headers}), {headers}, {in_order})")
+
+
+_NUMBERED = "transform(sequence(1, size(same.places)), number -> concat(same.label, '.', number))"
+
+
 def number_repeats(headers: str) -> Column:
     """Append '.1', '.2' and so on to the second, third and later occurrence of a header."""
-    earlier = f"place - size(array_remove(slice({headers}, 1, place), header))"
-    return F.expr(f"transform({headers}, (header, place) -> if({earlier} = 0, header, concat(header, '.', {earlier})))")
+    return _renamed(headers, label_places(headers), f"array_prepend({_NUMBERED}, same.label)")
+
+
+def unique_headers(headers: str) -> Column:
+    """As `number_repeats`, but passing over the names that other headers have: A, A, A.1 become A, A.2, A.1."""
+    # A header that ends in a number joins the group of its stem a second time, at a place beyond the headers.
+    stems = rf"transform({headers}, header -> regexp_replace(header, r'\.[0-9]++\z', ''))"
+    taken = f"transform(same.places, at -> {headers}[at % size({headers})])"
+    free = f"array_prepend(array_except({_NUMBERED}, {taken}), same.label)"
+    return _renamed(headers, label_places(f"concat({headers}, {stems})"), free)

@@ -11,3 +11,8 @@ def computed_once(rows: DataFrame, name: str, value: Column | None = None) -> Da
     does not look behind a generator. The price is that the column is computed even if nothing uses it.
     """
     return rows.withColumn(name, F.explode(F.array(name if value is None else value)))
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for the SQL `value`, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -21,16 +21,21 @@ LARGE_FILE_BYTES = 1 << 20
 _SUCCEEDED = "(http_status <=> 200 and body is not null)"
 
 
+def with_header_texts(files: DataFrame) -> DataFrame:
+    return files.withColumn("header_texts", csv_text.header_texts("body"))
+
+
 def with_load_status(fetches: DataFrame) -> DataFrame:
     """Add `header_texts`, and a `status` that says whether the file loads as a whole or why it does not."""
     status = (
         F.when(~F.expr(_SUCCEEDED), "not_fetched")
+        .when(~F.is_valid_utf8("body"), "not_utf8")
         .when(csv_text.is_blank("body"), "empty")
         .when(csv_text.fits_header("body", "header_texts"), LOADED)
         .when(csv_text.closes_quotes("body"), "long_row")
         .otherwise("open_quote")
     )
-    return computed_once(fetches.withColumn("header_texts", csv_text.header_texts("body")), "status", status)
+    return computed_once(with_header_texts(fetches), "status", status)
 
 
 def only_loaded(files: DataFrame) -> DataFrame:
@@ -65,6 +70,13 @@ def file_records(files: DataFrame, keep: Sequence[str], *, with_header: bool = F
     return parsed.select(*keep, F.col("record_no").cast("long"), "cells")
 
 
+def printed_records(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per record of loaded files: its `record_no`, the `line_no` on which it starts and its `record_text`."""
+    printed = F.arrays_zip(csv_text.record_lines("body").alias("line_no"), csv_text.record_texts("body").alias("text"))
+    records = files.select(*keep, F.posexplode(printed).alias("place", "printed")).where("place > 0")
+    return records.selectExpr(*keep, "bigint(place) as record_no", "printed.line_no", "printed.text as record_text")
+
+
 def load_report(fetches: DataFrame) -> DataFrame:
     """The fetches without their bodies, each with its `status` and, if it loads, its numbers of columns and records."""
     loaded = F.col("status") == LOADED
@@ -75,9 +87,22 @@ def load_report(fetches: DataFrame) -> DataFrame:
     return with_load_status(fetches).withColumns(counts).drop("body", "header_texts")
 
 
-def latest_successful_fetches(fetches: DataFrame) -> DataFrame:
-    """Each URL's latest fetch that returned a body, whether or not that body loads."""
-    return greatest_rows(fetches.where(_SUCCEEDED), ["source_url"], FETCH_ORDER)
+def chosen_fetches(fetches: DataFrame) -> DataFrame:
+    """Each URL's `attempt_count`, with the time and id of its latest fetch that returned a body, if any did."""
+    success = F.when(F.expr(_SUCCEEDED), F.struct(*FETCH_ORDER))
+    attempts = computed_once(fetches, "success", success).groupBy("source_url")
+    chosen = attempts.agg(F.count("*").alias("attempt_count"), F.max("success").alias("latest"))
+    return chosen.select("source_url", "attempt_count", "latest.*")
+
+
+def link_state() -> Column:
+    """How far a link got, from the `status` of its chosen fetch, which is null if nobody tried to fetch it."""
+    return (
+        F.when(F.col("status").isNull(), "never_fetched")
+        .when(F.col("status") == "not_fetched", "failed")
+        .when(F.col("status") != LOADED, "rejected")
+        .otherwise(LOADED)
+    )
 
 
 def download_coverage(links: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -88,13 +113,7 @@ def download_coverage(links: DataFrame, fetches: DataFrame) -> DataFrame:
         [F.col("status") != "not_fetched", *FETCH_ORDER],
         F.count("*").alias("attempt_count"),
     )
-    state = (
-        F.when(F.col("linked").isNull(), "unlinked")
-        .when(F.col("status").isNull(), "never_fetched")
-        .when(F.col("status") == "not_fetched", "failed")
-        .when(F.col("status") != LOADED, "rejected")
-        .otherwise(LOADED)
-    )
+    state = F.when(F.col("linked").isNull(), "unlinked").otherwise(link_state())
     return attempts.join(links.select("source_url", F.lit(True).alias("linked")), "source_url", "full").select(
         "source_url",
         F.expr("coalesce(attempt_count, 0) as attempt_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import exceptions, overview, profiles, quality, queue
 from spendlens.operators.windows import in_every_window
-from spendlens.sources.csv_tables import publish_all, published_csv
+from spendlens.sources.csv_tables import load_all, publish_all
 from spendlens.sources.tables import store_table
 
 
@@ -32,8 +32,8 @@ def publish_dashboard(spark: SparkSession, audit_dir: str, output_dir: str) -> d
 
     The scored records are stored there as `drill_down_records`, in Parquet, so that readers take only what they need.
     """
-    scored, report = (published_csv(spark, audit_dir, name) for name in ("scored_records", "quality_report"))
+    scored, report = load_all(spark, audit_dir, {"scored_records": None, "quality_report": None}).values()
     if not (scored.columns and report.columns):
         raise FileNotFoundError(f"No audit has been published in {audit_dir}")
     scored = store_table(scored, output_dir, "drill_down_records")
-    return publish_all(dashboard_tables(scored, report), output_dir)
+    return publish_all(spark, dashboard_tables(scored, report), output_dir)

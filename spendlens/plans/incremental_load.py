@@ -3,53 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.distributed.checkpoints import measure
+from spendlens.distributed.checkpoints import checkpoint, measure
 from spendlens.distributed.joins import broadcast_if_small, lookup_join
 from spendlens.distributed.ordering import greatest_rows
 from spendlens.operators.cleaning import clean_fields, with_text_fields
-from spendlens.operators.fetches import FETCH_ORDER, loaded_files, only_loaded, with_load_status
-from spendlens.operators.layouts import standard_records
+from spendlens.operators.fetches import FETCH_ORDER, only_loaded, with_header_texts, with_load_status
+from spendlens.operators.layouts import whole_records, with_layouts
 from spendlens.sources.filesystem import child
-from spendlens.sources.versioned import VersionedTable
+from spendlens.sources.versioned import BatchTable, VersionedTable
 
 _LOGGED = ("source_url", *FETCH_ORDER, "status")
 
 
-def clean_fetches(fetches: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The cleaned records of the fetches that load, each with its `file_id`, `source_url` and `record_no`."""
-    return clean_fields(with_text_fields(standard_records(loaded_files(fetches), aliases, ["file_id", "source_url"])))
+def clean_files(files: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The cleaned records of loaded files, each with its `file_id`, `source_url`, `record_no` and `other_fields`."""
+    records = whole_records(with_layouts(files, aliases), ["file_id", "source_url"])
+    return clean_fields(with_text_fields(records.drop("cells")))
+
+
+def _unreplaced(records: DataFrame, log: DataFrame) -> DataFrame:
+    replaced = log.selectExpr("replaces_file_id as file_id", "true as replaced").dropna()
+    return lookup_join(records, replaced, ["file_id"], "left").where("replaced is null").drop("replaced")
 
 
 class CleanedFileStore:
     """The cleaned records of every URL's latest readable file, and a log of all fetches handled.
 
     A run commits its records together with its part of the log, which also names the files that they replace. So a
-    republished file's records switch all at once, and a run that stops early has changed nothing.
+    republished file's records switch all at once, and a run that stops early has changed nothing. Replaced records
+    are left behind when runs are folded together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._runs = VersionedTable(spark, child(folder, "load_runs"))
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 16):
+        self._runs = BatchTable(VersionedTable(spark, child(folder, "load_runs")), fan_in=fan_in)
 
     def load(self, fetches: DataFrame, aliases: DataFrame) -> None:
-        """Handle those of the fetches that no earlier run has."""
-        log = self.log() if self._runs.versions() else None
-        new = fetches if log is None else fetches.join(log.select("file_id"), "file_id", "left_anti")
-        handled = measure(with_load_status(new).select(*_LOGGED))
-        if log is not None and not handled.row_count:
-            return
-
-        known = handled.frame.withColumn("is_new", F.lit(True))
+        """Handle those of the fetches that no earlier run has. Their ids alone say which, so no old body is moved."""
+        stored = self._runs.table
+        run = len(stored.versions())
+        log = self.log() if run else None
+        if log is not None:
+            new_ids = measure(fetches.select("file_id").join(log.select("file_id"), "file_id", "left_anti"))
+            if not new_ids.row_count:
+                return
+            # Ids mostly rise with time, so their range lets the scan skip the files of earlier runs.
+            in_range = F.col("file_id").between(*new_ids.frame.agg(F.min("file_id"), F.max("file_id")).first())
+            fetches = fetches.where(in_range).join(broadcast_if_small(new_ids), "file_id", "left_semi")
+        handled = checkpoint(with_load_status(fetches).select(*_LOGGED))
+
+        known = handled.withColumn("is_new", F.lit(True))
         if log is not None:
             known = known.unionByName(log.select(*_LOGGED, F.lit(False).alias("is_new")))
         current_before = F.max(F.when(~F.col("is_new"), F.struct(*FETCH_ORDER)))["file_id"].alias("replaces_file_id")
         latest = greatest_rows(only_loaded(known), ["source_url"], FETCH_ORDER, current_before)
         taken = broadcast_if_small(measure(latest.where("is_new").select("file_id", "replaces_file_id")))
 
+        records = clean_files(with_header_texts(fetches.join(taken, "file_id", "left_semi")), aliases)
+        entries = handled.join(taken, "file_id", "left")
+        if earlier := self._runs.taken_in_by(run):
+            entries = entries.unionByName(stored.read(earlier, "log"))
+            records = records.unionByName(_unreplaced(stored.read(earlier, "records"), entries))
+
         def write(folder: str) -> None:
-            clean_fetches(fetches.join(taken, "file_id", "left_semi"), aliases).write.parquet(child(folder, "records"))
-            handled.frame.join(taken, "file_id", "left").write.parquet(child(folder, "log"))
+            records.write.parquet(child(folder, "records"))
+            entries.write.parquet(child(folder, "log"))
 
-        self._runs.commit_with(write)
+        stored.commit_with(write, run)
 
     def backfill(self, fetches: DataFrame, aliases: DataFrame, runs: int) -> None:
         """Work through a backlog in several runs, by equal spans of fetch time, so that a stop loses only one span."""
@@ -65,7 +84,5 @@ class CleanedFileStore:
 
     def records(self) -> DataFrame:
         """The cleaned table as of the last completed run."""
-        runs = self._runs.versions()
-        replaced = self._runs.read(runs, "log").selectExpr("replaces_file_id as file_id", "true as replaced").dropna()
-        marked = lookup_join(self._runs.read(runs, "records"), replaced, ["file_id"], "left")
-        return marked.where("replaced is null").drop("replaced")
+        runs = self._runs.current_versions()
+        return _unreplaced(*(self._runs.table.read(runs, part) for part in ("records", "log")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators.restatements import as_originals, invalid_changes, live_records, merge_changes, winning_changes
 from spendlens.sources.filesystem import child
-from spendlens.sources.versioned import VersionedTable
+from spendlens.sources.versioned import BatchTable, VersionedTable
 
 
 class LedgerStore:
@@ -18,7 +18,7 @@ class LedgerStore:
     def __init__(self, spark: SparkSession, folder: str, rewrite_at: float = 0.05):
         self._ledger = VersionedTable(spark, child(folder, "ledger"))
         self._pending = VersionedTable(spark, child(folder, "pending_changes"))
-        self._quarantine = VersionedTable(spark, child(folder, "quarantine"))
+        self._quarantine = BatchTable(VersionedTable(spark, child(folder, "quarantine")))
         self._rewrite_at = rewrite_at
 
     def create(self, ledger: DataFrame) -> None:
@@ -28,9 +28,9 @@ class LedgerStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply a feed of changes, and quarantine its invalid ones unless they are there already."""
         invalid = invalid_changes(changes).distinct()
-        if self._quarantine.versions():
+        if self._quarantine.current_versions():
             invalid = invalid.join(self.quarantine().select("change_id"), "change_id", "left_anti")
-        self._quarantine.commit(invalid)
+        self._quarantine.add(invalid)
 
         if self._pending.versions():
             changes = changes.unionByName(self._pending.latest())

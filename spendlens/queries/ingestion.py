@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.operators import fetches, layouts, links
-from spendlens.plans.audit import run_audit
+from spendlens.plans.audit import control_totals, run_audit
 from spendlens.plans.incremental_load import CleanedFileStore
 from spendlens.plans.ingest import ingest
 from spendlens.queries import inputs
-from spendlens.schema import LINEAGE_FIELDS, TOTALS
-from spendlens.session import limit_generated_methods
+from spendlens.schema import CLEANED_FIELDS, LINEAGE_FIELDS, TOTALS
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 from spendlens.sources.csv_tables import load_csv
 from spendlens.sources.tables import read_table
@@ -24,11 +23,34 @@ def audit_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Run the whole audit and return its review queue as published."""
-    limit_generated_methods(spark)
     paths = run_audit(spark, data_dir, output_dir or new_work_folder(spark, "audit"), thresholds)
     return load_csv(spark, paths["review_queue"])
 
 
+def audit_cleaned_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole audit and return its cleaned table as published, with the cells of unknown columns."""
+    paths = run_audit(spark, data_dir, output_dir or new_work_folder(spark, "audit"))
+    shown = dict.fromkeys(("source_url", "record_no", *CLEANED_FIELDS, "other_fields"))
+    return load_csv(spark, paths["cleaned_records"]).select(*shown)
+
+
+def audit_evidence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Run the whole audit and trace each queued record to its archived file, printed line and doubtful amounts."""
+    paths = run_audit(spark, data_dir, output_dir or new_work_folder(spark, "audit"), thresholds, with_evidence=True)
+    return load_csv(spark, paths["evidence"])
+
+
+def audit_publication(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Run the whole audit and return the place and control totals of each main output, read from its files."""
+    output_dir = output_dir or new_work_folder(spark, "audit")
+    run_audit(spark, data_dir, output_dir, thresholds)
+    return control_totals(spark, output_dir)
+
+
 def ingest_publications(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive and stack the linked files, and return every filled cell of the raw table with its origin."""
     pages, files = (read_table(spark, data_dir, name) for name in ("index_pages", "fetched_files"))

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators.cleaning import clean_fields, standard_fields
 from spendlens.operators.features import ledger_features
 from spendlens.operators.scoring import flag
-from spendlens.session import limit_generated_methods
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
 from spendlens.sources.tables import read_table, use_all_cores
 
 
 def fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    limit_generated_methods(spark)
     return use_all_cores(read_table(spark, data_dir, "fetched_files"))
 
 
@@ -20,7 +18,6 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    limit_generated_methods(spark)
     return standard_fields(read_table(spark, data_dir, "raw_returns"))
 
 
@@ -29,7 +26,6 @@ def cleaned_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    limit_generated_methods(spark)
     return read_table(spark, data_dir, "spend_ledger")
 
 

@@ -48,6 +48,11 @@ TOTALS = ("total_spend", "total_budget", "total_remaining_budget", "uncapped_spe
 INDICATORS = ("has_accommodation_budget", "has_startup_budget", "is_london_group")
 UTILISATIONS = (*map(utilisation_of, CAPPED_CATEGORIES), "overall_utilisation_pct")
 RATIOS = (*UTILISATIONS, "travel_spend_share_pct", "uncapped_spend_share_pct")
+# The standard columns of a cleaned table. A file's columns of any other name are its extra fields.
+CLEANED_FIELDS = (
+    *("record_id", *IDENTITY_FIELDS, *MONEY_FIELDS, "office_budget_reason"),
+    *(*TOTALS, *INDICATORS, *LINEAGE_FIELDS),
+)
 
 # Headers that publishers have used, as header keys, and the field each stands for.
 # A header whose key is already a field name needs no entry.

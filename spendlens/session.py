@@ -1,15 +1,14 @@
 """Spark settings that suit these jobs. They only affect speed: results are the same without them."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
-
-# The JVM interprets generated methods longer than this, which is several times slower than Spark's own fallback.
-# Scoring a wide record easily passes that length.
-_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
-    _METHOD_LIMIT[0]: _METHOD_LIMIT[1],
+    # The JVM interprets generated methods longer than this, which is several times slower than Spark's own fallback.
+    # Scoring a wide record easily passes that length.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
     # Checkpoint files go once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -30,13 +29,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Apply the limit on generated methods to a session that was built elsewhere, unless it has chosen its own."""
-    setting, limit = _METHOD_LIMIT
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, limit)
-
-
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session for one job: the caller's settings with `settings` on top. The caller's session stays as it is."""
     session = spark.newSession()
@@ -45,3 +37,13 @@ def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessio
         if inherited.get(name) != value:
             session.conf.set(name, value)
     return session
+
+
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same uncached table or stream in an `own_session`, so that what is built on it runs under `settings`."""
+    spark, view = frame.sparkSession, f"spendlens_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return own_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -1,21 +1,19 @@
 """Publishers' files as files: the archive that an audit keeps as evidence, and folders of downloaded CSV.
 
 Spark's writers choose their own file names and add line ends, so tasks write the archive through Arrow's file
-systems. They also read it by path, which needs no listing of the archive and ignores what earlier audits left in it.
+systems. They read each file back by path, which needs no listing and ignores what earlier audits left there.
 """
 
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from spendlens.distributed.checkpoints import checkpoint
 from spendlens.sources.filesystem import qualified
 
 # A task works on this many files at once, since small files cost latency rather than bandwidth.
@@ -24,13 +22,13 @@ _OPEN_FILES = 16
 _Batches = Iterator[pa.RecordBatch]
 
 
-def archive_name(source_url: Column, source_file: Column, body: Column) -> Column:
+def archive_name(source_url: Column, body: Column) -> Column:
     """A file's path in the archive; null without a body.
 
     A digest of URL and body keeps equal file names and republished versions apart, and fills 256 folders evenly.
     """
     digest = F.sha2(F.concat(F.sha2(body, 256), source_url), 256)
-    return F.concat(F.left(digest, F.lit(2)), F.lit("/"), digest, F.lit("_"), F.right(source_file, F.lit(120)))
+    return F.concat(F.left(digest, F.lit(2)), F.lit("/"), digest, F.lit(".csv"))
 
 
 def _opener(spark: SparkSession, folder: str) -> Callable[[], tuple[FileSystem, str]]:
@@ -39,8 +37,8 @@ def _opener(spark: SparkSession, folder: str) -> Callable[[], tuple[FileSystem,
     return lambda: FileSystem.from_uri(uri)
 
 
-def write_archive(files: DataFrame, folder: str) -> DataFrame:
-    """Store each non-null `body` as UTF-8 under its `archive_name`, and return the rows without their bodies.
+def archived(files: DataFrame, folder: str) -> DataFrame:
+    """Store each `body` as UTF-8 under its `archive_name`, and continue with the body as read from that file.
 
     A file only gets its name once it is complete, so repeated and concurrent task attempts do no harm.
     """
@@ -49,57 +47,42 @@ def write_archive(files: DataFrame, folder: str) -> DataFrame:
     def store(batches: _Batches) -> _Batches:
         storage, root = open_archive()
 
-        def store_one(name: str, body: pa.StringScalar) -> None:
+        def stored_body(name: str, body: pa.StringScalar) -> bytes:
             shelf = f"{root}/{name}".rpartition("/")[0]
             draft = f"{shelf}/.{uuid.uuid4().hex}"
             storage.create_dir(shelf)
             with storage.open_output_stream(draft) as stream:
                 stream.write(body.as_buffer())
             storage.move(draft, f"{root}/{name}")
-
-        with ThreadPoolExecutor(_OPEN_FILES) as pool:
-            for batch in batches:
-                filled = batch.filter(batch["body"].is_valid())
-                list(pool.map(store_one, filled["archive_name"].to_pylist(), filled["body"]))
-                yield batch.drop_columns("body")
-
-    return checkpoint(files.mapInArrow(store, files.drop("body").schema))
-
-
-def read_archive(entries: DataFrame, folder: str) -> DataFrame:
-    """Add the `body` stored under each row's `archive_name`; null for a row without a name."""
-    open_archive = _opener(entries.sparkSession, folder)
-
-    def load(batches: _Batches) -> _Batches:
-        storage, root = open_archive()
-
-        def body_of(name: str | None) -> bytes | None:
-            if name is None:
-                return None
-            with storage.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            with storage.open_input_stream(f"{root}/{name}") as stream:
                 return stream.read()
 
         with ThreadPoolExecutor(_OPEN_FILES) as pool:
             for batch in batches:
-                for start in range(0, len(batch), _OPEN_FILES):
-                    rows = pa.table(batch.slice(start, _OPEN_FILES))
-                    bodies = pa.array(list(pool.map(body_of, rows["archive_name"].to_pylist())), pa.string())
-                    yield from rows.append_column("body", bodies).to_batches()
+                bodies = list(pool.map(stored_body, batch["archive_name"].to_pylist(), batch["body"]))
+                yield batch.set_column(batch.schema.get_field_index("body"), "body", pa.array(bodies, pa.string()))
 
-    return entries.mapInArrow(load, StructType([*entries.schema, StructField("body", StringType())]))
+    return files.mapInArrow(store, files.schema)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as successful fetches, so that every job on fetches also runs on downloads.
+def read_csv_folder(spark: SparkSession, folder: str, fallback_encoding: str | None = None) -> DataFrame:
+    """The CSV files under a folder as successful fetches without a URL, so that the jobs on fetches run on them.
 
-    A file's path stands in for its URL and, hashed, for its id.
+    A file's path within the folder is its `source_file` and, hashed, its id. Bytes that are not UTF-8 are decoded by
+    `fallback_encoding`, such as 'ISO-8859-1'. Without one they stay as they are, and the file does not load.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path, modificationTime) as file_id",
-        "path as source_url",
-        "path as source_file",
-        "cast(modificationTime as timestamp_ntz) as fetched_at",
-        "200 as http_status",
-        "make_valid_utf8(string(content)) as body",
+    root = qualified(spark, folder).rstrip("/")
+    files = spark.read.format("binaryFile").load(root, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    body = F.col("content").cast("string")
+    if fallback_encoding:
+        body = F.when(F.is_valid_utf8(body), body).otherwise(F.decode("content", fallback_encoding))
+    filled = files.select(F.substr("path", F.lit(len(root) + 2)).alias("source_file"), body.alias("body"))
+
+    # Spark lists files of no bytes, but gives no rows for them.
+    depth = urlsplit(quote(root, safe="/:@")).path.count("/")
+    listed = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in files.inputFiles()]
+    names = spark.createDataFrame(pa.table({"source_file": pa.array(listed, pa.string())}))
+    empty = names.join(filled.select("source_file"), "source_file", "left_anti").withColumn("body", F.lit(""))
+    return filled.unionByName(empty).selectExpr(
+        "xxhash64(source_file) as file_id", "string(null) as source_url", "source_file", "200 as http_status", "body"
     )

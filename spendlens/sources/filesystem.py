@@ -27,6 +27,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def move_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder another path, failing if something is there already."""
+    storage, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if storage.exists(new_location) or not storage.rename(location, new_location):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears complete or not at all, failing if it is there already."""
     storage, location = _locate(spark, path)

@@ -8,18 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.sources.filesystem import child, create_file, exists, read_file
+from spendlens.sources.filesystem import child, create_file, exists, move_folder, read_file
 
 log = logging.getLogger(__name__)
 
+CURRENT = "current"
+_VERSION_FILE = "_version"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table kept as versions, numbered from 0 without gaps. Nothing in it is ever overwritten or removed.
 
     Each attempt writes a folder of its own, and becomes a version when a marker naming that folder is created.
-    Versions serve as snapshots that replace one another (`latest`) or as appended parts (`read`). Expiring superseded
-    snapshots and abandoned attempts is left to the storage's retention rules.
+    Expiring superseded versions and abandoned attempts is left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -75,25 +77,93 @@ class VersionedTable:
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per key, where most upserts cost as much as their batch rather than the whole table.
+class BatchTable:
+    """A table that grows by numbered batches, and is read from few versions however many batches it has had.
 
-    Every `snapshot_every`-th version holds the whole table, so that number is fixed for the table's life. The others
-    hold one batch each and are combined on reading. `merge` reduces rows to one per key, and must not depend on how
-    they were split into batches.
+    Every `fan_in`-th version also takes in the batches since the last such, every `fan_in` squared-th those since the
+    last of its kind, and so on; so `fan_in` is fixed for the table's life. After a year of one batch a minute, a reader
+    opens at most 75 versions and no row has been written more than five times. `merge`, if given, reduces rows to one
+    per key, and must not depend on how they were split into batches.
     """
 
     table: VersionedTable
-    merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 16
-
-    def upsert(self, rows: DataFrame, batch_no: int) -> None:
-        """Apply a batch. Batches are numbered from 0, and repeating one changes nothing."""
-        is_snapshot = batch_no > 0 and batch_no % self.snapshot_every == 0
-        self.table.commit(self.merge(rows.unionByName(self.read()) if is_snapshot else rows), batch_no)
-
-    def read(self) -> DataFrame:
-        versions = self.table.versions()
-        since_snapshot = versions[(len(versions) - 1) // self.snapshot_every * self.snapshot_every :]
-        rows = self.table.read(since_snapshot)
-        return self.merge(rows) if len(since_snapshot) > 1 else rows
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    fan_in: int = 16
+
+    def _batches_in(self, version: int) -> int:
+        batches = 1
+        while (version + 1) % (batches * self.fan_in) == 0:
+            batches *= self.fan_in
+        return batches
+
+    def _versions_holding(self, batches: range) -> list[int]:
+        versions, last = [], batches.stop - 1
+        while last in batches:
+            versions.append(last)
+            last -= self._batches_in(last)
+        return versions
+
+    def current_versions(self) -> list[int]:
+        """The versions that hold every batch once."""
+        return self._versions_holding(self.table.versions())
+
+    def taken_in_by(self, version: int) -> list[int]:
+        """The earlier versions whose rows this one has to hold beside its own batch."""
+        return self._versions_holding(range(version + 1 - self._batches_in(version), version))
+
+    def add(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Store a batch, by default as the next. Batches are numbered from 0, and repeating one changes nothing."""
+        batch_no = len(self.table.versions()) if batch_no is None else batch_no
+        if earlier := self.taken_in_by(batch_no):
+            rows = rows.unionByName(self.table.read(earlier))
+        self.table.commit(self.merge(rows) if self.merge else rows, batch_no)
+
+    def read(self, part: str = "") -> DataFrame:
+        versions = self.current_versions()
+        rows = self.table.read(versions, part)
+        return self.merge(rows) if self.merge and len(versions) > 1 else rows
+
+
+@dataclass(frozen=True)
+class Publication:
+    """Outputs that are replaced all at once, and that other programs find at the fixed place `<path>/current`.
+
+    A run is written and committed as a version under `_runs`. Then the run before it moves from `current` back to its
+    own folder there, where it is kept, and the new one moves in. Whenever that stops, `latest` finds one whole run.
+    It takes storage that renames a folder in one step.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def _runs(self) -> VersionedTable:
+        return VersionedTable(self.spark, child(self.path, "_runs"))
+
+    @property
+    def current(self) -> str:
+        return child(self.path, CURRENT)
+
+    def publish(self, write: Callable[[str], None]) -> str:
+        """Let `write` fill a new folder, and make that the `current` one."""
+        version, version_file = len(self._runs.versions()), child(self.current, _VERSION_FILE)
+        replaces_a_run = exists(self.spark, self.current)
+        if replaces_a_run and not exists(self.spark, version_file):
+            raise FileExistsError(f"{self.current} holds something other than a published run")
+
+        def write_numbered(folder: str) -> None:
+            write(folder)
+            create_file(self.spark, child(folder, _VERSION_FILE), str(version))
+
+        written = self._runs.commit_with(write_numbered, version)
+        if replaces_a_run:
+            move_folder(self.spark, self.current, self._runs.location(int(read_file(self.spark, version_file))))
+        move_folder(self.spark, written, self.current)
+        return self.current
+
+    def latest(self) -> str | None:
+        """The folder of the last run that was committed, if any was."""
+        if not (versions := self._runs.versions()):
+            return None
+        own_folder = self._runs.location(versions[-1])
+        return own_folder if exists(self.spark, own_folder) else self.current

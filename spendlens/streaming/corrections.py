@@ -1,7 +1,7 @@
 """Following the feed of corrections, which delivers late and more than once.
 
-Repeated deliveries are dropped by remembering change ids in Spark's state store. For a long feed, use the RocksDB
-state store provider, which keeps that state off the heap.
+Repeated deliveries are dropped by remembering change ids. No change is ever too late, so that state grows with the
+feed; it is kept in RocksDB, on disk, and each batch saves only what it has changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,39 +14,50 @@ from spendlens.operators.flags import FLAGS, only_priorities
 from spendlens.operators.restatements import CHANGE_ORDER, change_summaries, invalid_changes, valid_changes
 from spendlens.operators.scoring import flag_newcomers
 from spendlens.settings import DEFAULT_THRESHOLDS, Thresholds
-from spendlens.sources.versioned import UpsertTable
+from spendlens.sources.versioned import BatchTable
 from spendlens.streaming.job import StreamJob
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+
+class _CorrectionsJob(StreamJob):
+    def settings(self) -> dict[str, str]:
+        return {
+            f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+
 
 def _latest_per_record(changes: DataFrame) -> DataFrame:
     counted = changes.withColumnRenamed("change_count", "counted")
     return greatest_rows(counted, ["row_id"], CHANGE_ORDER, F.sum("counted").alias("change_count")).drop("counted")
 
 
-class LatestCorrections(StreamJob):
+class LatestCorrections(_CorrectionsJob):
     """Keeps each record's winning change and its number of changes, and sets invalid changes aside."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._latest = UpsertTable(self.table("latest_corrections"), _latest_per_record)
+        self._latest = BatchTable(self.table("latest_corrections"), _latest_per_record)
+        self._quarantine = BatchTable(self.table("quarantine"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["change_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         changes = checkpoint(batch)
-        self.table("quarantine").commit(invalid_changes(changes), batch_no)
-        self._latest.upsert(change_summaries(changes).selectExpr("*", "1L as change_count"), batch_no)
+        self._quarantine.add(invalid_changes(changes), batch_no)
+        self._latest.add(change_summaries(changes).selectExpr("*", "1L as change_count"), batch_no)
 
     def result(self) -> DataFrame:
         return self._latest.read()
 
     def quarantine(self) -> DataFrame:
         """Each invalid change once, with the `reason`."""
-        return self.table("quarantine").read()
+        return self._quarantine.read()
 
 
-class RiskAlerts(StreamJob):
+class RiskAlerts(_CorrectionsJob):
     """Raises one alert for each upsert that would be High priority among its peers in a fixed ledger.
 
     The ledger is reduced to eight rows of baselines when the job starts, and only alerts enter the state store.
@@ -58,6 +69,7 @@ class RiskAlerts(StreamJob):
         super().__init__(spark, folder)
         self.ledger = ledger
         self.thresholds = thresholds
+        self._alerts = BatchTable(self.table("alerts"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         upserts = ledger_features(valid_changes(stream).where("change_type = 'upsert'"))
@@ -65,7 +77,8 @@ class RiskAlerts(StreamJob):
         return high.select("change_id", "row_id", "peer_group", *FLAGS, "risk_flag_count").dropDuplicates(["change_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.commit("alerts", batch, batch_no)
+        if not self.is_replay("alerts", batch, batch_no):
+            self._alerts.add(batch, batch_no)
 
     def result(self) -> DataFrame:
-        return self.table("alerts").read()
+        return self._alerts.read()

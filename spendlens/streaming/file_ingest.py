@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.distributed.checkpoints import checkpoint
 from spendlens.functions.money import total_of
-from spendlens.operators.fetches import with_load_status
-from spendlens.plans.incremental_load import clean_fetches
+from spendlens.operators.fetches import only_loaded, with_load_status
+from spendlens.plans.incremental_load import clean_files
 from spendlens.sources.tables import use_all_cores
+from spendlens.sources.versioned import BatchTable
 from spendlens.streaming.job import StreamJob
 
 
@@ -19,18 +21,18 @@ class FileIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, aliases: DataFrame):
         super().__init__(spark, folder)
         self.aliases = aliases
+        self._records, self._log = BatchTable(self.table("cleaned_records")), BatchTable(self.table("file_log"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        fetches, records = use_all_cores(batch), self.table("cleaned_records")
-        records.commit(clean_fetches(fetches, self.aliases), batch_no)
-        counts = (F.count("*").alias("record_count"), total_of("total_spend"))
-        stored = records.read([batch_no]).groupBy("file_id").agg(*counts).hint("merge")
-        log = with_load_status(fetches).select("file_id", "status").join(stored, "file_id", "left").fillna(0)
-        self.table("file_log").commit(log, batch_no)
+        files = with_load_status(use_all_cores(batch))
+        records = checkpoint(clean_files(only_loaded(files), self.aliases))
+        self._records.add(records, batch_no)
+        counts = records.groupBy("file_id").agg(F.count("*").alias("record_count"), total_of("total_spend"))
+        self._log.add(files.select("file_id", "status").join(counts.hint("merge"), "file_id", "left").fillna(0), batch_no)
 
     def result(self) -> DataFrame:
         """Each fetch's load `status`, and the number and total spend of the records stored for it."""
-        return self.table("file_log").read()
+        return self._log.read()
 
     def records(self) -> DataFrame:
-        return self.table("cleaned_records").read()
+        return self._records.read()

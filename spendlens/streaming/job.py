@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlens.session import with_settings
 from spendlens.sources.filesystem import child
 from spendlens.sources.versioned import VersionedTable
 
@@ -25,12 +26,15 @@ class StreamJob(ABC):
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, child(self.folder, name))
 
-    def commit(self, name: str, batch: DataFrame, batch_no: int) -> None:
-        """Store a batch in a table. One that is there already is still computed, for Spark to save its state."""
-        if self.table(name).has(batch_no):
+    def is_replay(self, name: str, batch: DataFrame, batch_no: int) -> bool:
+        """Whether a table has a batch already. If so, the batch is still computed, for Spark to save its state."""
+        if stored := self.table(name).has(batch_no):
             batch.write.format("noop").mode("append").save()
-        else:
-            self.table(name).commit(batch, batch_no)
+        return stored
+
+    def settings(self) -> dict[str, str]:
+        """Spark settings for this stream alone."""
+        return {}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
@@ -48,7 +52,7 @@ class StreamJob(ABC):
         """Take a batch every `interval`, such as '1 minute'. Without one, stop once the waiting input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.transform(stream)
+            with_settings(self.transform(stream), self.settings())
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "progress"))
             .foreachBatch(self.store)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.money import total_of
 from spendlens.operators.cleaning import clean_fields, standard_fields
@@ -20,18 +19,14 @@ class Monitor(StreamJob):
 
     output_mode = "complete"
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def settings(self) -> dict[str, str]:
         # A stream keeps the number of shuffle partitions that it starts with, and writes state for each in every batch.
-        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
-        partitions = conf.get(setting)
-        conf.set(setting, min(int(partitions), STATE_PARTITIONS))
-        try:
-            return super().start(stream, interval)
-        finally:
-            conf.set(setting, partitions)
+        setting = "spark.sql.shuffle.partitions"
+        return {setting: str(min(int(self.spark.conf.get(setting)), STATE_PARTITIONS))}
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.commit("snapshots", batch, batch_no)
+        if not self.is_replay("snapshots", batch, batch_no):
+            self.table("snapshots").commit(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self.table("snapshots").latest()

@@ -41,6 +41,17 @@ def numbered(headers: list[str]) -> list[str]:
     return [f"{header}.{repeat}" if repeat else header for header, repeat in zip(headers, repeats)]
 
 
+def made_unique(headers: list[str]) -> list[str]:
+    names = []
+    for header in headers:
+        name, number = header, 0
+        while name in names or number and name in headers:
+            number += 1
+            name = f"{header}.{number}"
+        names.append(name)
+    return names
+
+
 class _Anchors(HTMLParser):
     def __init__(self):
         super().__init__()

@@ -1,6 +1,11 @@
 """The jobs that start from index pages and downloads, against a brute-force load followed by plain SQL."""
 
+import csv
+import hashlib
+import io
 import json
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -9,14 +14,23 @@ import pytest
 
 from spendlens import cli
 from spendlens.functions.csv_text import NULL_MARKERS
+from spendlens.operators.cleaning import doubtful_amounts, money_cells
 from spendlens.operators.queue import QUEUE_COLUMNS
-from spendlens.plans.audit import audit_csv_folder, run_audit
+from spendlens.plans.audit import audit_csv_folder, control_totals, queue_by_file, run_audit
 from spendlens.plans.dashboard import publish_dashboard
-from spendlens.queries.ingestion import audit_run, download_coverage, ingest_publications
+from spendlens.queries.ingestion import (
+    audit_cleaned_table,
+    audit_evidence,
+    audit_publication,
+    audit_run,
+    download_coverage,
+    ingest_publications,
+    union_layouts,
+)
 from spendlens.queries.sql import plain_sql
-from spendlens.schema import INDICATORS, TOTALS
+from spendlens.schema import CLEANED_FIELDS, INDICATORS, TOTALS
 from spendlens.settings import Thresholds
-from spendlens.sources.csv_tables import load_csv, published_csv
+from spendlens.sources.csv_tables import load_all, load_csv
 from spendlens.sources.tables import stored_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, column_of, duckdb_over, rows_of, table_rows
@@ -61,10 +75,9 @@ def test_ingestion_archives_every_body_and_stacks_the_readable_ones(spark, data_
             readable.add(file["source_url"])
         origin = {"source_url": file["source_url"], "source_file": file["source_file"]}
         for record_no, record in enumerate(records[1:], start=1):
-            filled = (pair for pair in zip(brute_force.numbered(records[0]), record) if pair[1] not in NULL_MARKERS)
-            leftmost = dict(reversed(list(filled)))
-            for header, cell in leftmost.items():
-                cells.append(origin | {"record_no": record_no, "header": header, "cell": cell})
+            for header, cell in zip(brute_force.made_unique(records[0]), record):
+                if cell not in NULL_MARKERS:
+                    cells.append(origin | {"record_no": record_no, "header": header, "cell": cell})
 
     assert_same_rows(ingest_publications(spark, data_dir, str(tmp_path)), cells)
     archived = sorted(path.read_bytes().decode() for path in tmp_path.glob("archive/*/*"))
@@ -96,25 +109,26 @@ def test_a_rerun_over_a_stopped_run_leaves_the_outputs_of_a_clean_one(spark, odd
     tables = {name: rows_of(load_csv(spark, path)) for name, path in paths.items() if name != "archive"}
     assert set(tables) == {
         *("skipped_links", "raw_records", "cleaned_records", "quality_report"),
-        *("limitations", "scored_records", "review_queue"),
+        *("limitations", "scored_records", "review_queue", "manifest", "doubtful_amounts"),
     }
     assert {row["risk_priority"] for row in tables["review_queue"]} == {"High"}
 
-    with stop_at_commit("review_queue"):
+    with stop_at_commit("_committed"):
         run_audit(spark, odd_dir, str(tmp_path))
-    assert_same_rows(published_csv(spark, tmp_path, "review_queue"), tables["review_queue"])
+    for name, table in load_all(spark, tmp_path, dict.fromkeys(["scored_records", "review_queue"])).items():
+        assert_same_rows(table, tables[name])
 
     archived = sorted(Path(paths["archive"]).glob("*/*"))
     run_audit(spark, odd_dir, str(tmp_path), thresholds)
     assert sorted(Path(paths["archive"]).glob("*/*")) == archived
     for name, rows in tables.items():
-        assert_same_rows(published_csv(spark, tmp_path, name), rows)
+        assert_same_rows(load_csv(spark, paths[name]), rows)
 
 
 def test_the_dashboard_shows_what_the_audit_found(spark, odd_dir, tmp_path):
     cleaned = load_csv(spark, run_audit(spark, odd_dir, str(tmp_path / "audit"))["cleaned_records"])
     database = duckdb.connect()
-    database.register("spend_ledger", cleaned.drop("record_no", *TOTALS, *INDICATORS).toArrow())
+    database.register("spend_ledger", cleaned.drop("record_no", "other_fields", *TOTALS, *INDICATORS).toArrow())
     paths = publish_dashboard(spark, str(tmp_path / "audit"), str(tmp_path / "dashboard"))
     for name in paths.keys() - {"scored_records", "top_quality_issues", "qa_exception_counts"}:
         assert_same_rows(load_csv(spark, paths[name]), database.sql(plain_sql(name)))
@@ -128,7 +142,8 @@ def test_downloaded_files_are_audited_from_the_command_line(spark, tmp_path, cap
     (downloads / "a_22_23.csv").write_text("MP's name,Office budget,Office spend\nAda,£100,£91\n", encoding="utf-8")
     (downloads / "b_23_24.csv").write_bytes("Subtotal of office running costs,MP's name\r\n£500,Bo".encode("latin-1"))
     (downloads / "c.csv").write_text("a\n1,2")
-    cli.main(["audit", str(downloads), str(tmp_path / "out"), "--csv-files", "--high-utilisation-pct", "90"])
+    options = ["--csv-files", "--fallback-encoding", "ISO-8859-1", "--high-utilisation-pct", "90"]
+    cli.main(["audit", str(downloads), str(tmp_path / "out"), *options])
 
     paths = json.loads(capsys.readouterr().out)
     queue = load_csv(spark, paths["review_queue"])
@@ -137,6 +152,80 @@ def test_downloaded_files_are_audited_from_the_command_line(spark, tmp_path, cap
     assert [file["status"] for file in rows_of(load_csv(spark, paths["skipped_links"]))] == ["long_row"]
 
 
+def test_undecodable_files_are_listed_and_unknown_columns_are_kept_and_checked(spark, tmp_path):
+    # Made-up files, with misspelt headers and a wrong encoding on purpose.
+    files = {
+        "a 100%_22_23.csv": b"MP's name,Notes,Staffing spnd,Staffing budget reason,Pet spend,NOTES\nAda,, 7,London,-5.00,late",
+        "b/only+header.csv": b"Never filled",
+        "latin.csv": "MP's name\nZoë\nZoé".encode("latin-1"),
+        "no bytes é.csv": b"",
+        "z.csv": b"MP's name,Pet spend\nBo,(3)",
+    }
+    for name, content in files.items():
+        (tmp_path / "in box" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in box" / name).write_bytes(content)
+    paths = audit_csv_folder(spark, str(tmp_path / "in box"), str(tmp_path / "out"))
+
+    listed = queue_by_file(spark, str(tmp_path / "out")).orderBy("file_name").collect()
+    assert [row.file_name for row in listed] == list(files)
+    expected = [("loaded", 1, 2), ("loaded", 0, None), ("not_utf8", 0, None), ("empty", 0, None), ("loaded", 1, 1)]
+    assert [row[1:4] for row in listed] == expected
+
+    ada = load_csv(spark, paths["cleaned_records"]).where("mp_name = 'Ada'").first()
+    extra = {"notes": "late", "pet_spend": "-5.00", "staffing_budget_reason": "London", "staffing_spnd": " 7"}
+    assert (ada.other_fields, ada.is_london_group, ada.total_spend) == (list(extra.items()), False, None)
+    report = {row["check_name"]: row["issue_count"] for row in rows_of(load_csv(spark, paths["quality_report"]))}
+    issues = {"missing_notes": 1, "missing_staffing_spnd": 1, "missing_staffing_budget_reason": 1, "missing_never_filled": 2}
+    assert report.items() >= (issues | {"missing_pet_spend": 0, "negative_pet_spend": 1}).items()
+    assert len(report) == 6 + (len(CLEANED_FIELDS) + 5) + (27 + 1) + 1 + 5
+
+
+def test_the_cleaned_table_has_every_cell_of_an_extra_field(spark, filled_dir):
+    database, expected = duckdb_over(filled_dir), {}
+    fields = dict(database.sql(plain_sql("canonical_headers")).aggregate("file_id, list(field_name order by column_no)").fetchall())
+    for file in linked_files(filled_dir):
+        for record_no, record in enumerate(brute_force.read_csv(file["body"])[1][1:], start=1):
+            cells = reversed(list(zip(fields[file["file_id"]], record)))
+            extra = {field: cell for field, cell in cells if field not in CLEANED_FIELDS and cell not in NULL_MARKERS}
+            expected[file["source_url"], record_no] = sorted(extra.items())
+    cleaned = audit_cleaned_table(spark, filled_dir).collect()
+    assert {(row.source_url, row.record_no): row.other_fields for row in cleaned} == expected
+
+
+def test_every_queued_record_is_found_in_its_archived_file(spark, sample_dir, tmp_path):
+    files = {file["source_url"]: file for file in linked_files(sample_dir)}
+    evidence = audit_evidence(spark, sample_dir, str(tmp_path)).collect()
+    records = {url: brute_force.read_csv(file["body"])[1] for url, file in files.items()}
+    assert sorted(row.review_rank for row in evidence) == list(range(1, 1 + sum(len(some[1:]) for some in records.values())))
+    for row in evidence:
+        file, content = files[row.source_url], Path(row.archive_path).read_bytes()
+        assert (row.file_id, row.fetched_at, content.decode()) == (file["file_id"], file["fetched_at"], file["body"])
+        assert hashlib.sha256(content).hexdigest() == row.file_sha256
+        assert re.split(r"\r\n?|\n", file["body"], maxsplit=row.line_no - 1)[-1].startswith(row.record_text)
+        assert brute_force.read_csv(row.record_text)[1] == [records[row.source_url][row.record_no]]
+
+    cells = money_cells(union_layouts(spark, sample_dir), ["file_id", "record_no"])
+    expected = doubtful_amounts(cells.where(cells.file_id.isin({row.file_id for row in evidence}))).drop("amount").collect()
+    assert sorted((row.file_id, row.record_no, *cell) for row in evidence for cell in row.doubtful_amounts) == sorted(expected)
+    manifest, doubtful = load_all(spark, tmp_path, dict.fromkeys(["manifest", "doubtful_amounts"])).values()
+    assert doubtful.count() == len(expected) > 0
+    coverage = download_coverage(spark, sample_dir).where("state != 'unlinked'")
+    assert_same_rows(*(table.select("source_url", "file_id", "state") for table in (manifest, coverage)))
+
+
+def test_control_totals_are_what_any_reader_finds_at_the_fixed_places(spark, odd_dir, tmp_path):
+    assert {row.item_count for row in control_totals(spark, str(tmp_path)).collect()} == {0}
+    totals = {row.output_name: row for row in audit_publication(spark, odd_dir, str(tmp_path)).collect()}
+    assert len(totals) == totals["limitations"].item_count == 6
+    for name, output in totals.items():
+        texts = (path.read_bytes().decode() for path in (tmp_path / output.location).glob("*.csv"))
+        rows = [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
+        assert output.item_count == sum(len(json.loads(row["cells"])) if name == "raw" else 1 for row in rows)
+        spend = sum(Decimal(row["total_spend"] or 0) for row in rows) if "total_spend" in rows[0] else None
+        high = sum(row["risk_priority"] == "High" for row in rows) if "risk_priority" in rows[0] else None
+        assert (output.total_spend, output.high_count) == (spend, high)
+
+
 def test_an_audit_refuses_to_write_among_its_own_input_files(spark, tmp_path):
     with pytest.raises(ValueError, match="outside the input folder"):
         audit_csv_folder(spark, str(tmp_path), str(tmp_path / "out"))

@@ -1,18 +1,18 @@
 """The files here, damaged ones included, are made up for the tests."""
 
-import json
+import time
 from collections import defaultdict
 from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendlens.functions.csv_text import NULL_MARKERS
+from spendlens.functions.csv_text import NULL_MARKERS, number_repeats, record_lines, unique_headers
 from spendlens.operators import layouts
 from spendlens.operators.fetches import file_records, loaded_files, only_loaded, with_load_status
 from spendlens.queries.ingestion import union_layouts
-from tests.brute_force import read_csv
-from tests.helpers import assert_same_rows, frame, largest_partition_share, rows_of, table_rows
+from tests.brute_force import made_unique, numbered, read_csv
+from tests.helpers import assert_same_rows, evaluate, frame, largest_partition_share, rows_of, table_rows
 
 PIECES = [*'aé😀,,""\r\n\t \\', "N/A", "\N{BYTE ORDER MARK}"]
 
@@ -81,18 +81,35 @@ def test_a_long_alias_table_is_joined_with_the_same_result(spark, odd_dir, monke
     assert_same_rows(union_layouts(spark, odd_dir), inlined)
 
 
-def test_the_wide_raw_table_keeps_headers_apart_that_spark_would_confuse(spark):
-    files = loaded_files(fetches_of(spark, "A,a,A,,file_id\n1,2,3,4,5", "a\n6"))
+def test_repeated_headers_are_numbered(spark):
+    lists = [list(some) for size in range(1, 6) for some in product(["A", "A.1", "A.2", "A.1.1", ""], repeat=size)]
+    assert evaluate(spark, number_repeats("x"), lists, "array<string>") == list(map(numbered, lists))
+    assert evaluate(spark, unique_headers("x"), lists, "array<string>") == list(map(made_unique, lists))
+    assert made_unique(["A", "A", "A.1"]) == ["A", "A.2", "A.1"]
+
+
+def test_records_know_their_lines(spark):
+    bodies = ['\N{BYTE ORDER MARK}\n a\r\n\r\n"1\r2\n"\r \t\nb\n\rc\n', "a"]
+    assert evaluate(spark, record_lines("x"), bodies) == [[2, 4, 8, 10], [1]]
+
+
+def test_the_raw_table_keeps_headers_apart_that_spark_would_confuse(spark):
+    files = loaded_files(fetches_of(spark, "A,a,A,,file_id,A.1\n1,2,3,4,5,6", "a,b\n7"))
     assert_same_rows(
-        layouts.wide_raw_records(files, ["file_id"]),
+        layouts.raw_records(files, ["file_id"]).selectExpr("file_id", "to_json(cells) as cells"),
         [
-            {"file_id": 0, "record_no": 1, "a": "2", "A (2)": "1", "A.1": "3", " (2)": "4", "file_id (2)": "5"},
-            {"file_id": 1, "record_no": 1, "a": "6", "A (2)": None, "A.1": None, " (2)": None, "file_id (2)": None},
+            {"file_id": 0, "cells": '{"A":"1","a":"2","A.2":"3","":"4","file_id":"5","A.1":"6"}'},
+            {"file_id": 1, "cells": '{"a":"7"}'},
         ],
     )
 
 
-def test_the_wide_raw_table_loses_no_cell_beyond_its_width(spark, monkeypatch):
-    monkeypatch.setattr(layouts, "MAX_RAW_COLUMNS", 1)
-    wide = rows_of(layouts.wide_raw_records(loaded_files(fetches_of(spark, "a,b\n1,2", "c,a\n3,4")), ["file_id"]))
-    assert {row["a"]: json.loads(row["other_cells"]) for row in wide} == {"1": {"b": "2"}, "4": {"c": "3"}}
+def test_a_file_that_lost_its_line_breaks_is_read_whole_and_quickly(spark):
+    headers = [f"h{place % 15_000}" for place in range(20_000)]
+    wide, narrow = (loaded_files(fetches_of(spark, f"{','.join(some)}\n" * 2)) for some in (headers, headers[:5]))
+    aliases, started = layouts.default_aliases(spark), time.monotonic()
+    raw = layouts.raw_records(wide, ["file_id"])
+    assert raw.schema == layouts.raw_records(narrow, ["file_id"]).schema
+    assert len(raw.first().cells) == len(layouts.header_fields(wide, aliases).collect()) == 20_000
+    assert len(layouts.whole_records(layouts.with_layouts(wide, aliases), ["file_id"]).first().other_fields) == 20_000
+    assert time.monotonic() - started < 40

@@ -1,17 +1,18 @@
 from datetime import datetime
 from itertools import product
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import shared_folder
-from spendlens.sources.archive import archive_name, read_archive, write_archive
-from spendlens.sources.csv_tables import load_csv, publish_csv, published_csv
+from spendlens.sources import versioned
+from spendlens.sources.archive import archive_name, archived
+from spendlens.sources.csv_tables import load_all, load_csv, publish_all, publish_csv
 from spendlens.sources.tables import store_table, stored_table
-from spendlens.sources.versioned import UpsertTable, VersionedTable
+from spendlens.sources.versioned import BatchTable, VersionedTable
 from tests.helpers import assert_same_rows, column_of, frame
 
 
@@ -32,26 +33,61 @@ def test_amounts_and_times_survive_under_the_published_schema(spark, tmp_path):
     assert_same_rows(load_csv(spark, publish_csv(table, tmp_path / "new" / "folder", "typed")), table)
 
 
+def test_lists_and_maps_survive_publishing(spark, tmp_path):
+    rows = [(1, [{"name": ' a "b",\n'}], [("é\\", "")]), (2, [], []), (3, None, None)]
+    table = frame(spark, "row_id int, list array<struct<name:string>>, cells map<string,string>", rows)
+    assert_same_rows(load_csv(spark, publish_csv(table, tmp_path, "nested")), table)
+
+
 def test_a_new_output_replaces_the_old_one_without_removing_anything(spark, tmp_path):
-    paths = [publish_csv(spark.range(size), tmp_path, "published") for size in (9, 2)]
+    (path,) = {publish_csv(spark.range(size), tmp_path, "published") for size in (9, 2)}
+    folder = str(tmp_path / "published")
+    readers = [load_csv(spark, path), load_csv(spark, folder), spark.read.csv(folder, header=True, recursiveFileLookup=True)]
+    assert [reader.count() for reader in readers] == [2, 2, 2]
+    assert [load_csv(spark, str(old)).count() for old in tmp_path.glob("published/_runs/v*")] == [9]
+
     stored = [store_table(spark.range(size), tmp_path, "stored") for size in (9, 2)]
-    assert published_csv(spark, tmp_path, "published").count() == stored_table(spark, tmp_path, "stored").count() == 2
-    assert load_csv(spark, paths[0]).count() == stored[0].count() == 9
+    assert (stored[0].count(), stored_table(spark, tmp_path, "stored").count()) == (9, 2)
+
+
+@pytest.mark.parametrize(("stop", "size"), [("a", 1), ("b", 1), ("commit", 1), ("old run's move", 2), ("new run's move", 2)])
+def test_tables_are_published_as_one_unit_wherever_a_run_stops(spark, tmp_path, stop_at_commit, stop, size):
+    def publish(rows, failing=None):
+        tables = ((name, spark.range(rows).where(f"assert_true({name != failing}) is null")) for name in "ab")
+        return publish_all(spark, tables, str(tmp_path))
+
+    paths = publish(1)
+    if stop == "commit":
+        with stop_at_commit("_committed"):
+            publish(2)
+    else:
+        moves = [DEFAULT, OSError] if stop == "new run's move" else [OSError]
+        with patch.object(versioned, "move_folder", wraps=versioned.move_folder, side_effect=moves):
+            with pytest.raises((OSError, PySparkException)):
+                publish(2, failing=stop)
+    assert [table.count() for table in load_all(spark, str(tmp_path), dict.fromkeys("ab")).values()] == [size, size]
+    assert publish(3) == paths
+    assert [spark.read.csv(path, header=True).count() for path in paths.values()] == [3, 3]
+
+
+def test_a_folder_that_is_not_a_published_run_is_left_alone(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        publish_all(spark, [("a", spark.range(1))], str(tmp_path))
 
 
 def test_a_table_that_was_never_published_is_empty(spark, tmp_path):
-    for table in (load_csv(spark, str(tmp_path / "none"), "a int"), published_csv(spark, tmp_path, "none", "a int")):
+    for table in (load_csv(spark, str(tmp_path / "none"), "a int"), load_all(spark, tmp_path, {"none": "a int"})["none"]):
         assert (table.dtypes, table.count()) == ([("a", "int")], 0)
 
 
 def test_the_archive_keeps_bodies_byte_for_byte_and_apart(spark, tmp_path):
-    bodies = ["\N{BYTE ORDER MARK}a,£\r\n1", "", None, *(f"a\n{number}\n" for number in range(40))]
-    name = archive_name(F.col("row_id").cast("string"), F.lit("long" * 99 + ".csv"), F.col("body"))
+    bodies = ["\N{BYTE ORDER MARK}a,£\r\n1", "", *(f"a\n{number}\n" for number in range(40))]
+    name = archive_name(F.col("row_id").cast("string"), F.col("body"))
     files = frame(spark, "row_id int, body string", enumerate(bodies)).withColumn("archive_name", name).coalesce(1)
     folder = str(tmp_path / "odd name, 100%")
-    entries = write_archive(files, folder)
-    assert [name and Path(folder, name).read_bytes().decode() for name in column_of(entries, "archive_name")] == bodies
-    assert column_of(read_archive(entries, folder), "body") == bodies
+    assert column_of(archived(files, folder), "body") == bodies
+    assert [Path(folder, name).read_bytes().decode() for name in column_of(files, "archive_name")] == bodies
 
 
 def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -69,12 +105,24 @@ def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path)
 
 def test_upserts_give_the_same_table_across_compaction_and_replays(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path))
-    table = UpsertTable(versions, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), snapshot_every=2)
+    table = BatchTable(versions, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), fan_in=2)
     for batch in (0, 1, 1, 2, 2, 3, 4):
-        table.upsert(spark.range(batch + 1).selectExpr("id", "1L as n"), batch)
+        table.add(spark.range(batch + 1).selectExpr("id", "1L as n"), batch)
         assert column_of(table.read(), "n", "id") == list(range(batch + 1, 0, -1))
 
 
+def test_a_table_of_many_batches_is_read_from_few_versions(spark, tmp_path):
+    table = BatchTable(VersionedTable(spark, str(tmp_path)), fan_in=3)
+    for batch in range(29):
+        table.add(spark.range(batch, batch + 1, numPartitions=1))
+    with patch.object(versioned, "read_file", wraps=versioned.read_file) as markers:
+        assert column_of(table.read(), "id", "id") == list(range(29))
+    assert markers.call_count == 3
+
+    a_year_of_minutes = Mock(**{"versions.return_value": range(525_599)})
+    assert len(BatchTable(a_year_of_minutes).current_versions()) <= 75
+
+
 def session_on(master, folder):
     session = Mock()
     session.conf.get.return_value = folder

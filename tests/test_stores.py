@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators.layouts import default_aliases
 from spendlens.plans.incremental_load import CleanedFileStore
@@ -21,7 +22,7 @@ def shuffled_thirds(rows):
 def test_fetches_can_arrive_in_any_runs(spark, odd_dir, tmp_path, stop_at_commit):
     fetches = table_rows(odd_dir, "fetched_files")
     first, second, third = shuffled_thirds(fetches)
-    store = CleanedFileStore(spark, str(tmp_path))
+    store = CleanedFileStore(spark, str(tmp_path), fan_in=2)
 
     def load(rows):
         store.load(table(spark, "fetched_files", rows), default_aliases(spark))
@@ -43,6 +44,13 @@ def test_fetches_can_arrive_in_any_runs(spark, odd_dir, tmp_path, stop_at_commit
     assert_same_rows(store.log().select("file_id", "status"), statuses)
 
 
+def test_a_run_with_nothing_new_reads_no_body(spark, odd_dir, tmp_path, at_scale):
+    fetches, store = read_table(spark, odd_dir, "fetched_files"), CleanedFileStore(spark, str(tmp_path))
+    store.load(fetches, default_aliases(spark))
+    store.load(fetches.withColumn("body", F.raise_error("a body was read").cast("string")), default_aliases(spark))
+    assert store.log().count() == fetches.count()
+
+
 @pytest.mark.parametrize("rewrite_at", [0, 0.15, 1], ids=["always rewritten", "sometimes", "never"])
 def test_changes_can_arrive_in_any_feeds(spark, odd_dir, tmp_path, stop_at_commit, rewrite_at):
     first, second, third = shuffled_thirds(table_rows(odd_dir, "restatements"))

@@ -96,3 +96,11 @@ def test_invalid_changes_are_set_aside_once(spark, odd_dir, tmp_path):
     job.catch_up(stream_table(spark, odd_dir, "restatements"))
     invalid = f"SELECT change_id FROM restatements EXCEPT SELECT change_id FROM ({plain_sql('valid_changes')})"
     assert_same_rows(job.quarantine().select("change_id"), duckdb_over(odd_dir).sql(invalid))
+
+
+@pytest.mark.parametrize("name", ["stream_restatement_upserts", "stream_risk_alerts"])
+def test_change_ids_are_kept_in_rocksdb_and_the_session_stays_as_it_was(spark, odd_dir, tmp_path, name):
+    before = spark.conf.getAll
+    QUERIES[name](spark, odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == before
