@@ -4,11 +4,12 @@ The content view reads what a text says: its terms, and how much it repeats itse
 only the page's source, language, size and layout. Both cover the whole text.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +24,15 @@ _CLASS_OF_BYTE = bytes(
     next((place for place, members in enumerate(_CHARACTER_CLASSES, 1) if chr(code) in members), 0) for code in range(256)
 )
 _CATEGORY_SLOTS = 32
+_STEM_LETTERS = 4
+_USUAL_WORDS = 300
+
+
+def _stems(words: Words) -> Words:
+    """The words cut to their first letters, so that forms too rare to be learnt alone are learnt together."""
+    beginnings = pc.utf8_slice_codeunits(words.vocabulary.view(pa.large_string()), 0, _STEM_LETTERS)
+    stems = pc.utf8_rpad(beginnings, _STEM_LETTERS + 1, "-").view(pa.large_binary()).dictionary_encode()
+    return replace(words, vocabulary=stems.dictionary, codes=stems.indices.to_numpy()[words.codes])
 
 
 def _distinct_uses(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -33,7 +43,7 @@ def _distinct_uses(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Terms:
-    """Text `owners[i]` uses the term `hashes[i]`, a word or a run of punctuation, `counts[i]` times."""
+    """Text `owners[i]` uses the term `hashes[i]`, a word, stem or run of punctuation, `counts[i]` times."""
 
     owners: np.ndarray
     hashes: np.ndarray
@@ -42,15 +52,15 @@ class Terms:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Terms":
-        kinds, uses = (plain_words(texts), split_words(texts, _NOT_PUNCTUATION)), []
-        for kind in kinds:
+        words, uses = plain_words(texts), []
+        for kind in (words, _stems(words), split_words(texts, _NOT_PUNCTUATION)):
             owners, codes, counts = _distinct_uses(kind)
             uses.append((owners, kind.vocabulary_hashes().view(np.int64)[codes], counts))
-        return cls(*map(np.concatenate, zip(*uses)), kinds[0])
+        return cls(*map(np.concatenate, zip(*uses)), words)
 
 
 def content_view(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """The damped counts of the terms in the sorted `vocabulary`, then measures of repetition."""
+    """The BM25 weights of the terms in the sorted `vocabulary`, then measures of repetition."""
     terms, size = Terms.of(texts), len(texts)
     known = np.isin(terms.hashes, vocabulary)
     counts = np.zeros((size, len(vocabulary)), np.float32)
@@ -64,7 +74,8 @@ def content_view(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
         np.bincount(terms.owners, terms.counts - 1, size) / total,
         np.sqrt(np.bincount(terms.owners, terms.counts * (terms.counts - 1), size)) / total,
     ]
-    return np.column_stack([2 * counts / (1 + counts), 10 * np.transpose(repetition)]).astype(np.float16)
+    weights = 2.2 * counts / (counts + 1.2 * (0.25 + 0.75 * words.counts() / _USUAL_WORDS)[:, None])
+    return np.column_stack([weights, 10 * np.transpose(repetition)]).astype(np.float16)
 
 
 def metadata_view(texts: pa.Array, sizes: pa.Array, source_slots: pa.Array, language_slots: pa.Array) -> np.ndarray:

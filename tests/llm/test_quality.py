@@ -27,7 +27,8 @@ def test_held_out_accuracy_and_calibration(tables, model):
     docs, labels = tables
     scored = with_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), model).drop("text").toPandas()
     fit = (scored.quality == 1) & (scored.toxic == 0)
-    assert scored.keep[fit].mean() >= 0.99 and scored.keep[~fit].mean() <= 0.05
+    assert scored.keep[fit].mean() >= 0.99
+    assert scored.keep[~fit].mean() <= 0.05
     for column in ("quality_score", "quality_by_content", "quality_by_metadata"):
         assert ((scored[column] >= 0.5) == scored.quality).mean() >= 0.97
         assert scored[column].mean() == pytest.approx(scored.quality.mean(), abs=0.02)
