@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import Measured, checkpoint, measure
@@ -56,29 +56,32 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return with_computed(docs, [whole_text()], lambda texts: [_fingerprints(texts, shingle_words)], "fingerprint long")
 
 
-def _cut_cells(members: DataFrame, blocks: int) -> DataFrame:
-    """Put each member into `blocks` finer cells. A cell is a `mask` of bits and the `pattern` of its members there."""
+def _in_cells(members: DataFrame, masks: Column) -> DataFrame:
+    """Put each member into one cell per mask. A cell is a `mask` of bits and the `pattern` of its members there."""
+    return members.select("fingerprint", F.explode(masks).alias("mask")).selectExpr("*", "fingerprint & mask as pattern")
+
+
+def _finer_masks(blocks: int) -> Column:
+    """A cell's `mask` with each of the `blocks` into which its free bits are dealt."""
     free = "filter(transform(sequence(0, 63), bit -> shiftleft(1L, bit)), bit -> bit & mask = 0)"
     block = f"filter({free}, (bit, place) -> place % {blocks} = block)"
-    finer = f"transform(sequence(0, {blocks - 1}), block -> aggregate({block}, mask, (bits, bit) -> bits | bit))"
-    masks = members.select("mask").distinct().selectExpr("mask", f"{finer} as finer")
-    cut = lookup_join(members, masks, ["mask"]).selectExpr("node", "explode(finer) as mask")
-    return cut.selectExpr("node", "mask", "node.fingerprint & mask as pattern")
+    return F.expr(f"transform(sequence(0, {blocks - 1}), block -> reduce({block}, mask, (bits, bit) -> bits | bit))")
 
 
-def _cells(nodes: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """Deal nodes into cells of at most `cell_size`, such that every close pair meets in one."""
-    blocks, cell = max_distance + 1, ["mask", "pattern"]
-    members, settled = _cut_cells(nodes.selectExpr("node", "0L as mask"), blocks), []
+def _cells(distinct: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
+    """Deal distinct fingerprints into cells of at most `cell_size`, such that every close pair meets in one."""
+    blocks, cell, bits = max_distance + 1, ["mask", "pattern"], 1 << np.arange(64)
+    members, settled = _in_cells(distinct, F.lit([int(bits[block::blocks].sum()) for block in range(blocks)])), []
     while True:
         # A cell with fewer free bits than blocks cannot be cut, but has no room for many fingerprints either.
         sizes = members.groupBy(*cell).count()
         crowded = measure(sizes.where(f"count > {cell_size} and bit_count(~mask) >= {blocks}"))
         if not crowded.row_count:
             return reduce(DataFrame.union, settled, members)
-        members = lookup_join(members, crowded, cell, "left")
-        settled.append(members.where("count is null").drop("count"))
-        members = checkpoint(_cut_cells(members.where("count is not null"), blocks).distinct())
+        finer = crowded.frame.select(*cell, _finer_masks(blocks).alias("finer"))
+        members = lookup_join(members, finer, cell, "left")
+        settled.append(members.where("finer is null").drop("finer"))
+        members = checkpoint(_in_cells(members, F.col("finer")).distinct())
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -90,50 +93,42 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = ahead
 
 
-def _links(nodes: Measured, max_distance: int, cell_size: int) -> DataFrame:
-    """Enough links between nodes to connect all that a chain of close fingerprints connects."""
+def _links(distinct: Measured, max_distance: int, cell_size: int) -> DataFrame:
+    """Enough links between fingerprints to connect all that a chain of close ones connects."""
 
     def spanning_forest(members: pa.Table) -> pa.Table:
-        node = members["node"].combine_chunks()
-        fingerprints = node.field("fingerprint").to_numpy().view(np.uint64)
-        order = pc.array_sort_indices(node).to_numpy().astype(np.int64)
-        is_new = np.append(True, np.diff(fingerprints[order]) != 0)
-        distinct, numbers = node.take(order[is_new]), np.empty(len(node), np.int64)
-        numbers[order] = np.cumsum(is_new) - 1
-
-        roots = np.arange(len(distinct))
-        for left, right in GrayIndex(fingerprints, members["cell"].to_numpy()).close_pairs(max_distance):
+        fingerprints = members["fingerprint"].to_numpy()
+        nodes, numbers = np.unique(fingerprints, return_inverse=True)
+        roots, index = np.arange(len(nodes)), GrayIndex(fingerprints.view(np.uint64), members["cell"].to_numpy())
+        for left, right in index.close_pairs(max_distance):
             _unite(roots, numbers[left], numbers[right])
         linked = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"node": distinct.take(linked), "root": distinct.take(roots[linked])})
+        return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
 
-    indexes = portion_count(nodes.frame, nodes.row_count * (max_distance + 1), _FINGERPRINTS_PER_INDEX)
-    members = _cells(nodes.frame, max_distance, cell_size).selectExpr("node", "xxhash64(mask, pattern) as cell")
+    indexes = portion_count(distinct.frame, distinct.row_count * (max_distance + 1), _FINGERPRINTS_PER_INDEX)
+    members = _cells(distinct.frame, max_distance, cell_size).selectExpr("fingerprint", "xxhash64(mask, pattern) as cell")
     members = members.selectExpr("*", f"int(pmod(cell, {indexes})) as index").repartitionById(indexes, "index")
-    return members.groupBy("index").applyInArrow(spanning_forest, members.selectExpr("node", "node as root").schema)
+    return members.groupBy("index").applyInArrow(spanning_forest, "node long, root long")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_size: int = 50_000) -> DataFrame:
     """Add `component_id`, the least `doc_id` that steps of at most `max_distance` bits of `fingerprint` reach.
 
-    `prints` is read more than once. Null ids count as greatest, and `component_fingerprint`, that of the least
-    document, tells apart groups whose least ids are null or the same. `cell_size` bounds a task, not the result.
+    Null ids are passed over, and `least_fingerprint` tells apart groups whose least ids are null or the same.
+    `cell_size` bounds a task, not the result. `prints` is read more than once.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be between 0 and 63 bits")
-    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
-    nodes = measure(least).narrowed(
-        lambda rows: rows.selectExpr("*", "struct(doc_id is null as nameless, doc_id, fingerprint) as node")
-    )
-    joined = connected_components(_links(nodes, max_distance, cell_size))
-    joined = joined.selectExpr("node.fingerprint", "component").hint("merge")
-    groups = nodes.frame.join(joined, "fingerprint", "left").selectExpr(
-        "fingerprint",
-        "coalesce(component, node).doc_id as component_id",
-        "coalesce(component, node).fingerprint as component_fingerprint",
-    )
-    prints = prints.drop("component_id", "component_fingerprint")
-    return lookup_join(prints, groups, ["fingerprint"], key_counts=nodes.frame.select("fingerprint", "count"))
+    distinct = measure(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count")))
+    linked = connected_components(_links(distinct, max_distance, cell_size)).toDF("fingerprint", "least_fingerprint")
+    grouped = distinct.frame.join(broadcast_if_small(measure(linked)), "fingerprint", "left")
+    grouped = grouped.withColumn("least_fingerprint", F.coalesce("least_fingerprint", "fingerprint"))
+
+    least_ids = grouped.groupBy("least_fingerprint").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("size"))
+    named = lookup_join(grouped, least_ids.where("size > 1").drop("size"), ["least_fingerprint"], "left")
+    groups = named.selectExpr("fingerprint", "coalesce(least_id, doc_id) as component_id", "least_fingerprint")
+    copies = distinct.frame.select("fingerprint", "count")
+    return lookup_join(prints.drop("component_id", "least_fingerprint"), groups, ["fingerprint"], key_counts=copies)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -142,7 +137,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Null and blank texts have the fingerprint 0 and are linked like any other. No text is shuffled.
     """
     prints = checkpoint(with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint"))
-    return link_fingerprints(prints, max_distance).drop("component_fingerprint")
+    return link_fingerprints(prints, max_distance).drop("least_fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -151,7 +146,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     prints = with_fingerprints(keyed.select(*key, "row.text"), shingle_words).drop("text")
     groups = link_fingerprints(checkpoint(prints), max_distance).where("doc_id <=> component_id")
-    chosen = groups.groupBy("component_fingerprint", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    chosen = groups.groupBy("least_fingerprint", "doc_id").agg(F.min("text_hash").alias("text_hash"))
     kept = null_safe_join(keyed, broadcast_if_small(measure(chosen.select(*key))), key, "left_semi")
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.to_json(F.col("row").dropFields("text"))))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
