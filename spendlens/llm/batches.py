@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendlens.session import with_settings
+
 SLICE_BYTES = 4 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
+def in_small_batches(table: DataFrame) -> DataFrame:
+    """Have jobs on a table move a few megabytes at a time. Spark's default batches are meant for short rows."""
+    arrow, parquet = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+    return with_settings(table, {arrow: str(2 * SLICE_BYTES), parquet: "512"})
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as tasks expect it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

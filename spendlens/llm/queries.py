@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.llm import bpe
-from spendlens.llm.batches import SLICE_BYTES, Columns, list_bounds, whole_text, with_computed
+from spendlens.llm.batches import Columns, in_small_batches, list_bounds, whole_text, with_computed
 from spendlens.llm.chat import render, rotate_perspectives
 from spendlens.llm.decontamination import with_leaks
 from spendlens.llm.language_id import identify_languages, train_text_model
@@ -22,23 +22,15 @@ from spendlens.llm.substring_dedup import remove_repeated_passages
 from spendlens.llm.token_store import write_token_store
 from spendlens.llm.tokenizing import tokenizer_file
 from spendlens.llm.top_k_search import quantize, top_k
-from spendlens.session import own_session
 from spendlens.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
-# Spark's default batches are meant for short rows, and would hold far more text than a task works on at once.
-_SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES),
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
-
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    session = own_session(spark, _SMALL_BATCHES)
-    return [read_table(session, data_dir, name) for name in names]
+    return [in_small_batches(read_table(spark, data_dir, name)) for name in names]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
