@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import new_work_folder
 from spendlens.llm import bpe
+from spendlens.llm.batches import in_small_batches
 from spendlens.llm.decontamination import with_leaks
 from spendlens.llm.quality import co_train, with_quality
 from spendlens.llm.queries import WORD_TOKENIZER
@@ -22,32 +23,38 @@ from spendlens.sources.tables import read_table
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def _documents(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs.select(*DOCUMENT_COLUMNS))
+
+
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained on them and their labels, rejects. Without labels, all stay."""
+    docs = _documents(docs)
     model = co_train(docs, read_table(spark, sf_dir, "labels"))
     return with_quality(docs, model).where("keep").select(*DOCUMENT_COLUMNS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the least id, of each group of near duplicates. Blank texts form one group."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
+    return drop_near_duplicates(_documents(docs), shingle_words=3, max_distance=3)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every recurring run of 35 words, count the characters anew, and drop documents that lose all words."""
-    cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS), window=35)
+    cut = remove_repeated_passages(_documents(docs), window=35)
     kept = cut.where("n_removed = 0 or n_removed < n_words")
     return kept.withColumn("n_chars", F.expr("if(n_removed = 0, n_chars, length(text))")).select(*DOCUMENT_COLUMNS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half or more of a benchmark item."""
-    return with_leaks(docs, read_table(spark, sf_dir, "benchmark")).where("size(leaks) = 0").select(*DOCUMENT_COLUMNS)
+    searched = with_leaks(_documents(docs), read_table(spark, sf_dir, "benchmark"))
+    return searched.where("size(leaks) = 0").select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, beside a digest of what they decode to, by which a reader can check them."""
-    return bpe.encode(docs, tokenizer_file(WORD_TOKENIZER), and_decode=True).select(
+    return bpe.encode(_documents(docs), tokenizer_file(WORD_TOKENIZER), and_decode=True).select(
         "doc_id",
         "lang",
         "source",
