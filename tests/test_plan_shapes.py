@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from spendlens.distributed.percentiles import with_percentiles
 from spendlens.queries.catalog import QUERIES
+from tests.helpers import largest_partition_share
 
 
 @pytest.fixture
@@ -16,6 +19,25 @@ def plan_of(spark, sample_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans_of(spark, plan_of, monkeypatch):
+    """As `plan_of`, with the plans of every checkpoint and write on the way."""
+
+    def explain_before(owner, action, frame_of):
+        original = getattr(owner, action)
+
+        def explained(self, *arguments, **options):
+            frame_of(self).explain("formatted")
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, explained)
+
+    explain_before(type(spark.range(0)), "checkpoint", lambda frame: frame)
+    for action in ("parquet", "csv"):
+        explain_before(DataFrameWriter, action, lambda writer: writer._df)
+    return plan_of
+
+
 def shuffled_columns(plan: str) -> set[str]:
     inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     return set(re.findall(r"(\w+)#", " ".join(inputs)))
@@ -50,3 +72,31 @@ def test_a_scan_reads_only_the_columns_that_it_needs(plan_of):
         *("row_id", "accommodation_budget", "startup_budget", "startup_spend"),
         *("office_budget_reason", "staffing_budget_reason"),
     }
+
+
+def test_an_audit_shuffles_no_body_and_splits_records_once(all_plans_of, monkeypatch):
+    # An input of any real size has enough partitions as it is.
+    monkeypatch.setattr("spendlens.plans.ingest.use_all_cores", lambda scan: scan)
+    plans = all_plans_of("audit_run")
+    assert "body" not in shuffled_columns(plans)
+    assert sum("posexplode(regexp_extract_all(body" in plan for plan in plans.split("== Physical Plan ==")) == 1
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plans)
+
+
+def test_the_queue_is_not_ranked_in_one_task(all_plans_of):
+    plans = all_plans_of("review_queue")
+    assert "rangepartitioning" in plans and "SinglePartition" not in plans
+
+
+def test_amounts_make_two_trips_for_their_percentiles(all_plans_of, at_scale):
+    plans = all_plans_of("peer_percentiles")
+    assert plans.count("== Physical Plan ==") == 1
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[row_id#", plans)) == 2
+
+
+def test_percentiles_have_no_hot_task_when_a_third_of_the_amounts_are_equal(spark, at_scale):
+    amounts = spark.range(90_000).selectExpr("id", "0 as peers", "if(id % 3 = 0, 0, id) as value")
+    ranked = with_percentiles(amounts, ["peers"], ["id"], max_groups=1)
+    right = ranked.where("percentile = if(value = 0, 15000.5D, 30000 + id - id div 3) / 90000")
+    assert right.count() == 90_000 and largest_partition_share(right) < 0.45
+    assert largest_partition_share(right.where("percentile < 0.2")) < 0.5
