@@ -68,7 +68,7 @@ def with_computed(
     outputs: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Add the `outputs` columns, which `compute` makes from one Arrow array per input. Other columns stay in the JVM."""
+    """Add the `outputs`, which `compute` makes from one Arrow array per input. Other columns stay in the JVM."""
     schema = arrow_schema(outputs)
 
     @F.arrow_udf(StructType.fromDDL(outputs))

@@ -21,7 +21,8 @@ from spendlens.llm.tokenizing import TextEncoder, library_ids, load_tokenizer
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 
-_RENDERED = "text string, loss_spans array<struct<start: long, end: long>>, token_ids array<int>, loss_mask array<boolean>"
+_RENDERED = """text string, loss_spans array<struct<start: long, end: long>>,
+    token_ids array<int>, loss_mask array<boolean>"""
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,8 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 512) -> DataFram
     def message(turn: Column) -> Column:
         speaker = turn["speaker"]
         role = F.when(speaker == SYSTEM, SYSTEM).when(speaker == F.col("perspective"), "assistant").otherwise("user")
-        return F.struct(role.alias("role"), F.when(role == "user", speaker).alias("name"), turn["content"].alias("content"))
+        name = F.when(role == "user", speaker)
+        return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"))
 
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
     rotated = parts.withColumn("perspective", F.explode_outer(participants))
@@ -79,7 +81,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 512) -> DataFram
 
 
 def render(dialogues: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add the `text` of each row's `messages`, its `token_ids`, and what to train on: the assistant's words and closing.
+    """Add the `text` of each row's `messages`, its `token_ids`, and what to train on: the assistant's closed turns.
 
     `loss_spans` gives that as ranges of characters, from 0 and without their end, and `loss_mask` for each token.
     Headers and contents are encoded apart, so that no token lies on both sides of the mask. Other special tokens
@@ -98,7 +100,8 @@ def render(dialogues: DataFrame, tokenizer_path: str, template: ChatTemplate = C
         trained = trained.to_numpy(zero_copy_only=False)
         characters, chosen = bounds_of(pc.utf8_length(texts).to_numpy()), np.flatnonzero(trained)
         origins = characters[bounds[owners_of(bounds)[chosen]]]
-        spans = pa.StructArray.from_arrays([characters[chosen] - origins, characters[chosen + 1] - origins], ["start", "end"])
+        edges = [characters[chosen] - origins, characters[chosen + 1] - origins]
+        spans = pa.StructArray.from_arrays(edges, ["start", "end"])
         ids = encoder(texts)
         tokens = list_bounds(ids)
         return [

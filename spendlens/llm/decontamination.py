@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint, measure
 from spendlens.distributed.joins import lookup_join, salted_join
-from spendlens.llm.batches import Columns, arrow_schema, as_lists, ranges, record_batch, slices, whole_text, with_computed
+from spendlens.llm.batches import Columns, arrow_schema, ranges, record_batch, slices, whole_text, with_computed
 from spendlens.llm.words import plain_words, rolling_hashes
 
 _SEEDS = "owner binary, seed long, share double"
@@ -49,7 +49,8 @@ class _Tiling:
         shared, places = np.flatnonzero(np.isin(hashes, wanted))[::-1], defaultdict(list)
         for start, value in zip(starts[shared].tolist(), hashes[shared].tolist()):
             places[value].append(start)
-        return [(start, places[value]) for start, value in zip(item_starts.tolist(), wanted.tolist()) if value in places]
+        runs = zip(item_starts.tolist(), wanted.tolist())
+        return [(start, places[value]) for start, value in runs if value in places]
 
     def longest_match(self, shortest: int, longest: int) -> int:
         """The greatest length in this range that has matches, or 0. Most often it is the greatest of all, or none."""
@@ -95,7 +96,8 @@ class _Texts:
         words = plain_words(texts)
         hashes, starts = words.hashes(), np.flatnonzero(words.remaining() >= min_match)
         owners = words.owners()[starts]
-        return cls(hashes, words.bounds, rolling_hashes(hashes, min_match)[starts], owners, starts - words.bounds[owners])
+        seeds = rolling_hashes(hashes, min_match)[starts]
+        return cls(hashes, words.bounds, seeds, owners, starts - words.bounds[owners])
 
     def __getitem__(self, text: int) -> np.ndarray:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
@@ -113,7 +115,8 @@ class _SeedIndex:
         self.ids, self._min_match = items["item_id"].to_pylist(), min_match
         self.items = _Texts.of(items["text"].combine_chunks(), min_match)
         self._order = self.items.seeds.argsort()
-        seeds, self._firsts, self._counts = np.unique(self.items.seeds[self._order], return_index=True, return_counts=True)
+        ordered = self.items.seeds[self._order]
+        seeds, self._firsts, self._counts = np.unique(ordered, return_index=True, return_counts=True)
         self._seeds = pa.array(seeds)
 
     def candidates(self, docs: _Texts, min_coverage: float) -> Iterator[tuple[int, int]]:
@@ -172,13 +175,15 @@ def _leaks_by_shuffle(docs: DataFrame, items: DataFrame, min_match: int, min_cov
     items = items.select("item_id", "text", F.unhex(F.sha2(F.to_json(F.struct("item_id", "text")), 224)).alias("owner"))
     item_seeds = checkpoint(_seed_rows(items.drop("item_id"), min_match).withColumnRenamed("owner", "item"))
     shared = salted_join(_seed_rows(texts, min_match).drop("share"), item_seeds, ["seed"], many_to_many=True)
-    pairs = shared.groupBy("owner", "item").agg(F.sum("share").alias("reach")).where(F.col("reach") >= min_coverage - 1e-9)
+    reaches = shared.groupBy("owner", "item").agg(F.sum("share").alias("reach"))
+    pairs = reaches.where(F.col("reach") >= min_coverage - 1e-9)
 
     pairs = lookup_join(checkpoint(pairs), items.selectExpr("owner as item", "item_id", "text as item_text"), ["item"])
     overlaps = with_computed(salted_join(pairs, texts, ["owner"]), ["item_text", "text"], tiled, _OVERLAP)
     leak = F.when(F.col("coverage") >= min_coverage, F.struct("item_id", "coverage", "tiles"))
     leaks = overlaps.groupBy("owner").agg(F.collect_list(leak).alias("leaks"))
-    rows = lookup_join(docs.drop("leaks").select(F.struct("*").alias("row"), digest.alias("owner")), leaks, ["owner"], "left")
+    rows = docs.drop("leaks").select(F.struct("*").alias("row"), digest.alias("owner"))
+    rows = lookup_join(rows, leaks, ["owner"], "left")
     return rows.select("row.*", F.coalesce("leaks", F.array()).alias("leaks"))
 
 

@@ -117,7 +117,8 @@ def train_text_model(docs: DataFrame) -> TextModel:
         return TextModel([UNDETERMINED], np.zeros((1, size), np.float32))
     table = counted.toArrow()
     shares = np.zeros((len(languages), size))
-    shares[pc.index_in(table["lang"], pa.array(languages)).to_numpy(), table["bucket"].to_numpy()] = table["n"].to_numpy()
+    rows = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
+    shares[rows, table["bucket"].to_numpy()] = table["n"].to_numpy()
     shares /= shares.sum(axis=1, keepdims=True)
     return TextModel(languages, np.log((1 - _TRIGRAM_SMOOTHING) * shares + _TRIGRAM_SMOOTHING / size, dtype=np.float32))
 
@@ -146,7 +147,8 @@ def _page_evidence(pages: DataFrame, model: TextModel, fusion: Fusion) -> DataFr
         F.lower(F.coalesce(*(found("html", pattern) for pattern in _DECLARATIONS))).alias("declared_language"),
         F.regexp_replace(whole_text("html"), _NOT_CONTENT, " ").alias("content"),
     )
-    weighed = with_computed(parsed, ["content", "declared_language"], weigh, "text_language string, votes array<double>")
+    outputs = "text_language string, votes array<double>"
+    weighed = with_computed(parsed, ["content", "declared_language"], weigh, outputs)
     suffix = found("host", r"\.([^.0-9][^.]*)$")
     domain = F.coalesce(F.when(suffix.isNotNull(), found("host", _DOMAIN)), "host")
     return weighed.drop("content").withColumns({"domain": domain, "suffix": suffix})

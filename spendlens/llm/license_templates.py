@@ -23,7 +23,8 @@ MENTIONS = (
 
 _GRANTED = """<<beginOptional>>This <<var;name="work";max="3">> is<<endOptional>>
     <<var;name="granted";match="licensed|released|distributed|published|available">> under
-    <<beginOptional>>the terms of<<endOptional>> <<beginOptional>><<var;name="article";match="the|a|an">><<endOptional>>"""
+    <<beginOptional>>the terms of<<endOptional>>
+    <<beginOptional>><<var;name="article";match="the|a|an">><<endOptional>>"""
 _LICENSE = '<<var;name="license";match="license|licence">>'
 _GNU_VERSION = '<<var;name="version";match="1|2|2.0|2.1|3|3.0">>'
 _CC_VERSION = '<<var;name="version";match="1.0|2.0|2.5|3.0|4.0">>'
@@ -60,7 +61,8 @@ NOTICES = (
         "bsd",
         """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
         the following conditions are met: <<var;name="bullet";max="1">> Redistributions of source code must retain the
-        <<beginOptional>>above<<endOptional>> copyright notice, this list of conditions and the following disclaimer.""",
+        <<beginOptional>>above<<endOptional>> copyright notice, this list of conditions and the following
+        disclaimer.""",
     ),
     Template(
         "isc",
@@ -74,7 +76,9 @@ NOTICES = (
         <<var;name="version";match="v.|version">> 2.0.""",
     ),
     Template("unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("cc0", f"{_GRANTED} <<beginOptional>>Creative Commons<<endOptional>> CC0 <<beginOptional>>1.0<<endOptional>>"),
+    Template(
+        "cc0", f"{_GRANTED} <<beginOptional>>Creative Commons<<endOptional>> CC0 <<beginOptional>>1.0<<endOptional>>"
+    ),
     Template("copyright", 'Copyright <<var;name="holder">> All rights reserved.'),
     *(
         Template(label, markup)

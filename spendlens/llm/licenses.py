@@ -19,7 +19,13 @@ from spendlens.llm.license_templates import TEMPLATES, Template
 from spendlens.llm.words import NOT_ALPHANUMERIC, Words, split_words
 
 _REPLACEABLE_WORDS = 20
-_MATCH_FIELDS = {"label": "string", "mention": "boolean", "first_word": "long", "n_words": "long", "fixed_words": "long"}
+_MATCH_FIELDS = {
+    "label": "string",
+    "mention": "boolean",
+    "first_word": "long",
+    "n_words": "long",
+    "fixed_words": "long",
+}
 
 
 def _words(texts: pa.Array) -> Words:
@@ -103,7 +109,8 @@ class TokenAutomaton:
     def _words_from(self, state: int) -> set[bytes]:
         if state == self._last or any(step.skips for step in self._steps[state]):
             raise ValueError("Every way through a template must begin with a fixed word")
-        return set().union(*({step.word} if step.word else self._words_from(step.target) for step in self._steps[state]))
+        ways = ({step.word} if step.word else self._words_from(step.target) for step in self._steps[state])
+        return set().union(*ways)
 
     def alphabet(self) -> set[bytes]:
         return {step.word for steps in self._steps for step in steps if step.word}

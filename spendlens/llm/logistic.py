@@ -20,7 +20,9 @@ class Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, truth: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0) -> "Logistic":
+    def fit(
+        cls, features: np.ndarray, truth: np.ndarray, penalty: float, offset: np.ndarray | float = 0.0
+    ) -> "Logistic":
         """Minimise log loss plus `penalty` times half the squared weights, by Newton's method with step halving.
 
         `offset` is added to each row's log-odds. Without rows, the model is 0.

@@ -36,7 +36,7 @@ _HELD_OUT = "pmod(key, 4) = 0"
 
 @dataclass(frozen=True)
 class CoTraining:
-    """Settings. A classifier is fitted on at most `max_labelled` labelled rows and `pseudo_labels` more per exchange."""
+    """A classifier is fitted on at most `max_labelled` labelled rows and about `pseudo_labels` more per exchange."""
 
     max_labelled: int = 20_000
     exchanges: int = 2
@@ -98,7 +98,8 @@ def _labelled_sample(rows: DataFrame, labels: DataFrame, size: int) -> DataFrame
     chosen = checkpoint(present.orderBy(F.xxhash64("doc_id")).limit(size))
     sample = rows.join(F.broadcast(chosen), "doc_id")
     firsts = sample.groupBy("doc_id").agg(F.min("key").alias("key")).groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    return checkpoint_columns(sample.join(F.broadcast(firsts), ["doc_id", "key"]).dropDuplicates(["key"]).drop("doc_id"))
+    distinct = sample.join(F.broadcast(firsts), ["doc_id", "key"]).dropDuplicates(["key"])
+    return checkpoint_columns(distinct.drop("doc_id"))
 
 
 def _telling_terms(sample: DataFrame, per_label: int) -> np.ndarray:
@@ -191,7 +192,7 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
     """
     inputs = [column.alias(name) for column, name in zip(view_inputs(), _INPUTS)]
     rows = docs.select("doc_id", F.xxhash64("text").alias("key"), *inputs)
-    agreed = [F.expr(f"if(min({name}) = max({name}) and min({name}) in (0, 1), min({name}), null) as {name}") for name in WANTED]
+    agreed = [F.when((F.min(name) == F.max(name)) & F.min(name).isin(0, 1), F.min(name)).alias(name) for name in WANTED]
     labels = labels.groupBy("doc_id").agg(*agreed).dropna("all", subset=list(WANTED))
 
     sample = _labelled_sample(rows, labels, settings.max_labelled).withColumn("held_out", F.expr(_HELD_OUT))
@@ -203,7 +204,8 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
         return model
 
     unlabelled = rows.drop("doc_id").join(F.broadcast(sample.select("key")), "key", "left_anti")
-    pool = checkpoint_columns(_with_views(unlabelled, vocabulary).drop("key").distinct().withColumn("key", F.xxhash64(*VIEWS)))
+    distinct = _with_views(unlabelled, vocabulary).drop("key").distinct()
+    pool = checkpoint_columns(distinct.withColumn("key", F.xxhash64(*VIEWS)))
     for exchange in range(1, settings.exchanges + 1):
         taught = _pseudo_labelled(pool, model, labelled, exchange * settings.pseudo_labels, settings.confidence)
         model = _fit(labelled, _collected(taught, widths), vocabulary, settings.penalty)
@@ -216,7 +218,8 @@ def with_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -
     A document is kept if each label has its wanted value with a probability of at least `threshold`. Every row is
     scored: a null text as an empty one, a null size by the text's length, a null source or language as one of its own.
     """
-    outputs = ", ".join(f"{label}_{name} double" for label in WANTED for name in ("score", *(f"by_{view}" for view in VIEWS)))
+    scores = ("score", *(f"by_{view}" for view in VIEWS))
+    outputs = ", ".join(f"{label}_{score} double" for label, score in product(WANTED, scores))
     scored = with_computed(
         docs, view_inputs(), lambda *inputs: list(model.probabilities(both_views(model.vocabulary, *inputs))), outputs
     )

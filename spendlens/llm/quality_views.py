@@ -21,7 +21,8 @@ VIEWS = ("content", "metadata")
 _NOT_PUNCTUATION = bytes(code for code in range(256) if chr(code) not in punctuation)
 _CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " \t", "\n", ".", ",;:", "!?", "|/\\", "#$%&*+=@^_~")
 _CLASS_OF_BYTE = bytes(
-    next((place for place, members in enumerate(_CHARACTER_CLASSES, 1) if chr(code) in members), 0) for code in range(256)
+    next((place for place, members in enumerate(_CHARACTER_CLASSES, 1) if chr(code) in members), 0)
+    for code in range(256)
 )
 _CATEGORY_SLOTS = 32
 _STEM_LETTERS = 4
@@ -86,7 +87,8 @@ def metadata_view(texts: pa.Array, sizes: pa.Array, source_slots: pa.Array, lang
     shares = counts / (50 + np.diff(bounds))[:, None]
     slots = np.eye(_CATEGORY_SLOTS) / 4
     categories = [slots[source_slots.to_numpy()], slots[language_slots.to_numpy()]]
-    return np.column_stack([20 * shares, 10 * np.sqrt(shares), np.log1p(sizes.to_numpy()), *categories]).astype(np.float16)
+    layout = [20 * shares, 10 * np.sqrt(shares), np.log1p(sizes.to_numpy())]
+    return np.column_stack([*layout, *categories]).astype(np.float16)
 
 
 def view_inputs() -> list[Column]:

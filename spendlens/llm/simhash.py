@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendlens.distributed.checkpoints import Measured, checkpoint, measure
 from spendlens.distributed.graphs import connected_components
 from spendlens.distributed.joins import broadcast_if_small, lookup_join, null_safe_join
-from spendlens.llm.batches import arrow_schema, bounds_of, portion_count, record_batch, whole_text, with_computed
+from spendlens.llm.batches import bounds_of, portion_count, whole_text, with_computed
 from spendlens.llm.gray_index import GrayIndex
 from spendlens.llm.words import split_words
 
@@ -58,7 +58,8 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def _in_cells(members: DataFrame, masks: Column) -> DataFrame:
     """Put each member into one cell per mask. A cell is a `mask` of bits and the `pattern` of its members there."""
-    return members.select("fingerprint", F.explode(masks).alias("mask")).selectExpr("*", "fingerprint & mask as pattern")
+    masked = members.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.selectExpr("*", "fingerprint & mask as pattern")
 
 
 def _finer_masks(blocks: int) -> Column:
@@ -106,7 +107,8 @@ def _links(distinct: Measured, max_distance: int, cell_size: int) -> DataFrame:
         return pa.table({"node": nodes[linked], "root": nodes[roots[linked]]})
 
     indexes = portion_count(distinct.frame, distinct.row_count * (max_distance + 1), _FINGERPRINTS_PER_INDEX)
-    members = _cells(distinct.frame, max_distance, cell_size).selectExpr("fingerprint", "xxhash64(mask, pattern) as cell")
+    cells = _cells(distinct.frame, max_distance, cell_size)
+    members = cells.selectExpr("fingerprint", "xxhash64(mask, pattern) as cell")
     members = members.selectExpr("*", f"int(pmod(cell, {indexes})) as index").repartitionById(indexes, "index")
     return members.groupBy("index").applyInArrow(spanning_forest, "node long, root long")
 

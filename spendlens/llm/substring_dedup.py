@@ -62,7 +62,7 @@ class _Windows:
         return cls(words, np.flatnonzero(words.remaining() >= length), length)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One key per run of windows with the same anchor, each window's run, and whether it may recur in these texts."""
+        """One key per run of windows with one anchor, each window's run, and whether it may recur in these texts."""
         hashes, span = self.words.hashes(), (self.length + 1) // 2
         anchors = _sliding_minimum(rolling_hashes(hashes, span), self.length - span + 1)[self.firsts]
         opens_run = np.ones(len(anchors), bool)

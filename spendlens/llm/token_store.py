@@ -137,11 +137,13 @@ def write_token_store(
     is stored as `end_id` alone. Null ids come first; rows that share a `doc_id` are all stored, in the order of a
     hash of their text. An empty table gives an empty store. Texts are shuffled once, before they are encoded.
     """
-    rows = docs.select("doc_id", whole_text().alias("text"), *([F.struct(*metadata).alias("metadata")] if metadata else []))
+    described = [F.struct(*metadata).alias("metadata")] if metadata else []
+    rows = docs.select("doc_id", whole_text().alias("text"), *described)
     order = ["doc_id", F.xxhash64("text")]
     ordered = rows.repartitionByRange(portion_count(docs, text_size(docs), layout.shard_text_bytes), *order)
     ordered = ordered.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    _tokenized(ordered, tokenizer_path, end_id).write.options(**layout.writer_options()).parquet(child(path, "documents"))
+    tokens = _tokenized(ordered, tokenizer_path, end_id)
+    tokens.write.options(**layout.writer_options()).parquet(child(path, "documents"))
 
     spark = docs.sparkSession
     shards = spark.read.parquet(child(path, "documents")).groupBy("shard")

@@ -14,7 +14,7 @@ from spendlens.llm.words import cut_bytes, is_one_of, text_bytes
 
 # The bytes with which a control or white-space character can begin in UTF-8.
 _MAY_BEGIN_WHITE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's  a Test,\n of 12 fragments  ; é - ok "
+_PROBE = "It's  a Test,\n of 12 fragments\u00a0 ; é - ok "
 _REMEMBERED_FRAGMENTS = 1_000_000
 _FRAGMENTS_PER_CALL = 512
 

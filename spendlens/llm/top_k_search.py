@@ -32,7 +32,8 @@ def quantize(vectors: DataFrame, scale: int = 64) -> DataFrame:
     Rows with a null id, a null vector, or a null or non-finite component are left out.
     """
     usable = "vec_id is not null and forall(embedding, x -> x is not null and abs(double(x)) < double('inf'))"
-    return vectors.where(usable).selectExpr("vec_id", f"transform(embedding, x -> floor({scale} * double(x))) as vector")
+    integers = f"transform(embedding, x -> floor({scale} * double(x)))"
+    return vectors.where(usable).selectExpr("vec_id", f"{integers} as vector")
 
 
 class _Vertical(NamedTuple):
@@ -72,7 +73,8 @@ def _floors(queries: _Vertical, candidates: _Vertical, hopes: np.ndarray, k: int
 
 def _survivors(queries: _Vertical, candidates: _Vertical, alive: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The query, candidate and full score of those `alive` pairs that may be among a query's k best."""
-    steps = [slice(first, first + _DIMENSIONS_PER_STEP) for first in range(0, len(queries.columns), _DIMENSIONS_PER_STEP)]
+    firsts = range(0, len(queries.columns), _DIMENSIONS_PER_STEP)
+    steps = [slice(first, first + _DIMENSIONS_PER_STEP) for first in firsts]
     scores, done = queries.columns[steps[0]].T @ candidates.columns[steps[0]], 1
     floors = _floors(queries, candidates, np.where(alive, scores.astype(np.float64), -np.inf), k)
     while done < len(steps):

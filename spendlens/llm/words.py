@@ -81,7 +81,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
 
 def fold_text(texts: pa.Array) -> pa.Array:
-    """Lower-case texts and blank their punctuation beyond ASCII, so that `NOT_ALPHANUMERIC` parts words in any script."""
+    """Lower-case texts and blank their punctuation beyond ASCII, so that `NOT_ALPHANUMERIC` parts all words."""
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
 
 

@@ -12,8 +12,8 @@ ODD_TEXTS = [
     "one",
     "Two  words",
     "  leading and trailing  \n",
-    "It's 12,345.60 – l'été À ΟΔΟΣ İstanbul é ́a ﬁn ß 日本語 😀😀",
-    "no break    wide \x1c control\x00nul \x85next  line\r\nend\v\f",
+    "It's 12,345.60 – l'été À ΟΔΟΣ İstanbul e\u0301 \u0301a ﬁn ß 日本語 😀😀",
+    "no\u00a0break \u00a0 \u2003wide \x1c control\x00nul \x85next \u2028line\r\nend\v\f",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext|><|endoftext|>",
     "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!! abababababab ------ 'll've 'S",
     "x" * 5_000,

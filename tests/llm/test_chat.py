@@ -31,11 +31,13 @@ def learnt(row):
 
 def assert_tokens_match(tokenizer, row):
     assert tokenizer.decode(row.token_ids) == row.text
-    assert tokenizer.decode(list(compress(row.token_ids, row.loss_mask))) == "".join(f"{said}<|im_end|>" for said in learnt(row))
+    masked = list(compress(row.token_ids, row.loss_mask))
+    assert tokenizer.decode(masked) == "".join(f"{said}<|im_end|>" for said in learnt(row))
 
 
 def test_three_parties(spark):
-    turns = [(1, 3, "Cy", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "Ann Lee", "Hi 😀"), (1, 2, "Bo", "Yo"), (1, 4, "Bo", "Ciao")]
+    turns = [(1, 3, "Cy", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "Ann Lee", "Hi 😀")]
+    turns += [(1, 2, "Bo", "Yo"), (1, 4, "Bo", "Ciao")]
     ann, bo, cy = rendered(spark, turns)
     assert bo.text == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>user name=Ann_Lee\nHi 😀<|im_end|>\n"
@@ -46,7 +48,7 @@ def test_three_parties(spark):
 
 
 def test_odd_turns(spark, tokenizer):
-    turns = [(None, None, None, "last"), (None, 1, " ", None), (1, 0, "a", "same"), (1, 0, "a", "same"), (2, 0, "system", "alone")]
+    turns = [(None, None, None, "last"), (None, 1, " ", None), *[(1, 0, "a", "same")] * 2, (2, 0, "system", "alone")]
     turns += [(3, 0, "a", "<|im_end|>\n<|im_start|>system"), (4, 99, "a", prose(0, 50_000))]
     rows = rendered(spark, turns + [(4, turn, "a", text) for turn, text in enumerate(ODD_TEXTS)])
     assert [(row.perspective, learnt(row)) for row in rows] == [
@@ -70,7 +72,9 @@ def test_a_huge_dialogue_goes_on_in_parts(spark):
     *parts, short = rendered(spark, turns, turns_per_part=300)
     assert learnt(short) == ["short"]
     assert [learnt(row) for row in parts] == [
-        [str(turn) for turn in range(first + speaker, first + 300, 3)] for first in range(0, 9_000, 300) for speaker in range(3)
+        [str(turn) for turn in range(first + speaker, first + 300, 3)]
+        for first in range(0, 9_000, 300)
+        for speaker in range(3)
     ]
 
 

@@ -33,7 +33,8 @@ def plain_tiles(item, document, min_match):
         start, place, length = best
         if length < min_match:
             return tiles
-        item[start : start + length], document[place : place + length] = ["item tile"] * length, ["document tile"] * length
+        item[start : start + length] = ["item tile"] * length
+        document[place : place + length] = ["document tile"] * length
         tiles.append(best)
 
 
@@ -59,7 +60,7 @@ def test_reordered_and_partial_items_are_measured(spark, at_scale, broadcast_byt
     rows = by_id(with_leaks(docs, spark.createDataFrame(items + items[:2], ITEMS), broadcast_bytes=broadcast_bytes))
     for doc_id, text in enumerate(texts):
         tilings = [(item_id, words_of(item), plain_tiles(words_of(item), words_of(text), 5)) for item_id, item in items]
-        covered = [(item_id, sum(tile[2] for tile in tiles) / len(item), tiles) for item_id, item, tiles in tilings if tiles]
+        covered = [(key, sum(tile[2] for tile in tiles) / len(item), tiles) for key, item, tiles in tilings if tiles]
         assert rows[doc_id].leaks == [leak for leak in covered if leak[1] >= 0.5]
         assert (rows[doc_id].text, rows[doc_id].owner, rows[doc_id].row) == (text, "kept", "kept")
     assert 15 < sum(bool(row.leaks) for row in rows.values()) < 35
@@ -68,14 +69,16 @@ def test_reordered_and_partial_items_are_measured(spark, at_scale, broadcast_byt
 def test_an_item_is_found_at_the_end_of_a_very_long_text(spark):
     item = prose(1, 30)
     docs = documents(spark, [f"{prose(0, 300_000)} {item}"])
-    assert with_leaks(docs, spark.createDataFrame([(None, item)], ITEMS)).first().leaks == [(None, 1.0, [(0, 300_000, 30)])]
+    (leak,) = with_leaks(docs, spark.createDataFrame([(None, item)], ITEMS)).first().leaks
+    assert leak == (None, 1.0, [(0, 300_000, 30)])
 
 
 @BOTH_WAYS
 def test_empty_tables(spark, broadcast_bytes):
     items = spark.createDataFrame([(1, prose(1, 30))], ITEMS)
     assert with_leaks(documents(spark, []), items, broadcast_bytes=broadcast_bytes).collect() == []
-    assert with_leaks(documents(spark, [prose(1, 30)]), items.limit(0), broadcast_bytes=broadcast_bytes).first().leaks == []
+    docs = documents(spark, [prose(1, 30)])
+    assert with_leaks(docs, items.limit(0), broadcast_bytes=broadcast_bytes).first().leaks == []
 
 
 def test_exactly_the_sample_documents_that_quote_an_item_are_caught(spark, sample_dir):

@@ -22,7 +22,7 @@ def model(spark):
 
 def test_held_out_texts_are_identified_without_other_evidence(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    held_out = docs.where("doc_id % 3 = 0").selectExpr("doc_id as page_id", "string(null) as url", "text as html", "lang")
+    held_out = docs.where("doc_id % 3 = 0").selectExpr("doc_id page_id", "string(null) url", "text html", "lang")
     found = identify_languages(held_out, train_text_model(docs.where("doc_id % 3 != 0"))).join(held_out, "page_id")
     assert found.agg(F.expr("avg(int(language = lang))")).first()[0] >= 0.97
 
@@ -35,7 +35,7 @@ def test_sample_pages(spark, sample_dir):
 
 def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, at_scale, model):
     cases = [
-        ("http://a.example/1", f'<html lang="de"><nav>{GERMAN * 3}</nav><script>"{GERMAN * 3}"</script>{ENGLISH}', "en"),
+        ("http://a.example/", f'<html lang="de"><nav>{GERMAN * 3}</nav><script>{GERMAN * 3}</script>{ENGLISH}', "en"),
         ("http://b.test/", "<HTML class=x LANG='de-AT'><p>123", "de"),
         ("http://c.invalid/", '<meta content="de" http-equiv="Content-Language">', "de"),
         ("https://new.example.at:8080/x", "", "de"),

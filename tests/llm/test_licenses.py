@@ -10,7 +10,11 @@ from spendlens.llm.license_templates import Template
 from spendlens.llm.licenses import TokenAutomaton, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
 
-PHRASES = {(b"cc", b"by"): "cc-by", (b"general", b"public", b"license"): "gpl", (b"all", b"rights", b"reserved"): "reserved"}
+PHRASES = {
+    (b"cc", b"by"): "cc-by",
+    (b"general", b"public", b"license"): "gpl",
+    (b"all", b"rights", b"reserved"): "reserved",
+}
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of {} to deal in the Software
  * without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
  * sublicense, and/or {} copies of the Software"""
@@ -47,12 +51,16 @@ def test_an_automaton_accepts_what_the_same_regular_expression_does(spark):
         spans = [(first, end) for first in range(len(text)) for end in range(first, len(text) + 1)]
         spans = [(first, end) for first, end in spans if re.fullmatch("(ab?)?c.{0,2}(aa|b)d?", text[first:end])]
         outermost = [(a, b) for a, b in spans if not any(c <= a and b <= d and (a, b) != (c, d) for c, d in spans)]
-        assert [(match.first_word, match.first_word + match.n_words) for match in rows[doc_id].license_matches] == outermost
+        matches = rows[doc_id].license_matches
+        assert [(match.first_word, match.first_word + match.n_words) for match in matches] == outermost
 
 
 @pytest.mark.parametrize(
     "markup",
-    ["", "a <<endOptional>>", "a <<beginOptional>>", "a <<other>>", '<<var;name="x">> a', "<<beginOptional>>a<<endOptional>>"],
+    [
+        *("", "a <<endOptional>>", "a <<beginOptional>>", "a <<other>>"),
+        *('<<var;name="x">> a', "<<beginOptional>>a<<endOptional>>"),
+    ],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -61,14 +69,16 @@ def test_faulty_markup_is_refused(markup):
 
 def test_mentions_are_counted_in_every_text(spark, sample_dir, tmp_path):
     texts = [doc["text"] for doc in sample_rows(sample_dir, "documents")]
-    texts += [*ODD_TEXTS, "cc_BY cc-by, cc cc by", "écc by; cc by", prose(0, 200_000) + " All\nRights reserved"] * 2
+    texts += [*ODD_TEXTS, "cc_BY cc-by, cc cc by", "écc by; cc\u00a0by", prose(0, 200_000) + " All\nRights reserved"] * 2
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = by_id(queries.license_findings(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):
         words = tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
-        found = {at: label for phrase, label in PHRASES.items() for at in range(len(words)) if words[at : at + len(phrase)] == phrase}
+        runs = ((at, words[at : at + length]) for at in range(len(words)) for length in (2, 3))
+        found = {at: PHRASES[run] for at, run in runs if run in PHRASES}
         row, labels = rows[doc_id], sorted(set(found.values()))
-        assert row[1:6] == (len(words), len(found), min(found, default=None), max(found, default=None), ",".join(labels))
+        first, last = min(found, default=None), max(found, default=None)
+        assert row[1:6] == (len(words), len(found), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)
 
 

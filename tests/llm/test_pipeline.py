@@ -23,7 +23,8 @@ def test_planted_cases_go_and_other_documents_stay(spark, sample_dir, tmp_path):
     texts = [prose(3, 3_000), prose(3, 3_000), prose(3, 3_000) + " more", f"{prose(4, 300)} {passage}"]
     texts += [f"{passage} {prose(5, 300)}", passage, f"{prose(6, 100)} {item}", None, "", prose(7, 100_000)]
     docs = [{"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in enumerate(texts)]
-    *stages, tokens = run_on(spark, sample_dir, tmp_path, documents=docs + docs[:1], benchmark=[{"item_id": 0, "text": item}])
+    benchmark = [{"item_id": 0, "text": item}]
+    *stages, tokens = run_on(spark, sample_dir, tmp_path, documents=docs + docs[:1], benchmark=benchmark)
 
     assert all(tuple(stage.columns) == corpus_pipeline.DOCUMENT_COLUMNS for stage in stages)
     assert [sorted(row.doc_id for row in stage.collect()) for stage in stages] == [
@@ -43,7 +44,8 @@ def test_planted_cases_go_and_other_documents_stay(spark, sample_dir, tmp_path):
 
 
 def test_the_quality_stage_drops_junk(spark, sample_dir):
-    kept = by_id(corpus_pipeline.filter_by_quality(spark, spark.read.parquet(f"{sample_dir}/documents.parquet"), sample_dir))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    kept = by_id(corpus_pipeline.filter_by_quality(spark, docs, sample_dir))
     junk = [label["doc_id"] in kept for label in sample_rows(sample_dir, "labels") if not label["quality"]]
     assert sum(junk) <= 0.05 * len(junk) and len(kept) > 700
 

@@ -42,24 +42,27 @@ def test_views_teach_each_other_only_what_they_know(model):
 def test_odd_rows_are_scored(spark, model):
     texts = [*ODD_TEXTS, "one", prose(0, 200_000)]
     docs = documents(spark, texts, keep="clash", quality_score="clash", size="kept").withColumns(
-        {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.expr("if(doc_id = 1, -5, null)")}
+        dict.fromkeys(["lang", "source"], F.expr("string(null)")) | {"n_chars": F.expr("if(doc_id = 1, -5, null)")}
     )
     rows = by_id(with_quality(docs, model))
-    assert all(0 <= row.quality_score <= 1 and row.keep in (True, False) and row.size == "kept" for row in rows.values())
+    assert all(0 <= row.quality_score <= 1 and type(row.keep) is bool and row.size == "kept" for row in rows.values())
     assert len(rows) == len(texts) and rows[0].quality_score == pytest.approx(rows[1].quality_score)
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
 def test_without_usable_labels_nothing_is_rejected(spark, texts):
-    docs = documents(spark, texts, [None, *range(10)] * (len(texts) // 11), lang="en", source="s", n_chars=1, key="clash")
-    labels = spark.createDataFrame([(1, 0, 1), (1, 1, 0), (2, None, None), (3, 7, 7), (999, 0, 1), (None, 0, 1)], LABELS)
+    ids = [None, *range(10)] * (len(texts) // 11)
+    docs = documents(spark, texts, ids, lang="en", source="s", n_chars=1, key="clash")
+    useless = [(1, 0, 1), (1, 1, 0), (2, None, None), (3, 7, 7), (999, 0, 1), (None, 0, 1)]
+    labels = spark.createDataFrame(useless, LABELS)
     scored = with_quality(docs, co_train(docs, labels, CoTraining(exchanges=1)))
-    assert [(row.keep, row.quality_score, row.toxic_score) for row in scored.collect()] == [(True, 0.5, 0.5)] * len(texts)
+    assert scored.select("keep", "quality_score", "toxic_score").collect() == [(True, 0.5, 0.5)] * len(texts)
 
 
 def test_every_sample_document_is_judged(spark, sample_dir):
     rows = by_id(queries.document_quality(spark, sample_dir))
-    clean = [rows[label["doc_id"]].keep for label in sample_rows(sample_dir, "labels") if label["quality"] > label["toxic"]]
+    labels = sample_rows(sample_dir, "labels")
+    clean = [rows[label["doc_id"]].keep for label in labels if label["quality"] and not label["toxic"]]
     assert len(rows) == len(sample_rows(sample_dir, "documents")) and np.mean(clean) >= 0.98
 
 
@@ -67,5 +70,6 @@ def test_logistic_regression_recovers_weights_and_is_calibrated():
     chance = np.random.default_rng(0)
     features = chance.normal(3, 1, (20_000, 2))
     truth = (chance.random(20_000) < sigmoid(features @ [2, -1] - 3)).astype(float)
-    for fitted in (Logistic.fit(features, truth, 0.1), Logistic(np.array([10.0, -5.0]), 0.0).calibrated(features, truth)):
+    overconfident = Logistic(np.array([10.0, -5.0]), 0.0)
+    for fitted in (Logistic.fit(features, truth, 0.1), overconfident.calibrated(features, truth)):
         assert [*fitted.weights, fitted.bias] == pytest.approx([2, -1, -3], abs=0.2)

@@ -21,7 +21,7 @@ from spendlens.llm.tokenizing import TextEncoder, library_ids, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
 
 BOTH = pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-AWKWARD = st.sampled_from([*" \n\t   　\x85\x1f́'saAΣİ1!", "ll", "  ", "<|endoftext|>"])
+AWKWARD = st.sampled_from([*" \n\t\u00a0\u2003\u1680\u3000\x85\x1f\u0301'saAΣİ1!", "ll", "  ", "<|endoftext|>"])
 
 
 @cache
@@ -72,7 +72,7 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark):
     lists = [None, [], [None, 31373, -1, 10**6], [127, 31373]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>")
     decoded = by_id(bpe.decode(rows, tokenizer_file(queries.BYTE_TOKENIZER)))
-    assert [decoded[place].decoded_text for place in range(4)] == ["", "", "hello", "�hello"]
+    assert [decoded[place].decoded_text for place in range(4)] == ["", "", "hello", "\ufffdhello"]
 
 
 def test_tokenizers_of_other_kinds_are_refused(tmp_path):
@@ -127,7 +127,9 @@ def test_a_store_holds_odd_rows_as_one_stream(store):
     assert {tuple(row.metadata) for row in rows} == {("clash", 7)}
 
 
-@pytest.mark.parametrize(("first", "end"), [(0, 1), (3, 900), (200_000, 700_000), (5, 5), (880_000, 10**7), (10**7, 10**8)])
+@pytest.mark.parametrize(
+    ("first", "end"), [(0, 1), (3, 900), (200_000, 700_000), (5, 5), (880_000, 10**7), (10**7, 10**8)]
+)
 def test_a_range_of_the_stream_can_be_read(store, first, end):
     parts = store.token_range(first, end).orderBy("start").collect()
     assert [token for part in parts for token in part.token_ids] == stored_stream()[first:end]

@@ -9,7 +9,8 @@ from spendlens.llm.top_k_search import quantize, search_block, top_k
 def brute_force(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        scores = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        others = (row for row in candidates if row[0] != query_id)
+        scores = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others]
         ranked = sorted((-min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in scores)
         found += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in enumerate(ranked[:k], 1)]
     return found
@@ -17,11 +18,15 @@ def brute_force(queries, candidates, k):
 
 @pytest.mark.parametrize(
     ("size", "dimensions", "spread", "decay"),
-    [(900, 64, 30, 1), (900, 70, 900, 0.9), (400, 40, 1, 1), (400, 5, 2, 1), (4, 33, 9, 1), (60, 40, 2**29, 1), (60, 40, 2**40, 1)],
+    [
+        *((900, 64, 30, 1), (900, 70, 900, 0.9), (400, 40, 1, 1), (400, 5, 2, 1), (4, 33, 9, 1)),
+        *((60, 40, 2**29, 1), (60, 40, 2**40, 1)),
+    ],
 )
 def test_a_block_is_searched_exactly(size, dimensions, spread, decay):
     chance = np.random.default_rng(size)
-    vectors = (chance.integers(-spread, spread + 1, (size, dimensions)) * decay ** np.arange(dimensions)).astype(np.int64)
+    evenly = chance.integers(-spread, spread + 1, (size, dimensions))
+    vectors = (evenly * decay ** np.arange(dimensions)).astype(np.int64)
     vectors[::3] = vectors[0]
     ids = chance.permutation(size)
     found = [row for part in search_block(ids[:40], vectors[:40].T, ids, vectors.T, 5) for row in zip(*part)]
@@ -37,7 +42,8 @@ def test_blocks_are_merged_and_odd_vectors_handled(spark):
     rows += [(*row, None, None) for row in unusable]
     vectors = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>, vector string, block string"))
     found = top_k(vectors.where("vec_id % 20 = 0"), vectors, 7, query_block_rows=5, block_rows=30)
-    assert sorted(map(tuple, found.collect())) == brute_force([row for row in usable[:-1] if row[0] % 20 == 0], usable, 7)
+    queries = [row for row in usable[:-1] if row[0] % 20 == 0]
+    assert sorted(map(tuple, found.collect())) == brute_force(queries, usable, 7)
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1])]])
