@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     kind = audit.add_mutually_exclusive_group()
     kind.add_argument("--evidence", action="store_true", help="also quote every record from its archived file")
     kind.add_argument("--csv-files", action="store_true", help="input_dir holds downloaded CSV files instead")
-    audit.add_argument("--fallback-encoding", help="for downloaded files that are not UTF-8; by default they are skipped")
+    audit.add_argument("--fallback-encoding", help="for downloaded files that are not UTF-8; by default skipped")
     audit.add_argument("--derive-remaining", action="store_true", help="fill missing remaining budgets")
     for limit in fields(Thresholds):
         option = f"--{limit.name.replace('_', '-')}"

@@ -95,7 +95,7 @@ def label_places(labels: str) -> str:
 
 
 def _renamed(headers: str, groups: str, new_names: str) -> Column:
-    """Give the headers at each `same.places` of the `groups` their `new_names`. Places beyond the headers are dropped."""
+    """Give the headers at each `same.places` of the `groups` their `new_names`, ignoring places beyond the headers."""
     named = f"flatten(transform({groups}, same -> zip_with(same.places, {new_names}, (at, name) -> struct(at, name))))"
     in_order = f"sort_array(filter({named}, one -> one.at < size({headers}))).name"
     return F.expr(f"if(size(array_distinct({headers})) = size({headers}), {headers}, {in_order})")

@@ -28,7 +28,8 @@ class FileIngest(StreamJob):
         records = checkpoint(clean_files(only_loaded(files), self.aliases))
         self._records.add(records, batch_no)
         counts = records.groupBy("file_id").agg(F.count("*").alias("record_count"), total_of("total_spend"))
-        self._log.add(files.select("file_id", "status").join(counts.hint("merge"), "file_id", "left").fillna(0), batch_no)
+        log = files.select("file_id", "status").join(counts.hint("merge"), "file_id", "left")
+        self._log.add(log.fillna(0), batch_no)
 
     def result(self) -> DataFrame:
         """Each fetch's load `status`, and the number and total spend of the records stored for it."""

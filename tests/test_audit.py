@@ -155,7 +155,8 @@ def test_downloaded_files_are_audited_from_the_command_line(spark, tmp_path, cap
 def test_undecodable_files_are_listed_and_unknown_columns_are_kept_and_checked(spark, tmp_path):
     # Made-up files, with misspelt headers and a wrong encoding on purpose.
     files = {
-        "a 100%_22_23.csv": b"MP's name,Notes,Staffing spnd,Staffing budget reason,Pet spend,NOTES\nAda,, 7,London,-5.00,late",
+        "a 100%_22_23.csv": b"MP's name,Notes,Staffing spnd,Staffing budget reason,Pet spend,NOTES\n"
+        b"Ada,, 7,London,-5.00,late",
         "b/only+header.csv": b"Never filled",
         "latin.csv": "MP's name\nZoë\nZoé".encode("latin-1"),
         "no bytes é.csv": b"",
@@ -175,14 +176,16 @@ def test_undecodable_files_are_listed_and_unknown_columns_are_kept_and_checked(s
     extra = {"notes": "late", "pet_spend": "-5.00", "staffing_budget_reason": "London", "staffing_spnd": " 7"}
     assert (ada.other_fields, ada.is_london_group, ada.total_spend) == (list(extra.items()), False, None)
     report = {row["check_name"]: row["issue_count"] for row in rows_of(load_csv(spark, paths["quality_report"]))}
-    issues = {"missing_notes": 1, "missing_staffing_spnd": 1, "missing_staffing_budget_reason": 1, "missing_never_filled": 2}
+    issues = {"missing_notes": 1, "missing_staffing_spnd": 1, "missing_staffing_budget_reason": 1}
+    issues |= {"missing_never_filled": 2}
     assert report.items() >= (issues | {"missing_pet_spend": 0, "negative_pet_spend": 1}).items()
     assert len(report) == 6 + (len(CLEANED_FIELDS) + 5) + (27 + 1) + 1 + 5
 
 
 def test_the_cleaned_table_has_every_cell_of_an_extra_field(spark, filled_dir):
     database, expected = duckdb_over(filled_dir), {}
-    fields = dict(database.sql(plain_sql("canonical_headers")).aggregate("file_id, list(field_name order by column_no)").fetchall())
+    headers = database.sql(plain_sql("canonical_headers"))
+    fields = dict(headers.aggregate("file_id, list(field_name order by column_no)").fetchall())
     for file in linked_files(filled_dir):
         for record_no, record in enumerate(brute_force.read_csv(file["body"])[1][1:], start=1):
             cells = reversed(list(zip(fields[file["file_id"]], record)))
@@ -196,7 +199,8 @@ def test_every_queued_record_is_found_in_its_archived_file(spark, sample_dir, tm
     files = {file["source_url"]: file for file in linked_files(sample_dir)}
     evidence = audit_evidence(spark, sample_dir, str(tmp_path)).collect()
     records = {url: brute_force.read_csv(file["body"])[1] for url, file in files.items()}
-    assert sorted(row.review_rank for row in evidence) == list(range(1, 1 + sum(len(some[1:]) for some in records.values())))
+    record_count = sum(len(some[1:]) for some in records.values())
+    assert sorted(row.review_rank for row in evidence) == list(range(1, 1 + record_count))
     for row in evidence:
         file, content = files[row.source_url], Path(row.archive_path).read_bytes()
         assert (row.file_id, row.fetched_at, content.decode()) == (file["file_id"], file["fetched_at"], file["body"])
@@ -205,8 +209,9 @@ def test_every_queued_record_is_found_in_its_archived_file(spark, sample_dir, tm
         assert brute_force.read_csv(row.record_text)[1] == [records[row.source_url][row.record_no]]
 
     cells = money_cells(union_layouts(spark, sample_dir), ["file_id", "record_no"])
-    expected = doubtful_amounts(cells.where(cells.file_id.isin({row.file_id for row in evidence}))).drop("amount").collect()
-    assert sorted((row.file_id, row.record_no, *cell) for row in evidence for cell in row.doubtful_amounts) == sorted(expected)
+    audited = cells.where(cells.file_id.isin({row.file_id for row in evidence}))
+    expected = sorted(doubtful_amounts(audited).drop("amount").collect())
+    assert sorted((row.file_id, row.record_no, *cell) for row in evidence for cell in row.doubtful_amounts) == expected
     manifest, doubtful = load_all(spark, tmp_path, dict.fromkeys(["manifest", "doubtful_amounts"])).values()
     assert doubtful.count() == len(expected) > 0
     coverage = download_coverage(spark, sample_dir).where("state != 'unlinked'")

@@ -84,7 +84,7 @@ def test_the_search_for_london_can_be_widened_and_tightened(spark):
 
 
 def test_denials_and_longer_words_make_a_london_status_doubtful(spark):
-    denied = ["Non-London", "Non–London", "Outside Greater London", "Not a London seat", "x" * 50_000 + " not in London"]
+    denied = ["Non-London", "Non–London", "Outside Greater London", "Not a London seat", "x" * 50_000 + " not London"]
     sound = ["London", "Greater LONDON area", "Not a new member; London seat", "London, not rural", "Rural", None]
     rows = [(reason, None) for reason in (*denied, *sound, "Londonderry")] + [("Standard", "London weighting")]
     fields = frame(spark, "office_budget_reason string, staffing_budget_reason string", rows)

@@ -42,7 +42,8 @@ def test_lists_and_maps_survive_publishing(spark, tmp_path):
 def test_a_new_output_replaces_the_old_one_without_removing_anything(spark, tmp_path):
     (path,) = {publish_csv(spark.range(size), tmp_path, "published") for size in (9, 2)}
     folder = str(tmp_path / "published")
-    readers = [load_csv(spark, path), load_csv(spark, folder), spark.read.csv(folder, header=True, recursiveFileLookup=True)]
+    whole_folder = spark.read.csv(folder, header=True, recursiveFileLookup=True)
+    readers = [load_csv(spark, path), load_csv(spark, folder), whole_folder]
     assert [reader.count() for reader in readers] == [2, 2, 2]
     assert [load_csv(spark, str(old)).count() for old in tmp_path.glob("published/_runs/v*")] == [9]
 
@@ -50,7 +51,9 @@ def test_a_new_output_replaces_the_old_one_without_removing_anything(spark, tmp_
     assert (stored[0].count(), stored_table(spark, tmp_path, "stored").count()) == (9, 2)
 
 
-@pytest.mark.parametrize(("stop", "size"), [("a", 1), ("b", 1), ("commit", 1), ("old run's move", 2), ("new run's move", 2)])
+@pytest.mark.parametrize(
+    ("stop", "size"), [("a", 1), ("b", 1), ("commit", 1), ("old run's move", 2), ("new run's move", 2)]
+)
 def test_tables_are_published_as_one_unit_wherever_a_run_stops(spark, tmp_path, stop_at_commit, stop, size):
     def publish(rows, failing=None):
         tables = ((name, spark.range(rows).where(f"assert_true({name != failing}) is null")) for name in "ab")
@@ -77,7 +80,8 @@ def test_a_folder_that_is_not_a_published_run_is_left_alone(spark, tmp_path):
 
 
 def test_a_table_that_was_never_published_is_empty(spark, tmp_path):
-    for table in (load_csv(spark, str(tmp_path / "none"), "a int"), load_all(spark, tmp_path, {"none": "a int"})["none"]):
+    alone = load_csv(spark, str(tmp_path / "none"), "a int")
+    for table in (alone, *load_all(spark, tmp_path, {"none": "a int"}).values()):
         assert (table.dtypes, table.count()) == ([("a", "int")], 0)
 
 

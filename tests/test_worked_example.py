@@ -20,7 +20,7 @@ from tests.odd_tables import write_tables
 
 RURAL, LONDON = (f"returning_mp|{place}|without_accommodation" for place in ("non_london", "london"))
 EARLY, LATE = "22_23", "23_24"
-FIELDS = ("row_id", "mp_name", "financial_year", "office_budget", "office_spend", "travel_spend", "office_budget_reason")
+FIELDS = "row_id mp_name financial_year office_budget office_spend travel_spend office_budget_reason".split()
 RECORDS = [
     (1, "Ada", EARLY, 100, 96, 4, None),
     (2, "Ada", LATE, 100, 46, 4, None),
@@ -40,7 +40,8 @@ def ask(spark, tmp_path_factory):
     requests = [(1, "Ada", None), (1, "Ada", None), (2, "Ada", LATE), (3, "Bo", EARLY), (4, "", "")]
     requests += [(5, "ada", None), (6, "Ada", "all"), (7, None, None)]
     # Record 3 is withdrawn, which beats the upsert of the same time, and record 7 is restated unchanged.
-    changes = [(1, "upsert", ledger[2]), (2, "withdraw", {"row_id": 3}), *[(3, "upsert", ledger[6])] * 2, (4, "?", ledger[0])]
+    changes = [(1, "upsert", ledger[2]), (2, "withdraw", {"row_id": 3})]
+    changes += [(3, "upsert", ledger[6]), (3, "upsert", ledger[6]), (4, "?", ledger[0])]
     reviews = [(1, 7, MAY, False), (2, 1, MAY, True), (3, 1, JULY, False), (4, 2, None, True), (5, 4, MAY, None)]
     reviews += [(6, 3, MAY, True), (7, 2, JULY, None)]
     tables = {
@@ -146,7 +147,7 @@ def test_members_over_the_years(ask):
 
 
 def test_flags_against_each_other_and_against_decisions(ask):
-    overall, travel, uncapped = (f"high_{name}_flag" for name in ("overall_utilisation", "travel_spend", "uncapped_spend"))
+    overall, travel, uncapped = "high_overall_utilisation_flag", "high_travel_spend_flag", "high_uncapped_spend_flag"
     assert ask("flag_overlap", where="both_count > 0") == [
         (overall, travel, 2, 2, 1, 1, 1 / 3),
         (overall, uncapped, 2, 2, 1, 1, 1 / 3),
