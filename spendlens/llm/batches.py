@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from spendlens.session import with_settings
 
 SLICE_BYTES = 4 << 20
+_SLICE_ROWS = 10_000
+# Spark copes badly with more shuffle partitions than this. A task then works through several portions, one by one.
+MAX_TASKS = 200_000
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -39,7 +42,7 @@ def portion_count(rows: DataFrame, size: int, portion_size: int) -> int:
 
 def slices(rows: pa.Array | pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Array | pa.RecordBatch]:
     """All rows in order, in non-empty slices of at most `limit` bytes. A larger row is a slice of its own."""
-    if len(rows) > 1 and rows.nbytes > limit:
+    if len(rows) > _SLICE_ROWS or (len(rows) > 1 and rows.nbytes > limit):
         half = len(rows) // 2
         yield from slices(rows.slice(0, half), limit)
         yield from slices(rows.slice(half), limit)

@@ -46,7 +46,7 @@ _BUCKET_BITS = 16
 _MAX_LANGUAGES = 256
 _TRIGRAM_SMOOTHING = 0.01
 _COUNTS = "lang string, bucket int, count long"
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>"
+_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|template|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#\d{9,}"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*?content-language)[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendlens.llm.batches import arrow_schema, record_batch
+from spendlens.llm.batches import MAX_TASKS, arrow_schema, record_batch
 from spendlens.llm.words import cut_bytes, text_bytes
 
 _PARCELS = "shard long, bucket long, packed binary"
@@ -50,7 +50,7 @@ def recurrence_marks(
         return pa.table(record_batch([shards, reached, cut_bytes(marks, bounds // (8 * key_width))], schema))
 
     parcels = sharded.groupBy("shard").applyInArrow(send, _PARCELS)
-    return parcels.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, _PARCELS)
+    return parcels.repartition(min(buckets, MAX_TASKS), "bucket").groupBy("bucket").applyInArrow(answer, _PARCELS)
 
 
 def recurs(keys: np.ndarray, marks: pa.Table) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendlens.distributed.checkpoints import Measured, checkpoint, measure
 from spendlens.distributed.graphs import connected_components
 from spendlens.distributed.joins import broadcast_if_small, lookup_join, null_safe_join
-from spendlens.llm.batches import bounds_of, portion_count, whole_text, with_computed
+from spendlens.llm.batches import MAX_TASKS, bounds_of, portion_count, whole_text, with_computed
 from spendlens.llm.gray_index import GrayIndex
 from spendlens.llm.words import split_words
 
@@ -109,8 +109,9 @@ def _links(distinct: Measured, max_distance: int, cell_size: int) -> DataFrame:
     indexes = portion_count(distinct.frame, distinct.row_count * (max_distance + 1), _FINGERPRINTS_PER_INDEX)
     cells = _cells(distinct.frame, max_distance, cell_size)
     members = cells.selectExpr("fingerprint", "xxhash64(mask, pattern) as cell")
-    members = members.selectExpr("*", f"int(pmod(cell, {indexes})) as index").repartitionById(indexes, "index")
-    return members.groupBy("index").applyInArrow(spanning_forest, "node long, root long")
+    members = members.selectExpr("*", f"int(pmod(cell, {indexes})) as index")
+    dealt = members.repartitionById(min(indexes, MAX_TASKS), "index")
+    return dealt.groupBy("index").applyInArrow(spanning_forest, "node long, root long")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int = 3, cell_size: int = 50_000) -> DataFrame:

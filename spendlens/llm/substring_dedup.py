@@ -15,16 +15,17 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.functions.text import identifier
-from spendlens.llm.batches import arrow_schema, as_lists, bounds_of, portion_count, record_batch, text_size
+from spendlens.llm.batches import MAX_TASKS, arrow_schema, as_lists, bounds_of, portion_count, record_batch, text_size
 from spendlens.llm.recurrence import recurrence_marks, recurs
 from spendlens.llm.words import MIXER, Words, cut_bytes, marked_runs, rolling_hashes, split_words, text_bytes
 
-_SHARDS_PER_TASK = 4
+# A bundle of shards is the usual work of one task.
+_SHARDS_PER_BUNDLE = 4
 # A passage that is everywhere is confirmed once for each so many shards, which bounds its list of shards.
 _SHARDS_PER_SUSPECT = 1024
 # Long passages enter an automaton in overlapping pieces. Periodic text would otherwise take quadratic time.
@@ -83,12 +84,16 @@ class _Windows:
         return rows, self.words.phrases(firsts, counts + self.length - 1)
 
 
-def _beside(sharded: DataFrame, other: DataFrame, tasks: int):
+def _by_shard(rows: DataFrame, bundles: int) -> DataFrame:
+    return rows.repartition(min(bundles, MAX_TASKS), "shard")
+
+
+def _beside(sharded: DataFrame, other: DataFrame, bundles: int) -> PandasCogroupedOps:
     """Each shard's rows together with its rows of `other`. Only `other` is shuffled."""
-    return sharded.groupBy("shard").cogroup(other.repartition(tasks, "shard").groupBy("shard"))
+    return sharded.groupBy("shard").cogroup(_by_shard(other, bundles).groupBy("shard"))
 
 
-def _suspects(sharded: DataFrame, window: int, tasks: int) -> DataFrame:
+def _suspects(sharded: DataFrame, window: int, bundles: int) -> DataFrame:
     """Each shard's distinct stretches of windows that may recur. Every window that does recur lies in one."""
     schema = arrow_schema(_SUSPECTS)
 
@@ -99,11 +104,11 @@ def _suspects(sharded: DataFrame, window: int, tasks: int) -> DataFrame:
         texts, copies = stretches.value_counts().flatten()
         return pa.table(record_batch([np.full(len(texts), rows["shard"][0].as_py()), texts, copies], schema))
 
-    marks = recurrence_marks(sharded, lambda rows: _Windows.of(rows, window).anchors()[0], 1, tasks)
-    return _beside(sharded, marks, tasks).applyInArrow(cut_out, _SUSPECTS)
+    marks = recurrence_marks(sharded, lambda rows: _Windows.of(rows, window).anchors()[0], 1, bundles)
+    return _beside(sharded, marks, bundles).applyInArrow(cut_out, _SUSPECTS)
 
 
-def _confirmed(suspects: DataFrame, window: int, tasks: int) -> DataFrame:
+def _confirmed(suspects: DataFrame, window: int, bundles: int) -> DataFrame:
     """The recurring passages within the suspects, once for each `shard` of documents that held the suspect."""
     schema = arrow_schema(_PASSAGES)
 
@@ -113,14 +118,14 @@ def _confirmed(suspects: DataFrame, window: int, tasks: int) -> DataFrame:
         sources, passages = windows.passages(copied | recurs(windows.fingerprints(), marks))
         return pa.table(record_batch([rows["holders"].combine_chunks().take(sources), passages], schema))
 
-    merged = (
+    distinct = (
         suspects.groupBy("text", F.expr(f"holder div {_SHARDS_PER_SUSPECT} as salt"))
         .agg(F.collect_list("holder").alias("holders"), F.sum("copies").alias("copies"))
-        .selectExpr(f"pmod(xxhash64(text, salt), {tasks * _SHARDS_PER_TASK}) as shard", "text", "holders", "copies")
-        .repartition(tasks, "shard")
+        .selectExpr(f"pmod(xxhash64(text, salt), {bundles * _SHARDS_PER_BUNDLE}) as shard", "text", "holders", "copies")
     )
-    marks = recurrence_marks(merged, lambda rows: _Windows.of(rows, window).fingerprints(), 2, 2 * tasks)
-    passages = _beside(merged, marks, tasks).applyInArrow(confirm, _PASSAGES)
+    merged = _by_shard(distinct, bundles)
+    marks = recurrence_marks(merged, lambda rows: _Windows.of(rows, window).fingerprints(), 2, 2 * bundles)
+    passages = _beside(merged, marks, bundles).applyInArrow(confirm, _PASSAGES)
     return passages.selectExpr("explode(holders) as shard", "text")
 
 
@@ -176,17 +181,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, shard_bytes: int
         raise ValueError("A window needs at least one word")
     schema = arrow_schema(_RESULTS)
     others = [name for name in docs.columns if name.lower() not in schema.names]
-    tasks = portion_count(docs, text_size(docs), shard_bytes * _SHARDS_PER_TASK)
-    sharded = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(tasks * _SHARDS_PER_TASK)).alias("shard"),
+    bundles = portion_count(docs, text_size(docs), shard_bytes * _SHARDS_PER_BUNDLE)
+    dealt = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles * _SHARDS_PER_BUNDLE)).alias("shard"),
         F.make_valid_utf8("text").alias("text"),
         F.struct(*map(identifier, others)).alias("others"),
-    ).repartition(tasks, "shard")
+    )
+    sharded = _by_shard(dealt, bundles)
 
     def locate_and_cut(rows: pa.Table, passages: pa.Table) -> pa.Table:
         return pa.table(_without_passages(rows, passages, window, schema)).append_column("others", rows["others"])
 
-    passages = _confirmed(_suspects(sharded, window, tasks), window, tasks)
+    passages = _confirmed(_suspects(sharded, window, bundles), window, bundles)
     results = StructType([*StructType.fromDDL(_RESULTS), sharded.schema.toNullable()["others"]])
-    cut = _beside(sharded, passages, tasks).applyInArrow(locate_and_cut, results).select("others.*", *schema.names)
+    cut = _beside(sharded, passages, bundles).applyInArrow(locate_and_cut, results).select("others.*", *schema.names)
     return cut.select(*(identifier(name) for name in docs.columns if name in (*others, "text")), *schema.names[1:])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendlens.llm.batches import (
+    MAX_TASKS,
     arrow_schema,
     as_lists,
     list_bounds,
@@ -140,7 +141,8 @@ def write_token_store(
     described = [F.struct(*metadata).alias("metadata")] if metadata else []
     rows = docs.select("doc_id", whole_text().alias("text"), *described)
     order = ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(portion_count(docs, text_size(docs), layout.shard_text_bytes), *order)
+    shard_count = portion_count(docs, text_size(docs), layout.shard_text_bytes)
+    ordered = rows.repartitionByRange(min(shard_count, MAX_TASKS), *order)
     ordered = ordered.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     tokens = _tokenized(ordered, tokenizer_path, end_id)
     tokens.write.options(**layout.writer_options()).parquet(child(path, "documents"))

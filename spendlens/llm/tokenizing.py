@@ -15,7 +15,7 @@ from spendlens.llm.words import cut_bytes, is_one_of, text_bytes
 # The bytes with which a control or white-space character can begin in UTF-8.
 _MAY_BEGIN_WHITE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = "It's  a Test,\n of 12 fragments\u00a0 ; é - ok "
-_REMEMBERED_FRAGMENTS = 1_000_000
+_REMEMBERED_BYTES = 48 << 20
 _FRAGMENTS_PER_CALL = 512
 
 
@@ -72,7 +72,7 @@ class TextEncoder:
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
         """Where the ids of these fragments are remembered, once the new ones have been encoded."""
-        if len(self._fragments) > _REMEMBERED_FRAGMENTS:
+        if self._fragments.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         wanted = pc.index_in(self._fragments, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1, np.int32)

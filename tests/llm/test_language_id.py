@@ -43,7 +43,7 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, at_sca
         ("http://new.laden.com/", '<html lang="xx">', "de"),
         ("http://english.laden.com/", "", "en"),
         ("http://10.0.0.1/", f"<!-- unclosed {GERMAN}", "en"),
-        ("not an address", GERMAN * 20_000, "de"),
+        ("not an address", GERMAN * 20_000 + "&#" + "9" * 5_000, "de"),
         (None, None, "en"),
     ]
     crowd = [("http://shop.laden.com/", GERMAN)] * 20 + [("http://english.laden.com/", ENGLISH)] * 6

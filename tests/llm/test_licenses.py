@@ -69,7 +69,8 @@ def test_faulty_markup_is_refused(markup):
 
 def test_mentions_are_counted_in_every_text(spark, sample_dir, tmp_path):
     texts = [doc["text"] for doc in sample_rows(sample_dir, "documents")]
-    texts += [*ODD_TEXTS, "cc_BY cc-by, cc cc by", "écc by; cc\u00a0by", prose(0, 200_000) + " All\nRights reserved"] * 2
+    texts += [*ODD_TEXTS, "cc_BY cc-by, cc cc by", "écc by; cc\u00a0by"] * 2
+    texts += [prose(0, 200_000) + " All\nRights reserved"] * 2
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     rows = by_id(queries.license_findings(spark, str(tmp_path)))
     for doc_id, text in enumerate(texts):

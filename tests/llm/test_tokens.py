@@ -52,7 +52,7 @@ def test_any_text_is_encoded_as_the_library_does(name, texts):
 
 
 def test_an_encoder_gives_the_same_ids_after_forgetting(monkeypatch):
-    monkeypatch.setattr("spendlens.llm.tokenizing._REMEMBERED_FRAGMENTS", 150)
+    monkeypatch.setattr("spendlens.llm.tokenizing._REMEMBERED_BYTES", 5_000)
     encoder = TextEncoder(codec(queries.WORD_TOKENIZER).encode_fragments)
     for text in (prose(seed, 100, 400) for seed in range(6)):
         assert encoder(pa.array([text])).to_pylist() == [expected_ids(queries.WORD_TOKENIZER, text)]
