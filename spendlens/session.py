@@ -32,6 +32,8 @@ def build_session(
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session for one job: the caller's settings with `settings` on top. The caller's session stays as it is."""
     session = spark.newSession()
+    # A builder can put core settings, such as the checkpoint folder, into a running session. They are copied too.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     inherited = session.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(name) != value:
