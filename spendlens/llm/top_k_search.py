@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from spendlens.distributed.ordering import top_rows
 from spendlens.llm.batches import arrow_schema, as_lists, list_bounds, owners_of, record_batch
 
-_DIMENSIONS_PER_STEP = 16
+_DIMENSIONS_PER_STEP = 8
 _QUERIES_AT_ONCE = 32
 # Survivors are gathered into lists once they are no more than this share; until then whole columns are faster.
-_COMPACT_BELOW = 0.05
+_COMPACT_BELOW = 0.125
 _BLOCKS = "block long, ids array<long>, columns array<long>"
 _MATCHES = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
@@ -75,7 +75,10 @@ def _survivors(queries: _Vertical, candidates: _Vertical, alive: np.ndarray, k:
     """The query, candidate and full score of those `alive` pairs that may be among a query's k best."""
     firsts = range(0, len(queries.columns), _DIMENSIONS_PER_STEP)
     steps = [slice(first, first + _DIMENSIONS_PER_STEP) for first in firsts]
-    scores, done = queries.columns[steps[0]].T @ candidates.columns[steps[0]], 1
+    # No bound is tight enough to be worth testing while most of the mass is still to come.
+    mass_to_come = queries.remaining.mean(axis=1) * candidates.remaining.mean(axis=1)
+    done = max(1, np.count_nonzero(mass_to_come > mass_to_come[0] / 2))
+    scores = queries.columns[: steps[done - 1].stop].T @ candidates.columns[: steps[done - 1].stop]
     floors = _floors(queries, candidates, np.where(alive, scores.astype(np.float64), -np.inf), k)
     while done < len(steps):
         alive &= scores + np.outer(queries.remaining[done], candidates.remaining[done]) >= floors[:, None]
