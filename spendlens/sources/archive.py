@@ -59,8 +59,8 @@ def archived(files: DataFrame, folder: str) -> DataFrame:
 
         with ThreadPoolExecutor(_OPEN_FILES) as pool:
             for batch in batches:
-                bodies = list(pool.map(stored_body, batch["archive_name"].to_pylist(), batch["body"]))
-                yield batch.set_column(batch.schema.get_field_index("body"), "body", pa.array(bodies, pa.string()))
+                bodies = pa.array(pool.map(stored_body, batch["archive_name"].to_pylist(), batch["body"]), pa.binary())
+                yield batch.set_column(batch.schema.get_field_index("body"), "body", bodies.view(pa.string()))
 
     return files.mapInArrow(store, files.schema)
 
