@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import Measured, checkpoint, measure
 from spendlens.distributed.graphs import connected_components
-from spendlens.distributed.joins import broadcast_if_small, lookup_join, null_safe_join
+from spendlens.distributed.joins import broadcast_if_small, lookup_join
 from spendlens.llm.batches import MAX_TASKS, bounds_of, portion_count, whole_text, with_computed
 from spendlens.llm.gray_index import GrayIndex
 from spendlens.llm.words import split_words
@@ -145,11 +145,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Keep exactly one row of each group of `near_duplicate_groups`, unchanged: one with the least `doc_id`."""
-    key = ["doc_id", "text_hash"]
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    prints = with_fingerprints(keyed.select(*key, "row.text"), shingle_words).drop("text")
-    groups = link_fingerprints(checkpoint(prints), max_distance).where("doc_id <=> component_id")
-    chosen = groups.groupBy("least_fingerprint", "doc_id").agg(F.min("text_hash").alias("text_hash"))
-    kept = null_safe_join(keyed, broadcast_if_small(measure(chosen.select(*key))), key, "left_semi")
+    # Without nulls in the key, the join and the choice among repeated rows share one shuffle of the texts.
+    key = {"id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("doc_id", "text")}
+    keyed = docs.select("doc_id", "text", F.struct("*").alias("row")).withColumns(key)
+    prints = checkpoint(with_fingerprints(keyed, shingle_words).drop("text", "row"))
+    least = link_fingerprints(prints, max_distance).where("doc_id <=> component_id")
+    chosen = least.groupBy("least_fingerprint", "id").agg(F.min("text_hash").alias("text_hash"))
+    kept = keyed.select(*key, "row").join(broadcast_if_small(measure(chosen.select(*key))), list(key), "left_semi")
     copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.to_json(F.col("row").dropFields("text"))))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
