@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from spendlens.session import with_settings
 
-SLICE_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 10_000
 # Spark copes badly with more shuffle partitions than this. A task then works through several portions, one by one.
 MAX_TASKS = 200_000
@@ -22,7 +23,7 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 def in_small_batches(table: DataFrame) -> DataFrame:
     """Have jobs on a table move a few megabytes at a time. Spark's default batches are meant for short rows."""
     arrow, parquet = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
-    return with_settings(table, {arrow: str(2 * SLICE_BYTES), parquet: "512"})
+    return with_settings(table, {arrow: str(_BATCH_BYTES), parquet: "512"})
 
 
 def whole_text(column: str = "text") -> Column:
@@ -79,6 +80,8 @@ def with_computed(
         for batch in batches:
             for piece in slices(batch, slice_bytes):
                 yield record_batch(compute(*piece.flatten()), schema).to_struct_array()
+        # The worker lives on, and would hold this memory during other stages.
+        pa.default_memory_pool().release_unused()
 
     result = computed(F.struct(*inputs))
     return rows.withColumns({name: result[name] for name in schema.names})

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.batches import Columns, as_lists, bounds_of, list_bounds, whole_text, with_computed
-from spendlens.llm.tokenizing import TextEncoder, load_tokenizer
+from spendlens.llm.tokenizing import ENCODED_BYTES, TextEncoder, load_tokenizer
 
 # Stands between words and in the place of a symbol that was merged into its left neighbour. It pairs with nothing.
 _GAP = -1
-_SLICE_BYTES = 8 << 20
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -197,7 +196,7 @@ def encode(docs: DataFrame, tokenizer_path: str, *, and_decode: bool = False) ->
         return [ids, codec.decode(ids)] if and_decode else [ids]
 
     outputs = "token_ids array<int>" + (", decoded_text string" if and_decode else "")
-    return with_computed(docs, [whole_text()], encoded, outputs, _SLICE_BYTES)
+    return with_computed(docs, [whole_text()], encoded, outputs, ENCODED_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:

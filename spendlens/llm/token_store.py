@@ -27,7 +27,7 @@ from spendlens.llm.batches import (
     text_size,
     whole_text,
 )
-from spendlens.llm.tokenizing import TextEncoder, library_ids, load_tokenizer
+from spendlens.llm.tokenizing import ENCODED_BYTES, TextEncoder, library_ids, load_tokenizer
 from spendlens.sources.filesystem import child
 
 _TOKEN_COLUMNS = "shard_start long, shard_end long, token_ids array<int>"
@@ -111,7 +111,7 @@ def _tokenized(ordered: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for piece in (piece for batch in batches for piece in slices(batch)):
+        for piece in (piece for batch in batches for piece in slices(batch, ENCODED_BYTES)):
             ids = encoder(piece["text"])
             bounds = list_bounds(ids)
             stream = np.insert(ids.flatten().to_numpy(), bounds[1:], end_id)

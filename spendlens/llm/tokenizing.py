@@ -12,6 +12,9 @@ from tokenizers import Tokenizer
 from spendlens.llm.batches import as_lists, bounds_of, list_bounds
 from spendlens.llm.words import cut_bytes, is_one_of, text_bytes
 
+# Encoding has a fixed cost per slice, and so takes larger ones than other work.
+ENCODED_BYTES = 4 << 20
+
 # The bytes with which a control or white-space character can begin in UTF-8.
 _MAY_BEGIN_WHITE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _PROBE = "It's  a Test,\n of 12 fragments\u00a0 ; é - ok "
