@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,8 @@ ENCODED_BYTES = 4 << 20
 
 # The bytes with which a control or white-space character can begin in UTF-8.
 _MAY_BEGIN_WHITE_SPACE = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's  a Test,\n of 12 fragments\u00a0 ; é - ok "
+_STOPS = b".,"
+_PROBE = "Ends.\nSo... a.m, It's  a Test,\n of 12 fragments\u00a0 ; é - ok "
 _REMEMBERED_BYTES = 48 << 20
 _FRAGMENTS_PER_CALL = 512
 
@@ -27,11 +29,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that leads a word, and return the fragments with the bounds of each text."""
+def fragments_of(texts: pa.Array, stops: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+    """The fragments of texts and each text's bounds, cut before spaces that lead a word and `stops` that end one."""
     data, text_bounds = text_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = (data[:-1] == ord(" ")) & ~is_one_of(data[1:], _MAY_BEGIN_WHITE_SPACE)
+    cut[1:-1] |= is_one_of(data[1:], stops) & is_one_of(data[:-1], ascii_letters.encode())
     cut[text_bounds] = True
     bounds = np.flatnonzero(cut)
     return cut_bytes(data, bounds).view(pa.large_string()), np.searchsorted(bounds, text_bounds)
@@ -44,6 +47,9 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer.no_padding()
     apart = library_ids(tokenizer, fragments_of(pa.array([_PROBE]))[0].to_pylist()).flatten().to_pylist()
     added = tokenizer.get_added_tokens_decoder().values()
+    _, added_bounds = fragments_of(pa.array([token.content for token in added], pa.string()), _STOPS)
+    if (np.diff(added_bounds) > 1).any():
+        raise ValueError(f"The added tokens of {path} reach across words")
     if apart != tokenizer.encode(_PROBE, add_special_tokens=False).ids or any(
         " " in token.content or token.lstrip or token.rstrip for token in added
     ):
@@ -67,6 +73,10 @@ class TextEncoder:
 
     def __init__(self, encode_fragments: Callable[[list[str]], pa.ListArray]):
         self._encode_fragments = encode_fragments
+        # Without their stops there are far fewer distinct words. Not every tokenizer allows that cut.
+        probes = (fragments_of(pa.array([_PROBE]), stops)[0].to_pylist() for stops in (b"", _STOPS))
+        with_stops, without = (encode_fragments(probe).flatten() for probe in probes)
+        self._stops = _STOPS if with_stops.equals(without) else b""
         self._forget()
 
     def _forget(self) -> None:
@@ -88,7 +98,7 @@ class TextEncoder:
         return places
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        fragments, text_bounds = fragments_of(texts)
+        fragments, text_bounds = fragments_of(texts, self._stops)
         coded = fragments.dictionary_encode()
         places = self._places(coded.dictionary)
         ids = self._ids.take(places[coded.indices.to_numpy()])

@@ -21,7 +21,7 @@ from spendlens.llm.tokenizing import TextEncoder, library_ids, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
 
 BOTH = pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-AWKWARD = st.sampled_from([*" \n\t\u00a0\u2003\u1680\u3000\x85\x1f\u0301'saAΣİ1!", "ll", "  ", "<|endoftext|>"])
+AWKWARD = st.sampled_from([*" \n\t\u00a0\u2003\u1680\u3000\x85\x1f\u0301'saAΣİ1!.,", "ll", "  ", "<|endoftext|>"])
 
 
 @cache
@@ -51,6 +51,13 @@ def test_any_text_is_encoded_as_the_library_does(name, texts):
     assert TextEncoder(partial(library_ids, library(name)))(pa.array(texts)).to_pylist() == expected
 
 
+def test_stops_stay_on_their_words_for_a_tokenizer_that_needs_it():
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
+    tokenizer.pre_tokenizer.add_prefix_space = True
+    text = "One, two. Three"
+    assert TextEncoder(partial(library_ids, tokenizer))(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
 def test_an_encoder_gives_the_same_ids_after_forgetting(monkeypatch):
     monkeypatch.setattr("spendlens.llm.tokenizing._REMEMBERED_BYTES", 5_000)
     encoder = TextEncoder(codec(queries.WORD_TOKENIZER).encode_fragments)
