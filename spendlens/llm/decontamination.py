@@ -13,15 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.checkpoints import checkpoint, measure
-from spendlens.distributed.joins import lookup_join, salted_join
+from spendlens.distributed.joins import fits_broadcast, lookup_join, salted_join
+from spendlens.functions.evaluation import let
 from spendlens.llm.batches import Columns, arrow_schema, ranges, record_batch, slices, whole_text, with_computed
+from spendlens.llm.bloom import BloomFilter
 from spendlens.llm.words import plain_words, rolling_hashes
 
-_SEEDS = "owner binary, seed long, share double"
+# A seed that the benchmark holds more often than this is stock wording, such as the instruction before each question.
+_STOCK_USES = 16
+_SEEDS = "owner binary, seed long, place long, n_words long"
 _OVERLAP = "coverage double, tiles array<struct<item_word: long, document_word: long, n_words: long>>"
 _LEAK = "item_id: long, coverage: double, tiles: array<struct<item_word: long, document_word: long, n_words: long>>"
 
@@ -147,39 +151,71 @@ def _leaks_by_broadcast(docs: DataFrame, items: DataFrame, min_match: int, min_c
     return with_computed(docs, [whole_text()], leaks, f"leaks array<struct<{_LEAK}>>")
 
 
-def _seed_rows(texts: DataFrame, min_match: int) -> DataFrame:
-    """Each distinct `seed` of each `owner` of a text, with the greatest `share` of the text that it can cover."""
+def _seed_rows(texts: DataFrame, min_match: int, wanted: BloomFilter | None = None) -> DataFrame:
+    """Each `seed`, or each `wanted` one, with its `place` among the `n_words` of its `owner`'s text."""
     schema = arrow_schema(_SEEDS)
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in slices(batch)):
             some = _Texts.of(piece["text"], min_match)
-            uses = pa.table({"row": some.owners, "seed": some.seeds.view(np.int64)})
-            uses = uses.group_by(["row", "seed"], use_threads=False).aggregate([([], "count_all")])
-            rows = uses["row"].to_numpy()
-            shares = min_match * uses["count_all"].to_numpy() / np.diff(some.bounds)[rows]
-            yield record_batch([piece["owner"].take(rows), uses["seed"].to_numpy(), shares], schema)
+            kept = wanted.may_hold(some.seeds) if wanted else slice(None)
+            rows, values = some.owners[kept], some.seeds[kept].view(np.int64)
+            lengths = np.diff(some.bounds)[rows]
+            yield record_batch([piece["owner"].take(rows), values, some.places[kept], lengths], schema)
 
-    return texts.mapInArrow(seeds, _SEEDS)
+    return texts.select("owner", "text").mapInArrow(seeds, _SEEDS)
+
+
+def _words_under(place: str, min_match: int) -> Column:
+    """Aggregate over seeds of one item: how many of its words lie under those whose SQL `place` is not null."""
+    steps = f"transform(places, (at, number) -> least(get(places, number + 1) - at, {min_match}))"
+    total = f"aggregate({steps}, 0L, (words, step) -> words + step)"
+    return F.expr(let("places", f"sort_array(collect_list({place}))", total))
+
+
+def _telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds by which each `item` is looked for, and how many words they have `needed` to cover in a leak.
+
+    Stock wording would pair every document that has it with every such item. So wherever it cannot reach the
+    threshold alone, it is taken as shared without a search.
+    """
+    seeds = checkpoint(_seed_rows(items, min_match).withColumnRenamed("owner", "item"))
+    stock = seeds.groupBy("seed").count().where(F.col("count") > _STOCK_USES)
+    marked = lookup_join(seeds, stock, ["seed"], "left").selectExpr("* except (count)", "count is not null as stock")
+    needs = marked.groupBy("item").agg(
+        (F.max("n_words") * (min_coverage - 1e-9)).alias("threshold"),
+        _words_under("if(stock, place, null)", min_match).alias("stock_words"),
+    )
+    needs = needs.selectExpr("item", "threshold", "if(stock_words < threshold, stock_words, 0) as granted")
+    telling = marked.join(needs.hint("merge"), "item").where("granted = 0 or not stock")
+    return telling.selectExpr("item", "seed", "place", "threshold - granted as needed")
+
+
+def _candidate_pairs(texts: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """Each `owner` of a text with each `item` that it may leak. Only seeds that pass a filter are shuffled."""
+    telling = measure(_telling_seeds(items, min_match, min_coverage))
+    wanted = BloomFilter.of(telling.frame, "seed", telling.row_count)
+    seeds = checkpoint(_seed_rows(texts, min_match, wanted).select("owner", "seed").distinct())
+    shared = salted_join(seeds, telling.frame, ["seed"], many_to_many=True).groupBy("owner", "item")
+    return shared.agg((_words_under("place", min_match) >= F.max("needed")).alias("near")).where("near").drop("near")
 
 
 def _leaks_by_shuffle(docs: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """Texts are known by their digest here, so that copies are searched once and ids need not be unique."""
+    """Texts are known by their digest here, so that copies are tiled once and ids need not be unique."""
 
     def tiled(item_texts: pa.Array, texts: pa.Array) -> Columns:
         left, right = _Texts.of(item_texts, min_match), _Texts.of(texts, min_match)
         return list(zip(*(_overlap(left[row], right[row], min_match) for row in range(len(texts)))))
 
     digest = F.unhex(F.sha2(whole_text(), 224))
-    texts = docs.select(digest.alias("owner"), whole_text().alias("text")).distinct()
+    texts = docs.select(digest.alias("owner"), whole_text().alias("text"))
     items = items.select("item_id", "text", F.unhex(F.sha2(F.to_json(F.struct("item_id", "text")), 224)).alias("owner"))
-    item_seeds = checkpoint(_seed_rows(items.drop("item_id"), min_match).withColumnRenamed("owner", "item"))
-    shared = salted_join(_seed_rows(texts, min_match).drop("share"), item_seeds, ["seed"], many_to_many=True)
-    reaches = shared.groupBy("owner", "item").agg(F.sum("share").alias("reach"))
-    pairs = reaches.where(F.col("reach") >= min_coverage - 1e-9)
+    pairs = checkpoint(_candidate_pairs(texts, items, min_match, min_coverage))
+    if fits_broadcast(suspects := measure(pairs.select("owner").distinct())):
+        texts = texts.join(F.broadcast(suspects.frame), "owner", "left_semi")
 
-    pairs = lookup_join(checkpoint(pairs), items.selectExpr("owner as item", "item_id", "text as item_text"), ["item"])
-    overlaps = with_computed(salted_join(pairs, texts, ["owner"]), ["item_text", "text"], tiled, _OVERLAP)
+    pairs = lookup_join(pairs, items.selectExpr("owner as item", "item_id", "text as item_text"), ["item"])
+    overlaps = with_computed(salted_join(pairs, texts.distinct(), ["owner"]), ["item_text", "text"], tiled, _OVERLAP)
     leak = F.when(F.col("coverage") >= min_coverage, F.struct("item_id", "coverage", "tiles"))
     leaks = overlaps.groupBy("owner").agg(F.collect_list(leak).alias("leaks"))
     rows = docs.drop("leaks").select(F.struct("*").alias("row"), digest.alias("owner"))
@@ -201,7 +237,7 @@ def with_leaks(
     texts or items match nothing. Repeated items count once, and every document row is kept.
 
     A benchmark that measures no more than `broadcast_bytes` goes to every task, and no document is shuffled. A larger
-    one is joined by its seeds, with the same result.
+    one is joined by its seeds, with the same result: a Bloom filter holds back nearly all seeds that it lacks.
     """
     if min_match < 1 or min_coverage <= 0:
         raise ValueError("The shortest tile and the least coverage must be positive")

@@ -4,11 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendlens.llm import queries
+from spendlens.llm import decontamination, queries
+from spendlens.llm.bloom import BloomFilter
 from spendlens.llm.decontamination import greedy_tiles, with_leaks
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
 
@@ -66,6 +68,27 @@ def test_reordered_and_partial_items_are_measured(spark, at_scale, broadcast_byt
     assert 15 < sum(bool(row.leaks) for row in rows.values()) < 35
 
 
+def test_stock_wording_counts_towards_a_leak_but_pairs_nothing_on_its_own(spark):
+    stock = prose(99, 14)
+    items = [(item_id, f"{stock} {prose(item_id, 26)}") for item_id in range(20)] + [(20, f"{stock} {prose(20, 14)}")]
+    texts = [stock, f"{prose(3, 6)} and {stock}", f"{prose(3, 5)} and {stock}", prose(3, 6), prose(4, 20)]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, ITEMS)
+    joined, broadcast = (by_id(with_leaks(docs, benchmark, broadcast_bytes=limit)) for limit in (-1, 1 << 20))
+    assert joined == broadcast
+    assert [[leak.item_id for leak in joined[doc_id].leaks] for doc_id in range(5)] == [[20], [3, 20], [20], [], [4]]
+
+    owned = (table.toDF("id", "text").selectExpr("binary(string(id)) as owner", "text") for table in (docs, benchmark))
+    pairs = sorted(tuple(map(int, pair)) for pair in decontamination._candidate_pairs(*owned, 5, 0.5).collect())
+    assert pairs == [(0, 20), (1, 3), (1, 20), (2, 20), (3, 3), (4, 4)]
+
+
+@pytest.mark.parametrize(("sized_for", "strangers"), [(5_000, 0.005), (0, 1)])
+def test_the_seed_filter_passes_all_its_keys_even_when_overfull(spark, sized_for, strangers):
+    keys, others = np.random.default_rng(0).integers(0, 1 << 64, (2, 5_000), np.uint64)
+    wanted = BloomFilter.of(spark.createDataFrame(pa.table({"seed": keys.view(np.int64)})), "seed", sized_for)
+    assert wanted.may_hold(keys).all() and wanted.may_hold(others).mean() <= strangers
+
+
 def test_an_item_is_found_at_the_end_of_a_very_long_text(spark):
     item = prose(1, 30)
     docs = documents(spark, [f"{prose(0, 300_000)} {item}"])
