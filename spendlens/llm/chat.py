@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.distributed.checkpoints import measure
+from spendlens.distributed.joins import lookup_join
 from spendlens.distributed.ordering import sequence_rows
 from spendlens.functions.text import non_empty, trim_white_space
 from spendlens.llm.batches import Columns, as_lists, bounds_of, list_bounds, owners_of, whole_text, with_computed
@@ -47,12 +49,25 @@ class ChatTemplate:
         return F.array(*(F.struct(text.alias("text"), trained.alias("trained")) for text, trained in pieces))
 
 
+def _with_perspectives(parts: DataFrame, spoken: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part once per participant of its whole dialogue. Only dialogues of several parts need a join for that."""
+    speakers = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    long = measure(spoken.groupBy("conv_id").count().where(F.col("count") > turns_per_part).drop("count"))
+    if not long.row_count:
+        return parts.withColumn("perspective", F.explode_outer(speakers))
+    members = spoken.where(F.col("speaker") != SYSTEM).selectExpr("conv_id", "speaker as member").distinct()
+    parts = lookup_join(parts, lookup_join(members, long, ["conv_id"]), ["conv_id"], "left")
+    participants = F.when(F.col("member").isNull(), speakers).otherwise(F.array("member"))
+    return parts.withColumn("perspective", F.explode_outer(participants))
+
+
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = 512) -> DataFrame:
     """One row of `messages` for each `conv_id`, `part` of it and `perspective`, from rows of `turn`, `role` and `text`.
 
     Each distinct role is a participant, except "system", whose turns stay system messages. A dialogue of more than
-    `turns_per_part` turns goes on in further parts, numbered from 0, each rendered for all who speak in it; so no turn
-    is lost and no dialogue has to fit into one task. A part in which only the system speaks has a null perspective.
+    `turns_per_part` turns goes on in further parts, numbered from 0, so that none has to fit into one task. Every
+    participant gets every part, silent or not: put end to end, they are the whole dialogue from that side, whatever
+    the size of a part. A dialogue in which only the system speaks has a null perspective.
 
     A null or blank role is the participant "unknown", a null text is empty, and null ids form one dialogue. Turns go by
     their number, nulls last, and ties by role and a hash of the text. Repeated rows are repeated turns.
@@ -75,8 +90,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 512) -> DataFram
         name = F.when(role == "user", speaker)
         return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"))
 
-    participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
-    rotated = parts.withColumn("perspective", F.explode_outer(participants))
+    rotated = _with_perspectives(parts, spoken, turns_per_part)
     return rotated.select("conv_id", "part", "perspective", F.transform("turns", message).alias("messages"))
 
 

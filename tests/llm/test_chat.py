@@ -78,6 +78,20 @@ def test_a_huge_dialogue_goes_on_in_parts(spark):
     ]
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_parts_add_up_to_the_whole_dialogue_for_silent_participants_too(spark, request, huge):
+    roles = {None: ["system", "system", "a", "b", "b", "b", "c"], 1: ["system"] * 3, 2: ["a", "d"]}
+    turns = [(conv_id, turn, role, f"turn {turn}") for conv_id in roles for turn, role in enumerate(roles[conv_id])]
+    whole = {(row.conv_id, row.perspective): (row.text, row.loss_mask) for row in rendered(spark, turns)}
+    if huge:
+        request.getfixturevalue("at_scale")
+    joined = {}
+    for row in rendered(spark, turns, turns_per_part=2):
+        text, mask = joined.get((row.conv_id, row.perspective), ("", []))
+        joined[row.conv_id, row.perspective] = text + row.text, mask + row.loss_mask
+    assert joined == whole and len(whole) == 6
+
+
 def test_every_sample_turn_is_learnt_once(spark, sample_dir, tokenizer):
     rows, turns = queries.chat_perspectives(spark, sample_dir).collect(), sample_rows(sample_dir, "conversations")
     expected = Counter((turn["conv_id"], turn["role"], turn["text"]) for turn in turns if turn["role"] != "system")
