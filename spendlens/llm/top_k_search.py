@@ -4,6 +4,7 @@ After de Vries et al., "Efficient k-NN Search on Vertically Decomposed Data", SI
 packed into blocks of bounded size, stored dimension by dimension, and every block of queries meets every block of
 candidates. There, scores are added up a few dimensions at a time. The dimensions still to come can add no more than
 the product of the two vectors' remaining norms, so a candidate that cannot reach a query's k-th best score is dropped.
+A task takes a block of queries down a lane of candidate blocks, and the best scores of each tighten the next search.
 """
 
 from collections.abc import Iterator
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.distributed.ordering import top_rows
-from spendlens.llm.batches import arrow_schema, as_lists, list_bounds, owners_of, record_batch
+from spendlens.llm.batches import MAX_TASKS, arrow_schema, as_lists, list_bounds, owners_of, record_batch
 
 _DIMENSIONS_PER_STEP = 8
 _QUERIES_AT_ONCE = 32
 # Survivors are gathered into lists once they are no more than this share; until then whole columns are faster.
 _COMPACT_BELOW = 0.125
-_BLOCKS = "block long, ids array<long>, columns array<long>"
+_BLOCKS_PER_LANE = 32
+_BLOCKS = "block long, ids array<long>, columns binary, number_type string"
 _MATCHES = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
@@ -58,20 +60,21 @@ def _laid_out(queries: np.ndarray, candidates: np.ndarray) -> tuple[_Vertical, _
     return tuple(_Vertical.of(block[order], np.float64 if fits_double else object) for block in blocks)
 
 
-def _floors(queries: _Vertical, candidates: _Vertical, hopes: np.ndarray, k: int) -> np.ndarray:
-    """A score that k candidates of each query are known to reach: those most hoped of are scored in full."""
-    tried = min(16 * k, hopes.shape[1])
-    if tried < k:
-        return np.full(len(hopes), -np.inf)
+def _floors(queries: _Vertical, candidates: _Vertical, hopes: np.ndarray, bests: np.ndarray) -> np.ndarray:
+    """A score that k candidates of each query reach: the k `bests` so far, or those most hoped of, scored in full."""
+    k = bests.shape[1]
+    tried = min(k if np.isfinite(bests).all() else 16 * k, hopes.shape[1])
     hopefuls = np.argpartition(hopes, -tried, axis=1)[:, -tried:]
     scores = (queries.columns[:, :, None] * candidates.columns[:, hopefuls]).sum(axis=0).astype(np.float64)
     scores[np.take_along_axis(hopes, hopefuls, axis=1) == -np.inf] = -np.inf
-    floors = np.minimum(np.partition(scores, -k, axis=1)[:, -k], _LONG.max)
+    floors = np.minimum(np.partition(np.hstack([scores, bests]), -k, axis=1)[:, -k], _LONG.max)
     # The margin covers all rounding in the bounds, so a tie is never dropped.
     return np.where(floors > _LONG.min, floors - 1e-9 * queries.remaining[0] * candidates.remaining[0].max(), -np.inf)
 
 
-def _survivors(queries: _Vertical, candidates: _Vertical, alive: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _survivors(
+    queries: _Vertical, candidates: _Vertical, alive: np.ndarray, bests: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, candidate and full score of those `alive` pairs that may be among a query's k best."""
     firsts = range(0, len(queries.columns), _DIMENSIONS_PER_STEP)
     steps = [slice(first, first + _DIMENSIONS_PER_STEP) for first in firsts]
@@ -79,7 +82,7 @@ def _survivors(queries: _Vertical, candidates: _Vertical, alive: np.ndarray, k:
     mass_to_come = queries.remaining.mean(axis=1) * candidates.remaining.mean(axis=1)
     done = max(1, np.count_nonzero(mass_to_come > mass_to_come[0] / 2))
     scores = queries.columns[: steps[done - 1].stop].T @ candidates.columns[: steps[done - 1].stop]
-    floors = _floors(queries, candidates, np.where(alive, scores.astype(np.float64), -np.inf), k)
+    floors = _floors(queries, candidates, np.where(alive, scores.astype(np.float64), -np.inf), bests)
     while done < len(steps):
         alive &= scores + np.outer(queries.remaining[done], candidates.remaining[done]) >= floors[:, None]
         if np.count_nonzero(alive) <= _COMPACT_BELOW * alive.size:
@@ -98,22 +101,32 @@ def _survivors(queries: _Vertical, candidates: _Vertical, alive: np.ndarray, k:
 
 
 def search_block(
-    query_ids: np.ndarray, query_columns: np.ndarray, ids: np.ndarray, columns: np.ndarray, k: int
+    query_ids: np.ndarray, query_columns: np.ndarray, ids: np.ndarray, columns: np.ndarray, bests: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query id, candidate id and score of each query's k best in one block, a few queries at a time."""
+    """Query id, candidate id and score of those in one block that may be among a query's k best, in portions.
+
+    `bests` holds each query's k best scores in other blocks, or minus infinity, and is brought up to date in place.
+    """
+    k = bests.shape[1]
     queries, candidates = _laid_out(query_columns, columns)
     for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
         some = slice(first, first + _QUERIES_AT_ONCE)
         group = _Vertical(queries.columns[:, some], queries.remaining[:, some])
-        asking, found, scores = _survivors(group, candidates, query_ids[some, None] != ids, k)
+        asking, found, scores = _survivors(group, candidates, query_ids[some, None] != ids, bests[some])
         scores = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
         order = np.lexsort([ids[found], ~scores, asking])
-        best = order[np.arange(len(order)) - asking.searchsorted(asking) < k]
+        ranks = np.arange(len(order)) - asking.searchsorted(asking)
+        best, here = order[ranks < k], np.full_like(bests[some], -np.inf)
+        here[asking[best], ranks[ranks < k]] = scores[best]
+        bests[some] = np.sort(np.hstack([bests[some], here]))[:, k:]
         yield query_ids[some][asking[best]], ids[found[best]], scores[best]
 
 
 def _blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """One row per `block` of about `block_rows` vectors, padded with zeros to one length, and the number of blocks."""
+    """One row per `block` of about `block_rows` vectors, and the number of blocks.
+
+    A block's vectors are padded with zeros to one length, and packed in the narrowest integer type that holds them.
+    """
     count, schema = max(1, -(-vectors.count() // block_rows)), arrow_schema(_BLOCKS)
 
     def pack(rows: pa.Table) -> pa.Table:
@@ -122,13 +135,31 @@ def _blocks(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
         owners = owners_of(bounds)
         columns = np.zeros((max(1, np.diff(bounds).max()), len(ids)), np.int64)
         columns[np.arange(len(owners)) - bounds[owners], owners] = lists.flatten().to_numpy()
-        packed = [block[:1], as_lists([0, len(ids)], ids), as_lists([0, columns.size], columns.ravel())]
+        narrow = columns.astype(np.min_scalar_type(min(columns.min(), ~columns.max())))
+        packed = [block[:1], as_lists([0, len(ids)], ids), [narrow.tobytes()], [narrow.dtype.str]]
         return pa.table(record_batch(packed, schema))
 
     dealt = vectors.selectExpr(f"pmod(xxhash64(vec_id, vector), {count}) as block", "vec_id", "vector")
     return dealt.groupBy("block").applyInArrow(pack, _BLOCKS), count
 
 
+def _meetings(queries: DataFrame, candidates: DataFrame, query_block_rows: int, block_rows: int) -> DataFrame:
+    """Each block of `queries` beside each block of `candidates`, with the meetings of one lane next to each other."""
+    query_blocks, query_count = _blocks(queries, query_block_rows)
+    blocks, count = _blocks(candidates, block_rows)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    lanes = min(count, max(-(-count // _BLOCKS_PER_LANE), -(-cores // query_count)))
+
+    def sent(rows: DataFrame, name: str, trips: str) -> DataFrame:
+        copies = rows.selectExpr(f"struct(*) as {name}", f"explode({trips}) as trip")
+        # With a stated number, Spark does not merge partitions by their bytes, which say little about the work ahead.
+        return copies.repartition(min(4 * query_count * lanes, MAX_TASKS), "trip")
+
+    asking = sent(query_blocks, "queries", f"sequence(block * {lanes}, block * {lanes} + {lanes - 1})")
+    offered = sent(blocks, "candidates", f"sequence(block % {lanes}, {query_count * lanes - 1}L, {lanes}L)")
+    return offered.join(asking.hint("merge"), "trip").drop("trip")
+
+
 def top_k(
     queries: DataFrame, candidates: DataFrame, k: int, query_block_rows: int = 4096, block_rows: int = 8192
 ) -> DataFrame:
@@ -145,24 +176,18 @@ def top_k(
 
     def unpacked(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
         ids = block["ids"].values.to_numpy()
-        return ids, block["columns"].values.to_numpy().reshape(-1, len(ids))
+        return ids, np.frombuffer(block["columns"].as_buffer(), block["number_type"].as_py()).reshape(-1, len(ids))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_block = bests = None
         for batch in batches:
             for asking, offered in zip(batch["queries"], batch["candidates"]):
-                for matches in search_block(*unpacked(asking), *unpacked(offered), k):
+                if asking["block"].as_py() != query_block:
+                    query_block, bests = asking["block"].as_py(), np.full((len(asking["ids"]), k), -np.inf)
+                for matches in search_block(*unpacked(asking), *unpacked(offered), bests):
                     yield record_batch(matches, schema)
 
-    def copied(blocks: DataFrame, name: str, own: str, other: str, others: int) -> DataFrame:
-        copies = f"explode(sequence(0L, {others - 1}L)) as {other}"
-        return blocks.selectExpr(f"struct(ids, columns) as {name}", f"block as {own}", copies)
-
-    query_blocks, query_count = _blocks(queries.select("vec_id", "vector").distinct(), query_block_rows)
-    blocks, count = _blocks(candidates, block_rows)
-    meetings = copied(query_blocks, "queries", "query_block", "candidate_block", count).join(
-        copied(blocks, "candidates", "candidate_block", "query_block", query_count).hint("merge"),
-        ["query_block", "candidate_block"],
-    )
-    matches = meetings.select("queries", "candidates").mapInArrow(search, _MATCHES)
+    meetings = _meetings(queries.select("vec_id", "vector").distinct(), candidates, query_block_rows, block_rows)
+    matches = meetings.mapInArrow(search, _MATCHES)
     best = top_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.selectExpr("query_id", "int(rank) as rank", "vec_id", "score")

@@ -16,6 +16,10 @@ def brute_force(queries, candidates, k):
     return found
 
 
+def searched(*arguments):
+    return [row for part in search_block(*arguments) for row in zip(*part)]
+
+
 @pytest.mark.parametrize(
     ("size", "dimensions", "spread", "decay"),
     [
@@ -29,11 +33,31 @@ def test_a_block_is_searched_exactly(size, dimensions, spread, decay):
     vectors = (evenly * decay ** np.arange(dimensions)).astype(np.int64)
     vectors[::3] = vectors[0]
     ids = chance.permutation(size)
-    found = [row for part in search_block(ids[:40], vectors[:40].T, ids, vectors.T, 5) for row in zip(*part)]
+    found = searched(ids[:40], vectors[:40].T, ids, vectors.T, np.full((min(size, 40), 5), -np.inf))
     rows = list(zip(ids.tolist(), vectors.tolist()))
     assert found == [(query_id, vec_id, score) for query_id, _, vec_id, score in brute_force(rows[:40], rows, 5)]
 
 
+@pytest.mark.parametrize("spread", [1, 30, 2**40])
+def test_earlier_blocks_prune_later_ones_but_no_winner(spread):
+    vectors, ids = np.random.default_rng(1).integers(-spread, spread + 1, (2_000, 24)), np.arange(2_000)[::-1]
+    bests, found = np.full((20, 5), -np.inf), []
+    for block in np.split(np.arange(2_000), [3, *range(100, 2_000, 100)]):
+        found += searched(ids[:20], vectors[:20].T, ids[block], vectors[block].T, bests)
+    rows = list(zip(ids.tolist(), vectors.tolist()))
+    assert {(query, vec_id, score) for query, _, vec_id, score in brute_force(rows[:20], rows, 5)} <= set(found)
+    if spread == 30:
+        assert len(found) < 20 * 5 * 20 / 3
+
+
+def test_lanes_of_blocks_in_every_integer_width(spark):
+    edges = [sign * 2**bits - less for bits in (0, 7, 15, 31, 62) for sign in (1, -1) for less in (0, 1)]
+    rows = [(vec_id, [edges[vec_id % 20], vec_id % 3 - 1]) for vec_id in range(100)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k(vectors.where("vec_id < 20"), vectors, 12, query_block_rows=2, block_rows=1)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows[:20], rows, 12)
+
+
 def test_blocks_are_merged_and_odd_vectors_handled(spark):
     usable = list(enumerate(np.random.default_rng(0).integers(-3, 4, (200, 20)).tolist()))
     usable += [(200, []), (220, [5]), (240, [0] * 20), (260, [1] * 45), (260, [1] * 45)]
