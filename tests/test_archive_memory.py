@@ -86,3 +86,11 @@ def test_an_audit_queues_every_record_from_small_batches(spark, bulky_dir, file_
     queue = ingestion.audit_run(spark, bulky_dir, str(tmp_path))
     assert column_of(queue, "review_rank", order="review_rank") == list(range(1, 1 + file_count))
     assert largest(batches) < 2 * MEGABYTE
+
+
+def test_a_publication_totals_every_record_from_small_batches(spark, bulky_dir, file_count, tmp_path, batches):
+    totals = {row.output_name: row for row in ingestion.audit_publication(spark, bulky_dir, str(tmp_path)).collect()}
+    assert totals["raw"].item_count == 3 * file_count
+    for name in ("cleaned", "scored", "review_queue"):
+        assert (totals[name].item_count, totals[name].total_spend) == (file_count, 2.5 * file_count)
+    assert largest(batches) < 2 * MEGABYTE
