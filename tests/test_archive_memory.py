@@ -94,3 +94,11 @@ def test_a_publication_totals_every_record_from_small_batches(spark, bulky_dir,
     for name in ("cleaned", "scored", "review_queue"):
         assert (totals[name].item_count, totals[name].total_spend) == (file_count, 2.5 * file_count)
     assert largest(batches) < 2 * MEGABYTE
+
+
+def test_evidence_quotes_every_record_from_small_batches(spark, bulky_dir, file_count, tmp_path, batches):
+    evidence = ingestion.audit_evidence(spark, bulky_dir, str(tmp_path)).collect()
+    assert sorted(row.file_id for row in evidence) == list(range(file_count))
+    for row in evidence:
+        assert Path(row.archive_path).read_bytes().decode().splitlines()[row.line_no - 1] == row.record_text == RECORD
+    assert largest(batches) < 2 * MEGABYTE
