@@ -61,7 +61,8 @@ def archived(files: DataFrame, folder: str) -> DataFrame:
             with storage.open_output_stream(draft) as stream:
                 stream.write(body.as_buffer())
             storage.move(draft, f"{root}/{name}")
-            with storage.open_input_stream(f"{root}/{name}") as stream:
+            # A stream of unknown size is read in oversized chunks, whose gaps make the heap grow with every file.
+            with storage.open_input_file(f"{root}/{name}") as stream:
                 return stream.read()
 
         with ThreadPoolExecutor(_OPEN_FILES) as pool:

@@ -1,5 +1,6 @@
 """However many files a task archives, Python holds only a few of them at a time."""
 
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 
@@ -40,6 +41,34 @@ def batches(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def surplus(spark, monkeypatch):
+    """An accumulator of the most bytes that a `mapInArrow` step allocates in Python beyond the bodies of its batch."""
+
+    class Greatest(AddingAccumulatorParam):
+        addInPlace = staticmethod(max)
+
+    most = spark.sparkContext.accumulator(0, Greatest(0))
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def traced(step, arriving):
+        for batch in arriving:
+            # An untraced first pass keeps lazy imports out of the count.
+            list(step([batch]))
+            tracemalloc.start()
+            results = list(step([batch]))
+            most.add(tracemalloc.get_traced_memory()[1] - batch["body"].nbytes)
+            tracemalloc.stop()
+            yield from results
+
+    def watched(rows, step, schema):
+        return map_in_arrow(rows, lambda arriving: traced(step, arriving), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    return most
+
+
 @pytest.fixture(scope="module")
 def file_count(spark) -> int:
     """Enough files to give every core three megabytes."""
@@ -75,6 +104,13 @@ def test_files_of_any_size_are_archived_whole_in_small_batches(spark, tmp_path,
     assert largest(batches) < 2 * MEGABYTE + size
 
 
+@pytest.mark.parametrize("size", [0, 10, 3 * MEGABYTE])
+def test_reading_a_file_back_takes_little_more_memory_than_its_size(spark, tmp_path, surplus, size):
+    files = frame(spark, "row_id int, body string, archive_name string", [(0, "x" * size, "00/file.csv")])
+    assert column_of(archived(files, str(tmp_path)), "body") == ["x" * size]
+    assert 0 < surplus.value < MEGABYTE // 8
+
+
 def test_archiving_leaves_the_caller_in_an_unchanged_session(spark, bulky_dir, tmp_path, batches):
     settings = spark.conf.getAll
     assert ingestion.ingest_publications(spark, bulky_dir, str(tmp_path)).sparkSession is spark
