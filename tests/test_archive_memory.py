@@ -138,3 +138,20 @@ def test_evidence_quotes_every_record_from_small_batches(spark, bulky_dir, file_
     for row in evidence:
         assert Path(row.archive_path).read_bytes().decode().splitlines()[row.line_no - 1] == row.record_text == RECORD
     assert largest(batches) < 2 * MEGABYTE
+
+
+def test_evidence_is_quoted_from_a_file_read_back_without_spare_copies(spark, tmp_path_factory, tmp_path, surplus):
+    # A made-up site with one file of two megabytes.
+    site, day = "https://assembly.example", datetime(2025, 1, 1)
+    url = f"{site}/data/download?type=totalSpend&year=24_25"
+    body = "MP's name,Office spend,Notes\n" + f"{RECORD}\n" * 16
+    tables = {
+        "index_pages": [(1, site, day, f'<a href="{url}">Totals</a>')],
+        "fetched_files": [(1, url, day, 200, body)],
+        "header_aliases": [("mp_s_name", "mp_name"), ("office_spend", "office_spend")],
+    }
+    data_dir = write_tables(tmp_path_factory.mktemp("long"), tables)
+    evidence = ingestion.audit_evidence(spark, data_dir, str(tmp_path)).collect()
+    assert sorted((row.line_no, row.record_text) for row in evidence) == [(line, RECORD) for line in range(2, 18)]
+    assert Path(evidence[0].archive_path).read_bytes() == body.encode()
+    assert 0 < surplus.value < MEGABYTE // 8
